@@ -39,10 +39,11 @@ def host_profiles(listings: DataFrame) -> DataFrame:
 def host_segments(listings: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     """Cluster ``host_profiles`` with k-means. Size, price and stay count by their logarithm."""
     hosts = checkpoint(host_profiles(listings))
-    if hosts.isEmpty():
-        return hosts.withColumn("segment", F.lit(0).cast("long"))
     axes = [*map(F.log, ("listings", "avg_price", "avg_minimum_nights")), F.col("avg_availability")]
-    points = hosts.withColumn("features", array_to_vector(F.array(*_standardised(hosts, axes))))
+    varying = _standardised(hosts, axes)
+    if not varying:
+        return hosts.withColumn("segment", F.lit(0).cast("long"))
+    points = hosts.withColumn("features", array_to_vector(F.array(*varying)))
     segmented = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(points).transform(points)
     return segmented.select(*hosts.columns, F.col("prediction").cast("long").alias("segment"))
 
@@ -53,8 +54,10 @@ def run_host_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardised(df: DataFrame, axes: list[Column]) -> list[Column]:
+    """The axes scaled to mean 0 and variance 1, without those that don't vary."""
     moments = df.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     return [
-        (axis - mean) / deviation if deviation > NOISE else F.lit(0.0)
+        (axis - mean) / deviation
         for axis, (mean, deviation) in zip(axes, moments, strict=True)
+        if deviation is not None and deviation > NOISE
     ]

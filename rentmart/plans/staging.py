@@ -21,6 +21,7 @@ from rentmart.functions.parsing import PARSERS
 from rentmart.operators.reshape import conform, union_all, union_labelled
 from rentmart.schemas import BIGINT, ENTITIES, RENT_SERIES, STRING, TIMESTAMP, Entity, schema_of
 from rentmart.sources.csv import read_records, split_fields, split_records, unquote, validate
+from rentmart.sources.filesystem import Folder
 from rentmart.sources.landing import entity_folder, land_deliveries
 from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import STAGING, Warehouse
@@ -52,15 +53,19 @@ def write_staged(
 
 def attach_staged(warehouse: Warehouse, entity: Entity) -> None:
     """Bring the catalog up to date with the entity's loaded and rejected records."""
-    folder = warehouse.folder(STAGING, entity.table)
-    loaded = StructType([*ORIGIN, *entity.fields])
-    warehouse.create_layers(STAGING)
-    warehouse.attach(STAGING, entity.table, f"{folder}/status=loaded", loaded)
-    warehouse.attach(STAGING, f"{entity.table}_rejected", f"{folder}/status=rejected", REJECTED)
+    for status, table, schema in (
+        ("loaded", entity.table, StructType([*ORIGIN, *entity.fields])),
+        ("rejected", f"{entity.table}_rejected", REJECTED),
+    ):
+        folder = warehouse.folder(STAGING, entity.table, f"status={status}")
+        Folder(warehouse.spark, folder).create()
+        warehouse.attach(STAGING, table, folder, schema)
 
 
 def load_entity(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
     """Replace an entity's staging tables with all its landed files; return the accepted rows."""
+    if not Folder(warehouse.spark, landing).exists():
+        raise FileNotFoundError(f"There is no landing folder at {landing}")
     records = read_records(
         warehouse.spark, entity_folder(landing, entity.name), entity.multiline, entity.fields.names
     )
@@ -112,7 +117,8 @@ def infer_csv_types(records: DataFrame) -> DataFrame:
     Records with the wrong number of fields are ignored; a column without values is a string.
     """
     fields = (
-        records.withColumn("fields", split_fields(F.col("record")))
+        records.where(F.col("record") != "")
+        .withColumn("fields", split_fields(F.col("record")))
         .select(
             "file_id",
             "is_header",

@@ -15,9 +15,14 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute(self) -> str:
+        """The whole path with its file system's scheme, as Spark expects it."""
+        return self._files.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute location, with its file system's scheme."""
+        """The absolute path with special characters escaped."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -50,7 +55,7 @@ class Folder:
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.uri}/{name} was written by another job")
+            raise FileExistsError(f"{self.absolute}/{name} was written by another job")
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -58,7 +58,9 @@ def land_deliveries(deliveries: DataFrame, landing: str) -> str:
         "/", *[F.concat(F.lit(f"{level}="), F.url_encode(level)) for level in ("entity", "market")]
     )
     name = F.format_string("%d_%d.csv", "file_id", F.unix_micros("delivered_at"))
-    named = deliveries.select(subfolder.alias("subfolder"), name.alias("name"), "content")
+    # Spark doesn't list files of no bytes, so an empty delivery is landed as one empty line.
+    content = F.when(F.col("content") == "", "\n").otherwise(F.col("content"))
+    named = deliveries.select(subfolder, name, content).toDF("subfolder", "name", "content")
     named.mapInArrow(write_files, "name string").write.save(format="noop", mode="append")
     return landing
 

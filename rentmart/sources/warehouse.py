@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import posixpath
 import re
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,17 +34,15 @@ def save_table(df: DataFrame, table: str, schema: StructType | None = None) -> D
     return spark.table(table)
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Tables named ``<prefix>_<layer>.<name>`` whose files lie in ``<root>/<layer>/<name>``."""
 
-    spark: SparkSession
-    root: str
-    prefix: str = "rentmart"
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.prefix):
-            raise ValueError(f"Not a usable namespace prefix: {self.prefix!r}")
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "rentmart"):
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", prefix):
+            raise ValueError(f"Not a usable namespace prefix: {prefix!r}")
+        self.spark = spark
+        self.root = Folder(spark, root).absolute
+        self.prefix = prefix
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -84,7 +81,7 @@ class Warehouse:
     ) -> None:
         """Make Parquet files that are already written known to the catalog as a table."""
         table, folder = self.table(layer, name), folder or self.folder(layer, name)
-        Folder(self.spark, folder).create()
+        self.create_layers(layer)
         if self.spark.catalog.tableExists(table):
             self.spark.catalog.refreshTable(table)
         else:

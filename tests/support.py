@@ -110,6 +110,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def stop_once(monkeypatch, owner, method: str, afterwards: bool = False) -> None:
+    """Interrupt the next call of a method, before it does its work or right after."""
+    original = getattr(owner, method)
+
+    def interrupted(*args, **kwargs):
+        monkeypatch.setattr(owner, method, original)
+        if afterwards:
+            original(*args, **kwargs)
+        raise InterruptedError
+
+    monkeypatch.setattr(owner, method, interrupted)
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
