@@ -12,7 +12,7 @@ from rentmart.operators.keys import measure_primary_key
 from rentmart.plans.cleansing import CLEANSING_JOBS, cleanse
 from rentmart.plans.refresh import refresh_warehouse
 from rentmart.registry import named_queries
-from rentmart.sources.landing import land_deliveries, watch_files
+from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import MART, Warehouse
 from rentmart.streaming.staging import StagingStream
@@ -85,7 +85,7 @@ def _refresh(options: argparse.Namespace) -> DataFrame:
 def _watch(options: argparse.Namespace) -> DataFrame:
     """Append the CSV files that are new to staging, each exactly once."""
     job = StagingStream(_warehouse(options))
-    job.start(watch_files(_session(), options.landing), options.every).awaitTermination()
+    job.watch(options.landing, options.every).awaitTermination()
     return job.result()
 
 
@@ -109,7 +109,7 @@ def _query(options: argparse.Namespace) -> DataFrame | None:
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(named_queries().items()):
-        print(f"{name:34}{query.__doc__.splitlines()[0]}")
+        print(f"{name:38}{query.__doc__.splitlines()[0]}")
 
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""Submit independent Spark actions side by side, so that small ones don't idle the cluster."""
+"""Keeping the whole cluster busy."""
 
 from __future__ import annotations
 
@@ -12,6 +12,12 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of partitions that is neither below the session's setting nor below its cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Call the actions in threads that inherit the caller's job group; results keep their order.
 

@@ -1,4 +1,4 @@
-"""Strict conversion of CSV text to typed values.
+"""Strict conversion of CSV text to typed values, as Spark SQL expressions.
 
 Spark's casts are lenient: they trim spaces, read ``2021`` as a date and ``yes`` as true, but turn
 ``$1,200.00`` into null. Each parser here accepts exactly the spellings that deliveries may use and
@@ -7,39 +7,39 @@ gives null for anything else, so that a load can tell a bad value from an empty
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
-ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
-
-def parse_bigint(text: Column) -> Column:
-    """Optionally signed digits within 64 bits."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("long"))
-
+# How each type is spelt, in the order in which type detection prefers them.
+SPELLINGS = {
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)",
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "boolean": r"(?i:t|f|true|false)",
+}
 
-def parse_double(text: Column) -> Column:
-    """A plain decimal once dollar signs and commas are dropped."""
-    number = F.replace(F.replace(text, F.lit("$")), F.lit(","))
-    return F.when(number.rlike(PLAIN_DECIMAL), number.try_cast("double"))
+# A quote is special only at the start of a field. The quantifiers are possessive so that matching
+# needs neither backtracking nor stack, however long the field.
+FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\n]*+'
+RECORD = f"{FIELD}(?:,{FIELD})*+"
 
 
-def parse_date(text: Column) -> Column:
-    """A day that exists, written as yyyy-MM-dd."""
-    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+def parse(text: str, type_name: str) -> str:
+    """SQL for the value of ``text``. A double may be written with dollar signs and commas."""
+    if type_name == "string":
+        return f"nullif({text}, '')"
+    if type_name == "double":
+        text = f"replace(replace({text}, '$'), ',')"
+    spelling = rf"r'\A{SPELLINGS[type_name]}\z'"
+    return f"CASE WHEN {text} RLIKE {spelling} THEN try_cast({text} AS {type_name}) END"
 
 
-def parse_boolean(text: Column) -> Column:
-    """t, f, true or false, in any case."""
-    return F.when(F.lower(text).isin("t", "f", "true", "false"), text.try_cast("boolean"))
+def fields_of(record: str) -> str:
+    """SQL for the array of a record's fields, unquoted."""
+    quoted_fields = f"regexp_extract_all(',' || {record}, r',({FIELD})')"
+    unquoted = """if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    return f"""
+        if(contains({record}, '"'), transform({quoted_fields}, f -> {unquoted}), split({record}, ','))
+    """
 
 
-# By type name, in the order in which type detection prefers them.
-PARSERS = {
-    "bigint": parse_bigint,
-    "double": parse_double,
-    "date": parse_date,
-    "boolean": parse_boolean,
-}
+def without_carriage_return(line: str) -> str:
+    """SQL for a line less the CR of a CRLF line end."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"

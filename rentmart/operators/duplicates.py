@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from rentmart.operators.joins import join_null_safe
 
-DAY_BLOCK_BITS = 6
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], as_of: str) -> DataFrame:
     """Keep each key's whole row with the greatest ``as_of``.
@@ -23,8 +21,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], as_of: str) -> DataFrame:
     the order in which rows arrive.
     """
     others = [column for column in df.columns if column not in (*keys, as_of)]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(as_of, *others)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*df.columns)
+    latest = df.groupBy(*keys).agg(F.expr(f"max(struct({', '.join([as_of, *others])})) AS latest"))
+    return latest.selectExpr(*[c if c in keys else f"latest.{c} AS {c}" for c in df.columns])
 
 
 def merge_duplicates(
@@ -63,35 +61,3 @@ def group_records_in_parts(df: DataFrame, keys: Sequence[str], part_size: int) -
     part = F.coalesce(F.pmod(F.xxhash64(*df.columns), "parts"), F.lit(0))
     parted = join_null_safe(df, large_keys, keys, "left").select(*df.columns, part.alias("part"))
     return group_records(parted, [*keys, "part"])
-
-
-def day_block(date: str) -> Column:
-    """The number of the block of 64 days that holds the date."""
-    return F.shiftright(F.unix_date(date), DAY_BLOCK_BITS).alias("day_block")
-
-
-def day_mask(date: str) -> Column:
-    """Aggregate over one ``day_block``: a bigint with one bit set for each distinct date."""
-    # A shift uses only the low six bits of its distance, which are the day's place in its block.
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.unix_date(date)))
-
-
-def distinct_days(df: DataFrame, date: str = "date") -> DataFrame:
-    """The same rows as ``df.distinct()``, for tables in which rows differ mostly by their date.
-
-    Up to 64 days travel through the shuffle as the bits of one row, and they come out in date
-    order, which also makes the written files smaller.
-    """
-    others = [column for column in df.columns if column != date]
-    blocks = df.groupBy(*others, day_block(date)).agg(
-        day_mask(date).alias("mask"),
-        F.min(F.unix_date(date)).alias("first_day"),
-        F.max(F.unix_date(date)).alias("last_day"),
-    )
-    is_set = F.call_function("shiftright", F.col("mask"), F.col("day")).bitwiseAND(1) == 1
-    return (
-        blocks.withColumn("day", F.explode_outer(F.sequence("first_day", "last_day")))
-        .where(is_set | F.isnull("day"))
-        .withColumn(date, F.date_from_unix_date("day"))
-        .select(*df.columns)
-    )

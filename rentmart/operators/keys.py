@@ -3,32 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.functions.arithmetic import sum_or_zero
-
 
 def count_rows(df: DataFrame) -> DataFrame:
     """The table's ``row_count``."""
-    return df.agg(F.count("*").alias("row_count"))
+    return df.selectExpr("count(*) AS row_count")
 
 
 def measure_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare the number of rows with the number of distinct keys, where null counts as a value."""
-    holds_null = reduce(or_, map(F.isnull, keys))
+    holds_null = " OR ".join(f"{key} IS NULL" for key in keys)
     return (
         df.groupBy(*keys)
-        .count()
-        .agg(
-            sum_or_zero("count").alias("row_count"),
-            F.count("*").alias("distinct_keys"),
-            sum_or_zero(F.when(holds_null, F.col("count"))).alias("null_key_rows"),
+        .agg(F.count("*").alias("copies"))
+        .selectExpr(
+            "coalesce(sum(copies), 0) AS row_count",
+            "count(*) AS distinct_keys",
+            f"coalesce(sum(copies) FILTER (WHERE {holds_null}), 0) AS null_key_rows",
         )
-        .withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
+        .selectExpr("*", "row_count = distinct_keys AS is_unique")
     )
 
 
@@ -39,18 +35,21 @@ def measure_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFr
     the parent holds a null key. Both sides are counted per key in one aggregation, so unlike
     ``NOT IN`` this doesn't broadcast the parent.
     """
-    sides = child.select(key, F.lit(1).alias("children"), F.lit(0).alias("parents")).union(
-        parent.select(key, F.lit(0), F.lit(1))
-    )
-    per_key = sides.groupBy(key).agg(
-        F.sum("children").alias("children"), F.sum("parents").alias("parents")
-    )
-    children, parents, is_null = F.col("children"), F.col("parents"), F.isnull(key)
-    return per_key.agg(
-        sum_or_zero(children).alias("child_rows"),
-        sum_or_zero(F.when(is_null, children)).alias("null_child_rows"),
-        sum_or_zero(F.when(is_null, parents)).alias("null_parent_rows"),
-        sum_or_zero(F.when(~is_null & (parents == 0), children)).alias("orphan_rows"),
-    ).withColumn(
-        "not_in_rows", F.when(F.col("null_parent_rows") == 0, F.col("orphan_rows")).otherwise(0)
+
+    def total(side: str, condition: str = "true") -> str:
+        return f"coalesce(sum({side}) FILTER (WHERE {condition}), 0)"
+
+    return (
+        child.selectExpr(key, "1 AS children", "0 AS parents")
+        .union(parent.selectExpr(key, "0", "1"))
+        .groupBy(key)
+        .agg(F.sum("children").alias("children"), F.sum("parents").alias("parents"))
+        .withColumn("is_null", F.isnull(key))
+        .selectExpr(
+            f"{total('children')} AS child_rows",
+            f"{total('children', 'is_null')} AS null_child_rows",
+            f"{total('parents', 'is_null')} AS null_parent_rows",
+            f"{total('children', 'parents = 0 AND NOT is_null')} AS orphan_rows",
+        )
+        .selectExpr("*", "if(null_parent_rows = 0, orphan_rows, 0) AS not_in_rows")
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.geo import cartesian, great_circle_metres, straight_metres, z_order
 from rentmart.operators.ranking import top_per_group
-from rentmart.sources.workspace import checkpoint
 
 AXES = ("x", "y", "z")
 SITE = ("group", "site_x", "site_y", "site_z")
@@ -35,9 +34,9 @@ def nearest_neighbours(points: DataFrame, k: int, max_metres: int) -> DataFrame:
 
     ``points`` has a unique ``id`` and a non-null ``group``, ``latitude`` and ``longitude``. The
     result is (id, neighbour_id, metres). Great-circle distances are taken in whole metres, and
-    ties go to the smaller id.
+    ties go to the smaller id. ``points`` is read three times, so it should be cheap to read.
     """
-    located = checkpoint(
+    located = (
         points.select("id", "group", "latitude", "longitude")
         .withColumns(cartesian(F.col("latitude"), F.col("longitude")))
         .withColumns({f"site_{axis}": F.floor(F.col(axis) / SITE_METRES) for axis in AXES})
@@ -92,12 +91,10 @@ def _with_reach(sites: DataFrame, k: int, max_metres: int) -> DataFrame:
     distances = F.transform(
         "nearby", lambda other: straight_metres(_position(), [other[axis] for axis in AXES])
     )
-    # The site itself is at place 0. One more metre lets in points that tie in whole metres.
-    kth_distance = F.get(F.sort_array(distances), k) + SITE_DIAGONAL + 1
-    from_point = F.when(F.isnotnull("last_id"), 0.5).otherwise(
-        F.least(kth_distance, F.lit(max_metres + 0.5))
-    )
-    return nearby.select(*SITE, *AXES, "last_id", (from_point + SITE_DIAGONAL).alias("reach"))
+    # The site itself is at place 0.
+    kth_metres = F.floor(F.get(F.sort_array(distances), k) + SITE_DIAGONAL + 0.5)
+    metres = F.when(F.isnotnull("last_id"), 0).otherwise(F.least(kth_metres, F.lit(max_metres)))
+    return nearby.select(*SITE, *AXES, "last_id", (metres + 0.5 + SITE_DIAGONAL).alias("reach"))
 
 
 def _search(sites: DataFrame, candidates: DataFrame, max_metres: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from rentmart.concurrency import side_by_side
 from rentmart.functions.arithmetic import sum_or_zero
 from rentmart.operators.duplicates import group_records, group_records_in_parts, merge_duplicates
-from rentmart.plans.mart import APARTMENT_COLUMNS, mart_rows, store_mart_table
-from rentmart.schemas import CLEANSED_APARTMENT, CLEANSED_HOST
+from rentmart.plans.mart import mart_rows, store_mart_table
+from rentmart.schemas import CLEANSED_APARTMENT, CLEANSED_HOST, MART_APARTMENT
 from rentmart.sources.dumps import dump_lines, timestamped_folder
 from rentmart.sources.warehouse import CLEANSED, MART, Warehouse, save_table
 from rentmart.sources.workspace import checkpoint, new_workspace
@@ -73,8 +73,8 @@ def merge_hosts(host: DataFrame) -> DataFrame:
 class CleansingJob:
     """Reads ``columns`` of a stored table, merges duplicates and stores them under ``schema``."""
 
-    columns: tuple[str, ...]
-    key: tuple[str, ...]
+    columns: Sequence[str]
+    key: Sequence[str]
     keyed: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     schema: StructType
@@ -112,9 +112,9 @@ class CleansingJob:
 
 CLEANSING_JOBS = {
     "apartment": CleansingJob(
-        APARTMENT_COLUMNS, APARTMENT_KEY, key_apartments, merge_apartments, CLEANSED_APARTMENT
+        MART_APARTMENT.names, APARTMENT_KEY, key_apartments, merge_apartments, CLEANSED_APARTMENT
     ),
-    "host": CleansingJob(tuple(CLEANSED_HOST.names), HOST_KEY, key_hosts, merge_hosts, CLEANSED_HOST),
+    "host": CleansingJob(CLEANSED_HOST.names, HOST_KEY, key_hosts, merge_hosts, CLEANSED_HOST),
 }
 
 

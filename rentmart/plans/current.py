@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentmart.operators.days import greatest_per_day
 from rentmart.operators.duplicates import latest_per_key
 from rentmart.schemas import LISTINGS
 
@@ -17,7 +18,7 @@ NIGHT_KEY = ("listing_id", "date")
 
 def latest_listings(listings: DataFrame) -> DataFrame:
     """Each identified listing's latest capture, unchanged and across markets."""
-    identified = listings.where(F.isnotnull("id")).select(*LISTINGS.names)
+    identified = listings.where(F.isnotnull("id")).selectExpr(*LISTINGS.names)
     return latest_per_key(identified, ["id"], "scraped_at")
 
 
@@ -27,22 +28,20 @@ def current_listings(listings: DataFrame) -> DataFrame:
     return latest.withColumn("city", F.coalesce("city", "market"))
 
 
-def latest_nights(calendar: DataFrame) -> DataFrame:
-    """One row (listing_id, date, available, scraped_at) per night, across markets.
+def stated_nights(calendar: DataFrame) -> DataFrame:
+    """The calendar rows that say whether a known listing is available on a known date.
 
-    A night is available if any of its latest captures says so, and blocked otherwise.
+    Of a night's rows, the one with the greatest ``state`` is believed. That number orders captures
+    by time and then puts available above blocked; it is odd for an available night.
     """
-    last_seen_open = F.max(F.when(F.col("available"), F.col("scraped_at")))
-    return (
-        stated_nights(calendar)
-        .groupBy(*NIGHT_KEY)
-        .agg(
-            last_seen_open.eqNullSafe(F.max("scraped_at")).alias("available"),
-            F.max("scraped_at").alias("scraped_at"),
-        )
-    )
+    stated = calendar.where("listing_id IS NOT NULL AND date IS NOT NULL AND available IS NOT NULL")
+    return stated.selectExpr("*", "unix_micros(scraped_at) * 2 + int(available) AS state")
 
 
-def stated_nights(calendar: DataFrame) -> DataFrame:
-    """The calendar rows that say whether a known listing is available on a known date."""
-    return calendar.where(F.isnotnull("listing_id") & F.isnotnull("date") & F.isnotnull("available"))
+def latest_nights(calendar: DataFrame) -> DataFrame:
+    """One row (listing_id, date, available) per night, across markets.
+
+    A night is available if any of its latest captures says so, and blocked otherwise.
+    """
+    latest = greatest_per_day(stated_nights(calendar), ["listing_id"], "state")
+    return latest.selectExpr(*NIGHT_KEY, "state & 1 = 1 AS available")

@@ -256,6 +256,18 @@ def run_yearly_value_vs_short_stay(spark: SparkSession, data_dir: str) -> DataFr
     return yearly_value_vs_short_stay(*tables)
 
 
+def run_monthly_value_vs_rent_same_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Austin's ten dearest rent months of 2020 beside the home value in that very month."""
+    tables = read_tables(spark, data_dir, "rent_series", "home_value_series")
+    return monthly_value_vs_rent(*tables, align_years=True)
+
+
+def run_yearly_value_vs_short_stay_same_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Austin's yearly short-stay price beside the mean home value of that very year."""
+    tables = read_tables(spark, data_dir, "home_value_series", "listing_calendar")
+    return yearly_value_vs_short_stay(*tables, align_years=True)
+
+
 def run_summer_rent_vs_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Austin's long-term rent beside its nightly price in June, July and August."""
     return summer_rent_vs_nightly(*read_tables(spark, data_dir, "rent_series", "listing_calendar"))

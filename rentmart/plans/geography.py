@@ -15,8 +15,11 @@ from rentmart.sources.workspace import checkpoint
 
 def nearby_price_comparison(listings: DataFrame, k: int = 5, max_metres: int = 1000) -> DataFrame:
     """Each priced listing beside the mean price of its ``k`` nearest of the same room type."""
-    offers = _located(listings).where((F.col("price") > 0) & F.isnotnull("room_type"))
-    points = offers.withColumnsRenamed({"listing_id": "id", "room_type": "group"})
+    points = checkpoint(
+        _located(listings)
+        .where((F.col("price") > 0) & F.isnotnull("room_type"))
+        .selectExpr("listing_id AS id", "room_type AS group", "latitude", "longitude", "price")
+    )
     prices = points.select("id", "price")
     surroundings = (
         nearest_neighbours(points, k, max_metres)

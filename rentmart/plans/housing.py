@@ -31,6 +31,11 @@ def monthly_means(series: DataFrame, value: str) -> DataFrame:
     )
 
 
+def yearly_means(series: DataFrame, value: str) -> DataFrame:
+    """(city, year, value) for each year in which a city has a reading."""
+    return series.groupBy("city", year_of("date").alias("year")).agg(F.avg(value).alias(value))
+
+
 def inventory_monthly_swings(inventory: DataFrame, swing_percent: float = 10) -> DataFrame:
     """Each city's change in homes for sale from the month before; a gap gives no row."""
     month_before = Window.partitionBy("city").orderBy(month_number("month_start")).rangeBetween(-1, -1)
@@ -84,17 +89,15 @@ def trailing_home_value(home_value: DataFrame, months: int = 60) -> DataFrame:
 
 def rent_growth_ranking(longrent: DataFrame, before: int = 2021) -> DataFrame:
     """Rank cities by compound yearly rent growth from their first year to their last."""
+    readings = positive_readings(longrent, "rental").where(before_year("date", before))
     spans = (
-        positive_readings(longrent, "rental")
-        .where(before_year("date", before))
-        .groupBy("city", year_of("date").alias("year"))
-        .agg(F.avg("rental").alias("rent"))
+        yearly_means(readings, "rental")
         .groupBy("city")
         .agg(
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
-            F.min_by("rent", "year").alias("first_rent"),
-            F.max_by("rent", "year").alias("last_rent"),
+            F.min_by("rental", "year").alias("first_rent"),
+            F.max_by("rental", "year").alias("last_rent"),
         )
     )
     years = F.col("last_year") - F.col("first_year")
@@ -103,6 +106,16 @@ def rent_growth_ranking(longrent: DataFrame, before: int = 2021) -> DataFrame:
     return with_global_rank(growth, F.round("growth_percent", PERCENT_DECIMALS), "growth_rank")
 
 
+def price_to_rent_ratio(home_value: DataFrame, longrent: DataFrame) -> DataFrame:
+    """Per city and year, how many years of long-term rent a typical home is worth."""
+    values, rents = (
+        yearly_means(positive_readings(series, value), value)
+        for series, value in ((home_value, "home_value"), (longrent, "rental"))
+    )
+    ratio = F.col("home_value") / (12 * F.col("rental"))
+    return values.join(rents, ["city", "year"]).withColumn("years_of_rent", ratio)
+
+
 def run_inventory_monthly_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag months in which a city's homes for sale moved by more than ten percent."""
     return inventory_monthly_swings(mart_rows(spark, data_dir, "inventory"))
@@ -121,3 +134,9 @@ def run_trailing_home_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_rent_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all cities by the compound yearly growth of their rent."""
     return rent_growth_ranking(mart_rows(spark, data_dir, "longrent"))
+
+
+def run_price_to_rent_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow what a home costs in years of long-term rent, per city and year."""
+    series = [mart_rows(spark, data_dir, name) for name in ("home_value", "longrent")]
+    return price_to_rent_ratio(*series)

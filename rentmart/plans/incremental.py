@@ -7,12 +7,15 @@ and a stop midway leaves the previous table readable, so recovery is simply a re
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentmart.concurrency import side_by_side
 from rentmart.operators.duplicates import latest_per_key
+from rentmart.operators.joins import join_null_safe
 from rentmart.operators.reshape import unpivot_markets
 from rentmart.operators.runs import value_periods
 from rentmart.plans.cleansing import APARTMENT_KEY, merge_apartments
@@ -25,17 +28,17 @@ from rentmart.schemas import (
     CLEANSED_APARTMENT,
     DATE,
     DOUBLE,
-    LISTING_CALENDAR,
     LISTINGS,
     MARKETS,
+    MART_APARTMENT,
     STRING,
     TIMESTAMP,
     schema_of,
 )
 from rentmart.sources.tables import read_table, read_tables
-from rentmart.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash, by_month, by_name
+from rentmart.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash, by_name, by_period
 from rentmart.sources.warehouse import MART, Warehouse
-from rentmart.sources.workspace import new_workspace
+from rentmart.sources.workspace import cached, new_workspace
 
 NIGHT_STATES = schema_of(market=STRING, listing_id=BIGINT, date=DATE, available=BOOLEAN)
 NIGHTLY_CALENDAR = schema_of(
@@ -47,6 +50,7 @@ NIGHTLY_CALENDAR = schema_of(
     maximum_nights=BIGINT,
     as_of=TIMESTAMP,
 )
+APARTMENT_HALVES = StructType([*schema_of(is_version=BOOLEAN, market=STRING), *MART_APARTMENT])
 RENT_HISTORY = schema_of(
     city=STRING, date=DATE, old_rental=DOUBLE, delivered_at=TIMESTAMP, delivered_rental=DOUBLE
 )
@@ -63,10 +67,10 @@ class CurrentListings:
 
 
 class NightlyCalendar:
-    """The latest word on every listing's night. A batch rewrites only the months it mentions."""
+    """The latest word on every listing's night. A batch rewrites only the quarters it mentions."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, NIGHTLY_CALENDAR, by_month("date"))
+        self.table = VersionedTable(spark, path, NIGHTLY_CALENDAR, by_period("date", "quarter"))
 
     def apply(self, calendar: DataFrame, as_of: str) -> None:
         """Merge in calendar rows whose column ``as_of`` says when they were true."""
@@ -143,26 +147,29 @@ class CleansedApartments:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        versions = listing_versions(spark.createDataFrame([], LISTINGS)).schema
-        limits = stay_limits(spark.createDataFrame([], LISTING_CALENDAR)).schema
         bucket = by_hash("listing_id", buckets)
-        self.versions = VersionedTable(spark, f"{path}/listing_versions", versions, bucket)
-        self.limits = VersionedTable(spark, f"{path}/stay_limits", limits, bucket)
+        self.halves = VersionedTable(spark, f"{path}/halves", APARTMENT_HALVES, bucket)
         self.table = VersionedTable(spark, f"{path}/apartment", CLEANSED_APARTMENT, bucket)
 
     def apply(self, listings: DataFrame, calendar: DataFrame) -> None:
         """Take in a batch of each input; either may be empty."""
-        versions, limits = listing_versions(listings), stay_limits(calendar)
-        inserts = [
-            partial(self.versions.insert_missing, versions),
-            partial(self.limits.insert_missing, limits),
-        ]
-        side_by_side(self.table.spark, inserts)
-
-        # All ids of the batch, not only the new ones, so that a rerun completes a stopped merge.
-        touched = versions.select("listing_id").union(limits.select("listing_id")).distinct()
-        halves = [half.read_matching(touched, ["listing_id"]) for half in (self.versions, self.limits)]
-        self.table.upsert(merge_apartments(pair_apartments(*halves)), APARTMENT_KEY)
+        versions = listing_versions(listings).withColumn("is_version", F.lit(True))
+        limits = stay_limits(calendar).withColumn("is_version", F.lit(False))
+        halves = versions.unionByName(limits, allowMissingColumns=True)
+        with cached(halves) as batch:
+            known = self.halves.read_matching(batch, ["listing_id"])
+            new = join_null_safe(batch, known, APARTMENT_HALVES.names, "left_anti")
+            # Every listing of the batch is merged, new or not, so either write may finish first.
+            relevant = known.unionByName(new)
+            apartments = pair_apartments(
+                relevant.where("is_version").drop("maximum_nights"),
+                relevant.where("NOT is_version").select("market", "listing_id", "maximum_nights"),
+            )
+            writes = [
+                partial(self.halves.append, new),
+                partial(self.table.upsert, merge_apartments(apartments), APARTMENT_KEY),
+            ]
+            side_by_side(self.table.spark, writes)
 
 
 def listing_price_history(listings: DataFrame) -> DataFrame:
@@ -176,23 +183,21 @@ def listing_price_history(listings: DataFrame) -> DataFrame:
     return periods.select("listing_id", "version", "terms.*", "valid_from", "valid_to")
 
 
-def backfill_batches(captures: DataFrame, count: int = 2) -> list[DataFrame]:
-    """Divide a history of captures into ``count`` equally long periods, oldest first."""
-    seconds = F.unix_seconds("scraped_at")
+def backfill_periods(captures: DataFrame, count: int = 2) -> list[Column]:
+    """Filters that divide all time into ``count`` periods, evenly over the captures' span."""
+    seconds, at = F.unix_seconds("scraped_at"), F.col("scraped_at")
     first, last = captures.agg(F.min(seconds), F.max(seconds)).fillna(0).first()
-    length = (last - first) // count + 1
-    bounds = [F.timestamp_seconds(F.lit(first + i * length)) for i in range(count + 1)]
-    return [
-        captures.where((F.col("scraped_at") >= start) & (F.col("scraped_at") < end))
-        for start, end in zip(bounds, bounds[1:])
-    ]
+    cuts = [F.timestamp_seconds(F.lit(first + (last - first) * i // count)) for i in range(1, count)]
+    begun = [F.lit(True), *(at >= cut for cut in cuts), F.lit(False)]
+    return [this & ~following for this, following in pairwise(begun)]
 
 
 def run_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the table of current listings, one period of captures after the other."""
     current = CurrentListings(spark, new_workspace(spark))
-    for batch in backfill_batches(read_table(spark, data_dir, "listings")):
-        current.apply(batch)
+    listings = read_table(spark, data_dir, "listings")
+    for period in backfill_periods(listings):
+        current.apply(listings.where(period))
     return current.table.read()
 
 
@@ -236,9 +241,9 @@ def run_refresh_market_calendar(
 def run_incremental_apartment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the cleansed apartment table, one period of captures after the other."""
     apartments = CleansedApartments(spark, new_workspace(spark))
-    histories = read_tables(spark, data_dir, "listings", "listing_calendar")
-    for listings, calendar in zip(*map(backfill_batches, histories), strict=True):
-        apartments.apply(listings, calendar)
+    listings, calendar = read_tables(spark, data_dir, "listings", "listing_calendar")
+    for period in backfill_periods(listings):
+        apartments.apply(listings.where(period), calendar.where(period))
     return apartments.table.read()
 
 

@@ -14,41 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.concurrency import side_by_side
-from rentmart.operators.duplicates import distinct_days
+from rentmart.operators.days import distinct_days
 from rentmart.operators.keys import count_rows
 from rentmart.operators.reshape import union_labelled, unpivot_markets
-from rentmart.schemas import MARKETS
+from rentmart.schemas import MARKETS, MART_APARTMENT
 from rentmart.sources.tables import read_drifted_table, read_table
 from rentmart.sources.warehouse import MART, Warehouse
 
 # Gives the staged rows of the input table with the given name.
 Staged = Callable[[str], DataFrame]
 
-APARTMENT_COLUMNS = (
-    "listing_id",
-    "city",
-    "host_id",
-    "name",
-    "room_type",
-    "price",
-    "minimum_nights",
-    "maximum_nights",
-    "availability_365",
-    "number_of_reviews",
-    "last_review",
-    "reviews_per_month",
-)
-
-
-def market_hosts(listings: DataFrame) -> DataFrame:
-    """Each market's distinct hosts, names and reported listing counts."""
-    reported = F.col("calculated_host_listings_count").alias("listings_count")
-    return listings.select("market", "host_id", "host_name", reported).distinct()
-
 
 def mart_host(listings: DataFrame) -> DataFrame:
-    """The host table. Nothing is filtered, so null ids stay."""
-    return market_hosts(listings).drop("market")
+    """The host table: each distinct name and listing count reported for a host. Nulls stay."""
+    reported = F.col("calculated_host_listings_count").alias("listings_count")
+    return listings.select("market", "host_id", "host_name", reported).distinct().drop("market")
 
 
 def mart_location(listings: DataFrame) -> DataFrame:
@@ -66,7 +46,7 @@ def mart_location(listings: DataFrame) -> DataFrame:
 
 def listing_versions(listings: DataFrame) -> DataFrame:
     """The listing's half of an apartment row, once per market and distinct version."""
-    own_columns = [column for column in APARTMENT_COLUMNS if column != "maximum_nights"]
+    own_columns = [column for column in MART_APARTMENT.names if column != "maximum_nights"]
     return (
         listings.where(F.isnotnull("id"))
         .withColumns({"listing_id": F.col("id"), "city": F.coalesce("city", "market")})
@@ -83,7 +63,7 @@ def stay_limits(calendar: DataFrame) -> DataFrame:
 
 def pair_apartments(versions: DataFrame, limits: DataFrame) -> DataFrame:
     """Join the two halves. Both are distinct, so the pairs need no further deduplication."""
-    return versions.join(limits, ["market", "listing_id"]).select(*APARTMENT_COLUMNS)
+    return versions.join(limits, ["market", "listing_id"]).select(*MART_APARTMENT.names)
 
 
 def mart_apartment(listings: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.arithmetic import sum_or_zero
 from rentmart.functions.dates import month_start
-from rentmart.operators.duplicates import latest_per_key
+from rentmart.operators.days import greatest_per_day
 from rentmart.operators.ranking import top_per_group
 from rentmart.operators.runs import consecutive_days
-from rentmart.plans.current import NIGHT_KEY, current_listings, latest_nights, stated_nights
+from rentmart.plans.current import current_listings, latest_nights, stated_nights
 from rentmart.sources.tables import read_table, read_tables
 
 
@@ -40,14 +41,22 @@ def blocked_stretches(calendar: DataFrame) -> DataFrame:
     return runs.toDF("listing_id", "first_night", "last_night", "nights")
 
 
+def blocked_night_prices(calendar: DataFrame) -> DataFrame:
+    """(listing_id, date, price) for each blocked night: the highest of its latest prices, or 0."""
+    # Among simultaneous captures, an available one outbids any price, and any price beats none.
+    bid = F.when(F.col("available"), math.inf).otherwise(F.coalesce("price", F.lit(-math.inf)))
+    bids = stated_nights(calendar).withColumn("price", bid)
+    per_capture = greatest_per_day(bids, ["listing_id", "scraped_at"], "price")
+    latest = greatest_per_day(per_capture, ["listing_id"], "price", by="scraped_at")
+    return latest.where(F.col("price") < math.inf).replace(-math.inf, 0.0, "price")
+
+
 def top_hosts_by_revenue(listings: DataFrame, calendar: DataFrame, k: int = 10) -> DataFrame:
     """Each market's ``k`` hosts who earn most if blocked nights sold at their latest price."""
-    captures = stated_nights(calendar).select(*NIGHT_KEY, "scraped_at", "available", "price")
     per_listing = (
-        latest_per_key(captures, NIGHT_KEY, "scraped_at")
-        .where(~F.col("available"))
+        blocked_night_prices(calendar)
         .groupBy("listing_id")
-        .agg(F.count("*").alias("nights"), sum_or_zero("price").alias("worth"))
+        .agg(F.count("*").alias("nights"), F.sum("price").alias("worth"))
     )
     hosted = current_listings(listings).where(F.isnotnull("host_id"))
     per_host = (

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmart.functions.arithmetic import sum_or_zero
+from rentmart.functions.dates import month_number
 from rentmart.operators.reshape import union_labelled
-from rentmart.plans.cleansing import APARTMENT_KEY
+from rentmart.plans.cleansing import APARTMENT_KEY, merge_apartments
+from rentmart.plans.housing import monthly_means
 from rentmart.plans.mart import mart_rows
 from rentmart.sources.tables import read_table, read_tables
 
@@ -20,12 +22,13 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct values per market and column, in one scan."""
     columns = [column for column in table.columns if column not in ("market", "scraped_at")]
 
-    def of_grouped_column(values):
-        return F.coalesce(*[F.when(F.grouping(c) == 0, v) for c, v in zip(columns, values)])
+    def of_grouped_column(template: str) -> Column:
+        cases = [f"WHEN grouping({c}) = 0 THEN {template.format(c)}" for c in columns]
+        return F.expr(f"CASE {' '.join(cases)} END")
 
     value_counts = table.groupingSets([["market", c] for c in columns], "market", *columns).agg(
-        of_grouped_column(columns).alias("column_name"),
-        of_grouped_column(map(F.isnull, columns)).alias("is_null"),
+        of_grouped_column("'{}'").alias("column_name"),
+        of_grouped_column("{} IS NULL").alias("is_null"),
         F.count("*").alias("rows"),
     )
     return value_counts.groupBy("market", "column_name").agg(
@@ -43,22 +46,54 @@ def staging_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_conflicts(table: DataFrame, keys: Sequence[str] = APARTMENT_KEY) -> DataFrame:
     """Per other column, the keys whose rows disagree on it or fill it only in part."""
     columns = [column for column in table.columns if column not in keys]
-    rows = F.count("*")
     per_key = table.groupBy(*keys).agg(
-        (rows > 1).alias("duplicated"),
-        *[(F.min(c) != F.max(c)).alias(f"conflicting_{c}") for c in columns],
-        *[F.count(c).between(1, rows - 1).alias(f"partly_null_{c}") for c in columns],
+        F.expr("count(*) > 1 AS duplicated"),
+        *[F.expr(f"min({c}) != max({c}) AS conflicting_{c}") for c in columns],
+        *[F.expr(f"count({c}) NOT IN (0, count(*)) AS partly_null_{c}") for c in columns],
     )
     findings = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count_if("duplicated").alias("duplicated_keys"),
-            F.count_if(f"conflicting_{column}").alias("conflicting_keys"),
-            F.count_if(f"partly_null_{column}").alias("partly_null_keys"),
-        )
-        for column in columns
+        f"""struct('{c}' AS column_name,
+                   count_if(duplicated) AS duplicated_keys,
+                   count_if(conflicting_{c}) AS conflicting_keys,
+                   count_if(partly_null_{c}) AS partly_null_keys)"""
+        for c in columns
     ]
-    return per_key.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return per_key.selectExpr(f"inline(array({', '.join(findings)}))")
+
+
+def cleansing_impact(apartment: DataFrame, cleansed: DataFrame) -> DataFrame:
+    """Per city, the rows and mean price before and after merging duplicate apartments.
+
+    ``over_a_year`` counts the merged apartments whose summed availability exceeds 365 nights.
+    """
+    before = apartment.groupBy("city").agg(
+        F.count("*").alias("rows_before"), F.avg("price").alias("price_before")
+    )
+    after = cleansed.groupBy("city").agg(
+        F.count("*").alias("rows_after"),
+        F.avg("price").alias("price_after"),
+        F.count_if(F.col("availability") > 365).alias("over_a_year"),
+    )
+    return before.join(after, "city", "left").fillna(0, ["rows_after", "over_a_year"])
+
+
+def series_gaps(series: Mapping[str, DataFrame]) -> DataFrame:
+    """The stretches of months in which a city's series has no value, between two that have one.
+
+    ``series`` holds long series of the mart under the names of their value columns.
+    """
+    months = union_labelled(
+        {value: monthly_means(df, value).drop(value) for value, df in series.items()}, "series"
+    )
+    previous = F.lag("month_start").over(Window.partitionBy("series", "city").orderBy("month_start"))
+    missing = (month_number("month_start") - month_number(previous) - 1).cast("long")
+    return months.select(
+        "series",
+        "city",
+        F.add_months(previous, 1).alias("first_missing"),
+        F.add_months("month_start", -1).alias("last_missing"),
+        missing.alias("months"),
+    ).where(F.col("months") > 0)
 
 
 def neighbourhood_coverage(listings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
@@ -123,6 +158,18 @@ def run_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_conflicts(mart_rows(spark, data_dir, "apartment"))
 
 
+def run_cleansing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far merging duplicate apartments moves each city's counts and mean price."""
+    apartment = mart_rows(spark, data_dir, "apartment")
+    return cleansing_impact(apartment, merge_apartments(apartment))
+
+
+def run_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the holes in each city's housing series, which make it drop out of yearly reports."""
+    tables = {"rental": "longrent", "home_value": "home_value", "inventory": "inventory"}
+    return series_gaps({value: mart_rows(spark, data_dir, name) for value, name in tables.items()})
+
+
 def run_neighbourhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find neighbourhoods that are missing from a market's list, or that no listing uses."""
     return neighbourhood_coverage(*read_tables(spark, data_dir, "listings", "neighbourhoods"))

@@ -26,7 +26,7 @@ from rentmart.plans.reports import REPORTS, publish_report
 from rentmart.plans.staging import attach_staged, load_entity
 from rentmart.schemas import ENTITIES, INPUT_TABLES, Entity
 from rentmart.sources.filesystem import Folder
-from rentmart.sources.landing import land_deliveries, list_files
+from rentmart.sources.landing import entity_folders, land_deliveries, list_files
 from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import CLEANSED, MART, REPORT, STAGING, Warehouse
 
@@ -72,9 +72,9 @@ def run_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fingerprints(spark: SparkSession, landing: str) -> dict[str, int]:
     """Per staging table, a number that changes with its landed files. No file is opened."""
+    folders = [folder for name in ENTITIES for folder in entity_folders(spark, landing, name)]
     per_entity = (
-        list_files(spark, landing)
-        .where(F.col("entity").isin(*ENTITIES))
+        list_files(spark, folders)
         .groupBy("entity")
         .agg(F.bit_xor(F.xxhash64("file_id", "market", "delivered_at", "modified_at", "bytes")))
     )

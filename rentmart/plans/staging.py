@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentmart.concurrency import side_by_side
-from rentmart.functions.parsing import PARSERS
+from rentmart.functions.parsing import SPELLINGS, fields_of, parse
 from rentmart.operators.reshape import conform, union_all, union_labelled
 from rentmart.schemas import BIGINT, ENTITIES, RENT_SERIES, STRING, TIMESTAMP, Entity, schema_of
-from rentmart.sources.csv import read_records, split_fields, split_records, unquote, validate
+from rentmart.sources.csv import RecordReader
 from rentmart.sources.filesystem import Folder
-from rentmart.sources.landing import entity_folder, land_deliveries
+from rentmart.sources.landing import entity_folders, land_deliveries
 from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import STAGING, Warehouse
 
@@ -31,17 +31,22 @@ ORIGIN = schema_of(file_id=BIGINT, market=STRING, delivered_at=TIMESTAMP)
 REJECTED = StructType([*ORIGIN, *schema_of(record=STRING, reason=STRING)])
 
 
+def reader_for(entity: Entity) -> RecordReader:
+    return RecordReader(entity.fields, entity.multiline)
+
+
 def write_staged(
     warehouse: Warehouse, entity: Entity, records: DataFrame, batch_id: int | None = None
 ) -> None:
     """Validate and store records, replacing the entity's tables or only one stream batch's rows."""
-    status = (
-        F.when(F.col("is_header"), "header").when(F.isnull("reason"), "loaded").otherwise("rejected")
-    )
-    staged = (
-        validate(records, entity.fields)
-        .withColumns({"status": status, "record": F.when(status != "loaded", F.col("record"))})
-        .drop("entity", "is_header")
+    checked = reader_for(entity).validate(records)
+    staged = checked.selectExpr(
+        *ORIGIN.names,
+        *entity.fields.names,
+        "if(reason IS NULL, NULL, record) AS record",
+        "reason",
+        "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END"
+        " AS status",
     )
     if batch_id is None:
         writer = staged.write.partitionBy("status").option("partitionOverwriteMode", "static")
@@ -49,6 +54,7 @@ def write_staged(
         writer = staged.withColumn("batch", F.lit(batch_id)).write.partitionBy("status", "batch")
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(warehouse.folder(STAGING, entity.table), mode="overwrite")
+    attach_staged(warehouse, entity)
 
 
 def attach_staged(warehouse: Warehouse, entity: Entity) -> None:
@@ -64,13 +70,8 @@ def attach_staged(warehouse: Warehouse, entity: Entity) -> None:
 
 def load_entity(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
     """Replace an entity's staging tables with all its landed files; return the accepted rows."""
-    if not Folder(warehouse.spark, landing).exists():
-        raise FileNotFoundError(f"There is no landing folder at {landing}")
-    records = read_records(
-        warehouse.spark, entity_folder(landing, entity.name), entity.multiline, entity.fields.names
-    )
-    write_staged(warehouse, entity, records)
-    attach_staged(warehouse, entity)
+    folders = entity_folders(warehouse.spark, landing, entity.name)
+    write_staged(warehouse, entity, reader_for(entity).from_files(warehouse.spark, folders))
     return warehouse.read(STAGING, entity.table)
 
 
@@ -111,34 +112,40 @@ def load_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reasons(warehouse: Warehouse) -> DataFrame:
+    """Per entity, market and reason: the rejected records, and the files that they came in."""
+    rejected = {e.name: warehouse.read(STAGING, f"{e.table}_rejected") for e in ENTITIES.values()}
+    return (
+        union_labelled(rejected, "entity")
+        .groupBy("entity", "market", "reason")
+        .agg(F.count("*").alias("records"), F.count_distinct("file_id").alias("files"))
+    )
+
+
 def infer_csv_types(records: DataFrame) -> DataFrame:
     """Find the narrowest type that fits all non-empty values of each file's each column.
 
     Records with the wrong number of fields are ignored; a column without values is a string.
     """
+    types = [*SPELLINGS, "string"]
+    fits = [f"WHEN {parse('text', name)} IS NOT NULL THEN {n}" for n, name in enumerate(SPELLINGS)]
+    first_fit = f"CASE WHEN is_header OR text = '' THEN NULL {' '.join(fits)} ELSE {len(fits)} END"
     fields = (
-        records.where(F.col("record") != "")
-        .withColumn("fields", split_fields(F.col("record")))
-        .select(
-            "file_id",
-            "is_header",
-            F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))),
-        )
-        .withColumn("text", unquote(F.col("col")))
+        records.selectExpr("*", f"{fields_of('record')} AS fields")
+        .selectExpr("*", "posexplode(if(size(fields) = width AND record != '', fields, NULL)) (n, text)")
+        .selectExpr("file_id", "n", "if(is_header, text, NULL) AS name", f"{first_fit} AS fit")
     )
-    text = F.col("text")
-    is_value = ~F.col("is_header") & (text != "")
-    # The header's name is part of the first key so that this aggregation holds only counters.
-    counts = fields.groupBy("file_id", "pos", F.when(F.col("is_header"), text).alias("name")).agg(
-        F.count_if(is_value).alias("filled"),
-        *[F.count(F.when(is_value, parse(text))).alias(name) for name, parse in PARSERS.items()],
+    # Grouping by the name as well leaves only numbers to aggregate, which needs no sort.
+    extremes = fields.groupBy("file_id", "n", "name").agg(
+        F.count("fit").alias("filled"), F.min("fit").alias("narrow"), F.max("fit").alias("wide")
     )
-    filled = F.sum("filled")
-    fitting = [F.when((filled > 0) & (F.sum(name) == filled), name) for name in PARSERS]
-    return counts.groupBy("file_id", (F.col("pos") + 1).cast("long").alias("column_position")).agg(
+    # Every bigint is also a double. No other two types share a spelling.
+    fits_all = (F.min("narrow") == F.max("wide")) | (F.max("wide") == types.index("double"))
+    inferred = F.when(fits_all, F.get(F.lit(types), F.max("wide"))).otherwise("string")
+    return extremes.groupBy("file_id", F.expr("bigint(n + 1) AS column_position")).agg(
         F.max("name").alias("column_name"),
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-        filled.alias("filled_values"),
+        inferred.alias("inferred_type"),
+        F.sum("filled").alias("filled_values"),
     )
 
 
@@ -149,6 +156,13 @@ def run_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_summary(file_ledger(warehouse))
 
 
+def run_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivered file and show why records were set aside, to take up with senders."""
+    warehouse = Warehouse.scratch(spark)
+    stage_deliveries(warehouse, read_table(spark, data_dir, "csv_deliveries"), *ENTITIES)
+    return rejection_reasons(warehouse)
+
+
 def run_load_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listings files, whose titles may span lines, and return the staged rows."""
     (listings,) = _stage_in_scratch(spark, data_dir, "listings")
@@ -161,6 +175,12 @@ def run_load_calendar_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.drop("delivered_at")
 
 
+def run_load_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the review files and return the staged rows."""
+    (reviews,) = _stage_in_scratch(spark, data_dir, "reviews")
+    return reviews.drop("delivered_at")
+
+
 def run_load_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rent, home value and inventory files and return their staged rows together."""
     shared = StructType([*schema_of(file_id=BIGINT, entity=STRING), *RENT_SERIES])
@@ -174,7 +194,7 @@ def run_load_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each delivered file's column types, to see where layouts and types drift."""
     deliveries = read_table(spark, data_dir, "csv_deliveries")
-    return infer_csv_types(split_records(deliveries, multiline=True))
+    return infer_csv_types(RecordReader().from_contents(deliveries))
 
 
 def _stage_in_scratch(spark: SparkSession, data_dir: str, *entities: str) -> list[DataFrame]:

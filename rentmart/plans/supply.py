@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.arithmetic import share_of, sum_or_zero
-from rentmart.operators.duplicates import day_block, day_mask
+from rentmart.operators.days import day_block, day_mask
 from rentmart.plans.current import current_listings
 from rentmart.sources.tables import read_table, read_tables
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the warehouse's inputs and cleansed outputs. Every column is nullable."""
+"""Declared schemas of the warehouse's inputs and main tables. Every column is nullable."""
 
 from __future__ import annotations
 
@@ -73,6 +73,20 @@ INPUT_TABLES = {
     "csv_deliveries": CSV_DELIVERIES,
 }
 
+MART_APARTMENT = schema_of(
+    listing_id=BIGINT,
+    city=STRING,
+    host_id=BIGINT,
+    name=STRING,
+    room_type=STRING,
+    price=DOUBLE,
+    minimum_nights=BIGINT,
+    maximum_nights=BIGINT,
+    availability_365=BIGINT,
+    number_of_reviews=BIGINT,
+    last_review=DATE,
+    reviews_per_month=DOUBLE,
+)
 CLEANSED_APARTMENT = schema_of(
     host_id=BIGINT,
     listing_id=BIGINT,

@@ -2,29 +2,29 @@
 
 ``load_csv`` reads files of one layout with Spark's CSV reader. That reader takes the layout of the
 first file for all of them and can't tell a short record from one that ends in empty fields, so
-deliveries go through ``read_records`` and ``validate``: one scan matches every file's records to
-its own header, however many layouts there are.
+deliveries go through a ``RecordReader``, which matches every file's records to its own header in
+one scan, however many layouts there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentmart.functions.parsing import PARSERS
+from rentmart.functions.parsing import RECORD, fields_of, parse, without_carriage_return
 from rentmart.operators.ranking import with_running_total
 from rentmart.sources.landing import FILE_COLUMNS, LISTING_OPTIONS, describe_file, list_files
 from rentmart.sources.workspace import checkpoint
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
-# A quote is special only at the start of a field. The quantifiers are possessive so that matching
-# takes linear time and constant stack, however long the field.
-FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\n]*+'
-RECORD = f"{FIELD}(?:,{FIELD})*+"
+MEGABYTE = 1024 * 1024
+LARGE_FILE_BYTES = 8 * MEGABYTE
+# A large file's header is repeated once per piece, and broadcast up to this many pieces in all.
+PIECE_BYTES = 256 * MEGABYTE
+BROADCAST_PIECES = 500_000
 BEFORE_HEADER = "\N{BYTE ORDER MARK}\r\n"
 
 
@@ -36,134 +36,113 @@ def load_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=multiline)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field, without its outer quotes and with doubled quotes made single."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
+@dataclass(frozen=True)
+class RecordReader:
+    """Cuts files into records and types them by ``schema``, matching header names in any case.
 
-def split_records(files: DataFrame, multiline: bool, columns: Sequence[str] = ()) -> DataFrame:
-    """Turn rows that hold a whole file's ``content`` into one row per record, without a shuffle.
+    Records are rows with the ``FILE_COLUMNS`` and:
 
-    The result has the ``FILE_COLUMNS`` and:
-
-    - ``is_header``: true for exactly one row of each file, even an empty file;
+    - ``is_header``: true for exactly one row of each file;
     - ``record``: the text as delivered; empty lines are left out;
     - ``width``: the number of fields in the file's header;
-    - ``positions``: where the header has each of ``columns``, from 0; -1 if it doesn't.
-    """
-    text = F.ltrim("content", F.lit(BEFORE_HEADER))
-    records = F.regexp_extract_all(text, F.lit(RECORD), 0) if multiline else F.split(text, "\n")
-    split = files.select(*FILE_COLUMNS, records.alias("records"))
-    return _tidy_records(
-        _with_layout(split, F.col("records")[0], columns)
-        .select("*", F.posexplode_outer("records").alias("place", "record"))
-        .withColumn("is_header", F.col("place") == 0)
-    )
+    - ``positions``: where the header has each of the schema's columns, from 0, or -1.
 
-
-def read_records(
-    spark: SparkSession,
-    folder: str,
-    multiline: bool,
-    columns: Sequence[str] = (),
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The records of all landed files below a folder, in the shape of ``split_records``.
-
-    A file of more than ``whole_file_bytes`` is never held in one piece: many tasks read its lines.
+    A file above ``large_file_bytes`` is worked on by many tasks, a smaller one by one.
     """
-    files = list_files(spark, folder)
-    is_small = F.col("bytes") <= whole_file_bytes
-    records = split_records(files.where(is_small), multiline, columns)
-    if files.where(~is_small).isEmpty():
-        return records
-    lines = _read_lines(spark, folder, above_bytes=whole_file_bytes)
-    return records.unionByName(_attach_headers(_rejoin(lines) if multiline else lines, columns))
-
-
-def validate(records: DataFrame, schema: StructType) -> DataFrame:
-    """Type the records, which must have been read with the schema's column names.
 
-    The result has the ``FILE_COLUMNS``, ``is_header``, ``record``, the schema's columns, and a
-    ``reason`` that is null unless the record must be rejected. Missing columns and empty fields
-    are null; a value that doesn't fit its type is a reason, so it never passes for a null.
-    """
-    carried = [*FILE_COLUMNS, "is_header", "record"]
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    checked = [name for name in types if types[name] != "string"]
-
-    fields = F.col("fields")
-    miscounted = F.when(
-        F.size(fields) != F.col("width"),
-        F.format_string("%d fields where the header has %d", F.size(fields), "width"),
-    )
-    texts = (
-        records.withColumn("fields", split_fields(F.col("record")))
-        .select(
-            *carried,
-            miscounted.alias("reason"),
-            *[F.get(fields, F.col("positions")[i]).alias(name) for i, name in enumerate(types)],
+    schema: StructType = field(default_factory=StructType)
+    multiline: bool = True
+    large_file_bytes: int = LARGE_FILE_BYTES
+
+    def from_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The records of the landed files at or below ``paths``. Large ones are read by line."""
+        files = list_files(spark, paths)
+        is_large = F.col("bytes") > self.large_file_bytes
+        records = self._split_whole(files.where(~is_large))
+        (pieces,) = files.where(is_large).selectExpr(f"sum(bytes div {PIECE_BYTES} + 1)").first()
+        if not pieces:
+            return records
+        lines = _read_lines(spark, paths, self.large_file_bytes)
+        return records.union(self._with_headers(_rejoin(lines) if self.multiline else lines, pieces))
+
+    def from_contents(self, deliveries: DataFrame) -> DataFrame:
+        """The records of rows that hold a whole file's ``content``."""
+        is_large = F.octet_length("content") > self.large_file_bytes
+        spread = self._split_whole(deliveries.where(is_large)).hint("rebalance")
+        return self._split_whole(deliveries.where(~is_large)).union(spread)
+
+    def validate(self, records: DataFrame) -> DataFrame:
+        """Add the schema's columns, and a ``reason`` that is null unless a record is to be rejected.
+
+        Missing columns and empty fields are null. A value that doesn't fit its type is a reason,
+        so it never passes for a null.
+        """
+        values, misfits = [], []
+        for index, column in enumerate(self.schema):
+            name, type_name, text = column.name, column.dataType.simpleString(), f"texts[{index}]"
+            values.append(f"{parse(text, type_name)} AS `{name}`")
+            misfits.append(f"if(`{name}` IS NULL AND {text} != '', '{name} is not a {type_name}', NULL)")
+        # array_compact also keeps this step out of the generated method that parses the values,
+        # which would otherwise grow too large for the JVM to compile.
+        reason = f"""
+            if(found = width, get(array_compact(array({", ".join(misfits)})), 0),
+               format_string('%d fields where the header has %d', found, width))
+        """
+        texts = "transform(positions, position -> get(fields, position))"
+        return (
+            records.selectExpr("*", f"{fields_of('record')} AS fields")
+            .selectExpr("*", "size(fields) AS found", f"{texts} AS texts")
+            .selectExpr("*", *values)
+            .selectExpr(*FILE_COLUMNS, "is_header", "record", *self.schema.names, f"{reason} AS reason")
         )
-        .withColumns({name: _text_or_null(F.col(name)) for name in types})
-    )
-    parsed = texts.withColumns({f"typed_{n}": PARSERS[types[n]](F.col(n)) for n in checked})
-    misfits = [
-        F.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), f"{name} is not a {types[name]}")
-        for name in checked
-    ]
-    return parsed.select(
-        *carried,
-        *[F.col(f"typed_{name}" if name in checked else name).alias(name) for name in types],
-        F.coalesce("reason", *misfits).alias("reason"),
-    )
-
-
-def _text_or_null(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))
-
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
-    fields = split_fields(_without_carriage_return(header))
-    named = files.withColumn("names", F.transform(fields, lambda name: F.lower(unquote(name))))
-    wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
-    positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return named.withColumns({"width": F.size("names"), "positions": positions})
+    def _split_whole(self, files: DataFrame) -> DataFrame:
+        text = F.ltrim("content", F.lit(BEFORE_HEADER))
+        cut = F.regexp_extract_all(text, F.lit(RECORD), 0) if self.multiline else F.split(text, "\n")
+        described = self._with_layout(files.withColumn("records", cut), header="records[0]")
+        records = described.selectExpr("*", "posexplode_outer(records) AS (place, record)")
+        return _tidy(records, is_header="place = 0")
+
+    def _with_headers(self, records: DataFrame, pieces: int) -> DataFrame:
+        text = F.ltrim("record", F.lit(BEFORE_HEADER))
+        first_lines = (
+            records.where((F.col("place.block") == 0) & (text != ""))
+            .groupBy("path", "modified_at", "bytes")
+            .agg(F.min(F.struct("place", text.alias("text"))).alias("first"))
+            .selectExpr("path", "bytes", "first", *describe_file("path", "modified_at"))
+        )
+        headers = self._with_layout(first_lines, header="first.text").selectExpr(
+            "*", f"explode(sequence(0, bytes div {PIECE_BYTES})) AS piece"
+        )
+        if pieces <= BROADCAST_PIECES:
+            headers = F.broadcast(headers)
+        in_pieces = records.selectExpr("*", f"place.block div {PIECE_BYTES} AS piece")
+        return _tidy(in_pieces.join(headers, ["path", "piece"]), is_header="place = first.place")
+
+    def _with_layout(self, files: DataFrame, header: str) -> DataFrame:
+        names = f"transform({fields_of(without_carriage_return(header))}, name -> lower(name))"
+        positions = [f"int(array_position(names, '{name.lower()}') - 1)" for name in self.schema.names]
+        return files.selectExpr("*", f"{names} AS names").selectExpr(
+            "*", "size(names) AS width", f"array({', '.join(positions)}) AS positions"
+        )
 
 
-def _tidy_records(records: DataFrame) -> DataFrame:
-    record = F.col("record")
-    return records.where(F.col("is_header") | ~record.isin("", "\r")).select(
-        *FILE_COLUMNS,
-        "is_header",
-        _without_carriage_return(record).alias("record"),
-        "width",
-        "positions",
+def _tidy(records: DataFrame, is_header: str) -> DataFrame:
+    record = without_carriage_return("record")
+    return records.where(rf"{is_header} OR record NOT IN ('', '\r')").selectExpr(
+        *FILE_COLUMNS, f"{is_header} AS is_header", f"{record} AS record", "width", "positions"
     )
 
 
-def _read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
+def _read_lines(spark: SparkSession, paths: Sequence[str], above_bytes: int) -> DataFrame:
     """The lines of the large files. ``place`` orders a file's lines across the tasks that read it."""
-    lines = spark.read.options(**LISTING_OPTIONS).text(folder, lineSep="\n")
-    place = F.struct(
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    return lines.where(F.col("_metadata.file_size") > above_bytes).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        place.alias("place"),
-        F.col("value").alias("record"),
+    lines = spark.read.options(**LISTING_OPTIONS).text(list(paths), lineSep="\n")
+    return lines.where(F.col("_metadata.file_size") > above_bytes).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_size AS bytes",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
+        "value AS record",
     )
 
 
@@ -176,22 +155,10 @@ def _rejoin(lines: DataFrame) -> DataFrame:
     unbalanced = lines.withColumn("unbalanced", F.regexp_count("record", F.lit('"')) % 2)
     counted = with_running_total(unbalanced, ["path"], "place", "unbalanced", F.col("place.block"))
     is_part = (F.col("unbalanced") == 1) | (F.col("total_before") % 2 == 1)
-    record_key = F.when(is_part, F.shiftright("total_before", 1)).otherwise(-1 - F.col("place.line"))
+    key = F.when(is_part, F.shiftright("total_before", 1)).otherwise(-1 - F.col("place.line"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "record")))
     return checkpoint(
-        counted.groupBy("path", "modified_at", record_key.alias("record_key"))
+        counted.groupBy("path", "modified_at", "bytes", key.alias("record_key"))
         .agg(F.min("place").alias("place"), F.array_join(in_order["record"], "\n").alias("record"))
         .drop("record_key")
     )
-
-
-def _attach_headers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = F.ltrim("record", F.lit(BEFORE_HEADER))
-    headers = (
-        records.where((F.col("place.block") == 0) & (text != ""))
-        .groupBy("path", "modified_at")
-        .agg(F.min(F.struct("place", text.alias("text"))).alias("header"))
-        .select("path", "header", *describe_file(F.col("path"), F.col("modified_at")))
-    )
-    joined = records.join(_with_layout(headers, F.col("header.text"), columns), "path")
-    return _tidy_records(joined.withColumn("is_header", F.col("place") == F.col("header.place")))

@@ -10,21 +10,26 @@ delivery time is the time it was last modified.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.sources.filesystem import Folder
+from rentmart.sources.tables import EVERY_FILE
 
 FILE_COLUMNS = ("file_id", "entity", "market", "delivered_at")
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def entity_folder(landing: str, entity: str) -> str:
-    return f"{landing}/entity={entity}"
+def entity_folders(spark: SparkSession, landing: str, entity: str) -> list[str]:
+    """The entity's folder, or none if it has had no deliveries. The landing folder must exist."""
+    if not Folder(spark, landing).exists():
+        raise FileNotFoundError(f"There is no landing folder at {landing}")
+    folder = f"{landing}/entity={entity}"
+    return [folder] if Folder(spark, folder).exists() else []
 
 
 def land_deliveries(deliveries: DataFrame, landing: str) -> str:
@@ -65,44 +70,44 @@ def land_deliveries(deliveries: DataFrame, landing: str) -> str:
     return landing
 
 
-def describe_file(path: Column, modified_at: Column) -> list[Column]:
-    """The ``FILE_COLUMNS`` of a landed file, from its URL-encoded path."""
+def describe_file(path: str, modified_at: str) -> list[str]:
+    """SQL for the ``FILE_COLUMNS`` of a landed file, from its URL-encoded path."""
 
-    def folder_value(level: str) -> Column:
-        values = F.regexp_extract_all(path, F.lit(f"/{level}=([^/]*)"))
-        innermost = F.try_element_at(values, F.lit(-1))
-        return F.try_url_decode(F.replace(innermost, F.lit("%25"), F.lit("%"))).alias(level)
+    def folder_value(level: str) -> str:
+        innermost = f"try_element_at(regexp_extract_all({path}, '/{level}=([^/]*)'), -1)"
+        return f"try_url_decode(replace({innermost}, '%25', '%')) AS {level}"
 
-    def name_part(group: int) -> Column:
-        return F.regexp_extract(path, r"/(-?\d+)_(-?\d+)\.csv$", group).try_cast("long")
+    def name_part(group: int) -> str:
+        return rf"try_cast(regexp_extract({path}, r'/(-?\d+)_(-?\d+)\.csv$', {group}) AS bigint)"
 
     return [
-        F.coalesce(name_part(1), F.xxhash64(path)).alias("file_id"),
+        f"coalesce({name_part(1)}, xxhash64({path})) AS file_id",
         folder_value("entity"),
         folder_value("market"),
-        F.coalesce(F.timestamp_micros(name_part(2)), modified_at).alias("delivered_at"),
+        f"coalesce(timestamp_micros({name_part(2)}), {modified_at}) AS delivered_at",
     ]
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file below the folder, if it exists: ``FILE_COLUMNS``, size and content.
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per CSV file at or below the paths: ``FILE_COLUMNS``, path, size and content.
 
     A file is opened only if its content is used.
     """
-    paths = [folder] if Folder(spark, folder).exists() else []
-    return _as_deliveries(spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(paths))
+    return _described(spark.read.format("binaryFile").options(**LISTING_OPTIONS).load(list(paths)))
 
 
 def watch_files(spark: SparkSession, landing: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The rows of ``list_files`` as a stream in which each landed file appears once."""
+    """A stream that names each landed file once: the rows of ``list_files`` without content."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).options(**LISTING_OPTIONS)
-    return _as_deliveries(reader.option("maxFilesPerTrigger", files_per_batch).load(landing))
+    files = reader.options(**EVERY_FILE, maxFilesPerTrigger=files_per_batch).load(landing)
+    return _described(files).drop("content")
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.select(
-        *describe_file(F.col("_metadata.file_path"), F.col("modificationTime")),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("bytes"),
-        F.col("content").cast("string").alias("content"),
+def _described(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        *describe_file("_metadata.file_path", "modificationTime"),
+        "path",
+        "modificationTime AS modified_at",
+        "length AS bytes",
+        "string(content) AS content",
     )

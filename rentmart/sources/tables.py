@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rentmart.operators.reshape import conform
 from rentmart.schemas import INPUT_TABLES
 
+# By default a file stream ignores files stamped over a week before the newest it has seen.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, without opening a file to find it."""
@@ -30,6 +33,6 @@ def stream_table(
     # The braces make the path a glob; a plain path would have to be a folder.
     return (
         spark.readStream.schema(INPUT_TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**EVERY_FILE, maxFilesPerTrigger=files_per_batch)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )

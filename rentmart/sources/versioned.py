@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,29 +25,34 @@ from pyspark.sql.types import StructType
 
 from rentmart.operators.joins import join_null_safe
 from rentmart.sources.filesystem import Folder
+from rentmart.sources.workspace import cached
 
 DEFAULT_BUCKETS = 8
 FOLDERS_BEFORE_COMPACTION = 32
+MANIFEST_NAME = "{:012d}.json"
 
 
-def by_hash(key: str, buckets: int) -> Column:
-    """Partition by a key's hash. A table must keep the number of buckets it was created with."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+@dataclass(frozen=True)
+class Partitioning:
+    """A row's partition, and whether there may be too many for each task to write to them all."""
 
+    value: Column
+    is_fine: bool = False
 
-def by_name(column: str) -> Column:
-    """Partition by a text column with few values, spelt in hex to suit any file system."""
-    return F.concat(F.lit("x"), F.hex(column))
+
+def by_hash(key: str, buckets: int) -> Partitioning:
+    """Partition by a key's hash. A table must keep the number of buckets it was created with."""
+    return Partitioning(F.pmod(F.xxhash64(key), F.lit(buckets)), is_fine=True)
 
 
-def by_month(date: str) -> Column:
-    """Partition by calendar month, as yyyyMM; undated rows go to 0."""
-    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+def by_name(column: str) -> Partitioning:
+    """Partition by a text column with few values, spelt in hex to suit any file system."""
+    return Partitioning(F.concat(F.lit("x"), F.hex(column)))
 
 
-def by_year(date: str) -> Column:
-    """Partition by calendar year; undated rows go to 0."""
-    return F.coalesce(F.year(date), F.lit(0))
+def by_period(date: str, period: str) -> Partitioning:
+    """Partition by the start of the date's 'month', 'quarter' or 'year'; 1970 if it is null."""
+    return Partitioning(F.coalesce(F.trunc(date, period), F.date_from_unix_date(F.lit(0))))
 
 
 @dataclass
@@ -60,18 +66,20 @@ class Manifest:
 
 
 class VersionedTable:
-    """The table at ``path``, partitioned by ``part``: one of the ``by_`` functions above.
+    """The table at ``path``, partitioned by one of the ``by_`` functions above.
 
     A change may carry the ``batch_id`` of a stream. A stream replays only its last batch, so a
     change with the same id as the last one is skipped, and the batch counts once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: Partitioning):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.part = part.alias("part")
+        self.by = by
         self._manifests = Folder(spark, f"{path}/manifests")
+        versions = [name for name in self._manifests.names() if name.endswith(".json")]
+        self._known_version = int(versions[-1].removesuffix(".json")) if versions else 0
 
     def read(self) -> DataFrame:
         """The present rows. Later changes don't affect the result."""
@@ -81,8 +89,8 @@ class VersionedTable:
         """The present rows of only those partitions that ``rows`` belong to."""
         if not self._folders():
             return self.read()
-        parts = [str(row.part) for row in rows.select(self.part).distinct().collect()]
-        return self._read_folders(self._folders(parts))
+        parts = rows.select(self.by.value.cast("string")).distinct().collect()
+        return self._read_folders(self._folders([part for (part,) in parts]))
 
     def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The present rows whose keys occur in ``rows``. The keys must determine the partition."""
@@ -103,9 +111,9 @@ class VersionedTable:
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Append those of the distinct ``rows`` that the table lacks, and return them."""
-        columns = self.schema.names
-        known = self.read_matching(rows, columns)
-        return self.append(join_null_safe(rows, known, columns, "left_anti"))
+        with self.comparing(rows) as batch:
+            known = self.read_matching(batch, self.schema.names)
+            return self.append(join_null_safe(batch, known, self.schema.names, "left_anti"))
 
     def upsert(
         self,
@@ -119,12 +127,25 @@ class VersionedTable:
         New rows replace stored ones, unless ``resolve`` is given to reduce both to one row per
         key. The keys must determine the partition.
         """
-        touched = rows.select(*keys)
-        stored = self.read_around(touched)
-        if resolve and self._folders():
-            rows = resolve(join_null_safe(stored, touched, keys, "left_semi").unionByName(rows))
-        untouched = join_null_safe(stored, touched, keys, "left_anti")
-        return self.replace(untouched.unionByName(rows), batch_id)
+        with self.comparing(rows) as batch:
+            touched, changed = batch.select(*keys), batch
+            stored = self.read_around(touched)
+            if resolve and self._folders():
+                contested = join_null_safe(stored, touched, keys, "left_semi")
+                changed = resolve(contested.unionByName(batch))
+            untouched = join_null_safe(stored, touched, keys, "left_anti")
+            return self.replace(untouched.unionByName(changed), batch_id)
+
+    def comparing(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Cache a batch while it is compared with the stored rows, if there are any.
+
+        It is then computed once, and Spark knows its size. If that allows a broadcast, the stored
+        rows are not shuffled.
+        """
+        if rows.is_cached or not self._folders():
+            return nullcontext(rows)
+        # Rebalancing also drops any sort order, with which Spark can't join cached rows twice.
+        return cached(rows.hint("rebalance"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the present version doesn't use.
@@ -140,8 +161,12 @@ class VersionedTable:
         ]
 
     def _manifest(self) -> Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else Manifest()
+        while self._manifests.holds(MANIFEST_NAME.format(self._known_version + 1)):
+            self._known_version += 1
+        if self._known_version == 0:
+            return Manifest()
+        text = self._manifests.read_text(MANIFEST_NAME.format(self._known_version))
+        return Manifest(**json.loads(text))
 
     def _folders(self, parts: Collection[str] | None = None) -> list[str]:
         stored = self._manifest().parts
@@ -161,8 +186,10 @@ class VersionedTable:
         manifest, change = self._manifest(), f"data/{uuid.uuid4().hex}"
         if batch_id is not None and batch_id == manifest.batch_id:
             return self._read_folders(manifest.batch_folders)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        parted = rows.to(self.schema).select("*", self.part).hint("rebalance", "part")
+        parted = rows.to(self.schema).withColumn("part", self.by.value)
+        if self.by.is_fine:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            parted = parted.hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(f"{self.path}/{change}")
 
         written = self._written_parts(change)
@@ -172,5 +199,6 @@ class VersionedTable:
         if batch_id is not None:
             manifest.batch_id, manifest.batch_folders = batch_id, list(written.values())
         manifest.version += 1
-        self._manifests.add_text(f"{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        text = json.dumps(asdict(manifest))
+        self._manifests.add_text(MANIFEST_NAME.format(manifest.version), text)
         return self._read_folders(written.values())

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from rentmart.plans.current import NIGHT_KEY, current_listings, latest_nights
+from rentmart.operators.days import DAYS_PER_ROW, pack_greatest
+from rentmart.plans.current import current_listings, stated_nights
 from rentmart.plans.incremental import NIGHT_STATES
 from rentmart.plans.mart import night_states
-from rentmart.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, schema_of
+from rentmart.schemas import BIGINT, DATE, STRING, schema_of
 from rentmart.sources.tables import read_table, stream_table
-from rentmart.sources.versioned import VersionedTable, by_month, by_name
+from rentmart.sources.versioned import VersionedTable, by_name, by_period
 from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
 AREA = ("market", "neighbourhood")
+BLOCK = ("listing_id", "first_day")
 NIGHT_CHANGES = schema_of(
-    listing_id=BIGINT,
-    date=DATE,
-    available=BOOLEAN,
-    scraped_at=TIMESTAMP,
-    nights=BIGINT,
-    vacant_nights=BIGINT,
+    listing_id=BIGINT, first_day=DATE, state=ArrayType(BIGINT), nights=BIGINT, vacant_nights=BIGINT
 )
 VACANCIES = schema_of(market=STRING, neighbourhood=STRING, nights=BIGINT, vacant_nights=BIGINT)
 
@@ -32,7 +32,8 @@ class MartCalendarStream:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = VersionedTable(spark, f"{path}/calendar", NIGHT_STATES, by_month("date"))
+        quarters = by_period("date", "quarter")
+        self.table = VersionedTable(spark, f"{path}/calendar", NIGHT_STATES, quarters)
 
     def start(self, calendar: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(calendar, self.path, self.apply, every)
@@ -47,36 +48,45 @@ class MartCalendarStream:
 class VacantNightsStream:
     """Counts each neighbourhood's known and vacant nights; a newer capture replaces an older.
 
-    A batch first logs the nights it changes, each with what it adds to or takes from the two
-    counts, and then adds the logged amounts to the stored counts.
+    A batch first logs the blocks of nights that it changes, each with what it adds to or takes
+    from the two counts, and then adds the logged amounts to the stored counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, listings: DataFrame):
         self.path = path
         self.areas = current_listings(listings).select("listing_id", *AREA)
-        self.changes = VersionedTable(spark, f"{path}/changes", NIGHT_CHANGES, by_month("date"))
+        quarters = by_period("first_day", "quarter")
+        self.changes = VersionedTable(spark, f"{path}/changes", NIGHT_CHANGES, quarters)
         self.counts = VersionedTable(spark, f"{path}/counts", VACANCIES, by_name("market"))
 
     def start(self, calendar: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(calendar, self.path, self.apply, every)
 
     def apply(self, captures: DataFrame, batch_id: int) -> None:
-        logged = self.changes.append(self._changes(latest_nights(captures)), batch_id)
+        packed = pack_greatest(stated_nights(captures), ["listing_id"], "state")
+        with self.changes.comparing(packed) as blocks:
+            logged = self.changes.append(self._changes(blocks), batch_id)
         per_area = _add_up(_add_up(logged, ["listing_id"]).join(self.areas, "listing_id"))
         self.counts.upsert(per_area, AREA, resolve=_add_up, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _changes(self, nights: DataFrame) -> DataFrame:
-        state = F.struct("scraped_at", "available")
-        known = latest_nights(self.changes.read_matching(nights, NIGHT_KEY))
-        was_vacant = F.coalesce(F.col("before.available").cast("long"), F.lit(0))
+    def _changes(self, blocks: DataFrame) -> DataFrame:
+        def gain_in(condition: str) -> str:
+            now, then = (f"size(filter({days}, day -> {condition}))" for days in ("state", "before"))
+            return f"{now} - {then}"
+
+        # A night's state only ever rises, so a block's greatest logged array is its latest.
+        known = self.changes.read_matching(blocks, BLOCK).groupBy(*BLOCK)
+        unseen = F.array_repeat(F.lit(None), DAYS_PER_ROW)
         return (
-            nights.join(known.select(*NIGHT_KEY, state.alias("before")), list(NIGHT_KEY), "left")
-            .where(F.isnull("before") | (state > F.col("before")))
-            .withColumn("nights", F.isnull("before").cast("long"))
-            .withColumn("vacant_nights", F.col("available").cast("long") - was_vacant)
+            blocks.join(known.agg(F.max("state").alias("before")), list(BLOCK), "left")
+            .withColumn("before", F.coalesce("before", unseen))
+            .withColumn("state", F.zip_with("state", "before", lambda a, b: F.greatest(a, b)))
+            .where(F.col("state") != F.col("before"))
+            .withColumn("nights", F.expr(gain_in("day IS NOT NULL")))
+            .withColumn("vacant_nights", F.expr(gain_in("day & 1 = 1")))
         )
 
 
@@ -94,5 +104,5 @@ def run_stream_vacant_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
-def _add_up(counts: DataFrame, keys=AREA) -> DataFrame:
+def _add_up(counts: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
     return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("nights", "vacant_nights")])

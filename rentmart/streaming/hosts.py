@@ -10,7 +10,7 @@ from rentmart.plans.mart import mart_host
 from rentmart.schemas import CLEANSED_HOST
 from rentmart.sources.tables import stream_table
 from rentmart.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
-from rentmart.sources.workspace import checkpoint, new_workspace
+from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
 
@@ -25,8 +25,7 @@ class HostStream:
         return start_stream(merge_hosts(mart_host(listings)), self.path, self.apply, every)
 
     def apply(self, changed_hosts: DataFrame, batch_id: int) -> None:
-        # The merge reads its input more than once, which must not run the stateful operators again.
-        self.table.upsert(checkpoint(changed_hosts), HOST_KEY)
+        self.table.upsert(changed_hosts, HOST_KEY)
 
     def result(self) -> DataFrame:
         return self.table.read()

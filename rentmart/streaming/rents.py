@@ -11,7 +11,7 @@ from rentmart.plans.reports import report
 from rentmart.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from rentmart.sources.tables import stream_table
 from rentmart.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
-from rentmart.sources.workspace import checkpoint, new_workspace
+from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
 YEARLY_RENTS = schema_of(city=STRING, date=DATE, rental=DOUBLE)
@@ -45,8 +45,7 @@ class RentIncreaseStream:
         return start_stream(yearly, self.path, self.apply, every)
 
     def apply(self, changed_years: DataFrame, batch_id: int) -> None:
-        # The merge reads its input more than once, which must not run the stateful operators again.
-        years = self.years.upsert(checkpoint(changed_years), ["city", "date"])
+        years = self.years.upsert(changed_years, ["city", "date"])
         self.pairs.replace(report("rent_increase", longrent=years))
 
     def result(self) -> DataFrame:

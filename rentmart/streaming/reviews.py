@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentmart.operators.duplicates import day_mask
+from rentmart.operators.days import day_mask
 from rentmart.schemas import BIGINT, DATE, STRING, schema_of
 from rentmart.sources.tables import stream_table
-from rentmart.sources.versioned import VersionedTable, by_name, by_year
+from rentmart.sources.versioned import VersionedTable, by_name, by_period
 from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
@@ -29,26 +29,28 @@ class ReviewActivityStream:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.changes = VersionedTable(spark, f"{path}/changes", WEEK_CHANGES, by_year("week_start"))
+        years = by_period("week_start", "year")
+        self.changes = VersionedTable(spark, f"{path}/changes", WEEK_CHANGES, years)
         self.weeks = VersionedTable(spark, f"{path}/weeks", WEEKS, by_name("market"))
 
     def start(self, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(reviews, self.path, self.apply, every)
 
     def apply(self, reviews: DataFrame, batch_id: int) -> None:
-        logged = self.changes.append(self._changes(reviews), batch_id)
-        self.weeks.upsert(_add_up(logged), WEEK, resolve=_add_up, batch_id=batch_id)
-
-    def result(self) -> DataFrame:
-        return self.weeks.read()
-
-    def _changes(self, reviews: DataFrame) -> DataFrame:
         seen = (
             reviews.where(F.isnotnull("listing_id") & F.isnotnull("date"))
             .withColumn("week_start", F.date_sub("date", F.weekday("date")))
             .groupBy(*LISTING_WEEK)
             .agg(day_mask("date").alias("days"), F.count("*").alias("review_rows"))
         )
+        with self.changes.comparing(seen) as batch:
+            logged = self.changes.append(self._changes(batch), batch_id)
+        self.weeks.upsert(_add_up(logged), WEEK, resolve=_add_up, batch_id=batch_id)
+
+    def result(self) -> DataFrame:
+        return self.weeks.read()
+
+    def _changes(self, seen: DataFrame) -> DataFrame:
         known = (
             self.changes.read_matching(seen, LISTING_WEEK)
             .groupBy(*LISTING_WEEK)

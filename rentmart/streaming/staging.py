@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentmart.concurrency import side_by_side
-from rentmart.plans.staging import attach_staged, file_ledger, write_staged
+from rentmart.plans.staging import attach_staged, file_ledger, reader_for, write_staged
 from rentmart.schemas import ENTITIES, Entity
-from rentmart.sources.csv import split_records
+from rentmart.sources.landing import watch_files
 from rentmart.sources.tables import stream_table
 from rentmart.sources.warehouse import Warehouse
+from rentmart.sources.workspace import cached
 from rentmart.streaming.runner import start_stream
 
 
@@ -21,37 +24,49 @@ class StagingStream:
     """Appends each delivered file to the staging tables exactly once.
 
     Every batch has folders of its own in the tables, which a replay of that batch overwrites. A
-    warehouse is fed either this way or by the batch load, which replaces whole tables.
+    warehouse has one feed: ``start``, ``watch``, or the batch load that replaces whole tables.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.path = warehouse.folder("staging_stream")
+        self._for_each(ENTITIES, partial(attach_staged, warehouse))
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream with one row per file, from the deliveries table or ``watch_files``."""
-        self._for_each_entity(attach_staged)
-        return start_stream(deliveries, self.warehouse.folder("staging_stream"), self.apply, every)
-
-    def apply(self, files: DataFrame, batch_id: int) -> None:
-        def load(warehouse: Warehouse, entity: Entity) -> None:
-            own = files.where(F.col("entity") == entity.name)
-            records = split_records(own, entity.multiline, entity.fields.names)
-            write_staged(warehouse, entity, records, batch_id)
-            attach_staged(warehouse, entity)
-
-        files.persist()
-        try:
-            self._for_each_entity(load)
-        finally:
-            files.unpersist()
+        """Follow a stream of the deliveries table, in which each row holds a file."""
+        return start_stream(deliveries, self.path, self.apply, every)
+
+    def watch(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """Follow a landing folder."""
+        files = watch_files(self.warehouse.spark, landing)
+        return start_stream(files, self.path, self.apply_landed, every)
+
+    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+        def load(entity: Entity) -> None:
+            own = deliveries.where(F.col("entity") == entity.name)
+            write_staged(self.warehouse, entity, reader_for(entity).from_contents(own), batch_id)
+
+        with cached(deliveries):
+            present = deliveries.select("entity").where(F.col("entity").isin(*ENTITIES)).distinct()
+            self._for_each([row.entity for row in present.collect()], load)
+
+    def apply_landed(self, files: DataFrame, batch_id: int) -> None:
+        # Only names, and no more than the stream's files per batch.
+        named = files.where(F.col("entity").isin(*ENTITIES)).select("entity", "path").collect()
+
+        def load(entity: Entity) -> None:
+            paths = [_without_wildcards(file.path) for file in named if file.entity == entity.name]
+            records = reader_for(entity).from_files(self.warehouse.spark, paths)
+            write_staged(self.warehouse, entity, records, batch_id)
+
+        self._for_each({file.entity for file in named}, load)
 
     def result(self) -> DataFrame:
         """The ledger of loaded files."""
         return file_ledger(self.warehouse)
 
-    def _for_each_entity(self, step) -> None:
-        steps = [partial(step, self.warehouse, entity) for entity in ENTITIES.values()]
-        side_by_side(self.warehouse.spark, steps)
+    def _for_each(self, entities: Iterable[str], step: Callable[[Entity], None]) -> None:
+        side_by_side(self.warehouse.spark, [partial(step, ENTITIES[name]) for name in entities])
 
 
 def run_stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +74,7 @@ def run_stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     job = StagingStream(Warehouse.scratch(spark))
     job.start(stream_table(spark, data_dir, "csv_deliveries")).awaitTermination()
     return job.result()
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

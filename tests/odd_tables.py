@@ -68,7 +68,7 @@ DELIVERED_FILES = [
         "Boston",
         'Date,note,AVAILABLE,listing_id\r\n2020-06-30,55" screen,f,3\r\n,,,3\r\n2021-01-01,,t,\r\n',
     ),
-    ("calendar", "New/Town + 100% é", f"{CALENDAR_HEADER}\n4,2020-07-01,t,5,1,7"),
+    ("calendar", "New/Town + 100% é*", f"{CALENDAR_HEADER}\n4,2020-07-01,t,5,1,7"),
     ("reviews", "", "listing_id,date\n1,2020-01-01\n1,2020-01-01\n1,soon\n"),
     ("neighbourhoods", "LA", "neighbourhood\nOld Mill\n \nneighbourhood\n"),
     (

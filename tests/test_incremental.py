@@ -98,14 +98,14 @@ def test_delivered_nights_replace_older_ones(spark, data_dir):
     )
 
 
-def test_a_calendar_batch_rewrites_only_its_months(spark, tmp_path):
+def test_a_calendar_batch_rewrites_only_its_quarters(spark, tmp_path):
     nights = incremental.NightlyCalendar(spark, str(tmp_path))
     january, june = (dict(listing_id=1, date=day(f"2020-{m}-15"), price=1.0) for m in ("01", "06"))
     nights.apply(table(spark, "listing_calendar", [january, june]), "scraped_at")
     before = set(nights.table.read().inputFiles())
     nights.apply(table(spark, "listing_calendar", [{**june, "price": 2.0}]), "scraped_at")
     (kept,) = before & set(nights.table.read().inputFiles())
-    assert "part=202001" in kept
+    assert "part=2020-01-01" in kept
     assert_same_rows(nights.table.read().select("price"), [(1.0,), (2.0,)])
 
 

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rentmart.operators.components import connected_components
-from rentmart.operators.duplicates import distinct_days, group_records_in_parts
+from rentmart.operators.days import distinct_days
+from rentmart.operators.duplicates import group_records_in_parts
 from rentmart.operators.keys import measure_foreign_key, measure_primary_key
 from rentmart.operators.nearest import nearest_neighbours
 from rentmart.operators.ranking import (

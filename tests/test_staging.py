@@ -1,18 +1,19 @@
+import dataclasses
 import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from rentmart.operators.reshape import union_markets
 from rentmart.plans import staging
 from rentmart.plans.mart import mart_location
-from rentmart.operators.reshape import union_markets
 from rentmart.schemas import ENTITIES, LISTINGS
-from rentmart.sources.csv import load_csv, read_records, validate
-from rentmart.sources.landing import entity_folder, land_deliveries, list_files
+from rentmart.sources.csv import RecordReader, load_csv
+from rentmart.sources.landing import entity_folders, land_deliveries, list_files
 from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import STAGING
 from tests import plain_csv
-from tests.support import assert_same_rows, rows_of, settings, table
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, table
 
 
 def expected_rows(data_dir, entity, columns):
@@ -25,6 +26,7 @@ def expected_rows(data_dir, entity, columns):
     [
         (staging.run_load_listings_csv, ["listings"]),
         (staging.run_load_calendar_csv, ["calendar"]),
+        (staging.run_load_reviews_csv, ["reviews"]),
         (staging.run_load_series_csv, staging.SERIES_ENTITIES),
     ],
 )
@@ -39,6 +41,13 @@ def test_every_record_is_loaded_or_rejected(spark, data_dir):
     assert_same_rows(staging.run_staging_load(spark, data_dir), plain_csv.summary(data_dir))
 
 
+def test_reasons_account_for_all_rejected_records(spark, odd_dir):
+    reasons = staging.run_rejection_reasons(spark, odd_dir)
+    expected = [(entity, market, bad) for entity, market, *_, bad in plain_csv.summary(odd_dir) if bad]
+    assert_same_rows(reasons.groupBy("entity", "market").sum("records"), expected)
+    assert ("listings", "Austin", "price is not a double", 2, 2) in rows_of(reasons)
+
+
 def test_nothing_delivered_loads_nothing(spark, empty_dir):
     assert staging.run_staging_load(spark, empty_dir).isEmpty()
     assert staging.run_infer_csv_types(spark, empty_dir).isEmpty()
@@ -65,7 +74,7 @@ def test_rejects_keep_file_and_reason_and_a_rerun_doubles_nothing(spark, warehou
 def test_landing_round_trip(spark, odd_dir, tmp_path):
     deliveries = read_table(spark, odd_dir, "csv_deliveries")
     landing = land_deliveries(deliveries, str(tmp_path / "a landing folder"))
-    landed = list_files(spark, landing).select(*deliveries.columns)
+    landed = list_files(spark, [landing]).select(*deliveries.columns)
     assert_same_rows(landed, deliveries.replace("", "\n", "content"))
 
 
@@ -80,17 +89,30 @@ def test_a_file_dropped_by_hand_gets_an_id_and_a_time(spark, warehouse, tmp_path
 
 @pytest.mark.parametrize("name", ["listings", "calendar"])
 def test_large_files_are_split_without_changing_their_records(spark, data_dir, tmp_path, name):
-    entity = ENTITIES[name]
-    landing = land_deliveries(read_table(spark, data_dir, "csv_deliveries"), str(tmp_path))
+    deliveries = read_table(spark, data_dir, "csv_deliveries").where(F.col("entity") == name)
+    folders = entity_folders(spark, land_deliveries(deliveries, str(tmp_path)), name)
+    whole = staging.reader_for(ENTITIES[name])
+    splitting = dataclasses.replace(whole, large_file_bytes=30)
 
-    def records(whole_file_bytes):
-        folder = entity_folder(landing, name)
-        read = read_records(spark, folder, entity.multiline, entity.fields.names, whole_file_bytes)
-        return rows_of(validate(read, entity.fields).where(~F.col("is_header")))
+    def typed(records):
+        return rows_of(whole.validate(records).where(~F.col("is_header")))
 
-    whole = records(10**9)
+    expected = typed(whole.from_files(spark, folders))
+    assert_same_rows(typed(splitting.from_contents(deliveries)), expected)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        assert_same_rows(records(30), whole)
+        assert_same_rows(typed(splitting.from_files(spark, folders)), expected)
+
+
+def test_headers_too_many_to_broadcast_are_joined_piece_by_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rentmart.sources.csv.BROADCAST_PIECES", 0)
+    monkeypatch.setattr("rentmart.sources.csv.PIECE_BYTES", 300)
+    (tmp_path / "reviews.csv").write_text("date,listing_id\n" + "".join(f",{n}\n" for n in range(400)))
+    reader = RecordReader(ENTITIES["reviews"].fields, multiline=False, large_file_bytes=30)
+    small = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, small):
+        records = reader.validate(reader.from_files(spark, [str(tmp_path)])).where("NOT is_header")
+        assert "Broadcast" not in physical_plan(records)
+        assert_same_rows(records.select("listing_id", "reason"), [(n, None) for n in range(400)])
 
 
 def test_a_very_long_title_is_loaded_whole(spark, warehouse):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rentmart.sources.landing import land_deliveries, watch_files
+from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table, stream_table
 from rentmart.sources.warehouse import STAGING
 from rentmart.streaming.calendar import MartCalendarStream, VacantNightsStream
@@ -72,14 +72,14 @@ def test_landed_files_are_staged_once_across_restarts(spark, warehouse, odd_dir,
     deliveries, landing = read_table(spark, odd_dir, "csv_deliveries"), warehouse.folder("landing")
     land_deliveries(deliveries.where("file_id < 4"), landing)
     stopped = StagingStream(warehouse)
-    stop_once(monkeypatch, stopped, "apply", afterwards=True)
+    stop_once(monkeypatch, stopped, "apply_landed", afterwards=True)
     with pytest.raises(StreamingQueryException):
-        stopped.start(watch_files(spark, landing)).awaitTermination()
+        stopped.watch(landing).awaitTermination()
     assert not warehouse.read(STAGING, "listings").isEmpty()
 
     land_deliveries(deliveries, landing)
     resumed = StagingStream(warehouse)
-    resumed.start(watch_files(spark, landing)).awaitTermination()
+    resumed.watch(landing).awaitTermination()
     assert_same_rows(resumed.result(), plain_csv.ledger(odd_dir))
     expected = [tuple(row.values()) for row in plain_csv.staged_rows(odd_dir, "listings")]
     assert_same_rows(warehouse.read(STAGING, "listings"), expected)
