@@ -35,9 +35,8 @@ def fields_of(record: str) -> str:
     """SQL for the array of a record's fields, unquoted."""
     quoted_fields = f"regexp_extract_all(',' || {record}, r',({FIELD})')"
     unquoted = """if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""
-        if(contains({record}, '"'), transform({quoted_fields}, f -> {unquoted}), split({record}, ','))
-    """
+    with_quotes = f"transform({quoted_fields}, f -> {unquoted})"
+    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
 def without_carriage_return(line: str) -> str:

@@ -38,7 +38,7 @@ def price_prediction(listings: DataFrame, slots: int = 2**14) -> DataFrame:
     if lowest == highest:
         predicted = F.lit(lowest).cast("double")
     else:
-        regression = LinearRegression(regParam=0.05, solver="l-bfgs", tol=1e-4)
+        regression = LinearRegression(regParam=0.05, solver="l-bfgs", maxIter=30, tol=1e-4)
         rows = regression.fit(training.withColumn("label", F.log("price"))).transform(rows)
         predicted = F.greatest(F.least(F.exp("prediction"), F.lit(highest)), F.lit(lowest))
     return rows.select("listing_id", "held_out", "price", predicted.alias("predicted_price"))

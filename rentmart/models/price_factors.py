@@ -55,12 +55,13 @@ def price_drivers(listings: DataFrame, penalty: float = 1.0) -> DataFrame:
         & F.isnotnull("availability_365")
     )
     pairs = combinations_with_replacement(map(F.col, [*terms, "log_price"]), 2)
+    sums_of_products = F.array(*[F.sum(a * b) for a, b in pairs])
     fitted = (
         current_listings(listings)
         .where(is_usable)
         .withColumns({**terms, "log_price": F.log("price")})
         .groupBy("market")
-        .agg(F.array(*[F.sum(a * b) for a, b in pairs]).alias("sums"), F.count("*").alias("listings"))
+        .agg(sums_of_products.alias("sums"), F.count("*").alias("listings"))
         .withColumns({"term": F.lit(list(terms)), "coefficient": solve("sums")})
     )
     return fitted.select("market", F.inline_outer(F.arrays_zip("term", "coefficient")), "listings")

@@ -1,9 +1,9 @@
 """A monthly price index that compares each listing only with itself.
 
 A plain mean rises when dearer listings enter the market. The index instead fits
-``ln(price) = listing's level + month's effect``. The levels can be eliminated from the least-squares
-equations, which leaves one unknown per month: Spark sums those equations over all listings, and
-each market's small system is solved in a task.
+``ln(price) = listing's level + month's effect``. The levels can be eliminated from the equations of
+least squares, which leaves one unknown per month: Spark sums those equations over all listings,
+and each market's small system is solved in a task.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def nightly_price_index(calendar: DataFrame) -> DataFrame:
     # Listings on offer in the same months tie those months together alike, so they go as one.
     overlaps = (
         histories.where(F.isnotnull("mean"))
-        .groupBy(F.col("market").alias("of_market"), F.sort_array("months.month_start").alias("span"))
+        .selectExpr("market AS of_market", "sort_array(months.month_start) AS span")
+        .groupBy("of_market", "span")
         .count()
         .withColumn("month", F.explode("span"))
         .withColumn("other_month", F.explode("span"))
@@ -62,7 +63,8 @@ def nightly_price_index(calendar: DataFrame) -> DataFrame:
         effects[free] = np.linalg.solve(equations[np.ix_(free, free)], months.deviation.iloc[free])
         return months.drop(columns="deviation").assign(price_index=100 * np.exp(effects))
 
-    return months.groupBy("market").cogroup(overlaps.groupBy("of_market")).applyInPandas(solve, INDEX)
+    per_market = months.groupBy("market").cogroup(overlaps.groupBy("of_market"))
+    return per_market.applyInPandas(solve, INDEX)
 
 
 def run_nightly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def relisted_home_matching(listings: DataFrame) -> DataFrame:
     ``home_listings`` is the home's number of ids. To count each home once, leave out the rows
     with ``is_relisting``.
     """
-    first_seen = listings.where(F.isnotnull("id")).groupBy("id").agg(F.min("scraped_at").alias("at"))
+    identified = listings.where(F.isnotnull("id"))
+    first_seen = identified.groupBy("id").agg(F.min("scraped_at").alias("at"))
     members = with_component(first_seen, "id", relisting_links(listings))
     homes = members.groupBy("component").agg(
         F.min_by("id", F.struct("at", "id")).alias("home_id"), F.count("*").alias("home_listings")

@@ -16,7 +16,7 @@ NOISE = 1e-12
 
 
 def host_profiles(listings: DataFrame) -> DataFrame:
-    """Each host's number of fully described listings and their mean price, stay and availability."""
+    """Each host's fully described listings: their number, mean price, stay and availability."""
     is_described = (
         F.isnotnull("host_id")
         & F.isnotnull("availability_365")

@@ -1 +1 @@
-"""Reusable DataFrame operators. None of them needs a whole key's rows in one task to reduce them."""
+"""Reusable DataFrame operators, built for tables in which one key may hold many of the rows."""

@@ -68,17 +68,14 @@ def star_edges(memberships: DataFrame, groups: Sequence[str], node: str) -> Data
     return memberships.join(shared, list(groups)).select(node, "hub")
 
 
-def touching_cell_edges(cells: DataFrame, node: str, within: Sequence[str] = ()) -> DataFrame:
-    """Edges between grid cells that share a side or a corner and agree on the ``within`` columns.
-
-    ``cells`` has one row per ``within``, ``cell_y`` and ``cell_x``.
-    """
+def touching_cell_edges(cells: DataFrame, node: str) -> DataFrame:
+    """Edges between the distinct grid cells (cell_y, cell_x) that share a side or a corner."""
     around = [
         F.struct((F.col("cell_y") + dy).alias("cell_y"), (F.col("cell_x") + dx).alias("cell_x"))
         for dy, dx in FORWARD_STEPS
     ]
-    reaching = cells.select(F.col(node).alias("origin"), *within, F.inline(F.array(*around)))
-    return reaching.join(cells, [*within, "cell_y", "cell_x"]).select("origin", node)
+    reaching = cells.select(F.col(node).alias("origin"), F.inline(F.array(*around)))
+    return reaching.join(cells, ["cell_y", "cell_x"]).select("origin", node)
 
 
 def _collapse(links: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:

@@ -6,8 +6,9 @@ so a key that holds much of the table sends one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +62,18 @@ def group_records_in_parts(df: DataFrame, keys: Sequence[str], part_size: int) -
     part = F.coalesce(F.pmod(F.xxhash64(*df.columns), "parts"), F.lit(0))
     parted = join_null_safe(df, large_keys, keys, "left").select(*df.columns, part.alias("part"))
     return group_records(parted, [*keys, "part"])
+
+
+def thin_copies(df: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch, without a shuffle. Other copies stay.
+
+    A stream's ``distinct`` combines nothing before its shuffle, so all copies of a row would go to
+    one task. Ahead of it, this cuts a much repeated row down to one copy per batch.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct_within, df.schema)

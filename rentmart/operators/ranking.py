@@ -51,7 +51,7 @@ def with_running_total(
 
 
 def cumulative_histogram(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare for ``quantile``: ``counts`` has a ``count`` per group and distinct non-null value."""
+    """Prepare a ``count`` per group and distinct non-null value for ``quantile``."""
     return with_running_total(counts, keys, value, "count", magnitude_band(value))
 
 

@@ -94,7 +94,7 @@ class CleansingJob:
         """
         raw = spark.table(source).select(*self.columns)
         if limit is not None:
-            raw = raw.orderBy(*self.columns).limit(limit)
+            raw = checkpoint(raw.orderBy(*self.columns).limit(limit))
         store = partial(save_table, self.merge(raw), target, self.schema)
         if dump_root is None:
             return store()
@@ -110,12 +110,11 @@ class CleansingJob:
         return spark.table(target)
 
 
-CLEANSING_JOBS = {
-    "apartment": CleansingJob(
-        MART_APARTMENT.names, APARTMENT_KEY, key_apartments, merge_apartments, CLEANSED_APARTMENT
-    ),
-    "host": CleansingJob(CLEANSED_HOST.names, HOST_KEY, key_hosts, merge_hosts, CLEANSED_HOST),
-}
+APARTMENT_JOB = CleansingJob(
+    MART_APARTMENT.names, APARTMENT_KEY, key_apartments, merge_apartments, CLEANSED_APARTMENT
+)
+HOST_JOB = CleansingJob(CLEANSED_HOST.names, HOST_KEY, key_hosts, merge_hosts, CLEANSED_HOST)
+CLEANSING_JOBS = {"apartment": APARTMENT_JOB, "host": HOST_JOB}
 
 
 def cleanse(

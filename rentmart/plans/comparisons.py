@@ -43,7 +43,7 @@ def market_month_panel(
 def short_long_term_correlation(
     listings: DataFrame, calendar: DataFrame, longrent: DataFrame
 ) -> DataFrame:
-    """Per city, the correlation of monthly nightly price and rent over the months that have both."""
+    """Per city, the correlation of mean nightly price and rent over the months that have both."""
     nightly = (
         calendar.where(F.isnotnull("date") & (F.col("price") > 0))
         .groupBy("listing_id", month_start("date"))

@@ -205,7 +205,7 @@ def bookable_listings(
 ) -> DataFrame:
     """The listing rows whose id has an available night in one of the months, in any market."""
     open_in_season = calendar.where(F.col("available") & F.month("date").isin(*months))
-    rows = listings.select(F.col("id").alias("listing_id"), "market", "host_id", "room_type", "price")
+    rows = listings.selectExpr("id AS listing_id", "market", "host_id", "room_type", "price")
     return rows.join(open_in_season.select("listing_id").distinct(), "listing_id", "left_semi")
 
 
@@ -242,7 +242,8 @@ def run_yearly_value_vs_inventory(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_yearly_rent_vs_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rents beside homes for sale in every market, for the five earliest years."""
-    return yearly_rent_vs_inventory(*read_tables(spark, data_dir, "rent_series", "inventory_series"))
+    tables = read_tables(spark, data_dir, "rent_series", "inventory_series")
+    return yearly_rent_vs_inventory(*tables)
 
 
 def run_monthly_value_vs_rent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def listing_hotspots(
         .agg(F.count("*").alias("listings"), F.min("listing_id").alias("first_id"))
     )
     is_dense = F.col("listings") >= min_listings
-    joined = with_component(cells, "first_id", touching_cell_edges(cells.where(is_dense), "first_id"))
+    edges = touching_cell_edges(cells.where(is_dense), "first_id")
+    joined = with_component(cells, "first_id", edges)
     hotspots = (
         joined.where(is_dense)
         .groupBy("component")

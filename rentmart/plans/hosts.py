@@ -23,6 +23,7 @@ def host_behaviour_by_area(listings: DataFrame) -> DataFrame:
     hosted = current_listings(listings).where(F.isnotnull("host_id"))
     host_sizes = hosted.groupBy("host_id").agg(F.count("*").alias("anywhere"))
     here = F.col("here")
+    of_multi_hosts = sum_or_zero(F.when(F.col("anywhere") > 1, here))
     hosting = (
         hosted.groupBy(*area, "host_id")
         .agg(
@@ -35,14 +36,14 @@ def host_behaviour_by_area(listings: DataFrame) -> DataFrame:
         .agg(
             F.sum(here).alias("listings"),
             F.count("*").alias("hosts"),
-            (sum_or_zero(F.when(F.col("anywhere") > 1, here)) / F.sum(here)).alias("multi_host_share"),
+            (of_multi_hosts / F.sum(here)).alias("multi_host_share"),
             (F.max(here) / F.sum(here)).alias("top_host_share"),
             F.try_divide(F.sum("price_sum"), F.sum("prices")).alias("avg_price"),
         )
     )
-    stay_counts = hosted.where(F.isnotnull("minimum_nights")).groupBy(*area, "minimum_nights").count()
+    stays = hosted.where(F.isnotnull("minimum_nights")).groupBy(*area, "minimum_nights").count()
     medians = (
-        cumulative_histogram(stay_counts, area, "minimum_nights")
+        cumulative_histogram(stays, area, "minimum_nights")
         .groupBy(*area)
         .agg(quantile("minimum_nights", 0.5).alias("median_minimum_nights"))
     )

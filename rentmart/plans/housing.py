@@ -5,7 +5,7 @@ Every window here runs over one row per city and date, so it is bounded by the c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rentmart.functions.arithmetic import percent_change
@@ -18,7 +18,7 @@ PERCENT_DECIMALS = 6
 
 
 def positive_readings(series: DataFrame, value: str) -> DataFrame:
-    """The dated readings above 0; publishers use 0 for a missing rent or home value."""
+    """The dated readings above 0, which are the ones that can be a real rent or home value."""
     return series.where(F.isnotnull("date") & (F.col(value) > 0))
 
 
@@ -38,7 +38,7 @@ def yearly_means(series: DataFrame, value: str) -> DataFrame:
 
 def inventory_monthly_swings(inventory: DataFrame, swing_percent: float = 10) -> DataFrame:
     """Each city's change in homes for sale from the month before; a gap gives no row."""
-    month_before = Window.partitionBy("city").orderBy(month_number("month_start")).rangeBetween(-1, -1)
+    month_before = _calendar_months(-1, -1)
     change = percent_change(F.col("previous_inventory"), F.col("inventory"))
     is_swing = F.coalesce(F.abs(F.round(change, PERCENT_DECIMALS)) > swing_percent, F.lit(False))
     return (
@@ -74,7 +74,7 @@ def home_value_drawdown(home_value: DataFrame) -> DataFrame:
 
 def trailing_home_value(home_value: DataFrame, months: int = 60) -> DataFrame:
     """Each month's home value against the mean of the last ``months`` calendar months."""
-    period = Window.partitionBy("city").orderBy(month_number("month_start")).rangeBetween(1 - months, 0)
+    period = _calendar_months(1 - months, 0)
     return (
         monthly_means(positive_readings(home_value, "home_value"), "home_value")
         .withColumns(
@@ -140,3 +140,8 @@ def run_price_to_rent_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow what a home costs in years of long-term rent, per city and year."""
     series = [mart_rows(spark, data_dir, name) for name in ("home_value", "longrent")]
     return price_to_rent_ratio(*series)
+
+
+def _calendar_months(first: int, last: int) -> WindowSpec:
+    """A city's rows from ``first`` to ``last`` calendar months away, whatever gaps lie between."""
+    return Window.partitionBy("city").orderBy(month_number("month_start")).rangeBetween(first, last)

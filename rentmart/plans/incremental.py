@@ -187,8 +187,8 @@ def backfill_periods(captures: DataFrame, count: int = 2) -> list[Column]:
     """Filters that divide all time into ``count`` periods, evenly over the captures' span."""
     seconds, at = F.unix_seconds("scraped_at"), F.col("scraped_at")
     first, last = captures.agg(F.min(seconds), F.max(seconds)).fillna(0).first()
-    cuts = [F.timestamp_seconds(F.lit(first + (last - first) * i // count)) for i in range(1, count)]
-    begun = [F.lit(True), *(at >= cut for cut in cuts), F.lit(False)]
+    cuts = [first + (last - first) * period // count for period in range(1, count)]
+    begun = [F.lit(True), *(at >= F.timestamp_seconds(F.lit(cut)) for cut in cuts), F.lit(False)]
     return [this & ~following for this, following in pairwise(begun)]
 
 

@@ -85,7 +85,8 @@ def series_gaps(series: Mapping[str, DataFrame]) -> DataFrame:
     months = union_labelled(
         {value: monthly_means(df, value).drop(value) for value, df in series.items()}, "series"
     )
-    previous = F.lag("month_start").over(Window.partitionBy("series", "city").orderBy("month_start"))
+    timeline = Window.partitionBy("series", "city").orderBy("month_start")
+    previous = F.lag("month_start").over(timeline)
     missing = (month_number("month_start") - month_number(previous) - 1).cast("long")
     return months.select(
         "series",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rentmart.concurrency import side_by_side
 from rentmart.operators.keys import count_rows
-from rentmart.operators.reshape import union_labelled
+from rentmart.operators.reshape import union_all
 from rentmart.plans.cleansing import CLEANSING_JOBS, cleanse
 from rentmart.plans.integrity import check_cleansed_tables
 from rentmart.plans.mart import MART_TABLES, build_cities, build_mart_table
@@ -32,7 +32,7 @@ from rentmart.sources.warehouse import CLEANSED, MART, REPORT, STAGING, Warehous
 
 log = logging.getLogger(__name__)
 
-PUBLISHED = {MART: (*MART_TABLES, "cities"), CLEANSED: tuple(CLEANSING_JOBS), REPORT: tuple(REPORTS)}
+PUBLISHED = {MART: [*MART_TABLES, "cities"], CLEANSED: [*CLEANSING_JOBS], REPORT: [*REPORTS]}
 
 
 def refresh_warehouse(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -56,11 +56,13 @@ def refresh_warehouse(warehouse: Warehouse, landing: str) -> DataFrame:
 
 def published_row_counts(warehouse: Warehouse) -> DataFrame:
     """(layer, object_name, row_count) for every mart table, cleansed table and report view."""
-    layers = {
-        layer: union_labelled({n: count_rows(warehouse.read(layer, n)) for n in names}, "object_name")
+    return union_all(
+        count_rows(warehouse.read(layer, name)).selectExpr(
+            f"'{layer}' AS layer", f"'{name}' AS object_name", "row_count"
+        )
         for layer, names in PUBLISHED.items()
-    }
-    return union_labelled(layers, "layer")
+        for name in names
+    )
 
 
 def run_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

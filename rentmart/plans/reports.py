@@ -113,8 +113,8 @@ def report(name: str, **inputs: DataFrame) -> DataFrame:
 def publish_report(warehouse: Warehouse, name: str) -> DataFrame:
     """Publish a report as a view over the warehouse's stored tables, and return its rows."""
     tables = {table: warehouse.table(MART, table) for table in MART_TABLES}
-    query = REPORTS[name].format(cleansed_apartment=warehouse.table(CLEANSED, "apartment"), **tables)
-    return warehouse.publish(name, query)
+    tables["cleansed_apartment"] = warehouse.table(CLEANSED, "apartment")
+    return warehouse.publish(name, REPORTS[name].format(**tables))
 
 
 def short_stay_price(apartment: DataFrame, below_nights: int = 10) -> DataFrame:

@@ -2,7 +2,9 @@ WITH captures AS (
     SELECT id, scraped_at, price, minimum_nights
     FROM listings
     WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id, scraped_at ORDER BY price DESC, minimum_nights DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id, scraped_at ORDER BY price DESC, minimum_nights DESC
+    ) = 1
 ),
 changes AS (
     SELECT *

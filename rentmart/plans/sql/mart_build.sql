@@ -1,4 +1,5 @@
--- uses: mart_host, mart_location, mart_apartment, mart_calendar, mart_review, mart_longrent, mart_home_value, mart_inventory
+-- uses: mart_host, mart_location, mart_apartment, mart_calendar, mart_review
+-- uses: mart_longrent, mart_home_value, mart_inventory
 SELECT 'host' AS table_name, count(*) AS row_count FROM mart_host
 UNION ALL SELECT 'location', count(*) FROM mart_location
 UNION ALL SELECT 'apartment', count(*) FROM mart_apartment

@@ -9,7 +9,8 @@ SELECT market,
        count(*) AS listings, avg(price) AS avg_price, avg(availability_365) AS avg_availability
 FROM (
     SELECT *,
-           (SELECT count(DISTINCT date) FROM listing_reviews r WHERE r.listing_id = l.listing_id) AS n
+           (SELECT count(DISTINCT date) FROM listing_reviews r
+            WHERE r.listing_id = l.listing_id) AS n
     FROM current_listings l
 )
 GROUP BY ALL

@@ -8,5 +8,6 @@ WITH months AS (
 SELECT m.city, m.month_start, m.mean AS home_value, count(*) AS months_covered,
        avg(p.mean) AS trailing_value, m.mean / avg(p.mean) AS value_ratio
 FROM months m
-JOIN months p ON p.city = m.city AND date_diff('month', p.month_start, m.month_start) BETWEEN 0 AND 59
+JOIN months p
+  ON p.city = m.city AND date_diff('month', p.month_start, m.month_start) BETWEEN 0 AND 59
 GROUP BY m.city, m.month_start, m.mean

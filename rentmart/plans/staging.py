@@ -83,14 +83,16 @@ def load_staging(
     return side_by_side(warehouse.spark, loads)
 
 
-def stage_deliveries(warehouse: Warehouse, deliveries: DataFrame, *entities: str) -> list[DataFrame]:
+def stage_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame, *entities: str
+) -> list[DataFrame]:
     """Unpack the entities' deliveries into the warehouse's own landing folder and load them."""
     wanted = deliveries.where(F.col("entity").isin(*entities))
     return load_staging(warehouse, land_deliveries(wanted, warehouse.folder("landing")), entities)
 
 
 def file_ledger(warehouse: Warehouse) -> DataFrame:
-    """One row per loaded file with its loaded and rejected records, counted in the stored tables."""
+    """One row per file with its loaded and rejected records, counted in the stored tables."""
     reader = warehouse.spark.read.schema("file_id bigint, market string, status string")
     stored = {e.name: reader.parquet(warehouse.folder(STAGING, e.table)) for e in ENTITIES.values()}
     return (
@@ -130,9 +132,10 @@ def infer_csv_types(records: DataFrame) -> DataFrame:
     types = [*SPELLINGS, "string"]
     fits = [f"WHEN {parse('text', name)} IS NOT NULL THEN {n}" for n, name in enumerate(SPELLINGS)]
     first_fit = f"CASE WHEN is_header OR text = '' THEN NULL {' '.join(fits)} ELSE {len(fits)} END"
+    is_whole = "size(fields) = width AND record != ''"
     fields = (
         records.selectExpr("*", f"{fields_of('record')} AS fields")
-        .selectExpr("*", "posexplode(if(size(fields) = width AND record != '', fields, NULL)) (n, text)")
+        .selectExpr("*", f"posexplode(if({is_whole}, fields, NULL)) AS (n, text)")
         .selectExpr("file_id", "n", "if(is_header, text, NULL) AS name", f"{first_fit} AS fit")
     )
     # Grouping by the name as well leaves only numbers to aggregate, which needs no sort.

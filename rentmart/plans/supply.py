@@ -63,21 +63,21 @@ def multi_year_stay_offers(calendar: DataFrame, above_nights: int = 1095) -> Dat
     )
 
 
-def approx_active_listings(calendar: DataFrame, precision_bits: int = 15) -> DataFrame:
+def approx_active_listings(calendar: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Estimate each market's distinct listings with an available night per day, month and year.
 
     The calendar is read once into daily HyperLogLog sketches, which merge into months and years.
-    The standard error is about 1.04 / sqrt(2 ** precision_bits): 0.6% by default.
+    The standard error is about 1.04 / sqrt(2 ** precision_bits): 0.8% by default.
     """
+    sketch = F.hll_sketch_agg("listing_id", precision_bits)
     days = (
         calendar.where(F.col("available") & F.isnotnull("listing_id") & F.isnotnull("date"))
-        .groupBy("market", "date")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("listing_id", precision_bits).alias("ids"))
+        .groupBy("market", F.col("date").alias("day"))
+        .agg(F.count("*").alias("rows"), sketch.alias("ids"))
     )
-    starts = {"day": F.col("date"), "month": F.trunc("date", "month"), "year": F.trunc("date", "year")}
     return (
-        days.withColumns(starts)
-        .unpivot(["market", "rows", "ids"], list(starts), "grain", "period_start")
+        days.withColumns({grain: F.trunc("day", grain) for grain in ("month", "year")})
+        .unpivot(["market", "rows", "ids"], ["day", "month", "year"], "grain", "period_start")
         .groupBy("market", "grain", "period_start")
         .agg(
             F.sum("rows").alias("available_rows"),

@@ -49,8 +49,8 @@ def _with_dependencies(name: str, texts: dict[str, str]) -> str:
     uses, pending = {}, [name]
     while pending:
         current = pending.pop()
-        declared = re.search(r"^-- uses: (.+)$", texts[current], re.MULTILINE)
-        uses[current] = declared.group(1).split(", ") if declared else []
+        declared = re.findall(r"^-- uses: (.+)$", texts[current], re.MULTILINE)
+        uses[current] = [used for line in declared for used in line.split(", ")]
         pending += uses[current]
     steps = [f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(uses).static_order()]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -63,7 +63,8 @@ class RecordReader:
         if not pieces:
             return records
         lines = _read_lines(spark, paths, self.large_file_bytes)
-        return records.union(self._with_headers(_rejoin(lines) if self.multiline else lines, pieces))
+        of_large_files = _rejoin(lines) if self.multiline else lines
+        return records.union(self._with_headers(of_large_files, pieces))
 
     def from_contents(self, deliveries: DataFrame) -> DataFrame:
         """The records of rows that hold a whole file's ``content``."""
@@ -72,7 +73,7 @@ class RecordReader:
         return self._split_whole(deliveries.where(~is_large)).union(spread)
 
     def validate(self, records: DataFrame) -> DataFrame:
-        """Add the schema's columns, and a ``reason`` that is null unless a record is to be rejected.
+        """Add the schema's columns, and the ``reason`` to reject a record if there is one.
 
         Missing columns and empty fields are null. A value that doesn't fit its type is a reason,
         so it never passes for a null.
@@ -81,7 +82,8 @@ class RecordReader:
         for index, column in enumerate(self.schema):
             name, type_name, text = column.name, column.dataType.simpleString(), f"texts[{index}]"
             values.append(f"{parse(text, type_name)} AS `{name}`")
-            misfits.append(f"if(`{name}` IS NULL AND {text} != '', '{name} is not a {type_name}', NULL)")
+            complaint = f"'{name} is not a {type_name}'"
+            misfits.append(f"if(`{name}` IS NULL AND {text} != '', {complaint}, NULL)")
         # array_compact also keeps this step out of the generated method that parses the values,
         # which would otherwise grow too large for the JVM to compile.
         reason = f"""
@@ -93,12 +95,16 @@ class RecordReader:
             records.selectExpr("*", f"{fields_of('record')} AS fields")
             .selectExpr("*", "size(fields) AS found", f"{texts} AS texts")
             .selectExpr("*", *values)
-            .selectExpr(*FILE_COLUMNS, "is_header", "record", *self.schema.names, f"{reason} AS reason")
+            .selectExpr("*", f"{reason} AS reason")
+            .drop("width", "positions", "fields", "found", "texts")
         )
 
     def _split_whole(self, files: DataFrame) -> DataFrame:
         text = F.ltrim("content", F.lit(BEFORE_HEADER))
-        cut = F.regexp_extract_all(text, F.lit(RECORD), 0) if self.multiline else F.split(text, "\n")
+        if self.multiline:
+            cut = F.regexp_extract_all(text, F.lit(RECORD), 0)
+        else:
+            cut = F.split(text, "\n")
         described = self._with_layout(files.withColumn("records", cut), header="records[0]")
         records = described.selectExpr("*", "posexplode_outer(records) AS (place, record)")
         return _tidy(records, is_header="place = 0")
@@ -121,9 +127,10 @@ class RecordReader:
 
     def _with_layout(self, files: DataFrame, header: str) -> DataFrame:
         names = f"transform({fields_of(without_carriage_return(header))}, name -> lower(name))"
-        positions = [f"int(array_position(names, '{name.lower()}') - 1)" for name in self.schema.names]
+        wanted = [name.lower() for name in self.schema.names]
+        positions = ", ".join(f"int(array_position(names, '{name}') - 1)" for name in wanted)
         return files.selectExpr("*", f"{names} AS names").selectExpr(
-            "*", "size(names) AS width", f"array({', '.join(positions)}) AS positions"
+            "*", "size(names) AS width", f"array({positions}) AS positions"
         )
 
 
@@ -135,13 +142,14 @@ def _tidy(records: DataFrame, is_header: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str], above_bytes: int) -> DataFrame:
-    """The lines of the large files. ``place`` orders a file's lines across the tasks that read it."""
+    """The lines of the large files. ``place`` orders a file's lines, whichever task read them."""
     lines = spark.read.options(**LISTING_OPTIONS).text(list(paths), lineSep="\n")
+    place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
     return lines.where(F.col("_metadata.file_size") > above_bytes).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.file_size AS bytes",
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
+        f"{place} AS place",
         "value AS record",
     )
 

@@ -60,10 +60,10 @@ class Warehouse:
     def create_layers(self, *layers: str) -> None:
         """Create the layers' namespaces unless they exist."""
         for layer in layers:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION :folder",
-                args={"folder": self.folder(layer)},
-            )
+            namespace = f"{self.prefix}_{layer}"
+            if not self.spark.catalog.databaseExists(namespace):
+                statement = f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder"
+                self.spark.sql(statement, args={"folder": self.folder(layer)})
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))

@@ -74,8 +74,8 @@ class VacantNightsStream:
 
     def _changes(self, blocks: DataFrame) -> DataFrame:
         def gain_in(condition: str) -> str:
-            now, then = (f"size(filter({days}, day -> {condition}))" for days in ("state", "before"))
-            return f"{now} - {then}"
+            test = f"day -> {condition}"
+            return f"size(filter(state, {test})) - size(filter(before, {test}))"
 
         # A night's state only ever rises, so a block's greatest logged array is its latest.
         known = self.changes.read_matching(blocks, BLOCK).groupBy(*BLOCK)

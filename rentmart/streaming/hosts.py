@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rentmart.operators.duplicates import thin_copies
 from rentmart.plans.cleansing import HOST_KEY, merge_hosts
 from rentmart.plans.mart import mart_host
 from rentmart.schemas import CLEANSED_HOST
@@ -19,10 +20,14 @@ class HostStream:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.path = path
-        self.table = VersionedTable(spark, f"{path}/host", CLEANSED_HOST, by_hash("host_id", buckets))
+        by_host = by_hash("host_id", buckets)
+        self.table = VersionedTable(spark, f"{path}/host", CLEANSED_HOST, by_host)
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(merge_hosts(mart_host(listings)), self.path, self.apply, every)
+        reports = thin_copies(
+            listings.select("market", "host_id", "host_name", "calculated_host_listings_count")
+        )
+        return start_stream(merge_hosts(mart_host(reports)), self.path, self.apply, every)
 
     def apply(self, changed_hosts: DataFrame, batch_id: int) -> None:
         self.table.upsert(changed_hosts, HOST_KEY)

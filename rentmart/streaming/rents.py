@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rentmart.operators.duplicates import thin_copies
 from rentmart.plans.mart import mart_series
 from rentmart.plans.reports import report
 from rentmart.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
@@ -33,12 +34,13 @@ class RentIncreaseStream:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.path = path
-        self.years = VersionedTable(spark, f"{path}/years", YEARLY_RENTS, by_hash("city", buckets))
-        self.pairs = VersionedTable(spark, f"{path}/pairs", RENT_INCREASES, by_hash("city1", buckets))
+        by_city, by_city1 = by_hash("city", buckets), by_hash("city1", buckets)
+        self.years = VersionedTable(spark, f"{path}/years", YEARLY_RENTS, by_city)
+        self.pairs = VersionedTable(spark, f"{path}/pairs", RENT_INCREASES, by_city1)
 
     def start(self, rent_series: DataFrame, every: str | None = None) -> StreamingQuery:
         yearly = (
-            mart_series(rent_series.where(F.isnotnull("date")), "rental")
+            mart_series(thin_copies(rent_series.where(F.isnotnull("date"))), "rental")
             .groupBy("city", F.trunc("date", "year").alias("date"))
             .agg(F.avg("rental").alias("rental"))
         )

@@ -13,8 +13,9 @@ from tests.support import day, moment
 MARKETS = ["Austin", "Austin", "Boston", "LA"]
 CITIES = [None, None, None, "", "Elm Vale", "elm vale ", "Ñandú", "Boston"]
 AREAS = [None, "", " ", "78701", "78702", "Old Mill", " OLD MILL", "École", "école", "\U0001f335"]
-ROOM_TYPES = [None, "Entire home", "Entire home", " entire HOME", "Private room", "Hotel room", "Tent"]
-NAMES = [None, "", 'The "blue", room\nwith a view', "Loft", "loft ", "\N{FULLWIDTH TILDE}", "\U0001f335"]
+ROOM_TYPES = [None, *["Entire home"] * 2, " entire HOME", "Private room", "Hotel room", "Tent"]
+# The last two sort one way by code point and the other way in UTF-16.
+NAMES = [None, "", 'The "blue", room\nwith a view', "Loft", "loft ", "\U0000ff5e", "\U0001f335"]
 CAPTURES = [
     moment(text)
     for text in ("2020-01-31T23:30", "2020-02-01T00:10", "2020-02-01T00:20", "2020-11-30T12:00")
@@ -29,7 +30,8 @@ DELIVERED_FILES = [
     (
         "listings",
         "Austin",
-        '\N{BYTE ORDER MARK}"ID",Name,host_id,price,neighbourhood,last_review,permit,availability_365\r\n'
+        "\N{BYTE ORDER MARK}"
+        '"ID",Name,host_id,price,neighbourhood,last_review,permit,availability_365\r\n'
         '1,"Comma, ""quote""\r\nand\n\nbreaks",100,"$1,200.00",78701,2020-02-29,x,10\r\n'
         "\r\n"
         '2, outer spaces \\,101,12.5,078702,,"a,b",0\n'
@@ -79,7 +81,11 @@ DELIVERED_FILES = [
     ),
     ("rental", None, "la,date\n950,2018-01-01\n,2019-01-01\n"),
     ("homevalue", None, "Date,Austin,usa\n2017-01-31,300000,n/a\n"),
-    ("inventory", None, "Date,Austin\n2017-01-07,10\n2018-01-06,12\n2018-01-13,3.5\n2018-01-20,$3\n"),
+    (
+        "inventory",
+        None,
+        "Date,Austin\n2017-01-07,10\n2018-01-06,12\n2018-01-13,3.5\n2018-01-20,$3\n",
+    ),
     ("../weather", "Austin", "day,degrees\n2020-01-01,-3.5\n"),
 ]
 
@@ -88,7 +94,7 @@ def odd_tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
 
     def rows(count: int, **choices) -> list[dict]:
-        drawn = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
+        drawn = [{name: rng.choice(choices[name]) for name in choices} for _ in range(count)]
         return drawn + drawn[::9]
 
     def days(*starts: str, length: int) -> list[datetime.date | None]:
@@ -97,7 +103,8 @@ def odd_tables() -> dict[str, list[dict]]:
     def series(values: list, **more) -> list[dict]:
         years = (2014, 2015, 2016, 2018, 2019, 2020, 2021)
         dates = [None, *(datetime.date(y, m, 1) for y in years for m in (1, 2, 6, 7, 12))]
-        return rows(300, date=dates, austin=values, boston=values, la=[None, 0], city=CITIES, **more)
+        markets = {"austin": values, "boston": values, "la": [None, 0]}
+        return rows(300, date=dates, **markets, city=CITIES, **more)
 
     twice = [*DELIVERED_FILES, DELIVERED_FILES[0]]
     return {

@@ -12,12 +12,14 @@ import pyarrow.parquet as pq
 
 from rentmart.schemas import ENTITIES
 
+BIGINTS = range(-(2**63), 2**63)
+
 
 def convert(text: str, type_name: str):
     """The typed value of a non-empty field; raises ValueError if it doesn't fit."""
     if type_name == "string":
         return text
-    if type_name == "bigint" and re.fullmatch(r"[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63:
+    if type_name == "bigint" and re.fullmatch(r"[+-]?[0-9]+", text) and int(text) in BIGINTS:
         return int(text)
     if type_name == "double" and re.fullmatch(r"[-+$,.0-9]+", text):
         return float(re.sub(r"[$,]", "", text))

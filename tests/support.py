@@ -129,5 +129,7 @@ def _close(got, wanted) -> bool:
     return got == wanted
 
 
-def _sort_key(row: tuple) -> list[str]:
-    return [f"{value + 0:.6g}" if isinstance(value, float) else str(value) for value in row]
+def _sort_key(row: tuple) -> tuple[list[str], list[float]]:
+    """Exact values first, so that floating-point error can't pair up the wrong rows."""
+    exact = ["a float" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [value for value in row if isinstance(value, float)]

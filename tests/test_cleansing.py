@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from rentmart.plans.cleansing import CLEANSING_JOBS, cleanse, merge_apartments, merge_hosts
+from rentmart.plans.cleansing import APARTMENT_JOB, cleanse, merge_apartments, merge_hosts
 from rentmart.plans.mart import store_mart_table
 from rentmart.schemas import CLEANSED_APARTMENT, CLEANSED_HOST
 from rentmart.sources.warehouse import CLEANSED, MART, save_table
@@ -57,11 +57,11 @@ def test_merging_combines_before_its_only_shuffle(spark):
 
 
 @pytest.mark.parametrize("limit", [None, 7])
-def test_each_run_dumps_its_stages_and_replaces_its_table(spark, warehouse, odd_dir, tmp_path, limit):
+def test_each_run_dumps_stages_and_replaces_its_table(spark, warehouse, odd_dir, tmp_path, limit):
     source_rows = store_mart_table(warehouse, odd_dir, "apartment").count()
     source, target = warehouse.table(MART, "apartment"), warehouse.table(MART, "merged")
     for _ in range(2):
-        merged = CLEANSING_JOBS["apartment"].run(spark, source, target, limit, str(tmp_path))
+        merged = APARTMENT_JOB.run(spark, source, target, limit, str(tmp_path))
     assert merged.schema == CLEANSED_APARTMENT
 
     runs = list(tmp_path.iterdir())

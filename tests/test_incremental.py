@@ -85,16 +85,17 @@ def test_apartments_survive_a_stop_and_repeated_batches(spark, odd_dir, tmp_path
 
 def test_delivered_nights_replace_older_ones(spark, data_dir):
     values = ("available", "price", "minimum_nights", "maximum_nights")
+    captured = stored_rows(data_dir, "listing_calendar")
     rows = [
         {**row, "as_of": row.get("scraped_at") or row["delivered_at"]}
-        for row in stored_rows(data_dir, "listing_calendar") + plain_csv.staged_rows(data_dir, "calendar")
+        for row in captured + plain_csv.staged_rows(data_dir, "calendar")
         if row["listing_id"] is not None and row["date"]
     ]
     rows.sort(key=lambda row: [(row[c] is not None, row[c]) for c in ("as_of", *values)])
-    latest = {(row["listing_id"], row["date"]): [row[c] for c in (*values, "as_of")] for row in rows}
+    latest = {(row["listing_id"], row["date"]): row for row in rows}
     assert_same_rows(
         incremental.run_upsert_calendar_deliveries(spark, data_dir),
-        [(*key, *winner) for key, winner in latest.items()],
+        [(*key, *map(row.get, values), row["as_of"]) for key, row in latest.items()],
     )
 
 
@@ -112,9 +113,10 @@ def test_a_calendar_batch_rewrites_only_its_quarters(spark, tmp_path):
 def test_rent_revisions_are_told_from_confirmations(spark, data_dir):
     def latest(wide_rows):
         readings = [
-            (row.get("delivered_at", 0), value, market if row["city"] is None else row["city"], row["date"])
+            (row.get("delivered_at", 0), value, city, row["date"])
             for row in wide_rows
             for market in MARKETS
+            for city in [market if row["city"] is None else row["city"]]
             if row["date"] and (value := row[market.lower()]) is not None
         ]
         return {(city, date): value for _, value, city, date in sorted(readings)}
@@ -141,12 +143,14 @@ def test_one_market_is_replaced_by_its_files(spark, data_dir, market):
     new = {row for row in states(plain_csv.staged_rows(data_dir, "calendar")) if row[0] == market}
     old = states(stored_rows(data_dir, "listing_calendar"))
     kept = {row for row in old if row[0] != market or not new}
-    assert_same_rows(incremental.run_refresh_market_calendar(spark, data_dir, market), [*kept, *new])
+    refreshed = incremental.run_refresh_market_calendar(spark, data_dir, market)
+    assert_same_rows(refreshed, [*kept, *new])
 
 
 def test_other_markets_files_are_not_rewritten(spark, tmp_path):
     def nights(listing_id, *markets):
-        return table(spark, "listing_calendar", [dict(listing_id=listing_id, market=m) for m in markets])
+        rows = [dict(listing_id=listing_id, market=market) for market in markets]
+        return table(spark, "listing_calendar", rows)
 
     calendars = incremental.MarketCalendars(spark, str(tmp_path))
     calendars.apply(nights(1, "", "LA", "la"))

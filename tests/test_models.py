@@ -155,7 +155,8 @@ def test_host_segments_are_tight_and_settled(listings):
 
 
 def test_identical_hosts_share_a_segment(spark):
-    rows = [dict(id=i, host_id=i, price=0.1, minimum_nights=3, availability_365=7) for i in range(3)]
+    offer = dict(price=0.1, minimum_nights=3, availability_365=7)
+    rows = [dict(id=i, host_id=i, **offer) for i in range(3)]
     assert rows_of(host_segments(table(spark, "listings", rows)).select("segment")) == [(0,)] * 3
 
 

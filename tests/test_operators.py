@@ -28,6 +28,7 @@ from rentmart.operators.runs import value_periods
 from tests.support import assert_same_rows, day, moment, physical_plan, rows_of, settings
 
 a_few = examples(max_examples=6, deadline=None, database=None, derandomize=True)
+dates = st.dates(day("1969-09-01"), day("1970-04-01"))
 numbers = st.lists(
     st.sampled_from([-1e9, -2.5, 0.0, 1e-9, 50.0, 50.001]) | st.floats(-1e6, 1e6), min_size=5
 )
@@ -52,12 +53,7 @@ def test_global_ranks_are_shared_by_ties(spark, values):
 
 
 @a_few
-@given(
-    st.lists(
-        st.tuples(st.none() | st.booleans(), st.none() | st.dates(day("1969-09-01"), day("1970-04-01"))),
-        min_size=20,
-    )
-)
+@given(st.lists(st.tuples(st.none() | st.booleans(), st.none() | dates), min_size=20))
 def test_distinct_days_equals_distinct(spark, rows):
     found = distinct_days(spark.createDataFrame(rows * 2, "available boolean, date date"))
     assert_same_rows(found, list(set(rows)))
@@ -81,7 +77,8 @@ def test_value_periods_within_and_across_hours(spark):
     rng = random.Random(1)
     start, expected, rows = moment("2020-01-01"), [], []
     for key in range(8):
-        times = [start + datetime.timedelta(minutes=m) for m in sorted(rng.sample(range(600), 5 * key))]
+        minutes = sorted(rng.sample(range(600), 5 * key))
+        times = [start + datetime.timedelta(minutes=m) for m in minutes]
         timeline = [(key, at, rng.choice("aaaab")) for at in times]
         firsts = [next(run) for _, run in groupby(timeline, lambda row: row[2])]
         ends = [at for _, at, _ in firsts[1:]] + [None]
@@ -113,8 +110,9 @@ def test_components_of_chains_hubs_and_loops(spark, edges_in_memory):
         *((groups[2][70], leaf) for leaf in groups[2]),
         *[(5, 6), (6, 5), (7, 7)],
     ]
+    graph = spark.createDataFrame(edges, "a long, b long")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        labels = connected_components(spark.createDataFrame(edges, "a long, b long"), edges_in_memory)
+        labels = connected_components(graph, edges_in_memory)
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row.nodes for row in found.collect()) == sorted(map(sorted, groups))
 
@@ -122,7 +120,8 @@ def test_components_of_chains_hubs_and_loops(spark, edges_in_memory):
 def haversine_metres(a, b):
     (lat_a, lon_a), (lat_b, lon_b) = np.radians([a, b])
     sideways = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
-    return round(2 * 6371000 * math.asin(min(1, math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + sideways))))
+    half_chord = math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + sideways)
+    return round(2 * 6371000 * math.asin(min(1, half_chord)))
 
 
 @pytest.mark.parametrize(("k", "max_metres"), [(5, 1000), (1, 64)])
@@ -130,8 +129,8 @@ def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark
     rng = random.Random(3)
 
     def scatter(count, latitude, longitude, degrees):
-        jitter = lambda: rng.uniform(-degrees, degrees)
-        return [(latitude + jitter(), (longitude + jitter() + 180) % 360 - 180) for _ in range(count)]
+        offsets = [[rng.uniform(-degrees, degrees) for _ in "yx"] for _ in range(count)]
+        return [(latitude + dy, (longitude + dx + 180) % 360 - 180) for dy, dx in offsets]
 
     places = [
         *scatter(60, 30.25, -97.75, 0),
@@ -146,8 +145,9 @@ def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark
     points = [(id_, rng.choice("aaab"), *place) for id_, place in zip(ids, places)]
     expected = []
     for id_, group, *place in points:
-        others = [(haversine_metres(place, p[2:]), p[0]) for p in points if p[1] == group and p[0] != id_]
+        peers = [point for point in points if point[1] == group and point[0] != id_]
+        others = [(haversine_metres(place, peer[2:]), peer[0]) for peer in peers]
         expected += [(id_, other, m) for m, other in sorted(others)[:k] if m <= max_metres]
 
-    frame = spark.createDataFrame(points, "id long, group string, latitude double, longitude double")
+    frame = spark.createDataFrame(points, ["id", "group", "latitude", "longitude"])
     assert_same_rows(nearest_neighbours(frame, k, max_metres), expected)

@@ -16,6 +16,10 @@ from tests import plain_csv
 from tests.support import assert_same_rows, physical_plan, rows_of, settings, table
 
 
+def one_file(spark, entity, content):
+    return table(spark, "csv_deliveries", [dict(file_id=9, entity=entity, content=content)])
+
+
 def expected_rows(data_dir, entity, columns):
     rows = [{**row, "entity": entity} for row in plain_csv.staged_rows(data_dir, entity)]
     return [tuple(row.get(column) for column in columns) for row in rows]
@@ -43,7 +47,8 @@ def test_every_record_is_loaded_or_rejected(spark, data_dir):
 
 def test_reasons_account_for_all_rejected_records(spark, odd_dir):
     reasons = staging.run_rejection_reasons(spark, odd_dir)
-    expected = [(entity, market, bad) for entity, market, *_, bad in plain_csv.summary(odd_dir) if bad]
+    summary = plain_csv.summary(odd_dir)
+    expected = [(entity, market, rejected) for entity, market, *_, rejected in summary if rejected]
     assert_same_rows(reasons.groupBy("entity", "market").sum("records"), expected)
     assert ("listings", "Austin", "price is not a double", 2, 2) in rows_of(reasons)
 
@@ -60,7 +65,7 @@ def test_types_are_inferred_from_all_values(spark, data_dir):
 def test_rejects_keep_file_and_reason_and_a_rerun_doubles_nothing(spark, warehouse):
     # Made-up file with two deliberately broken records.
     content = "listing_id,date\n1,2020-01-01\n2,soon\n3\n"
-    deliveries = table(spark, "csv_deliveries", [dict(file_id=9, entity="reviews", content=content)])
+    deliveries = one_file(spark, "reviews", content)
     for _ in range(2):
         (loaded,) = staging.stage_deliveries(warehouse, deliveries, "reviews")
         rejected = warehouse.read(STAGING, "listing_reviews_rejected")
@@ -106,10 +111,11 @@ def test_large_files_are_split_without_changing_their_records(spark, data_dir, t
 def test_headers_too_many_to_broadcast_are_joined_piece_by_piece(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("rentmart.sources.csv.BROADCAST_PIECES", 0)
     monkeypatch.setattr("rentmart.sources.csv.PIECE_BYTES", 300)
-    (tmp_path / "reviews.csv").write_text("date,listing_id\n" + "".join(f",{n}\n" for n in range(400)))
+    lines = ["date,listing_id", *(f",{n}" for n in range(400))]
+    (tmp_path / "reviews.csv").write_text("\n".join(lines))
     reader = RecordReader(ENTITIES["reviews"].fields, multiline=False, large_file_bytes=30)
-    small = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, small):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200", **no_broadcast}):
         records = reader.validate(reader.from_files(spark, [str(tmp_path)])).where("NOT is_header")
         assert "Broadcast" not in physical_plan(records)
         assert_same_rows(records.select("listing_id", "reason"), [(n, None) for n in range(400)])
@@ -118,7 +124,7 @@ def test_headers_too_many_to_broadcast_are_joined_piece_by_piece(spark, tmp_path
 def test_a_very_long_title_is_loaded_whole(spark, warehouse):
     title = 'a "long",\ntitle ' * 20_000
     content = 'id,name\n1,"' + title.replace('"', '""') + '"\n2,short'
-    deliveries = table(spark, "csv_deliveries", [dict(file_id=1, entity="listings", content=content)])
+    deliveries = one_file(spark, "listings", content)
     (loaded,) = staging.stage_deliveries(warehouse, deliveries, "listings")
     assert_same_rows(loaded.select("id", "name"), [(1, title), (2, "short")])
 
@@ -126,11 +132,12 @@ def test_a_very_long_title_is_loaded_whole(spark, warehouse):
 def test_markets_loaded_with_drifting_types_can_be_stacked(spark, tmp_path):
     (tmp_path / "Austin.csv").write_text('id,name,neighbourhood\n1,"Two\n""lines""",78701\n')
     (tmp_path / "Boston.csv").write_text("Neighbourhood,ID,latitude\nOld Mill,2,42.5\n")
-    staged = {m: load_csv(spark, f"{tmp_path}/{m}.csv", multiline=True) for m in ("Austin", "Boston")}
+    staged = {file.stem: load_csv(spark, str(file), multiline=True) for file in tmp_path.iterdir()}
     assert dict(staged["Austin"].dtypes)["neighbourhood"] == "int"
 
     listings = union_markets(staged, LISTINGS)
-    assert_same_rows(listings.select("market", "name"), [("Austin", 'Two\n"lines"'), ("Boston", None)])
+    titles = [("Austin", 'Two\n"lines"'), ("Boston", None)]
+    assert_same_rows(listings.select("market", "name"), titles)
     assert_same_rows(
         mart_location(listings), [(1, None, "78701", None, None), (2, None, "Old Mill", 42.5, None)]
     )
