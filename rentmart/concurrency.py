@@ -9,13 +9,23 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def full_width(spark: SparkSession) -> int:
-    """A number of partitions that is neither below the session's setting nor below its cores."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The partitions for a shuffle that Spark won't resize: as configured, and at least the cores.
+
+    A single machine is spared Spark's default of 200.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, "1" if is_local(spark) else "200")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -67,7 +67,9 @@ def neighbourhood_price_spread(listings: DataFrame, calendar: DataFrame) -> Data
         .groupBy(*area, "price")
         .agg(F.sum(count).alias("count"))
     )
-    means = price_counts.groupBy(*area).agg((F.sum(count * price) / F.sum(count)).alias("mean"))
+    # An area with a single price must get exactly that mean, and so no deviation at all.
+    mean = F.when(F.count("*") == 1, F.max(price)).otherwise(F.sum(count * price) / F.sum(count))
+    means = price_counts.groupBy(*area).agg(mean.alias("mean"))
     squares = F.sum(count * (price - F.col("mean")) ** 2)
     return (
         join_null_safe(cumulative_histogram(price_counts, area, "price"), means, area)

@@ -138,14 +138,18 @@ def listings_without_calendar(listings: DataFrame, calendar: DataFrame) -> DataF
     )
 
 
-def heavy_listing_keys(calendar: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The listing ids that hold at least ``min_share`` of the identified calendar rows.
+def heavy_listing_keys(
+    calendar: DataFrame, heavy_share: float = 0.002, light_share: float = 0.001
+) -> DataFrame:
+    """Report every id with ``heavy_share`` of the identified rows, and none under ``light_share``.
 
-    Exact counts cost one shuffled row per task and listing, so no error margin is needed.
+    Exact counts cost only one shuffled row per task and listing, so the estimates have no error
+    and the line is drawn halfway between the two shares.
     """
+    min_share = (heavy_share + light_share) / 2
     identified = calendar.where(F.isnotnull("listing_id"))
     counts = identified.groupBy("listing_id").agg(F.count("*").alias("estimated_rows"))
-    with_total = counts.withColumn("total_rows", identified.agg(F.count("*")).scalar())
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
     return with_total.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
 
 

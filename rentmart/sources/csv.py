@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rentmart.concurrency import full_width
 from rentmart.functions.parsing import RECORD, fields_of, parse, without_carriage_return
 from rentmart.operators.ranking import with_running_total
 from rentmart.sources.landing import FILE_COLUMNS, LISTING_OPTIONS, describe_file, list_files
@@ -22,6 +23,7 @@ from rentmart.sources.workspace import checkpoint
 
 MEGABYTE = 1024 * 1024
 LARGE_FILE_BYTES = 8 * MEGABYTE
+RECORDS_PER_RUN = 1000
 # A large file's header is repeated once per piece, and broadcast up to this many pieces in all.
 PIECE_BYTES = 256 * MEGABYTE
 BROADCAST_PIECES = 500_000
@@ -69,8 +71,8 @@ class RecordReader:
     def from_contents(self, deliveries: DataFrame) -> DataFrame:
         """The records of rows that hold a whole file's ``content``."""
         is_large = F.octet_length("content") > self.large_file_bytes
-        spread = self._split_whole(deliveries.where(is_large)).hint("rebalance")
-        return self._split_whole(deliveries.where(~is_large)).union(spread)
+        of_large_files = self._split_whole(deliveries.where(is_large), spread=True)
+        return self._split_whole(deliveries.where(~is_large)).union(of_large_files)
 
     def validate(self, records: DataFrame) -> DataFrame:
         """Add the schema's columns, and the ``reason`` to reject a record if there is one.
@@ -99,7 +101,7 @@ class RecordReader:
             .drop("width", "positions", "fields", "found", "texts")
         )
 
-    def _split_whole(self, files: DataFrame) -> DataFrame:
+    def _split_whole(self, files: DataFrame, spread: bool = False) -> DataFrame:
         text = F.ltrim("content", F.lit(BEFORE_HEADER))
         if self.multiline:
             cut = F.regexp_extract_all(text, F.lit(RECORD), 0)
@@ -107,6 +109,9 @@ class RecordReader:
             cut = F.split(text, "\n")
         described = self._with_layout(files.withColumn("records", cut), header="records[0]")
         records = described.selectExpr("*", "posexplode_outer(records) AS (place, record)")
+        if spread:
+            run = F.expr(f"place div {RECORDS_PER_RUN}")
+            records = records.repartition(full_width(files.sparkSession), "file_id", run)
         return _tidy(records, is_header="place = 0")
 
     def _with_headers(self, records: DataFrame, pieces: int) -> DataFrame:

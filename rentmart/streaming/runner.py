@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+from rentmart.concurrency import SHUFFLE_PARTITIONS, full_width
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -30,12 +33,20 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(apply)
     )
-    conf = stream.sparkSession.conf
-    if conf.get(STATE_STORE_SETTING, None):
-        return writer.start()
+    spark = stream.sparkSession
     # A query copies the session's settings when it starts.
-    conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
+    with _defaults(spark, {STATE_STORE: ROCKSDB, SHUFFLE_PARTITIONS: str(full_width(spark))}):
         return writer.start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
     finally:
-        conf.unset(STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

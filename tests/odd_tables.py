@@ -90,8 +90,8 @@ DELIVERED_FILES = [
 ]
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
 
     def rows(count: int, **choices) -> list[dict]:
         drawn = [{name: rng.choice(choices[name]) for name in choices} for _ in range(count)]
