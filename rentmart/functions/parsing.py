@@ -7,6 +7,8 @@ gives null for anything else, so that a load can tell a bad value from an empty
 
 from __future__ import annotations
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # How each type is spelt, in the order in which type detection prefers them.
 SPELLINGS = {
     "bigint": r"[+-]?[0-9]+",
@@ -17,8 +19,10 @@ SPELLINGS = {
 
 # A quote is special only at the start of a field. The quantifiers are possessive so that matching
 # needs neither backtracking nor stack, however long the field.
-FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\n]*+'
+OPEN_QUOTE = '"(?:[^"]++|"")*+'
+FIELD = rf'(?:{OPEN_QUOTE}")?[^,\n]*+'
 RECORD = f"{FIELD}(?:,{FIELD})*+"
+UNFINISHED_RECORD = rf'\A(?:(?:{OPEN_QUOTE}"|(?!"))[^,]*+,)*+{OPEN_QUOTE}\z'
 
 
 def parse(text: str, type_name: str) -> str:

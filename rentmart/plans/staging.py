@@ -93,8 +93,12 @@ def stage_deliveries(
 
 def file_ledger(warehouse: Warehouse) -> DataFrame:
     """One row per file with its loaded and rejected records, counted in the stored tables."""
-    reader = warehouse.spark.read.schema("file_id bigint, market string, status string")
-    stored = {e.name: reader.parquet(warehouse.folder(STAGING, e.table)) for e in ENTITIES.values()}
+    columns = schema_of(file_id=BIGINT, market=STRING, status=STRING)
+    reader = warehouse.spark.read.schema(columns)
+    stored = {
+        entity.name: reader.parquet(warehouse.folder(STAGING, entity.table)).select(*columns.names)
+        for entity in ENTITIES.values()
+    }
     return (
         union_labelled(stored, "entity")
         .groupBy("file_id", "entity", "market")

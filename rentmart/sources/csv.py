@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentmart.concurrency import full_width
-from rentmart.functions.parsing import RECORD, fields_of, parse, without_carriage_return
-from rentmart.operators.ranking import with_running_total
-from rentmart.sources.landing import FILE_COLUMNS, LISTING_OPTIONS, describe_file, list_files
-from rentmart.sources.workspace import checkpoint
+from rentmart.functions.parsing import (
+    BYTE_ORDER_MARK,
+    RECORD,
+    fields_of,
+    parse,
+    without_carriage_return,
+)
+from rentmart.sources.landing import FILE_COLUMNS, describe_file, list_files
+from rentmart.sources.lines import read_lines, rejoin_records
 
 MEGABYTE = 1024 * 1024
 LARGE_FILE_BYTES = 8 * MEGABYTE
@@ -27,7 +32,7 @@ RECORDS_PER_RUN = 1000
 # A large file's header is repeated once per piece, and broadcast up to this many pieces in all.
 PIECE_BYTES = 256 * MEGABYTE
 BROADCAST_PIECES = 500_000
-BEFORE_HEADER = "\N{BYTE ORDER MARK}\r\n"
+BEFORE_HEADER = f"{BYTE_ORDER_MARK}\r\n"
 
 
 def load_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -64,8 +69,8 @@ class RecordReader:
         (pieces,) = files.where(is_large).selectExpr(f"sum(bytes div {PIECE_BYTES} + 1)").first()
         if not pieces:
             return records
-        lines = _read_lines(spark, paths, self.large_file_bytes)
-        of_large_files = _rejoin(lines) if self.multiline else lines
+        lines = read_lines(spark, paths, self.large_file_bytes)
+        of_large_files = rejoin_records(lines) if self.multiline else lines
         return records.union(self._with_headers(of_large_files, pieces))
 
     def from_contents(self, deliveries: DataFrame) -> DataFrame:
@@ -144,34 +149,3 @@ def _tidy(records: DataFrame, is_header: str) -> DataFrame:
     return records.where(rf"{is_header} OR record NOT IN ('', '\r')").selectExpr(
         *FILE_COLUMNS, f"{is_header} AS is_header", f"{record} AS record", "width", "positions"
     )
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str], above_bytes: int) -> DataFrame:
-    """The lines of the large files. ``place`` orders a file's lines, whichever task read them."""
-    lines = spark.read.options(**LISTING_OPTIONS).text(list(paths), lineSep="\n")
-    place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
-    return lines.where(F.col("_metadata.file_size") > above_bytes).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_size AS bytes",
-        f"{place} AS place",
-        "value AS record",
-    )
-
-
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Put together the lines of records that have line breaks inside quotes.
-
-    In well-formed CSV such a record opens and closes with a line that has an odd number of quotes.
-    Counting those lines along the file tells every line which record it belongs to.
-    """
-    unbalanced = lines.withColumn("unbalanced", F.regexp_count("record", F.lit('"')) % 2)
-    counted = with_running_total(unbalanced, ["path"], "place", "unbalanced", F.col("place.block"))
-    is_part = (F.col("unbalanced") == 1) | (F.col("total_before") % 2 == 1)
-    key = F.when(is_part, F.shiftright("total_before", 1)).otherwise(-1 - F.col("place.line"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "record")))
-    return checkpoint(
-        counted.groupBy("path", "modified_at", "bytes", key.alias("record_key"))
-        .agg(F.min("place").alias("place"), F.array_join(in_order["record"], "\n").alias("record"))
-        .drop("record_key")
-    )

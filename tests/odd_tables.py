@@ -35,6 +35,7 @@ DELIVERED_FILES = [
         '1,"Comma, ""quote""\r\nand\n\nbreaks",100,"$1,200.00",78701,2020-02-29,x,10\r\n'
         "\r\n"
         '2, outer spaces \\,101,12.5,078702,,"a,b",0\n'
+        '2,stray quote 55",101,,,,,\n'
         '3,"",,,,,,\n'
         '3,"""",+7,-3,,,,5\n'
         ",no id,100,0,Ñandú,,,1\n"

@@ -1,5 +1,7 @@
+import csv
 import dataclasses
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +110,28 @@ def test_large_files_are_split_without_changing_their_records(spark, data_dir, t
         assert_same_rows(typed(splitting.from_files(spark, folders)), expected)
 
 
+@pytest.mark.parametrize("large_file_bytes", [1, 10**6])
+def test_random_listings_survive_a_round_trip(spark, tmp_path, large_file_bytes):
+    # Titles are random noise made of the characters that matter to CSV.
+    rng, expected = random.Random(6), []
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", " ", "\\", "a", "é", "\x85", "\N{LINE SEPARATOR}"]
+    for file_id in range(30):
+        columns = rng.sample(["id", "name", "city", "extra"], 4)
+        style = dict(quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="\r\n")
+        with open(tmp_path / f"{file_id}_0.csv", "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.DictWriter(file, columns, **style)
+            writer.writeheader()
+            for id_ in range(rng.randrange(30)):
+                row = {name: "".join(rng.choices(pieces, k=rng.randrange(6))) for name in columns}
+                writer.writerow({**row, "id": id_})
+                expected.append((file_id, id_, row["name"] or None, row["city"] or None, None))
+
+    reader = RecordReader(ENTITIES["listings"].fields, large_file_bytes=large_file_bytes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        records = reader.validate(reader.from_files(spark, [str(tmp_path)])).where("NOT is_header")
+        assert_same_rows(records.select("file_id", "id", "name", "city", "reason"), expected)
+
+
 def test_headers_too_many_to_broadcast_are_joined_piece_by_piece(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("rentmart.sources.csv.BROADCAST_PIECES", 0)
     monkeypatch.setattr("rentmart.sources.csv.PIECE_BYTES", 300)

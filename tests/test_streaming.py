@@ -76,6 +76,7 @@ def test_landed_files_are_staged_once_across_restarts(spark, warehouse, odd_dir,
     with pytest.raises(StreamingQueryException):
         stopped.watch(landing).awaitTermination()
     assert not warehouse.read(STAGING, "listings").isEmpty()
+    assert_same_rows(stopped.result(), [row for row in plain_csv.ledger(odd_dir) if row[0] < 4])
 
     land_deliveries(deliveries, landing)
     resumed = StagingStream(warehouse)
