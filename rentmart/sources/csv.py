@@ -65,7 +65,8 @@ class RecordReader:
         """The records of the landed files at or below ``paths``. Large ones are read by line."""
         files = list_files(spark, paths)
         is_large = F.col("bytes") > self.large_file_bytes
-        records = self._split_whole(files.where(~is_large))
+        # Spark would start a task, and so an output file, for every few dozen small files.
+        records = self._split_whole(files.where(~is_large)).coalesce(full_width(spark))
         (pieces,) = files.where(is_large).selectExpr(f"sum(bytes div {PIECE_BYTES} + 1)").first()
         if not pieces:
             return records

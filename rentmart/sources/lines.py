@@ -57,7 +57,7 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
         "flips": from_outside.cast("int"),
         "settles": from_outside == from_inside,
     }
-    in_blocks = _carry_state(lines.withColumns(effects), ["path", "block"], "place")
+    in_blocks = checkpoint(_carry_state(lines.withColumns(effects), ["path", "block"], "place"))
     blocks = in_blocks.groupBy("path", "block").agg(
         F.expr("max_by((if(settles, 0, state) + flips) % 2, place.line) AS flips"),
         F.bool_or("settles").alias("settles"),

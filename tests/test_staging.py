@@ -3,6 +3,7 @@ import dataclasses
 import datetime
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ def one_file(spark, entity, content):
     return table(spark, "csv_deliveries", [dict(file_id=9, entity=entity, content=content)])
 
 
-def expected_rows(data_dir, entity, columns):
+def expected_rows(data_dir, entity, schema):
     rows = [{**row, "entity": entity} for row in plain_csv.staged_rows(data_dir, entity)]
-    return [tuple(row.get(column) for column in columns) for row in rows]
+    return rows_of(pa.Table.from_pylist(rows, schema))
 
 
 @pytest.mark.parametrize(
@@ -37,8 +38,8 @@ def expected_rows(data_dir, entity, columns):
     ],
 )
 def test_loads_accept_what_a_plain_parser_accepts(spark, data_dir, query, entities):
-    result = query(spark, data_dir)
-    expected = [row for name in entities for row in expected_rows(data_dir, name, result.columns)]
+    result = query(spark, data_dir).toArrow()
+    expected = [row for name in entities for row in expected_rows(data_dir, name, result.schema)]
     assert expected
     assert_same_rows(result, expected)
 
