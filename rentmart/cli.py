@@ -1,4 +1,4 @@
-"""The command line: ``python -m rentmart <command>``, or this file under ``spark-submit``."""
+"""The command line: ``python -m rentmart <command>``."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.operators.keys import measure_primary_key
 from rentmart.plans.cleansing import CLEANSING_JOBS, cleanse
-from rentmart.plans.refresh import refresh_warehouse
+from rentmart.plans.refresh import open_warehouse, refresh_warehouse
 from rentmart.registry import named_queries
+from rentmart.schemas import INPUT_TABLES
+from rentmart.sources.csv import load_csv
 from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table
-from rentmart.sources.warehouse import MART, Warehouse
+from rentmart.sources.warehouse import MART, STAGING, Warehouse
 from rentmart.streaming.staging import StagingStream
 
 
@@ -55,6 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("table", choices=CLEANSING_JOBS)
     job.add_argument("--limit", type=int, help="try the job on this many rows, in a trial table")
 
+    load = command("load", _load, in_warehouse=True)
+    load.add_argument("table", help="name of the new staging table")
+    load.add_argument("--csv", required=True, help="a CSV file, or a folder of files of one layout")
+    load.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
+
+    command("sql", _sql, in_warehouse=True).add_argument("statement")
+
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")
@@ -97,6 +106,20 @@ def _cleanse(options: argparse.Namespace) -> DataFrame:
     return measure_primary_key(cleansed, CLEANSING_JOBS[options.table].key)
 
 
+def _load(options: argparse.Namespace) -> DataFrame:
+    """Load a CSV file of any layout into a staging table of its own, detecting the types."""
+    if options.table.lower() in INPUT_TABLES:
+        raise SystemExit(f"The staging table {options.table} is filled from the landing folder")
+    rows = load_csv(_session(), options.csv, options.multiline)
+    return _warehouse(options).save(STAGING, options.table, rows)
+
+
+def _sql(options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement on the warehouse's tables and views."""
+    open_warehouse(_warehouse(options))
+    return _session().sql(options.statement)
+
+
 def _query(options: argparse.Namespace) -> DataFrame | None:
     """Run a named query on a folder of input tables."""
     result = named_queries()[options.name](_session(), options.data)
@@ -110,7 +133,3 @@ def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(named_queries().items()):
         print(f"{name:38}{query.__doc__.splitlines()[0]}")
-
-
-if __name__ == "__main__":
-    main()

@@ -36,7 +36,14 @@ from rentmart.schemas import (
     schema_of,
 )
 from rentmart.sources.tables import read_table, read_tables
-from rentmart.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash, by_name, by_period
+from rentmart.sources.versioned import (
+    DEFAULT_BUCKETS,
+    KeyedTable,
+    VersionedTable,
+    by_hash,
+    by_name,
+    by_period,
+)
 from rentmart.sources.warehouse import MART, Warehouse
 from rentmart.sources.workspace import cached, new_workspace
 
@@ -60,17 +67,18 @@ class CurrentListings:
     """The latest capture of every listing. A late, older capture replaces nothing."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = VersionedTable(spark, path, LISTINGS, by_hash("id", buckets))
+        self.table = KeyedTable(spark, path, LISTINGS, by_hash("id", buckets), ["id"])
 
     def apply(self, captures: DataFrame) -> None:
-        self.table.upsert(latest_listings(captures), ["id"], resolve=latest_listings)
+        self.table.upsert(latest_listings(captures), resolve=latest_listings)
 
 
 class NightlyCalendar:
-    """The latest word on every listing's night. A batch rewrites only the quarters it mentions."""
+    """The latest word on every listing's night. A batch touches only the quarters it mentions."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, NIGHTLY_CALENDAR, by_period("date", "quarter"))
+        quarters = by_period("date", "quarter")
+        self.table = KeyedTable(spark, path, NIGHTLY_CALENDAR, quarters, NIGHT_KEY)
 
     def apply(self, calendar: DataFrame, as_of: str) -> None:
         """Merge in calendar rows whose column ``as_of`` says when they were true."""
@@ -80,7 +88,7 @@ class NightlyCalendar:
             .select(*NIGHTLY_CALENDAR.names)
         )
         latest = partial(latest_per_key, keys=NIGHT_KEY, as_of="as_of")
-        self.table.upsert(latest(rows), NIGHT_KEY, resolve=latest)
+        self.table.upsert(latest(rows), resolve=latest)
 
 
 class MarketCalendars:
@@ -100,7 +108,7 @@ class RentHistory:
     KEY = ("city", "date")
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = VersionedTable(spark, path, RENT_HISTORY, by_hash("city", buckets))
+        self.table = KeyedTable(spark, path, RENT_HISTORY, by_hash("city", buckets), self.KEY)
 
     def load(self, rent_series: DataFrame) -> None:
         """Store the original wide series. Of several readings for a date, the greatest counts."""
@@ -131,7 +139,7 @@ class RentHistory:
 
     def _merge(self, readings: DataFrame) -> None:
         stated = readings.where(F.isnotnull("date") & F.isnotnull("rental"))
-        self.table.upsert(self._resolve(stated), self.KEY, resolve=self._resolve)
+        self.table.upsert(self._resolve(stated), resolve=self._resolve)
 
     def _resolve(self, readings: DataFrame) -> DataFrame:
         latest = F.max(F.struct("delivered_at", "delivered_rental")).alias("latest")
@@ -149,7 +157,7 @@ class CleansedApartments:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         bucket = by_hash("listing_id", buckets)
         self.halves = VersionedTable(spark, f"{path}/halves", APARTMENT_HALVES, bucket)
-        self.table = VersionedTable(spark, f"{path}/apartment", CLEANSED_APARTMENT, bucket)
+        self.table = KeyedTable(spark, f"{path}/merged", CLEANSED_APARTMENT, bucket, APARTMENT_KEY)
 
     def apply(self, listings: DataFrame, calendar: DataFrame) -> None:
         """Take in a batch of each input; either may be empty."""
@@ -167,7 +175,7 @@ class CleansedApartments:
             )
             writes = [
                 partial(self.halves.append, new),
-                partial(self.table.upsert, merge_apartments(apartments), APARTMENT_KEY),
+                partial(self.table.upsert, merge_apartments(apartments)),
             ]
             side_by_side(self.table.spark, writes)
 

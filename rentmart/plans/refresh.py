@@ -54,6 +54,20 @@ def refresh_warehouse(warehouse: Warehouse, landing: str) -> DataFrame:
     return published_row_counts(warehouse)
 
 
+def open_warehouse(warehouse: Warehouse) -> None:
+    """Make a warehouse's stored tables, and the views over them, known to a new session."""
+    entities = {entity.table: entity for entity in ENTITIES.values()}
+    for layer in (STAGING, MART, CLEANSED):
+        for name in Folder(warehouse.spark, warehouse.folder(layer)).names():
+            if layer == STAGING and name in entities:
+                attach_staged(warehouse, entities[name])
+            else:
+                warehouse.attach(layer, name)
+    if Folder(warehouse.spark, warehouse.folder(CLEANSED, "key_checks")).exists():
+        for name in PUBLISHED[REPORT]:
+            publish_report(warehouse, name)
+
+
 def published_row_counts(warehouse: Warehouse) -> DataFrame:
     """(layer, object_name, row_count) for every mart table, cleansed table and report view."""
     return union_all(

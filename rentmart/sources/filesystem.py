@@ -31,6 +31,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -1,9 +1,8 @@
-"""A partitioned Parquet table that can be merged into while it is being read.
+"""Partitioned Parquet tables that can be changed while they are being read.
 
 Spark can't overwrite a folder that it reads from, and an overwrite that stops midway loses rows.
-Here every change writes the partitions that it touches to a new folder, and then adds one small
-manifest that names the current folders of all partitions. Until the manifest appears, readers see
-the previous table.
+Here every change writes its rows to a new folder, and then adds one small manifest that names the
+current folders of all partitions. Until the manifest appears, readers see the previous table.
 
     <path>/data/<change id>/part=<value>/*.parquet
     <path>/manifests/<version>.json
@@ -18,11 +17,13 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rentmart.operators.duplicates import latest_per_key
 from rentmart.operators.joins import join_null_safe
 from rentmart.sources.filesystem import Folder
 from rentmart.sources.workspace import cached
@@ -30,6 +31,7 @@ from rentmart.sources.workspace import cached
 DEFAULT_BUCKETS = 8
 FOLDERS_BEFORE_COMPACTION = 32
 MANIFEST_NAME = "{:012d}.json"
+WRITTEN_IN = "written_in_version"
 
 
 @dataclass(frozen=True)
@@ -83,31 +85,39 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The present rows. Later changes don't affect the result."""
-        return self._read_folders(self._folders())
+        return self._read_parts(self._manifest().parts.values())
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The present rows of only those partitions that ``rows`` belong to."""
-        if not self._folders():
+    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The present rows that equal one of ``rows`` in columns that determine the partition.
+
+        Other partitions are not read.
+        """
+        stored, wanted = self._manifest().parts, rows.select(*columns)
+        if not stored:
             return self.read()
-        parts = rows.select(self.by.value.cast("string")).distinct().collect()
-        return self._read_folders(self._folders([part for (part,) in parts]))
+        parts = wanted.select(self.by.value.cast("string")).distinct().collect()
+        nearby = self._read_parts([stored[part] for (part,) in parts if part in stored])
+        return join_null_safe(nearby, wanted, columns, "left_semi")
+
+    def comparing(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Cache a batch while it is compared with the stored rows, if there are any.
 
-    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The present rows whose keys occur in ``rows``. The keys must determine the partition."""
-        wanted = rows.select(*keys)
-        return join_null_safe(self.read_around(wanted), wanted, keys, "left_semi")
+        It is then computed once, and Spark knows its size. If that allows a broadcast, the stored
+        rows are not shuffled.
+        """
+        # Rebalancing also drops any sort order, with which Spark can't join cached rows twice.
+        return cached(rows.hint("rebalance")) if self._manifest().parts else nullcontext(rows)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of the partitions they belong to; return them stored."""
-        return self._commit(rows, keep_stored=False, batch_id=batch_id)
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions they belong to. Others stay as is."""
+        self._commit(rows, keep_stored=False)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows`` and return them stored. Partitions in too many pieces are compacted."""
+        """Add ``rows`` and return them as stored. Partitions in too many pieces are compacted."""
         added = self._commit(rows, keep_stored=True, batch_id=batch_id)
-        parts = self._manifest().parts
-        if scattered := [part for part in parts if len(parts[part]) > FOLDERS_BEFORE_COMPACTION]:
-            self.replace(self._read_folders(self._folders(scattered)))
-        return added
+        if scattered := list(filter(self._is_scattered, self._manifest().parts.values())):
+            self.replace(self._read_parts(scattered))
+        return self._read_folders(added).drop(WRITTEN_IN)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Append those of the distinct ``rows`` that the table lacks, and return them."""
@@ -115,44 +125,13 @@ class VersionedTable:
             known = self.read_matching(batch, self.schema.names)
             return self.append(join_null_safe(batch, known, self.schema.names, "left_anti"))
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        batch_id: int | None = None,
-    ) -> DataFrame:
-        """Merge in one row per key, and return the new content of the partitions that changed.
-
-        New rows replace stored ones, unless ``resolve`` is given to reduce both to one row per
-        key. The keys must determine the partition.
-        """
-        with self.comparing(rows) as batch:
-            touched, changed = batch.select(*keys), batch
-            stored = self.read_around(touched)
-            if resolve and self._folders():
-                contested = join_null_safe(stored, touched, keys, "left_semi")
-                changed = resolve(contested.unionByName(batch))
-            untouched = join_null_safe(stored, touched, keys, "left_anti")
-            return self.replace(untouched.unionByName(changed), batch_id)
-
-    def comparing(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Cache a batch while it is compared with the stored rows, if there are any.
-
-        It is then computed once, and Spark knows its size. If that allows a broadcast, the stored
-        rows are not shuffled.
-        """
-        if rows.is_cached or not self._folders():
-            return nullcontext(rows)
-        # Rebalancing also drops any sort order, with which Spark can't join cached rows twice.
-        return cached(rows.hint("rebalance"))
-
     def superseded_folders(self) -> list[str]:
         """Folders that the present version doesn't use.
 
         A retention job may remove them while no job writes and none reads an older version.
         """
-        in_use = {*self._folders(), *self._manifest().batch_folders}
+        manifest = self._manifest()
+        in_use = set(chain(manifest.batch_folders, *manifest.parts.values()))
         return [
             f"{self.path}/{folder}"
             for change in Folder(self.spark, f"{self.path}/data").names()
@@ -168,25 +147,30 @@ class VersionedTable:
         text = self._manifests.read_text(MANIFEST_NAME.format(self._known_version))
         return Manifest(**json.loads(text))
 
-    def _folders(self, parts: Collection[str] | None = None) -> list[str]:
-        stored = self._manifest().parts
-        wanted = stored if parts is None else parts
-        return [folder for part in wanted for folder in stored.get(part, [])]
+    def _is_scattered(self, folders: list[str]) -> bool:
+        return len(folders) > FOLDERS_BEFORE_COMPACTION
+
+    def _read_parts(self, parts: Collection[list[str]]) -> DataFrame:
+        return self._read_folders(list(chain(*parts))).drop(WRITTEN_IN)
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
-        # The limit tells the optimizer that the table is empty, so it drops joins against it.
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema]).add(WRITTEN_IN, "long"))
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        # The limit tells the optimizer that there are no rows, so it drops joins against them.
         return rows if folders else rows.limit(0)
 
     def _written_parts(self, change: str) -> dict[str, str]:
         names = Folder(self.spark, f"{self.path}/{change}").names()
         return {n.removeprefix("part="): f"{change}/{n}" for n in names if n.startswith("part=")}
 
-    def _commit(self, rows: DataFrame, keep_stored: bool, batch_id: int | None) -> DataFrame:
+    def _commit(self, rows: DataFrame, keep_stored: bool, batch_id: int | None = None) -> list[str]:
+        """Write the rows, switch to a version that includes them, and return their folders."""
         manifest, change = self._manifest(), f"data/{uuid.uuid4().hex}"
         if batch_id is not None and batch_id == manifest.batch_id:
-            return self._read_folders(manifest.batch_folders)
-        parted = rows.to(self.schema).withColumn("part", self.by.value)
+            return manifest.batch_folders
+        manifest.version += 1
+        labels = {WRITTEN_IN: F.lit(manifest.version).cast("long"), "part": self.by.value}
+        parted = rows.to(self.schema).withColumns(labels)
         if self.by.is_fine:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             parted = parted.hint("rebalance", "part")
@@ -198,7 +182,58 @@ class VersionedTable:
             manifest.parts[part] = [*kept, folder]
         if batch_id is not None:
             manifest.batch_id, manifest.batch_folders = batch_id, list(written.values())
-        manifest.version += 1
         text = json.dumps(asdict(manifest))
         self._manifests.add_text(MANIFEST_NAME.format(manifest.version), text)
-        return self._read_folders(written.values())
+        return list(written.values())
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per key, where the ``keys`` determine the partition.
+
+    An upsert writes only the rows of its own keys, and they hide the older rows from readers. A
+    partition is rewritten once several such patches outweigh it, so the cost of writing follows the
+    size of the batches and not of the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        by: Partitioning,
+        keys: Sequence[str],
+    ):
+        super().__init__(spark, path, schema, by)
+        self.keys = keys
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        batch_id: int | None = None,
+    ) -> DataFrame:
+        """Merge in one row per key, and return what is now stored for those keys.
+
+        New rows replace stored ones, unless ``resolve`` is given to reduce both to one row per key.
+        """
+        if resolve is None or not self._manifest().parts:
+            return self.append(rows, batch_id)
+        with self.comparing(rows) as batch:
+            contested = self.read_matching(batch, self.keys)
+            return self.append(resolve(contested.unionByName(batch)), batch_id)
+
+    def _is_scattered(self, folders: list[str]) -> bool:
+        if len(folders) <= 2:
+            return False
+        base, *patches = (Folder(self.spark, f"{self.path}/{folder}").size() for folder in folders)
+        return sum(patches) > base or super()._is_scattered(folders)
+
+    def _read_parts(self, parts: Collection[list[str]]) -> DataFrame:
+        base = self._read_folders([folders[0] for folders in parts])
+        later = [folder for folders in parts for folder in folders[1:]]
+        if not later:
+            return base.drop(WRITTEN_IN)
+        patches = self._read_folders(later)
+        unpatched = join_null_safe(base, patches.select(*self.keys), self.keys, "left_anti")
+        latest = latest_per_key(patches, self.keys, WRITTEN_IN)
+        return unpatched.unionByName(latest).drop(WRITTEN_IN)

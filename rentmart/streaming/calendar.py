@@ -15,7 +15,7 @@ from rentmart.plans.incremental import NIGHT_STATES
 from rentmart.plans.mart import night_states
 from rentmart.schemas import BIGINT, DATE, STRING, schema_of
 from rentmart.sources.tables import read_table, stream_table
-from rentmart.sources.versioned import VersionedTable, by_name, by_period
+from rentmart.sources.versioned import KeyedTable, VersionedTable, by_name, by_period
 from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
@@ -57,7 +57,7 @@ class VacantNightsStream:
         self.areas = current_listings(listings).select("listing_id", *AREA)
         quarters = by_period("first_day", "quarter")
         self.changes = VersionedTable(spark, f"{path}/changes", NIGHT_CHANGES, quarters)
-        self.counts = VersionedTable(spark, f"{path}/counts", VACANCIES, by_name("market"))
+        self.counts = KeyedTable(spark, f"{path}/counts", VACANCIES, by_name("market"), AREA)
 
     def start(self, calendar: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(calendar, self.path, self.apply, every)
@@ -67,7 +67,7 @@ class VacantNightsStream:
         with self.changes.comparing(packed) as blocks:
             logged = self.changes.append(self._changes(blocks), batch_id)
         per_area = _add_up(_add_up(logged, ["listing_id"]).join(self.areas, "listing_id"))
-        self.counts.upsert(per_area, AREA, resolve=_add_up, batch_id=batch_id)
+        self.counts.upsert(per_area, resolve=_add_up, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

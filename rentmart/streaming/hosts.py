@@ -10,7 +10,7 @@ from rentmart.plans.cleansing import HOST_KEY, merge_hosts
 from rentmart.plans.mart import mart_host
 from rentmart.schemas import CLEANSED_HOST
 from rentmart.sources.tables import stream_table
-from rentmart.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
+from rentmart.sources.versioned import DEFAULT_BUCKETS, KeyedTable, by_hash
 from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
@@ -21,7 +21,7 @@ class HostStream:
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.path = path
         by_host = by_hash("host_id", buckets)
-        self.table = VersionedTable(spark, f"{path}/host", CLEANSED_HOST, by_host)
+        self.table = KeyedTable(spark, f"{path}/host", CLEANSED_HOST, by_host, HOST_KEY)
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
         reports = thin_copies(
@@ -30,7 +30,7 @@ class HostStream:
         return start_stream(merge_hosts(mart_host(reports)), self.path, self.apply, every)
 
     def apply(self, changed_hosts: DataFrame, batch_id: int) -> None:
-        self.table.upsert(changed_hosts, HOST_KEY)
+        self.table.upsert(changed_hosts)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -11,10 +11,12 @@ from rentmart.plans.mart import mart_series
 from rentmart.plans.reports import report
 from rentmart.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from rentmart.sources.tables import stream_table
-from rentmart.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
+from rentmart.sources.versioned import DEFAULT_BUCKETS, KeyedTable, by_hash
 from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
+YEAR_KEY = ("city", "date")
+PAIR_KEY = ("city1", "year1")
 YEARLY_RENTS = schema_of(city=STRING, date=DATE, rental=DOUBLE)
 RENT_INCREASES = schema_of(
     percent_rent_increase=DOUBLE,
@@ -29,14 +31,14 @@ RENT_INCREASES = schema_of(
 class RentIncreaseStream:
     """Averages distinct readings per city and year in the stream, and pairs the stored years.
 
-    Both tables are bucketed by city, so a late reading renews the pairs on both sides of its year.
+    A changed city's years are all paired anew, so a late reading renews the pairs on both sides.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.path = path
         by_city, by_city1 = by_hash("city", buckets), by_hash("city1", buckets)
-        self.years = VersionedTable(spark, f"{path}/years", YEARLY_RENTS, by_city)
-        self.pairs = VersionedTable(spark, f"{path}/pairs", RENT_INCREASES, by_city1)
+        self.years = KeyedTable(spark, f"{path}/years", YEARLY_RENTS, by_city, YEAR_KEY)
+        self.pairs = KeyedTable(spark, f"{path}/pairs", RENT_INCREASES, by_city1, PAIR_KEY)
 
     def start(self, rent_series: DataFrame, every: str | None = None) -> StreamingQuery:
         yearly = (
@@ -47,8 +49,8 @@ class RentIncreaseStream:
         return start_stream(yearly, self.path, self.apply, every)
 
     def apply(self, changed_years: DataFrame, batch_id: int) -> None:
-        years = self.years.upsert(changed_years, ["city", "date"])
-        self.pairs.replace(report("rent_increase", longrent=years))
+        histories = self.years.read_matching(self.years.upsert(changed_years), ["city"])
+        self.pairs.upsert(report("rent_increase", longrent=histories))
 
     def result(self) -> DataFrame:
         return self.pairs.read()

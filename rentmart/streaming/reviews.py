@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentmart.operators.days import day_mask
 from rentmart.schemas import BIGINT, DATE, STRING, schema_of
 from rentmart.sources.tables import stream_table
-from rentmart.sources.versioned import VersionedTable, by_name, by_period
+from rentmart.sources.versioned import KeyedTable, VersionedTable, by_name, by_period
 from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
@@ -31,7 +31,7 @@ class ReviewActivityStream:
         self.path = path
         years = by_period("week_start", "year")
         self.changes = VersionedTable(spark, f"{path}/changes", WEEK_CHANGES, years)
-        self.weeks = VersionedTable(spark, f"{path}/weeks", WEEKS, by_name("market"))
+        self.weeks = KeyedTable(spark, f"{path}/weeks", WEEKS, by_name("market"), WEEK)
 
     def start(self, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(reviews, self.path, self.apply, every)
@@ -45,7 +45,7 @@ class ReviewActivityStream:
         )
         with self.changes.comparing(seen) as batch:
             logged = self.changes.append(self._changes(batch), batch_id)
-        self.weeks.upsert(_add_up(logged), WEEK, resolve=_add_up, batch_id=batch_id)
+        self.weeks.upsert(_add_up(logged), resolve=_add_up, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.weeks.read()

@@ -21,5 +21,18 @@ def test_from_deliveries_to_a_trial_run(spark, odd_dir, tmp_path, capsys):
     main(["refresh", *landing, *warehouse, "--prefix", "first_session"])
     assert "rent_vs_occupancy" in capsys.readouterr().out
 
+    statement = "SELECT concat('Rent in ', city1) FROM analyst_report.rent_increase"
+    main(["sql", statement, *warehouse, "--prefix", "analyst"])
+    assert "Rent in Austin" in capsys.readouterr().out
+
     main(["cleanse", "host", "--limit", "1", *warehouse, "--prefix", "second_session"])
     assert spark.table("second_session_cleansed.host_trial").count() == 1
+
+
+def test_a_file_of_any_layout_is_loaded_with_detected_types(spark, tmp_path):
+    (tmp_path / "permits.csv").write_text('id,issued,note\n1,2020-01-31,"two\nlines"\n')
+    warehouse = ["--warehouse", f"{tmp_path}/warehouse", "--prefix", "one_off"]
+    main(["load", "permits", "--csv", f"{tmp_path}/permits.csv", "--multiline", *warehouse])
+    permits = spark.table("one_off_staging.permits")
+    assert permits.dtypes == [("id", "int"), ("issued", "date"), ("note", "string")]
+    assert permits.first().note == "two\nlines"

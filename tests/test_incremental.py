@@ -8,7 +8,7 @@ from rentmart.plans import incremental
 from rentmart.schemas import BIGINT, MARKETS, schema_of
 from rentmart.sources import versioned
 from rentmart.sources.filesystem import Folder
-from rentmart.sources.versioned import VersionedTable, by_hash
+from rentmart.sources.versioned import KeyedTable, VersionedTable, by_hash
 from tests import plain_csv
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, day, rows_of, stop_once, table
@@ -52,6 +52,16 @@ def test_appended_pieces_are_compacted(spark, numbers, monkeypatch):
     assert len(numbers.superseded_folders()) == 3
 
 
+def test_patches_hide_older_rows_before_and_after_compaction(spark, tmp_path):
+    schema = schema_of(id=BIGINT, value=BIGINT)
+    keyed, expected = KeyedTable(spark, str(tmp_path), schema, by_hash("id", 1), ["id"]), {}
+    for ids, value in [(range(5000), 9), ([None, 1], 8), ([1, 2], 7), (range(2, 9000), None)]:
+        keyed.upsert(spark.createDataFrame([(id_, value) for id_ in ids], schema))
+        expected |= dict.fromkeys(ids, value)
+        assert_same_rows(keyed.read(), list(expected.items()))
+        assert bool(keyed.superseded_folders()) == (value is None)
+
+
 def test_listings_can_arrive_in_any_order_and_twice(spark, odd_dir, tmp_path, monkeypatch):
     current = incremental.CurrentListings(spark, str(tmp_path))
     first, second, third = shuffled_batches(spark, "listings", 3)
@@ -99,14 +109,14 @@ def test_delivered_nights_replace_older_ones(spark, data_dir):
     )
 
 
-def test_a_calendar_batch_rewrites_only_its_quarters(spark, tmp_path):
+def test_a_calendar_batch_writes_only_its_own_nights(spark, tmp_path):
     nights = incremental.NightlyCalendar(spark, str(tmp_path))
-    january, june = (dict(listing_id=1, date=day(f"2020-{m}-15"), price=1.0) for m in ("01", "06"))
-    nights.apply(table(spark, "listing_calendar", [january, june]), "scraped_at")
+    may, june = (dict(listing_id=1, date=day(f"2020-{m}-15"), price=1.0) for m in ("05", "06"))
+    nights.apply(table(spark, "listing_calendar", [may, june]), "scraped_at")
     before = set(nights.table.read().inputFiles())
     nights.apply(table(spark, "listing_calendar", [{**june, "price": 2.0}]), "scraped_at")
-    (kept,) = before & set(nights.table.read().inputFiles())
-    assert "part=2020-01-01" in kept
+    written = set(nights.table.read().inputFiles()) - before
+    assert rows_of(spark.read.parquet(*written).select("date")) == [(june["date"],)]
     assert_same_rows(nights.table.read().select("price"), [(1.0,), (2.0,)])
 
 
