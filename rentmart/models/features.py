@@ -12,7 +12,7 @@ HOLD_OUT_EVERY = 5
 
 
 def is_held_out() -> Column:
-    """Whether a listing is kept out of training, to judge the model by. It is still predicted."""
+    """Whether a listing is kept out of training, to test the model on. It is still predicted."""
     return (F.col("listing_id") % HOLD_OUT_EVERY == 0).alias("held_out")
 
 

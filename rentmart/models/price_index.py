@@ -3,7 +3,7 @@
 A plain mean rises when dearer listings enter the market. The index instead fits
 ``ln(price) = listing's level + month's effect``. The levels can be eliminated from the equations of
 least squares, which leaves one unknown per month: Spark sums those equations over all listings,
-and each market's small system is solved in a task.
+and a task solves each market's system. Its size depends only on the number of calendar months.
 """
 
 from __future__ import annotations

@@ -35,6 +35,14 @@ def reader_for(entity: Entity) -> RecordReader:
     return RecordReader(entity.fields, entity.multiline)
 
 
+def claim_staging(warehouse: Warehouse, feed: str) -> None:
+    """Bind the staging tables to one feed. A second one would replace or double the rows."""
+    feeds = Folder(warehouse.spark, warehouse.folder("staging_feed"))
+    if others := set(feeds.names()) - {feed}:
+        raise ValueError(f"Staging in {warehouse.root} is fed by {others.pop()}, not by {feed}")
+    Folder(warehouse.spark, warehouse.folder("staging_feed", feed)).create()
+
+
 def write_staged(
     warehouse: Warehouse, entity: Entity, records: DataFrame, batch_id: int | None = None
 ) -> None:
@@ -71,6 +79,7 @@ def attach_staged(warehouse: Warehouse, entity: Entity) -> None:
 def load_entity(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
     """Replace an entity's staging tables with all its landed files; return the accepted rows."""
     folders = entity_folders(warehouse.spark, landing, entity.name)
+    claim_staging(warehouse, "batch_load")
     write_staged(warehouse, entity, reader_for(entity).from_files(warehouse.spark, folders))
     return warehouse.read(STAGING, entity.table)
 
@@ -129,7 +138,7 @@ def rejection_reasons(warehouse: Warehouse) -> DataFrame:
 
 
 def infer_csv_types(records: DataFrame) -> DataFrame:
-    """Find the narrowest type that fits all non-empty values of each file's each column.
+    """Find the narrowest type that fits all non-empty values of a column, file by file.
 
     Records with the wrong number of fields are ignored; a column without values is a string.
     """

@@ -36,31 +36,35 @@ WRITTEN_IN = "written_in_version"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A row's partition, and whether there may be too many for each task to write to them all."""
+    """How a row's partition is found. A fine one has too many for each task to write them all."""
 
+    name: str
     value: Column
     is_fine: bool = False
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
-    """Partition by a key's hash. A table must keep the number of buckets it was created with."""
-    return Partitioning(F.pmod(F.xxhash64(key), F.lit(buckets)), is_fine=True)
+    """Partition by a key's hash."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    return Partitioning(f"{key} in {buckets} buckets", bucket, is_fine=True)
 
 
 def by_name(column: str) -> Partitioning:
     """Partition by a text column with few values, spelt in hex to suit any file system."""
-    return Partitioning(F.concat(F.lit("x"), F.hex(column)))
+    return Partitioning(column, F.concat(F.lit("x"), F.hex(column)))
 
 
 def by_period(date: str, period: str) -> Partitioning:
     """Partition by the start of the date's 'month', 'quarter' or 'year'; 1970 if it is null."""
-    return Partitioning(F.coalesce(F.trunc(date, period), F.date_from_unix_date(F.lit(0))))
+    start = F.coalesce(F.trunc(date, period), F.date_from_unix_date(F.lit(0)))
+    return Partitioning(f"{period} of {date}", start)
 
 
 @dataclass
 class Manifest:
     """One version of a table: each partition's folders, and what the last stream batch wrote."""
 
+    partitioned_by: str
     version: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
     batch_id: int | None = None
@@ -82,6 +86,8 @@ class VersionedTable:
         self._manifests = Folder(spark, f"{path}/manifests")
         versions = [name for name in self._manifests.names() if name.endswith(".json")]
         self._known_version = int(versions[-1].removesuffix(".json")) if versions else 0
+        if (stored_by := self._manifest().partitioned_by) != by.name:
+            raise ValueError(f"The table at {path} is partitioned by {stored_by}, not {by.name}")
 
     def read(self) -> DataFrame:
         """The present rows. Later changes don't affect the result."""
@@ -143,7 +149,7 @@ class VersionedTable:
         while self._manifests.holds(MANIFEST_NAME.format(self._known_version + 1)):
             self._known_version += 1
         if self._known_version == 0:
-            return Manifest()
+            return Manifest(self.by.name)
         text = self._manifests.read_text(MANIFEST_NAME.format(self._known_version))
         return Manifest(**json.loads(text))
 

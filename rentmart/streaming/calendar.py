@@ -16,7 +16,7 @@ from rentmart.plans.mart import night_states
 from rentmart.schemas import BIGINT, DATE, STRING, schema_of
 from rentmart.sources.tables import read_table, stream_table
 from rentmart.sources.versioned import KeyedTable, VersionedTable, by_name, by_period
-from rentmart.sources.workspace import new_workspace
+from rentmart.sources.workspace import checkpoint, new_workspace
 from rentmart.streaming.runner import start_stream
 
 AREA = ("market", "neighbourhood")
@@ -49,12 +49,13 @@ class VacantNightsStream:
     """Counts each neighbourhood's known and vacant nights; a newer capture replaces an older.
 
     A batch first logs the blocks of nights that it changes, each with what it adds to or takes
-    from the two counts, and then adds the logged amounts to the stored counts.
+    from the two counts, and then adds the logged amounts to the stored counts. The listings are
+    static: to count against other listings, start on a new path.
     """
 
     def __init__(self, spark: SparkSession, path: str, listings: DataFrame):
         self.path = path
-        self.areas = current_listings(listings).select("listing_id", *AREA)
+        self.areas = checkpoint(current_listings(listings).select("listing_id", *AREA))
         quarters = by_period("first_day", "quarter")
         self.changes = VersionedTable(spark, f"{path}/changes", NIGHT_CHANGES, quarters)
         self.counts = KeyedTable(spark, f"{path}/counts", VACANCIES, by_name("market"), AREA)

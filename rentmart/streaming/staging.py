@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentmart.concurrency import side_by_side
-from rentmart.plans.staging import attach_staged, file_ledger, reader_for, write_staged
+from rentmart.plans.staging import (
+    attach_staged,
+    claim_staging,
+    file_ledger,
+    reader_for,
+    write_staged,
+)
 from rentmart.schemas import ENTITIES, Entity
 from rentmart.sources.landing import watch_files
 from rentmart.sources.tables import stream_table
@@ -34,10 +40,12 @@ class StagingStream:
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of the deliveries table, in which each row holds a file."""
+        claim_staging(self.warehouse, "deliveries_stream")
         return start_stream(deliveries, self.path, self.apply, every)
 
     def watch(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Follow a landing folder."""
+        claim_staging(self.warehouse, "landing_stream")
         files = watch_files(self.warehouse.spark, landing)
         return start_stream(files, self.path, self.apply_landed, every)
 

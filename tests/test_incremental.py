@@ -37,6 +37,12 @@ def test_a_change_that_fails_midway_leaves_the_table_as_it_was(spark, numbers):
     assert_same_rows(numbers.read(), [(0,), (1,), (2,)])
 
 
+def test_a_table_cannot_be_reopened_with_other_buckets(spark, numbers):
+    numbers.append(spark.range(3))
+    with pytest.raises(ValueError, match="id in 2 buckets"):
+        VersionedTable(spark, numbers.path, numbers.schema, by_hash("id", 3))
+
+
 def test_a_replayed_batch_is_appended_once(spark, numbers):
     for _ in range(2):
         assert numbers.append(spark.range(3), batch_id=0).count() == 3

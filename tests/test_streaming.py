@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rentmart.plans.staging import load_staging
 from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table, stream_table
 from rentmart.sources.warehouse import STAGING
@@ -84,3 +85,6 @@ def test_landed_files_are_staged_once_across_restarts(spark, warehouse, odd_dir,
     assert_same_rows(resumed.result(), plain_csv.ledger(odd_dir))
     expected = [tuple(row.values()) for row in plain_csv.staged_rows(odd_dir, "listings")]
     assert_same_rows(warehouse.read(STAGING, "listings"), expected)
+
+    with pytest.raises(ValueError, match="fed by landing_stream"):
+        load_staging(warehouse, landing)
