@@ -7,7 +7,7 @@ days into one row: as the bits of a number, or as a column per day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,33 +44,36 @@ def distinct_days(df: DataFrame, date: str = "date") -> DataFrame:
     )
 
 
-def pack_greatest(
-    df: DataFrame, keys: Sequence[str], value: str, by: str | None = None
-) -> DataFrame:
-    """Find each ``date``'s greatest ``value``, or the one at its greatest ``by``; none may be null.
+def pack_greatest(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Find the greatest ``value`` per key and ``date``; neither may be null.
 
-    The result is (*keys, first_day, value), where the value is an array for the days from
+    The result is packed: (*keys, first_day, value), where the value is an array for the days from
     ``first_day`` on. It holds null for a day without rows.
     """
-
-    def of_day(place: int) -> str:
-        candidate = f"if(place = {place}, {by or value}, NULL)"
-        return f"max_by({value}, {candidate})" if by else f"max({candidate})"
-
     return (
         df.selectExpr("*", f"pmod(unix_date(date), {DAYS_PER_ROW}) AS place")
         .groupBy(*keys, F.date_sub("date", "place").alias("first_day"))
-        .agg(F.expr(f"array({', '.join(map(of_day, range(DAYS_PER_ROW)))}) AS {value}"))
+        .agg(_per_day(lambda place: f"max(if(place = {place}, {value}, NULL))").alias(value))
     )
 
 
-def greatest_per_day(
-    df: DataFrame, keys: Sequence[str], value: str, by: str | None = None
-) -> DataFrame:
-    """``pack_greatest`` unpacked to one row (*keys, date, value) per day."""
+def overlay_packed(packed: DataFrame, keys: Sequence[str], value: str, as_of: str) -> DataFrame:
+    """Merge packed rows per key, taking each day's value from its greatest ``as_of``."""
+
+    def latest(place: int) -> str:
+        return f"max_by({value}[{place}], if({value}[{place}] IS NULL, NULL, {as_of}))"
+
+    return packed.groupBy(*keys, "first_day").agg(_per_day(latest).alias(value))
+
+
+def unpack_days(packed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row (*keys, date, value) for each day that packed rows have a value for."""
     return (
-        pack_greatest(df, keys, value, by)
-        .selectExpr(*keys, "first_day", f"posexplode_outer({value}) AS (place, {value})")
+        packed.selectExpr(*keys, "first_day", f"posexplode_outer({value}) AS (place, {value})")
         .where(F.isnotnull(value))
         .selectExpr(*keys, "date_add(first_day, place) AS date", value)
     )
+
+
+def _per_day(sql_for_place: Callable[[int], str]) -> Column:
+    return F.expr(f"array({', '.join(map(sql_for_place, range(DAYS_PER_ROW)))})")

@@ -14,6 +14,7 @@ from rentmart.plans.current import current_listings
 from rentmart.plans.housing import monthly_means, positive_readings
 from rentmart.plans.mart import mart_rows
 from rentmart.sources.tables import read_table, read_tables
+from rentmart.sources.workspace import checkpoint
 
 # A correlation needs this many months, and figures that move by at least this many dollars.
 MIN_SHARED_MONTHS = 3
@@ -28,14 +29,17 @@ def market_month_panel(
     max_nights: int = 10,
 ) -> DataFrame:
     """Each market's monthly short-stay price with its own city's three series for that month."""
-    panel = (
+    panel = checkpoint(
         calendar.where(F.isnotnull("date") & (F.col("minimum_nights") <= max_nights))
         .groupBy("market", month_start("date"))
         .agg(F.count("*").alias("calendar_rows"), F.avg("price").alias("nightly_price"))
     )
     series = {"rental": longrent, "home_value": home_value, "inventory": inventory}
+    # The series also cover every town, of which only the few markets' own cities are needed.
+    markets = [row.market for row in panel.select("market").distinct().collect()]
+    is_market = F.col("city").isin(markets)
     for value, readings in series.items():
-        means = monthly_means(readings, value).withColumnRenamed("city", "market")
+        means = monthly_means(readings.where(is_market), value).withColumnRenamed("city", "market")
         panel = panel.join(means, ["market", "month_start"], "left")
     return panel.withColumnRenamed("rental", "rent")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.operators.days import greatest_per_day
+from rentmart.operators.days import pack_greatest, unpack_days
 from rentmart.operators.duplicates import latest_per_key
 from rentmart.schemas import LISTINGS
 
@@ -43,5 +43,6 @@ def latest_nights(calendar: DataFrame) -> DataFrame:
 
     A night is available if any of its latest captures says so, and blocked otherwise.
     """
-    latest = greatest_per_day(stated_nights(calendar), ["listing_id"], "state")
+    packed = pack_greatest(stated_nights(calendar), ["listing_id"], "state")
+    latest = unpack_days(packed, ["listing_id"], "state")
     return latest.selectExpr(*NIGHT_KEY, "state & 1 = 1 AS available")

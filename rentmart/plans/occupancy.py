@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.dates import month_start
-from rentmart.operators.days import greatest_per_day
+from rentmart.operators.days import overlay_packed, pack_greatest, unpack_days
 from rentmart.operators.ranking import top_per_group
 from rentmart.operators.runs import consecutive_days
 from rentmart.plans.current import current_listings, latest_nights, stated_nights
@@ -46,9 +46,10 @@ def blocked_night_prices(calendar: DataFrame) -> DataFrame:
     # Among simultaneous captures, an available one outbids any price, and any price beats none.
     bid = F.when(F.col("available"), math.inf).otherwise(F.coalesce("price", F.lit(-math.inf)))
     bids = stated_nights(calendar).withColumn("price", bid)
-    per_capture = greatest_per_day(bids, ["listing_id", "scraped_at"], "price")
-    latest = greatest_per_day(per_capture, ["listing_id"], "price", by="scraped_at")
-    return latest.where(F.col("price") < math.inf).replace(-math.inf, 0.0, "price")
+    per_capture = pack_greatest(bids, ["listing_id", "scraped_at"], "price")
+    latest = overlay_packed(per_capture, ["listing_id"], "price", as_of="scraped_at")
+    nights = unpack_days(latest, ["listing_id"], "price")
+    return nights.where(F.col("price") < math.inf).replace(-math.inf, 0.0, "price")
 
 
 def top_hosts_by_revenue(listings: DataFrame, calendar: DataFrame, k: int = 10) -> DataFrame:
