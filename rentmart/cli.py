@@ -6,13 +6,14 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rentmart.operators.keys import measure_primary_key
 from rentmart.plans.cleansing import CLEANSING_JOBS, cleanse
 from rentmart.plans.refresh import open_warehouse, refresh_warehouse
 from rentmart.registry import named_queries
 from rentmart.schemas import INPUT_TABLES
+from rentmart.session import open_session
 from rentmart.sources.csv import load_csv
 from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table
@@ -73,17 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("rentmart").getOrCreate()
-
-
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(), options.warehouse, options.prefix)
+    return Warehouse(open_session(), options.warehouse, options.prefix)
 
 
 def _land(options: argparse.Namespace) -> None:
     """Unpack the table of deliveries into CSV files."""
-    land_deliveries(read_table(_session(), options.data, "csv_deliveries"), options.landing)
+    land_deliveries(read_table(open_session(), options.data, "csv_deliveries"), options.landing)
 
 
 def _refresh(options: argparse.Namespace) -> DataFrame:
@@ -110,19 +107,19 @@ def _load(options: argparse.Namespace) -> DataFrame:
     """Load a CSV file of any layout into a staging table of its own, detecting the types."""
     if options.table.lower() in INPUT_TABLES:
         raise SystemExit(f"The staging table {options.table} is filled from the landing folder")
-    rows = load_csv(_session(), options.csv, options.multiline)
+    rows = load_csv(open_session(), options.csv, options.multiline)
     return _warehouse(options).save(STAGING, options.table, rows)
 
 
 def _sql(options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL statement on the warehouse's tables and views."""
     open_warehouse(_warehouse(options))
-    return _session().sql(options.statement)
+    return open_session().sql(options.statement)
 
 
 def _query(options: argparse.Namespace) -> DataFrame | None:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[options.name](_session(), options.data)
+    result = named_queries()[options.name](open_session(), options.data)
     if options.output is None:
         return result
     result.write.parquet(options.output)

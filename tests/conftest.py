@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from rentmart.session import FAST_PLANNING
 from rentmart.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -16,6 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config(map=FAST_PLANNING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any dependence on the session's time zone shows.

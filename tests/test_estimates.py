@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 
 from rentmart.plans.pricing import run_approx_price_quantiles
-from rentmart.plans.supply import run_approx_active_listings
+from rentmart.plans.supply import approx_active_listings, run_approx_active_listings
 from tests.support import rows_of, run_sql
 
 
@@ -36,3 +36,16 @@ def test_active_listings_are_close_in_number(spark, data_dir):
     for (*got, estimate), (*wanted, listings) in zip(found, sorted(rows_of(exact)), strict=True):
         assert got == wanted
         assert abs(estimate - listings) <= max(2, 0.03 * listings)
+
+
+def test_sketches_stay_close_for_many_listings_on_overlapping_days(spark):
+    calendar = spark.range(300_000).selectExpr(
+        "'LA' AS market",
+        "id * 7919 AS listing_id",
+        "true AS available",
+        "explode(array(DATE '2020-01-31', date_add(DATE '2020-02-01', int(id % 3)))) AS date",
+    )
+    found = approx_active_listings(calendar).collect()
+    assert len(found) == 4 + 2 + 1
+    for row in found:
+        assert abs(row.listings / min(row.available_rows, 300_000) - 1) <= 0.03

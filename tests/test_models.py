@@ -1,3 +1,7 @@
+import math
+import re
+from itertools import permutations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +11,7 @@ from rentmart.models.forecast import rent_forecast
 from rentmart.models.predictions import price_prediction, sold_out_prediction
 from rentmart.models.price_factors import run_price_drivers
 from rentmart.models.price_index import nightly_price_index, run_nightly_price_index
-from rentmart.models.relisting import relisted_home_matching
+from rentmart.models.relisting import CELLS_PER_DEGREE, FILLER_WORDS, relisted_home_matching
 from rentmart.models.segments import host_segments
 from rentmart.plans.mart import mart_rows
 from rentmart.registry import named_queries, plain_sql
@@ -189,3 +193,43 @@ def test_relisted_homes_are_matched_and_lookalikes_are_not(spark):
         relisted_home_matching(table(spark, "listings", [*rows, *rows, {**home, **place}])),
         [(id_, home_id, homes.count(home_id), id_ != home_id) for id_, home_id, _ in cases],
     )
+
+
+def is_same_home(a: dict, b: dict) -> bool:
+    """The matching rule for two captures, of which ``b`` may have the longer title."""
+
+    def words(capture):
+        found = re.findall(r"[^\W_]+", (capture["name"] or "").lower())
+        return list(dict.fromkeys(word for word in found if word not in FILLER_WORDS))
+
+    def cells_apart(axis):
+        return abs(math.floor(a[axis] * CELLS_PER_DEGREE) - math.floor(b[axis] * CELLS_PER_DEGREE))
+
+    if a["kind"] != b["kind"] or max(map(cells_apart, ("latitude", "longitude"))) > 1:
+        return False
+    own, other = set(words(a)), words(b)
+    same_host = a["host_id"] is not None and a["host_id"] == b["host_id"]
+    if own == set(other):
+        return len(own) >= (1 if same_host else 3)
+    shortened = [other[1:], other[2:], other[:-1], other[:-2]]
+    return same_host and len(own) >= 3 and own in map(set, shortened)
+
+
+def test_relistings_equal_a_comparison_of_all_pairs(spark, data_dir):
+    captures = run_sql(
+        data_dir,
+        """SELECT id, name, host_id, lower(trim(room_type)) AS kind, latitude, longitude
+           FROM listings
+           WHERE id IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
+             AND NOT (latitude = 0 AND longitude = 0)""",
+    ).to_pylist()
+    homes = {capture["id"]: frozenset([capture["id"]]) for capture in captures}
+    for a, b in permutations(captures, 2):
+        if is_same_home(a, b):
+            merged = homes[a["id"]] | homes[b["id"]]
+            homes |= dict.fromkeys(merged, merged)
+
+    matched = relisted_home_matching(read_table(spark, data_dir, "listings"))
+    found = matched.where("home_listings > 1").groupBy("home_id").agg(F.collect_set("listing_id"))
+    expected = {home for home in homes.values() if len(home) > 1}
+    assert expected and {frozenset(ids) for _, ids in found.collect()} == expected
