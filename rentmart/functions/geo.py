@@ -36,10 +36,10 @@ def straight_metres(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return F.sqrt(dx * dx + dy * dy + dz * dz)
 
 
-def great_circle_metres(a: Sequence[Column], b: Sequence[Column]) -> Column:
-    """The distance along the surface between two (x, y, z) points on it."""
+def whole_surface_metres(straight: Column) -> Column:
+    """The great-circle distance, to the nearest metre, for a straight-line distance."""
     diameter = 2 * EARTH_RADIUS_METRES
-    return diameter * F.asin(F.least(straight_metres(a, b) / diameter, F.lit(1.0)))
+    return F.floor(diameter * F.asin(F.least(straight / diameter, F.lit(1.0))) + 0.5)
 
 
 def z_order(latitude: Column, longitude: Column) -> Column:

@@ -7,26 +7,36 @@ only as far as it has to:
 2. A site's neighbours along a Z-order curve bound the distance to its k-th nearest point (Yao, Li
    and Kumar, "K nearest neighbor queries and kNN-joins in large relational databases", 2010).
 3. Each site searches a grid whose cells are about the size of that bound.
-4. The site's points rank the short list that it found.
+4. The site's points rank the short list that it found. Where both the points and the list are
+   many, the site is first divided, and each part keeps only the candidates that can win there.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentmart.functions.geo import cartesian, great_circle_metres, straight_metres, z_order
+from rentmart.concurrency import full_width
+from rentmart.functions.geo import cartesian, straight_metres, whole_surface_metres, z_order
 from rentmart.operators.ranking import top_per_group
+from rentmart.operators.reshape import union_all
+from rentmart.sources.workspace import checkpoint
 
 AXES = ("x", "y", "z")
 SITE = ("group", "site_x", "site_y", "site_z")
 CELL = ("group", "level", "cell_x", "cell_y", "cell_z")
+CAN_WIN = "last_id IS NULL OR neighbour_id <= last_id"
 
 # A site's diagonal stays under half a metre.
 SITE_METRES = 0.25
 SITE_DIAGONAL = 0.44
+# A site is divided while it has more points than this, and more candidates too.
+CROWD = 64
+# Distances below this are lost in floating-point error.
+FINEST_METRES = 1e-8
 
 
 def nearest_neighbours(points: DataFrame, k: int, max_metres: int) -> DataFrame:
@@ -34,12 +44,12 @@ def nearest_neighbours(points: DataFrame, k: int, max_metres: int) -> DataFrame:
 
     ``points`` has a unique ``id`` and a non-null ``group``, ``latitude`` and ``longitude``. The
     result is (id, neighbour_id, metres). Great-circle distances are taken in whole metres, and
-    ties go to the smaller id. ``points`` is read three times, so it should be cheap to read.
+    ties go to the smaller id. ``points`` is read several times, so it should be cheap to read.
     """
     located = (
         points.select("id", "group", "latitude", "longitude")
         .withColumns(cartesian(F.col("latitude"), F.col("longitude")))
-        .withColumns({f"site_{axis}": F.floor(F.col(axis) / SITE_METRES) for axis in AXES})
+        .withColumns(_site_of_width(SITE_METRES))
     )
     # Of points at exactly one spot, only the k + 1 smallest ids can be anyone's neighbour.
     candidates = top_per_group(located, ["group", *AXES], ["id"], k + 1).select(
@@ -48,9 +58,9 @@ def nearest_neighbours(points: DataFrame, k: int, max_metres: int) -> DataFrame:
     sites = _with_reach(_sites(located, k), k, max_metres)
     short_lists = _search(sites, candidates, max_metres)
 
-    metres = F.floor(great_circle_metres(_position(), _position("other_")) + 0.5)
+    metres = whole_surface_metres(straight_metres(_position(), _position("other_")))
     pairs = (
-        located.join(short_lists, list(SITE))
+        union_all(_pair_up(located.select("id", *SITE, *AXES), short_lists, k))
         .select("id", "neighbour_id", metres.alias("metres"))
         .where((F.col("id") != F.col("neighbour_id")) & (F.col("metres") <= max_metres))
     )
@@ -61,6 +71,10 @@ def _position(prefix: str = "") -> list[Column]:
     return [F.col(prefix + axis) for axis in AXES]
 
 
+def _site_of_width(metres: float) -> dict[str, Column]:
+    return {f"site_{axis}": F.floor(F.col(axis) / metres) for axis in AXES}
+
+
 def _sites(located: DataFrame, k: int) -> DataFrame:
     """One row per site, placed at its first point.
 
@@ -113,9 +127,63 @@ def _search(sites: DataFrame, candidates: DataFrame, max_metres: int) -> DataFra
     gridded = candidates.withColumn("level", F.explode(F.lit(levels))).withColumns(
         {f"cell_{axis}": cell(F.col(f"other_{axis}")) for axis in AXES}
     )
-    can_win = F.isnull("last_id") | (F.col("neighbour_id") <= F.col("last_id"))
     return (
         probes.join(gridded, list(CELL))
-        .where(can_win & (straight_metres(_position(), _position("other_")) <= reach))
+        .where(CAN_WIN)
+        .where(straight_metres(_position(), _position("other_")) <= reach)
         .select(*SITE, "neighbour_id", *_position("other_"))
     )
+
+
+def _pair_up(members: DataFrame, short_lists: DataFrame, k: int) -> Iterator[DataFrame]:
+    """Join points to their site's candidates, after dividing the sites that have many of both."""
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SITE).count().where(F.col("count") > max(CROWD, k)).drop("count")
+
+    def spread(rows: DataFrame, by: str) -> DataFrame:
+        return checkpoint(rows.repartition(full_width(rows.sparkSession), by))
+
+    site, width = list(SITE), SITE_METRES
+    while width > FINEST_METRES and not crowded(members).isEmpty():
+        short_lists = spread(short_lists, "neighbour_id")
+        to_divide = checkpoint(crowded(members).join(crowded(short_lists), site))
+        if to_divide.isEmpty():
+            break
+        yield members.join(to_divide, site, "left_anti").join(short_lists, site)
+        width /= 4
+        remaining = members.join(to_divide, site, "left_semi")
+        members = spread(remaining.withColumns(_site_of_width(width)), "id")
+        short_lists = _hand_down(short_lists, members, k)
+    yield members.join(short_lists, site)
+
+
+def _hand_down(short_lists: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Pass candidates on to the members' sites, which are a quarter as wide as those of the lists.
+
+    In a crowd all neighbours are at 0 metres. A site keeps the candidates that may be that close
+    to one of its points, unless k + 1 smaller ids are sure to be that close to all of them.
+    """
+    lowest, highest = ([bound(axis) for axis in AXES] for bound in (F.min, F.max))
+    sites = members.groupBy(*SITE).agg(
+        *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES],
+        (straight_metres(lowest, highest) / 2 + FINEST_METRES).alias("radius"),
+    )
+    parents = {f"site_{axis}": f"parent_{axis}" for axis in AXES}
+    distance, radius = straight_metres(_position(), _position("other_")), F.col("radius")
+
+    def with_inherited(rows: DataFrame) -> DataFrame:
+        heirs = rows.withColumns({parent: F.shiftright(own, 2) for own, parent in parents.items()})
+        return heirs.join(short_lists.withColumnsRenamed(parents), ["group", *parents.values()])
+
+    # Any k + 1 sure ids are a valid limit. The least of several lots give a low one with no sort.
+    limits = (
+        with_inherited(sites)
+        .where(distance + radius < 0.5)
+        .groupBy(*SITE, F.pmod(F.xxhash64("neighbour_id"), F.lit(4 * (k + 1))))
+        .agg(F.min("neighbour_id").alias("least"))
+        .groupBy(*SITE)
+        .agg(F.get(F.sort_array(F.collect_list("least")), k).alias("last_id"))
+    )
+    inherited = with_inherited(sites.join(limits, list(SITE), "left"))
+    return inherited.where(CAN_WIN).where(distance - radius <= 0.5).select(*short_lists.columns)

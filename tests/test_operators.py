@@ -124,6 +124,16 @@ def haversine_metres(a, b):
     return round(2 * 6371000 * math.asin(min(1, half_chord)))
 
 
+def assert_nearest(spark, points, k, max_metres):
+    expected = []
+    for id_, group, *place in points:
+        peers = [point for point in points if point[1] == group and point[0] != id_]
+        others = [(haversine_metres(place, peer[2:]), peer[0]) for peer in peers]
+        expected += [(id_, other, m) for m, other in sorted(others)[:k] if m <= max_metres]
+    frame = spark.createDataFrame(points, ["id", "group", "latitude", "longitude"])
+    assert_same_rows(nearest_neighbours(frame, k, max_metres), expected)
+
+
 @pytest.mark.parametrize(("k", "max_metres"), [(5, 1000), (1, 64)])
 def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, k, max_metres):
     rng = random.Random(3)
@@ -143,11 +153,11 @@ def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark
     ]
     ids = rng.sample(range(-100, 1000), len(places))
     points = [(id_, rng.choice("aaab"), *place) for id_, place in zip(ids, places)]
-    expected = []
-    for id_, group, *place in points:
-        peers = [point for point in points if point[1] == group and point[0] != id_]
-        others = [(haversine_metres(place, peer[2:]), peer[0]) for peer in peers]
-        expected += [(id_, other, m) for m, other in sorted(others)[:k] if m <= max_metres]
+    assert_nearest(spark, points, k, max_metres)
 
-    frame = spark.createDataFrame(points, ["id", "group", "latitude", "longitude"])
-    assert_same_rows(nearest_neighbours(frame, k, max_metres), expected)
+
+def test_nearest_neighbours_in_a_dense_row_that_is_numbered_in_order(spark, monkeypatch):
+    monkeypatch.setattr("rentmart.operators.nearest.CROWD", 8)
+    row = [(n, "a", 30.25 + n * 4.1e-8, -97.75 + n % 3 * 1e-8) for n in range(400)]
+    one_spot = [(400 + n, "a", 30.250005, -97.75) for n in range(30)]
+    assert_nearest(spark, row + one_spot, 5, 1000)
