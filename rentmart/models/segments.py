@@ -44,7 +44,9 @@ def host_segments(listings: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     if not varying:
         return hosts.withColumn("segment", F.lit(0).cast("long"))
     points = hosts.withColumn("features", array_to_vector(F.array(*varying)))
-    segmented = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(points).transform(points)
+    # The block solver fails if there are fewer than k distinct points.
+    clustering = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, solver="row")
+    segmented = clustering.fit(points).transform(points)
     return segmented.select(*hosts.columns, F.col("prediction").cast("long").alias("segment"))
 
 

@@ -12,6 +12,9 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (market))))
 )
 SELECT table_name, market, column_name, count(*) AS row_count, count(*) - count(cell) AS null_rows,
-       count(DISTINCT cell) AS distinct_values
-FROM cells
+       count(DISTINCT if(is_double AND cell = '-0.0', '0.0', cell)) AS distinct_values
+FROM (
+    SELECT *, column_name IN ('latitude', 'longitude', 'price', 'reviews_per_month') AS is_double
+    FROM cells
+)
 GROUP BY ALL

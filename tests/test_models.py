@@ -158,10 +158,12 @@ def test_host_segments_are_tight_and_settled(listings):
     assert squared[hosts.index, hosts.segment].sum() <= 0.55 * (points.to_numpy() ** 2).sum()
 
 
-def test_identical_hosts_share_a_segment(spark):
-    offer = dict(price=0.1, minimum_nights=3, availability_365=7)
-    rows = [dict(id=i, host_id=i, **offer) for i in range(3)]
-    assert rows_of(host_segments(table(spark, "listings", rows)).select("segment")) == [(0,)] * 3
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_identical_hosts_share_a_segment(spark, kinds):
+    offer = dict(price=0.1, minimum_nights=3)
+    rows = [dict(id=i, host_id=i, availability_365=i % kinds, **offer) for i in range(3 * kinds)]
+    sizes = host_segments(table(spark, "listings", rows)).groupBy("segment").count()
+    assert_same_rows(sizes, [(segment, 3) for segment in range(kinds)])
 
 
 def test_relisted_homes_are_matched_and_lookalikes_are_not(spark):
