@@ -7,6 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 16 << 20
+
+
+def fits_in_memory(df: DataFrame) -> bool:
+    """Whether flat rows take at most ``BROADCAST_BYTES``. It reads them, so store them first."""
+    variable = [f"`{name}`" for name, kind in df.dtypes if kind in ("string", "binary")]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name in variable]
+    (total,) = df.agg(F.sum(sum(lengths, F.lit(8 * (len(df.columns) + 1))))).first()
+    return (total or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcast if its measured size allows; a larger one is shuffled."""
+    return F.broadcast(df) if fits_in_memory(df) else df
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

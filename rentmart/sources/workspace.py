@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rentmart.concurrency import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_changing_setting = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,10 +39,34 @@ def new_workspace(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/rentmart_{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new workspace that is deleted when the block ends. Nothing may read it afterwards."""
+    folder = new_workspace(spark)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, safe from executor loss."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute the rows once and keep them in the shared folder, safe from executor loss.
+
+    The shuffles that led to them are never read again, so Spark is told to free their disk at once
+    instead of at some later garbage collection.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    # A DataFrame takes the setting when it is made, so the session's own value can return at once.
+    with _changing_setting:
+        before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            self_cleaning = df.select("*")
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return self_cleaning.checkpoint()
 
 
 @contextmanager
