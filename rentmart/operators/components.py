@@ -3,7 +3,7 @@
 In each pass, every task collapses the edges it holds into groups, each led by the node with the
 lowest hash. A node that tasks put under different leaders links those leaders, and these links are
 the next pass's graph. Fresh hashes shrink the graph by a constant factor in expectation, whatever
-its diameter (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+its diameter (Bögeholz, Brand and Todor, 2020).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentmart.operators.joins import join_back
 from rentmart.sources.workspace import checkpoint
 
 EDGES_IN_MEMORY = 2_000_000
@@ -50,7 +51,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        followed = earlier.toDF("node", "via").join(labels.toDF("via", "component"), "via", "left")
+        onward = labels.toDF("via", "component")
+        followed = join_back(earlier.toDF("node", "via"), onward, ["via"], "left")
         labels = followed.select("node", F.coalesce("component", "via").alias("component"))
     return labels
 
@@ -65,7 +67,7 @@ def star_edges(memberships: DataFrame, groups: Sequence[str], node: str) -> Data
     """Edges that connect all nodes of each group: one per node, to the group's smallest."""
     hubs = memberships.groupBy(*groups).agg(F.min(node).alias("hub"), F.max(node).alias("last"))
     shared = hubs.where(F.col("hub") != F.col("last"))
-    return memberships.join(shared, list(groups)).select(node, "hub")
+    return join_back(memberships, shared, groups).select(node, "hub")
 
 
 def touching_cell_edges(cells: DataFrame, node: str) -> DataFrame:

@@ -44,16 +44,24 @@ def distinct_days(df: DataFrame, date: str = "date") -> DataFrame:
     )
 
 
-def pack_greatest(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def count_distinct_days(df: DataFrame, date: str = "date") -> DataFrame:
+    """The other columns, with ``days`` that add up to their rows in ``df.distinct()``."""
+    others = [column for column in df.columns if column != date]
+    # Null dates are a block of their own, without a mask.
+    days = F.coalesce(F.bit_count(day_mask(date)), F.lit(1)).alias("days")
+    return df.groupBy(*others, day_block(date)).agg(days).drop("day_block")
+
+
+def pack_greatest(df: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
     """Find the greatest ``value`` per key and ``date``; neither may be null.
 
     The result is packed: (*keys, first_day, value), where the value is an array for the days from
-    ``first_day`` on. It holds null for a day without rows.
+    ``first_day`` on. It holds null for a day without rows. ``more`` aggregates may follow it.
     """
     return (
         df.selectExpr("*", f"pmod(unix_date(date), {DAYS_PER_ROW}) AS place")
         .groupBy(*keys, F.date_sub("date", "place").alias("first_day"))
-        .agg(_per_day(lambda place: f"max(if(place = {place}, {value}, NULL))").alias(value))
+        .agg(_per_day(lambda place: f"max(if(place = {place}, {value}, NULL))").alias(value), *more)
     )
 
 
@@ -66,6 +74,13 @@ def overlay_packed(packed: DataFrame, keys: Sequence[str], value: str, as_of: st
     return packed.groupBy(*keys, "first_day").agg(_per_day(latest).alias(value))
 
 
+def previous_packed(keys: Sequence[str], value: str, as_of: str) -> Column:
+    """For packed rows: each day's value from the key's latest earlier ``as_of`` that has one."""
+    earlier = f"""PARTITION BY {", ".join(keys)}, first_day ORDER BY {as_of}
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    return _per_day(lambda place: f"last({value}[{place}], true) OVER ({earlier})")
+
+
 def unpack_days(packed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row (*keys, date, value) for each day that packed rows have a value for."""
     return (

@@ -12,8 +12,9 @@ BROADCAST_BYTES = 16 << 20
 
 def fits_in_memory(df: DataFrame) -> bool:
     """Whether flat rows take at most ``BROADCAST_BYTES``. It reads them, so store them first."""
-    variable = [f"`{name}`" for name, kind in df.dtypes if kind in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name in variable]
+    texts = [F.octet_length(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    arrays = [8 * F.array_size(name) for name, kind in df.dtypes if kind.startswith("array")]
+    lengths = [F.coalesce(length, F.lit(0)).cast("long") for length in texts + arrays]
     (total,) = df.agg(F.sum(sum(lengths, F.lit(8 * (len(df.columns) + 1))))).first()
     return (total or 0) <= BROADCAST_BYTES
 
@@ -35,6 +36,18 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_back(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate to the rows of its keys, in a way that lets Spark split a hot key.
+
+    A plain join would reuse the aggregate's partitions, and adaptive execution splits only joins
+    that read both sides straight from a shuffle. The null-safe comparison partitions differently,
+    which costs one small shuffle of the aggregate. Null keys still match nothing.
+    """
+    return join_null_safe(rows, per_key.dropna(subset=list(keys)), keys, how)
+
+
 def join_as_of(
     events: DataFrame, readings: DataFrame, key: str, event_date: str, reading_date: str
 ) -> DataFrame:

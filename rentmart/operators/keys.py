@@ -28,8 +28,10 @@ def measure_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def measure_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Count the child rows whose key has no parent.
+def measure_foreign_key(
+    child: DataFrame, parent: DataFrame, key: str, weight: str = "1"
+) -> DataFrame:
+    """Count the child rows whose key has no parent. Each stands for ``weight`` rows.
 
     ``not_in_rows`` is what ``key NOT IN (SELECT key FROM parent)`` would find: nothing at all once
     the parent holds a null key. Both sides are counted per key in one aggregation, so unlike
@@ -40,7 +42,7 @@ def measure_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFr
         return f"coalesce(sum({side}) FILTER (WHERE {condition}), 0)"
 
     return (
-        child.selectExpr(key, "1 AS children", "0 AS parents")
+        child.selectExpr(key, f"{weight} AS children", "0 AS parents")
         .union(parent.selectExpr(key, "0", "1"))
         .groupBy(key)
         .agg(F.sum("children").alias("children"), F.sum("parents").alias("parents"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.geo import is_located
 from rentmart.operators.components import touching_cell_edges, with_component
+from rentmart.operators.joins import join_back
 from rentmart.operators.nearest import nearest_neighbours
 from rentmart.plans.current import current_listings
 from rentmart.sources.tables import read_table
@@ -58,7 +59,7 @@ def listing_hotspots(
         .groupBy("component")
         .agg(F.min("first_id").alias("hotspot_id"), F.sum("listings").alias("hotspot_listings"))
     )
-    return joined.join(hotspots, "component", "left").drop("component", "first_id")
+    return join_back(joined, hotspots, ["component"], "left").drop("component", "first_id")
 
 
 def run_nearby_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.arithmetic import sum_or_zero
 from rentmart.operators.components import star_edges, with_component
-from rentmart.operators.joins import join_null_safe
+from rentmart.operators.joins import join_back, join_null_safe
 from rentmart.operators.ranking import cumulative_histogram, quantile
 from rentmart.plans.current import current_listings
 from rentmart.sources.tables import read_table
@@ -71,7 +71,7 @@ def host_networks(listings: DataFrame) -> DataFrame:
         F.count("*").alias("network_hosts"),
         F.sum("listings").alias("network_listings"),
     )
-    return members.join(networks, "component").drop("component", "listings")
+    return join_back(members, networks, ["component"]).drop("component", "listings")
 
 
 def run_host_behaviour_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.concurrency import side_by_side
+from rentmart.operators.days import count_distinct_days
 from rentmart.operators.keys import measure_foreign_key, measure_primary_key
 from rentmart.operators.reshape import union_labelled
 from rentmart.plans.cleansing import CLEANSING_JOBS, cleanse, merge_apartments
-from rentmart.plans.mart import mart_rows, store_mart_table
+from rentmart.plans.mart import captured_states, mart_rows, store_mart_table
+from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import CLEANSED, MART, Warehouse
 
 
@@ -31,12 +33,16 @@ def check_foreign_keys(
     location: DataFrame,
     calendar: DataFrame,
     review: DataFrame,
+    nights_per_row: str = "1",
 ) -> DataFrame:
-    """Count the orphans of each relation in the mart, named child first."""
+    """Count the orphans of each relation in the mart, named child first.
+
+    The calendar may come summed up, with the nights of each row in the column ``nights_per_row``.
+    """
     measures = {
         "apartment_host": measure_foreign_key(cleansed_apartment, host, "host_id"),
         "host_apartment": measure_foreign_key(host, cleansed_apartment, "host_id"),
-        "calendar_location": measure_foreign_key(calendar, location, "listing_id"),
+        "calendar_location": measure_foreign_key(calendar, location, "listing_id", nights_per_row),
         "review_location": measure_foreign_key(review, location, "listing_id"),
     }
     return union_labelled(measures, "relation")
@@ -74,6 +80,8 @@ def run_check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows without a parent, beside what a NOT IN test would make of them."""
     mart = partial(mart_rows, spark, data_dir)
     cleansed = merge_apartments(mart("apartment"))
+    calendar = read_table(spark, data_dir, "listing_calendar")
+    nights = count_distinct_days(captured_states(calendar))
     return check_foreign_keys(
-        cleansed, mart("host"), mart("location"), mart("calendar"), mart("review")
+        cleansed, mart("host"), mart("location"), nights, mart("review"), nights_per_row="days"
     )

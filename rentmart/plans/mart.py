@@ -75,10 +75,15 @@ def mart_apartment(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     return pair_apartments(listing_versions(listings), stay_limits(calendar))
 
 
-def night_states(calendar: DataFrame) -> DataFrame:
-    """The distinct (market, listing_id, date, available) of calendar rows that name a listing."""
+def captured_states(calendar: DataFrame) -> DataFrame:
+    """The (market, listing_id, date, available) of each calendar row that names a listing."""
     identified = calendar.where(F.isnotnull("listing_id"))
-    return distinct_days(identified.select("market", "listing_id", "date", "available"))
+    return identified.select("market", "listing_id", "date", "available")
+
+
+def night_states(calendar: DataFrame) -> DataFrame:
+    """The distinct ``captured_states``."""
+    return distinct_days(captured_states(calendar))
 
 
 def mart_calendar(calendar: DataFrame) -> DataFrame:

@@ -1,25 +1,38 @@
 from __future__ import annotations
 
 import os
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from rentmart.session import FAST_PLANNING
 from rentmart.sources.warehouse import Warehouse
+from tests import event_log
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+@pytest.fixture(scope="session")
+def event_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark(tmp_path_factory, event_dir) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # The tests' tables are too small to repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config(map=FAST_PLANNING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=event_log.settings(event_dir))
         # Far from UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -32,9 +45,17 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def recorded(spark, event_dir):
+    """A context manager that tells what Spark did inside it."""
+    return partial(event_log.recorded, spark, event_dir)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -81,13 +81,14 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """Hold a result to the library's plain SQL of that name: columns, types and rows."""
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+    """Hold a result to the plain SQL of that name in columns, types and rows; count the rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, plain_sql()[name])
     assert [(f.name, f.type.id) for f in actual.schema] == [
         (f.name, f.type.id) for f in expected.schema
     ]
     assert_same_rows(actual, expected)
+    return len(actual)
 
 
 def physical_plan(df: DataFrame) -> str:

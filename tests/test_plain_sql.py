@@ -6,20 +6,23 @@ import pytest
 
 from rentmart.concurrency import side_by_side
 from rentmart.registry import named_queries, plain_sql
-from tests.support import assert_matches_sql, physical_plan, rows_of
+from tests.support import assert_matches_sql, rows_of
 
 QUERIES = named_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & plain_sql().keys()))
-def test_query_matches_its_sql(spark, name, sample_dir, odd_dir, empty_dir):
+def test_query_matches_its_sql(spark, recorded, name, sample_dir, odd_dir, empty_dir):
     def check(data_dir):
-        result = QUERIES[name](spark, data_dir)
-        assert_matches_sql(result, name, data_dir)
-        assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
-
-    side_by_side(spark, [partial(check, folder) for folder in (sample_dir, odd_dir, empty_dir)])
+        return assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    with recorded() as activity:
+        sizes = side_by_side(spark, [partial(check, d) for d in (sample_dir, odd_dir, empty_dir)])
+    assert any(sizes)
+    # These are all the plans that ran, also those that wrote the tables which a query returns.
+    assert any("FileScan" in plan for plan in activity.plans)
+    assert not [step for plan in activity.plans for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize(
