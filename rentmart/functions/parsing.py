@@ -17,12 +17,19 @@ SPELLINGS = {
     "boolean": r"(?i:t|f|true|false)",
 }
 
-# A quote is special only at the start of a field. The quantifiers are possessive so that matching
-# needs neither backtracking nor stack, however long the field.
+# A quote is special only at the start of a field. It carries the field over line breaks if, within
+# so many of them, the next single quote ends the field. Otherwise it is unclosed, and its record
+# ends with the line.
+MAX_QUOTED_LINE_BREAKS = 100_000
+# The quantifiers are possessive so that matching needs no stack, however long the field.
+QUOTED_TEXT = r'(?:[^"\n]++|"")*+'
+FIELD_END = r'"(?=,|\r?\n|\r?\z)'
+MORE_LINES = rf"(?:\n{QUOTED_TEXT}){{1,{MAX_QUOTED_LINE_BREAKS}}}+{FIELD_END}"
+FIELD = rf'(?:"{QUOTED_TEXT}(?:"|{MORE_LINES})?+)?+[^,\n]*+'
+LINE_START = rf"[{BYTE_ORDER_MARK}\r]*+"
+RECORD = f"{LINE_START}{FIELD}(?:,{FIELD})*+"
 OPEN_QUOTE = '"(?:[^"]++|"")*+'
-FIELD = rf'(?:{OPEN_QUOTE}")?[^,\n]*+'
-RECORD = f"{FIELD}(?:,{FIELD})*+"
-UNFINISHED_RECORD = rf'\A(?:(?:{OPEN_QUOTE}"|(?!"))[^,]*+,)*+{OPEN_QUOTE}\z'
+UNFINISHED_RECORD = rf'\A{LINE_START}(?:(?:{OPEN_QUOTE}"|(?!"))[^,]*+,)*+{OPEN_QUOTE}\z'
 
 
 def parse(text: str, type_name: str) -> str:

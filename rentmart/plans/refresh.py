@@ -1,20 +1,20 @@
 """The whole warehouse in one job: landed files, staging, mart, cleansing, checks and reports.
 
-When a table is complete, a marker in its folder records which landed files it was built from.
-Rewriting the table clears the marker. A later run therefore skips exactly the tables that are
-finished and current, whether the last run stopped midway or only some entities have new files.
+Only new files are parsed. When a later table is complete, a marker in its folder records which
+staged files it was built from, so a run skips exactly the tables that are finished and current,
+whether the last run stopped midway or only some entities have new files.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import posixpath
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentmart.concurrency import side_by_side
 from rentmart.operators.keys import count_rows
@@ -24,9 +24,9 @@ from rentmart.plans.integrity import check_cleansed_tables
 from rentmart.plans.mart import MART_TABLES, build_cities, build_mart_table
 from rentmart.plans.reports import REPORTS, publish_report
 from rentmart.plans.staging import attach_staged, load_entity
-from rentmart.schemas import ENTITIES, INPUT_TABLES, Entity
+from rentmart.schemas import ENTITIES, Entity
 from rentmart.sources.filesystem import Folder
-from rentmart.sources.landing import entity_folders, land_deliveries, list_files
+from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import CLEANSED, MART, REPORT, STAGING, Warehouse
 
@@ -35,19 +35,26 @@ log = logging.getLogger(__name__)
 PUBLISHED = {MART: [*MART_TABLES, "cities"], CLEANSED: [*CLEANSING_JOBS], REPORT: [*REPORTS]}
 
 
-def refresh_warehouse(warehouse: Warehouse, landing: str) -> DataFrame:
+def refresh_warehouse(warehouse: Warehouse, landing: str | None) -> DataFrame:
     """Bring the warehouse up to date with the landing folder; return each object's row count.
 
+    Without a landing folder it builds on staging as it stands, such as a stream has filled it.
     The outcome of the key checks is logged and kept in the cleansed layer's ``key_checks`` table.
     """
     warehouse.create_layers(STAGING, MART, CLEANSED, REPORT)
-    run = _Refresh(warehouse, landing, _fingerprints(warehouse.spark, landing))
-    for step, subjects in (
-        (run.stage, ENTITIES.values()),
-        (run.model, PUBLISHED[MART]),
-        (run.cleanse, PUBLISHED[CLEANSED]),
-    ):
-        side_by_side(warehouse.spark, [partial(step, subject) for subject in subjects])
+
+    def stage(entity: Entity) -> tuple[str, str]:
+        if landing is None:
+            attach_staged(warehouse, entity)
+        else:
+            load_entity(warehouse, landing, entity)
+        files = warehouse.read(STAGING, entity.table).inputFiles()
+        return entity.table, _digest(sorted(map(posixpath.basename, files)))
+
+    staged = side_by_side(warehouse.spark, [partial(stage, entity) for entity in ENTITIES.values()])
+    run = _Refresh(warehouse, dict(staged))
+    for step, layer in ((run.model, MART), (run.cleanse, CLEANSED)):
+        side_by_side(warehouse.spark, [partial(step, name) for name in PUBLISHED[layer]])
     run.check_keys()
     for name in PUBLISHED[REPORT]:
         publish_report(warehouse, name)
@@ -61,9 +68,9 @@ def open_warehouse(warehouse: Warehouse) -> None:
         for name in Folder(warehouse.spark, warehouse.folder(layer)).names():
             if layer == STAGING and name in entities:
                 attach_staged(warehouse, entities[name])
-            else:
+            elif warehouse.current_folder(layer, name):
                 warehouse.attach(layer, name)
-    if Folder(warehouse.spark, warehouse.folder(CLEANSED, "key_checks")).exists():
+    if warehouse.current_folder(CLEANSED, "key_checks"):
         for name in PUBLISHED[REPORT]:
             publish_report(warehouse, name)
 
@@ -86,15 +93,8 @@ def run_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_warehouse(warehouse, land_deliveries(deliveries, warehouse.folder("landing")))
 
 
-def _fingerprints(spark: SparkSession, landing: str) -> dict[str, int]:
-    """Per staging table, a number that changes with its landed files. No file is opened."""
-    folders = [folder for name in ENTITIES for folder in entity_folders(spark, landing, name)]
-    per_entity = (
-        list_files(spark, folders)
-        .groupBy("entity")
-        .agg(F.bit_xor(F.xxhash64("file_id", "market", "delivered_at", "modified_at", "bytes")))
-    )
-    return {ENTITIES[entity].table: fingerprint for entity, fingerprint in per_entity.collect()}
+def _digest(texts: Iterable[str]) -> str:
+    return hashlib.sha256(" ".join(texts).encode()).hexdigest()
 
 
 @dataclass(frozen=True)
@@ -102,17 +102,12 @@ class _Refresh:
     """The steps of one run. Each builds a table, or only attaches it if it is current."""
 
     warehouse: Warehouse
-    landing: str
-    fingerprints: Mapping[str, int]
-
-    def stage(self, entity: Entity) -> None:
-        load = partial(load_entity, self.warehouse, self.landing, entity)
-        attach = partial(attach_staged, self.warehouse, entity)
-        self._unless_current(STAGING, entity.table, [entity.table], load, attach)
+    fingerprints: Mapping[str, str]
 
     def model(self, name: str) -> None:
         if name in MART_TABLES:
-            build = partial(build_mart_table, self.warehouse, self._staged, name)
+            staged = partial(read_table, self.warehouse.spark, self.warehouse)
+            build = partial(build_mart_table, self.warehouse, staged, name)
             self._unless_current(MART, name, MART_TABLES[name].inputs, build)
         else:
             self._unless_current(MART, name, [], partial(build_cities, self.warehouse))
@@ -131,27 +126,14 @@ class _Refresh:
             message = "%(check_name)s: %(violations)d violations in %(checked_rows)d rows"
             log.log(level, message, check.asDict())
 
-    def _staged(self, table: str) -> DataFrame:
-        """A staging table, less the rental rows whose file named no market."""
-        rows = self.warehouse.read(STAGING, table)
-        return rows.where(F.isnotnull("market")) if "market" in INPUT_TABLES[table].names else rows
-
     def _unless_current(
-        self,
-        layer: str,
-        name: str,
-        inputs: Iterable[str],
-        build: Callable[[], object],
-        attach: Callable[[], None] | None = None,
+        self, layer: str, name: str, inputs: Iterable[str], build: Callable[[], object]
     ) -> None:
-        origin = repr([self.fingerprints.get(table) for table in inputs])
-        marker = f"_BUILT_FROM_{hashlib.sha256(origin.encode()).hexdigest()}"
-        folder = Folder(self.warehouse.spark, self.warehouse.folder(layer, name))
-        if not folder.holds(marker):
+        spark, current = self.warehouse.spark, partial(self.warehouse.current_folder, layer, name)
+        marker = f"_BUILT_FROM_{_digest(self.fingerprints[table] for table in inputs)}"
+        if (folder := current()) and Folder(spark, folder).holds(marker):
+            self.warehouse.attach(layer, name, folder)
+        else:
             log.info("Building %s", self.warehouse.table(layer, name))
             build()
-            folder.add_text(marker, origin)
-        elif attach:
-            attach()
-        else:
-            self.warehouse.attach(layer, name)
+            Folder(spark, current()).add_text(marker, "")

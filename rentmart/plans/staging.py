@@ -1,10 +1,10 @@
 """Loading delivered CSV files into typed staging tables.
 
-An entity's files are parsed once and written in one commit, split three ways:
+Each file is parsed once, in the first batch that finds it. A batch is split three ways:
 
-    <warehouse>/staging/<table>/status=loaded      the table <table>
-    <warehouse>/staging/<table>/status=rejected    the table <table>_rejected
-    <warehouse>/staging/<table>/status=header      one row per file, for the ledger
+    <warehouse>/staging/<table>/status=loaded/batch=<n>      the table <table>
+    <warehouse>/staging/<table>/status=rejected/batch=<n>    the table <table>_rejected
+    <warehouse>/staging/<table>/status=header/batch=<n>      one row per file: the ledger
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from rentmart.operators.reshape import conform, union_all, union_labelled
 from rentmart.schemas import BIGINT, ENTITIES, RENT_SERIES, STRING, TIMESTAMP, Entity, schema_of
 from rentmart.sources.csv import RecordReader
 from rentmart.sources.filesystem import Folder
-from rentmart.sources.landing import entity_folders, land_deliveries
+from rentmart.sources.landing import entity_folders, land_deliveries, list_files
 from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import STAGING, Warehouse
 
@@ -36,17 +36,15 @@ def reader_for(entity: Entity) -> RecordReader:
 
 
 def claim_staging(warehouse: Warehouse, feed: str) -> None:
-    """Bind the staging tables to one feed. A second one would replace or double the rows."""
+    """Bind the staging tables to one feed. A second one would overwrite or double the rows."""
     feeds = Folder(warehouse.spark, warehouse.folder("staging_feed"))
     if others := set(feeds.names()) - {feed}:
         raise ValueError(f"Staging in {warehouse.root} is fed by {others.pop()}, not by {feed}")
     Folder(warehouse.spark, warehouse.folder("staging_feed", feed)).create()
 
 
-def write_staged(
-    warehouse: Warehouse, entity: Entity, records: DataFrame, batch_id: int | None = None
-) -> None:
-    """Validate and store records, replacing the entity's tables or only one stream batch's rows."""
+def write_staged(warehouse: Warehouse, entity: Entity, records: DataFrame, batch_id: int) -> None:
+    """Validate and store a batch of records, in place of any earlier attempt at that batch."""
     checked = reader_for(entity).validate(records)
     staged = checked.selectExpr(
         *ORIGIN.names,
@@ -56,12 +54,12 @@ def write_staged(
         "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END"
         " AS status",
     )
-    if batch_id is None:
-        writer = staged.write.partitionBy("status").option("partitionOverwriteMode", "static")
-    else:
-        writer = staged.withColumn("batch", F.lit(batch_id)).write.partitionBy("status", "batch")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(warehouse.folder(STAGING, entity.table), mode="overwrite")
+    (
+        staged.withColumn("batch", F.lit(batch_id))
+        .write.partitionBy("status", "batch")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(warehouse.folder(STAGING, entity.table), mode="overwrite")
+    )
     attach_staged(warehouse, entity)
 
 
@@ -77,10 +75,22 @@ def attach_staged(warehouse: Warehouse, entity: Entity) -> None:
 
 
 def load_entity(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
-    """Replace an entity's staging tables with all its landed files; return the accepted rows."""
-    folders = entity_folders(warehouse.spark, landing, entity.name)
+    """Append the entity's landed files that aren't loaded yet; return all its accepted rows.
+
+    Files are known by id, market and delivery time, and loaded ones are not opened again. They
+    may be moved out of the landing folder, which keeps listing it cheap.
+    """
+    spark = warehouse.spark
+    files = list_files(spark, entity_folders(spark, landing, entity.name))
     claim_staging(warehouse, "batch_load")
-    write_staged(warehouse, entity, reader_for(entity).from_files(warehouse.spark, folders))
+    finished = warehouse.folder("staging_feed", "batch_load", entity.table)
+    batch_id = len(Folder(spark, finished).names())
+    new = _not_yet_loaded(warehouse, entity, files, batch_id) if batch_id else files
+    if new is None:
+        attach_staged(warehouse, entity)
+    else:
+        write_staged(warehouse, entity, reader_for(entity).from_listing(new), batch_id)
+        Folder(spark, f"{finished}/{batch_id}").create()
     return warehouse.read(STAGING, entity.table)
 
 
@@ -213,6 +223,20 @@ def run_infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_csv_types(RecordReader().from_contents(deliveries))
 
 
+def _not_yet_loaded(
+    warehouse: Warehouse, entity: Entity, files: DataFrame, batches: int
+) -> DataFrame | None:
+    """The listed files that the finished batches lack, or None if there are none."""
+    identity = f"xxhash64({', '.join(ORIGIN.names)})"
+    reader = warehouse.spark.read.schema(StructType([*ORIGIN]).add("batch", BIGINT))
+    folder = Folder(warehouse.spark, warehouse.folder(STAGING, entity.table, "status=header"))
+    folder.create()
+    ledger = reader.parquet(folder.absolute).where(F.col("batch") < batches)
+    # A filter on the listing keeps the other files from being opened, which a join would not.
+    new = files.selectExpr(identity).subtract(ledger.selectExpr(identity)).collect()
+    return files.where(f"{identity} IN ({', '.join(f'{n}L' for (n,) in new)})") if new else None
+
+
 def _stage_in_scratch(spark: SparkSession, data_dir: str, *entities: str) -> list[DataFrame]:
     deliveries = read_table(spark, data_dir, "csv_deliveries")
     return stage_deliveries(Warehouse.scratch(spark), deliveries, *entities)

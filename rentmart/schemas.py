@@ -124,8 +124,8 @@ ENTITIES = {
     for entity in (
         Entity("listings", "listings", multiline=True),
         Entity("calendar", "listing_calendar"),
-        Entity("reviews", "listing_reviews"),
-        Entity("neighbourhoods", "neighbourhoods"),
+        Entity("reviews", "listing_reviews", multiline=True),
+        Entity("neighbourhoods", "neighbourhoods", multiline=True),
         Entity("rental", "rent_series"),
         Entity("homevalue", "home_value_series"),
         Entity("inventory", "inventory_series"),

@@ -19,19 +19,21 @@ from rentmart.concurrency import full_width
 from rentmart.functions.parsing import (
     BYTE_ORDER_MARK,
     RECORD,
+    UNFINISHED_RECORD,
     fields_of,
     parse,
     without_carriage_return,
 )
+from rentmart.operators.joins import broadcast_if_small
 from rentmart.sources.landing import FILE_COLUMNS, describe_file, list_files
 from rentmart.sources.lines import read_lines, rejoin_records
+from rentmart.sources.workspace import checkpoint
 
 MEGABYTE = 1024 * 1024
 LARGE_FILE_BYTES = 8 * MEGABYTE
 RECORDS_PER_RUN = 1000
-# A large file's header is repeated once per piece, and broadcast up to this many pieces in all.
+# A large file's header is repeated once per piece, so that joining it can't gather the whole file.
 PIECE_BYTES = 256 * MEGABYTE
-BROADCAST_PIECES = 500_000
 BEFORE_HEADER = f"{BYTE_ORDER_MARK}\r\n"
 
 
@@ -54,24 +56,35 @@ class RecordReader:
     - ``width``: the number of fields in the file's header;
     - ``positions``: where the header has each of the schema's columns, from 0, or -1.
 
-    A file above ``large_file_bytes`` is worked on by many tasks, a smaller one by one.
+    A file above ``large_file_bytes`` is worked on by many tasks, a smaller one by one; the
+    records are the same. ``header_names`` are the columns' names in the files, if not the schema's.
     """
 
     schema: StructType = field(default_factory=StructType)
     multiline: bool = True
     large_file_bytes: int = LARGE_FILE_BYTES
+    header_names: Sequence[str] = ()
+
+    @property
+    def _names(self) -> Sequence[str]:
+        return self.header_names or self.schema.names
 
     def from_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """The records of the landed files at or below ``paths``. Large ones are read by line."""
-        files = list_files(spark, paths)
+        """The records of the landed files at or below ``paths``."""
+        return self.from_listing(list_files(spark, paths))
+
+    def from_listing(self, files: DataFrame) -> DataFrame:
+        """The records of the files in ``list_files``, or in a filter on it, which opens no others.
+
+        Large files are read by line. Spark's text reader needs their names for that.
+        """
         is_large = F.col("bytes") > self.large_file_bytes
         records = self._split_whole(files.where(~is_large))
-        (pieces,) = files.where(is_large).selectExpr(f"sum(bytes div {PIECE_BYTES} + 1)").first()
-        if not pieces:
+        large = [file.path for file in files.where(is_large).select("path").collect()]
+        if not large:
             return records
-        lines = read_lines(spark, paths, self.large_file_bytes)
-        of_large_files = rejoin_records(lines) if self.multiline else lines
-        return records.union(self._with_headers(of_large_files, pieces))
+        lines = read_lines(files.sparkSession, large)
+        return records.union(self._with_headers(rejoin_records(lines) if self.multiline else lines))
 
     def from_contents(self, deliveries: DataFrame) -> DataFrame:
         """The records of rows that hold a whole file's ``content``."""
@@ -89,21 +102,23 @@ class RecordReader:
         for index, column in enumerate(self.schema):
             name, type_name, text = column.name, column.dataType.simpleString(), f"texts[{index}]"
             values.append(f"{parse(text, type_name)} AS `{name}`")
-            complaint = f"'{name} is not a {type_name}'"
+            complaint = _sql_text(f"{self._names[index]} is not a {type_name}")
             misfits.append(f"if(`{name}` IS NULL AND {text} != '', {complaint}, NULL)")
         # array_compact also keeps this step out of the generated method that parses the values,
         # which would otherwise grow too large for the JVM to compile.
         reason = f"""
-            if(found = width, get(array_compact(array({", ".join(misfits)})), 0),
-               format_string('%d fields where the header has %d', found, width))
+            CASE WHEN is_unfinished THEN 'a quote is never closed'
+                 WHEN found = width THEN get(array_compact(array({", ".join(misfits)})), 0)
+                 ELSE format_string('%d fields where the header has %d', found, width) END
         """
+        unfinished = f"""contains(record, '"') AND record RLIKE r'{UNFINISHED_RECORD}'"""
         texts = "transform(positions, position -> get(fields, position))"
         return (
             records.selectExpr("*", f"{fields_of('record')} AS fields")
             .selectExpr("*", "size(fields) AS found", f"{texts} AS texts")
-            .selectExpr("*", *values)
+            .selectExpr("*", *values, f"{unfinished} AS is_unfinished")
             .selectExpr("*", f"{reason} AS reason")
-            .drop("width", "positions", "fields", "found", "texts")
+            .drop("width", "positions", "fields", "found", "texts", "is_unfinished")
         )
 
     def _split_whole(self, files: DataFrame, spread: bool = False) -> DataFrame:
@@ -119,7 +134,7 @@ class RecordReader:
             records = records.repartition(full_width(files.sparkSession), "file_id", run)
         return _tidy(records, is_header="place = 0")
 
-    def _with_headers(self, records: DataFrame, pieces: int) -> DataFrame:
+    def _with_headers(self, records: DataFrame) -> DataFrame:
         text = F.ltrim("record", F.lit(BEFORE_HEADER))
         first_lines = (
             records.where((F.col("place.block") == 0) & (text != ""))
@@ -128,22 +143,30 @@ class RecordReader:
             .selectExpr("path", "bytes", "first", *describe_file("path", "modified_at"))
         )
         headers = self._with_layout(first_lines, header="first.text").selectExpr(
-            "*", f"explode(sequence(0, bytes div {PIECE_BYTES})) AS piece"
+            "path",
+            *FILE_COLUMNS,
+            "width",
+            "positions",
+            "first.place AS header_place",
+            f"explode(sequence(0, bytes div {PIECE_BYTES})) AS piece",
         )
-        if pieces <= BROADCAST_PIECES:
-            headers = F.broadcast(headers)
         in_pieces = records.selectExpr("*", f"place.block div {PIECE_BYTES} AS piece")
-        return _tidy(in_pieces.join(headers, ["path", "piece"]), is_header="place = first.place")
+        joined = in_pieces.join(broadcast_if_small(checkpoint(headers)), ["path", "piece"])
+        return _tidy(joined, is_header="place = header_place")
 
     def _with_layout(self, files: DataFrame, header: str) -> DataFrame:
         names = f"transform({fields_of(without_carriage_return(header))}, name -> lower(name))"
-        wanted = [name.lower() for name in self.schema.names]
-        positions = ", ".join(f"int(array_position(names, '{name}') - 1)" for name in wanted)
+        wanted = [f"lower({_sql_text(name)})" for name in self._names]
+        positions = ", ".join(f"int(array_position(names, {name}) - 1)" for name in wanted)
         return files.selectExpr("*", f"{names} AS names").selectExpr(
             "*", "size(names) AS width", f"array({positions}) AS positions"
         )
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _tidy(records: DataFrame, is_header: str) -> DataFrame:
     record = without_carriage_return("record")
     return records.where(rf"{is_header} OR record NOT IN ('', '\r')").selectExpr(

@@ -103,11 +103,15 @@ def watch_files(spark: SparkSession, landing: str, files_per_batch: int = 10_000
     return _described(files).drop("content")
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def _described(files: DataFrame) -> DataFrame:
     return files.selectExpr(
-        *describe_file("_metadata.file_path", "modificationTime"),
+        *describe_file("_metadata.file_path", "_metadata.file_modification_time"),
         "path",
-        "modificationTime AS modified_at",
         "_metadata.file_size AS bytes",
         "string(content) AS content",
     )

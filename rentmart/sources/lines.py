@@ -4,29 +4,37 @@ A task that starts in the middle of a file can't know whether it is inside quote
 does to that state can be told from the line alone: it passes it on, flips it, or settles it
 whatever it was. The same then holds for a task's whole block of lines, so the state is carried
 from block to block, and from line to line only within each block.
+
+Whether a quote is ever closed doesn't depend on the state either, only on the next line that has a
+single quote. The records are therefore exactly those that ``RECORD`` finds in the whole text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rentmart.functions.parsing import BYTE_ORDER_MARK, UNFINISHED_RECORD
+from rentmart.functions.parsing import (
+    FIELD_END,
+    MAX_QUOTED_LINE_BREAKS,
+    QUOTED_TEXT,
+    UNFINISHED_RECORD,
+)
 from rentmart.operators.ranking import with_running_total
-from rentmart.sources.landing import LISTING_OPTIONS
+from rentmart.sources.landing import without_wildcards
 from rentmart.sources.workspace import checkpoint
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], above_bytes: int) -> DataFrame:
-    """(path, modified_at, bytes, place, record) for each line of the files above a size.
+def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """(path, modified_at, bytes, place, record) for each line of the named files.
 
     ``place`` is a (block, line) pair that orders a file's lines, whichever task read them.
     """
-    lines = spark.read.options(**LISTING_OPTIONS).text(list(paths), lineSep="\n")
+    lines = spark.read.text(list(map(without_wildcards, files)), lineSep="\n")
     place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
-    return lines.where(F.col("_metadata.file_size") > above_bytes).selectExpr(
+    return lines.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.file_size AS bytes",
@@ -50,14 +58,11 @@ def rejoin_records(lines: DataFrame) -> DataFrame:
 
 def _with_quote_state(lines: DataFrame) -> DataFrame:
     """Add ``in_quotes``: 1 if the line starts inside a quoted field, else 0."""
-    from_outside = F.ltrim("record", F.lit(BYTE_ORDER_MARK)).rlike(UNFINISHED_RECORD)
-    from_inside = F.concat(F.lit('"'), "record").rlike(UNFINISHED_RECORD)
-    effects = {
-        "block": F.col("place.block"),
-        "flips": from_outside.cast("int"),
-        "settles": from_outside == from_inside,
-    }
-    in_blocks = checkpoint(_carry_state(lines.withColumns(effects), ["path", "block"], "place"))
+    from_outside = F.col("may_go_on") & F.col("record").rlike(UNFINISHED_RECORD)
+    from_inside = F.col("may_go_on") & F.concat(F.lit('"'), "record").rlike(UNFINISHED_RECORD)
+    effects = {"flips": from_outside.cast("int"), "settles": from_outside == from_inside}
+    steps = _with_outlook(lines).withColumns(effects)
+    in_blocks = checkpoint(_carry_state(steps, ["path", "block"], "place"))
     blocks = in_blocks.groupBy("path", "block").agg(
         F.expr("max_by((if(settles, 0, state) + flips) % 2, place.line) AS flips"),
         F.bool_or("settles").alias("settles"),
@@ -68,6 +73,44 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_outlook(lines: DataFrame) -> DataFrame:
+    """Add ``block``, and ``may_go_on``: whether a quote left open by the line would be closed."""
+    in_block = Window.partitionBy("path", "block").orderBy(F.desc("place"))
+    in_file = Window.partitionBy("path").orderBy(F.desc("block"))
+
+    def over_later(value: Column, backwards: WindowSpec) -> Column:
+        return value.over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+    def quote(from_end: Column, closes: Column) -> Column:
+        described = F.struct(from_end.alias("from_end"), closes.alias("closes"))
+        return F.when(from_end.isNotNull(), described)
+
+    def in_whole_file(name: str) -> Column:
+        return quote(F.col(f"{name}.from_end") + F.col("later_lines"), F.col(f"{name}.closes"))
+
+    # Lines are numbered from the end, so the next single quote is the greatest of the later ones.
+    has_quote = F.col("record").rlike(rf'\A{QUOTED_TEXT}"')
+    closes = F.col("record").rlike(rf"\A{QUOTED_TEXT}{FIELD_END}")
+    numbered = checkpoint(
+        lines.withColumn("block", F.col("place.block"))
+        .withColumn("from_end", F.row_number().over(in_block).cast("long"))
+        .withColumn("quote", quote(F.when(has_quote, F.col("from_end")), closes))
+        .withColumn("next_quote", over_later(F.max("quote"), in_block))
+    )
+    blocks = (
+        numbered.groupBy("path", "block")
+        .agg(F.count("*").alias("lines"), F.max("quote").alias("quote"))
+        .withColumn("later_lines", F.coalesce(over_later(F.sum("lines"), in_file), F.lit(0)))
+        .withColumn("later_quote", over_later(F.max(in_whole_file("quote")), in_file))
+        .drop("lines", "quote")
+    )
+    ahead = F.coalesce(in_whole_file("next_quote"), "later_quote")
+    breaks = F.col("from_end") + F.col("later_lines") - ahead["from_end"]
+    may_go_on = F.coalesce(ahead["closes"] & (breaks <= MAX_QUOTED_LINE_BREAKS), F.lit(False))
+    joined = numbered.join(blocks, ["path", "block"])
+    return joined.select(*lines.columns, "block", may_go_on.alias("may_go_on"))
+
+
 def _carry_state(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add the ``state`` before each step if the first starts at 0, and whether it ``is_settled``.
 

@@ -1,4 +1,7 @@
-"""The typed input tables: one ``<name>.parquet`` file or folder each, in a data folder."""
+"""The typed input tables: one ``<name>.parquet`` file or folder each, in a data folder.
+
+A warehouse can stand in for the folder in batch queries. They then read its staging tables.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.operators.reshape import conform
 from rentmart.schemas import INPUT_TABLES
+from rentmart.sources.warehouse import STAGING, Warehouse
 
 # By default a file stream ignores files stamped over a week before the newest it has seen.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Warehouse, name: str) -> DataFrame:
     """Read a table under its declared schema, without opening a file to find it."""
+    if isinstance(data_dir, Warehouse):
+        return _read_staged(data_dir, name)
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str | Warehouse, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_drifted_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_drifted_table(spark: SparkSession, data_dir: str | Warehouse, name: str) -> DataFrame:
     """Read a table that may have been staged with other types, and cast it to the declared ones."""
+    if isinstance(data_dir, Warehouse):
+        return _read_staged(data_dir, name)
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUT_TABLES[name])
 
 
@@ -36,3 +44,10 @@ def stream_table(
         .options(**EVERY_FILE, maxFilesPerTrigger=files_per_batch)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
+
+
+def _read_staged(warehouse: Warehouse, name: str) -> DataFrame:
+    """Staged rows as captured when their file was delivered. Rental rows need a market."""
+    columns = INPUT_TABLES[name].names
+    rows = warehouse.read(STAGING, name).withColumnRenamed("delivered_at", "scraped_at")
+    return (rows.where("market IS NOT NULL") if "market" in columns else rows).selectExpr(*columns)

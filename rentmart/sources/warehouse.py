@@ -1,9 +1,15 @@
-"""The warehouse: one catalog namespace and one folder per layer."""
+"""The warehouse: one catalog namespace and one folder per layer.
+
+A table is never overwritten in place. Its new rows go to a new numbered folder, and the catalog is
+pointed there once they are complete, so the table and its views answer throughout, and still do if
+the write fails.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,9 +22,12 @@ MART = "mart"
 CLEANSED = "cleansed"
 REPORT = "report"
 
+VERSION = re.compile(r"v\d{9}")
+COMPLETE = "_SUCCESS"
+
 
 def save_table(df: DataFrame, table: str, schema: StructType | None = None) -> DataFrame:
-    """Replace a table with the rows of ``df`` and return the stored rows.
+    """Replace a table, named with its namespace, with the rows of ``df``; return them.
 
     The files go into the namespace's folder. With a ``schema``, the rows are stored under exactly
     that schema; a missing column is an error, where ``DataFrame.to`` would fill it with nulls.
@@ -29,13 +38,12 @@ def save_table(df: DataFrame, table: str, schema: StructType | None = None) -> D
             raise ValueError(f"Rows for {table} lack the columns {missing}")
         df = df.to(schema)
     namespace, _, name = table.rpartition(".")
-    location = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
-    df.write.saveAsTable(table, format="parquet", mode="overwrite", path=f"{location}/{name}")
-    return spark.table(table)
+    location = dict(spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect())["Location"]
+    return _save_version(df, table, f"{unquote(location)}/{name}")
 
 
 class Warehouse:
-    """Tables named ``<prefix>_<layer>.<name>`` whose files lie in ``<root>/<layer>/<name>``."""
+    """Tables named ``<prefix>_<layer>.<name>`` whose files lie below ``<root>/<layer>/<name>``."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "rentmart"):
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", prefix):
@@ -60,10 +68,8 @@ class Warehouse:
     def create_layers(self, *layers: str) -> None:
         """Create the layers' namespaces unless they exist."""
         for layer in layers:
-            namespace = f"{self.prefix}_{layer}"
-            if not self.spark.catalog.databaseExists(namespace):
-                statement = f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder"
-                self.spark.sql(statement, args={"folder": self.folder(layer)})
+            statement = f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}_{layer} LOCATION :folder"
+            self.spark.sql(statement, args={"folder": self.folder(layer)})
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
@@ -71,26 +77,60 @@ class Warehouse:
     def save(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Replace a table, creating its namespace if need be, and return the stored rows."""
         self.create_layers(layer)
-        df.write.saveAsTable(
-            self.table(layer, name), "parquet", mode="overwrite", path=self.folder(layer, name)
-        )
-        return self.read(layer, name)
+        return _save_version(df, self.table(layer, name), self.folder(layer, name))
+
+    def current_folder(self, layer: str, name: str) -> str | None:
+        """The folder of a saved table's latest complete version, if it has one."""
+        latest_first = reversed(_versions(self.spark, self.folder(layer, name)))
+        complete = (path for path in latest_first if Folder(self.spark, path).holds(COMPLETE))
+        return next(complete, None)
+
+    def superseded_folders(self, layer: str, name: str) -> list[str]:
+        """The versions before the current one, which a retention job may remove."""
+        current = self.current_folder(layer, name) or ""
+        return [path for path in _versions(self.spark, self.folder(layer, name)) if path < current]
 
     def attach(
         self, layer: str, name: str, folder: str | None = None, schema: StructType | None = None
     ) -> None:
-        """Make Parquet files that are already written known to the catalog as a table."""
-        table, folder = self.table(layer, name), folder or self.folder(layer, name)
+        """Point the catalog at written Parquet files: by default the table's current version."""
+        folder = folder or self.current_folder(layer, name)
+        if folder is None:
+            raise FileNotFoundError(f"No complete table lies in {self.folder(layer, name)}")
         self.create_layers(layer)
-        if self.spark.catalog.tableExists(table):
-            self.spark.catalog.refreshTable(table)
-        else:
-            self.spark.catalog.createTable(
-                table, folder, "parquet", schema, recursiveFileLookup="true"
-            )
+        _point_at(self.spark, self.table(layer, name), folder, schema)
 
     def publish(self, name: str, query: str) -> DataFrame:
         """Create or replace a view in the report namespace and return its rows."""
         self.create_layers(REPORT)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(REPORT, name)} AS {query}")
         return self.read(REPORT, name)
+
+
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root}/{name}" for name in Folder(spark, root).names() if VERSION.fullmatch(name)]
+
+
+def _save_version(df: DataFrame, table: str, root: str) -> DataFrame:
+    spark = df.sparkSession
+    latest = max((int(path.rpartition("v")[2]) for path in _versions(spark, root)), default=0)
+    path = f"{root}/v{latest + 1:09d}"
+    df.write.parquet(path)
+    # Spark leaves the marker itself, unless the cluster has turned that off.
+    if not (folder := Folder(spark, path)).holds(COMPLETE):
+        folder.add_text(COMPLETE, "")
+    _point_at(spark, table, path, df.schema)
+    return spark.table(table)
+
+
+def _point_at(spark: SparkSession, table: str, folder: str, schema: StructType | None) -> None:
+    """Switch a table to a folder in one step, unless its columns change. No file is touched."""
+    if spark.catalog.tableExists(table):
+        schema = schema or spark.read.parquet(folder).schema
+        if spark.table(table).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": folder})
+            return
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} has other columns, and dropping it would delete its files")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, folder, "parquet", schema, recursiveFileLookup="true")

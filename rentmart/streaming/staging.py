@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -19,7 +18,7 @@ from rentmart.plans.staging import (
     write_staged,
 )
 from rentmart.schemas import ENTITIES, Entity
-from rentmart.sources.landing import watch_files
+from rentmart.sources.landing import watch_files, without_wildcards
 from rentmart.sources.tables import stream_table
 from rentmart.sources.warehouse import Warehouse
 from rentmart.sources.workspace import cached
@@ -30,7 +29,7 @@ class StagingStream:
     """Appends each delivered file to the staging tables exactly once.
 
     Every batch has folders of its own in the tables, which a replay of that batch overwrites. A
-    warehouse has one feed: ``start``, ``watch``, or the batch load that replaces whole tables.
+    warehouse has one feed: ``start``, ``watch``, or the batch load.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -63,7 +62,7 @@ class StagingStream:
         named = files.where(F.col("entity").isin(*ENTITIES)).select("entity", "path").collect()
 
         def load(entity: Entity) -> None:
-            paths = [_without_wildcards(file.path) for file in named if file.entity == entity.name]
+            paths = [without_wildcards(file.path) for file in named if file.entity == entity.name]
             records = reader_for(entity).from_files(self.warehouse.spark, paths)
             write_staged(self.warehouse, entity, records, batch_id)
 
@@ -82,7 +81,3 @@ def run_stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     job = StagingStream(Warehouse.scratch(spark))
     job.start(stream_table(spark, data_dir, "csv_deliveries")).awaitTermination()
     return job.result()
-
-
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rentmart.functions.parsing import MAX_QUOTED_LINE_BREAKS
 from rentmart.operators.reshape import union_markets
 from rentmart.plans import staging
 from rentmart.plans.mart import mart_location
@@ -133,8 +134,57 @@ def test_random_listings_survive_a_round_trip(spark, tmp_path, large_file_bytes)
         assert_same_rows(records.select("file_id", "id", "name", "city", "reason"), expected)
 
 
+def read_in_every_way(spark, contents, folder, block_bytes):
+    """The typed records of made-up listings files: read whole, by line, and from a table."""
+    files = [dict(file_id=n, entity="listings", content=text) for n, text in enumerate(contents)]
+    deliveries = table(spark, "csv_deliveries", files)
+    landing = [land_deliveries(deliveries, str(folder))]
+    whole = staging.reader_for(ENTITIES["listings"])
+    by_line = dataclasses.replace(whole, large_file_bytes=0)
+
+    def typed(records):
+        checked = whole.validate(records).where("NOT is_header")
+        return rows_of(checked.selectExpr("file_id", "id", "coalesce(reason, name)", "record"))
+
+    results = [typed(whole.from_files(spark, landing)), typed(whole.from_contents(deliveries))]
+    small = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, small):
+        return [*results, typed(by_line.from_files(spark, landing))]
+
+
+def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path):
+    unclosed, far = "a quote is never closed", "\n" * MAX_QUOTED_LINE_BREAKS
+    cases = {
+        '1,"Cosy loft\n2,b\n3,c\n': [(1, unclosed), (2, "b"), (3, "c")],
+        '1,"Cosy\r\n2,"b, ""B"""\r\n3,"c\r\nd"\r\n': [(1, unclosed), (2, 'b, "B"'), (3, "c\r\nd")],
+        '1,55" screen\n2,"x"y\n3,""': [(1, '55" screen'), (2, '"x"y'), (3, None)],
+        '1,a\n2,"cut\noff': [(1, "a"), (2, unclosed), (None, "1 fields where the header has 2")],
+        f'1,"{far}"\n2,"{far}\n3,c"': [(1, far), (2, unclosed), (3, 'c"')],
+    }
+    expected = [(n, *row) for n, rows in enumerate(cases.values()) for row in rows]
+    for rows in read_in_every_way(spark, [f"id,name\n{text}" for text in cases], tmp_path, 30_000):
+        assert_same_rows([row[:-1] for row in rows], expected)
+
+
+def test_any_noise_gives_the_same_records_however_it_is_read(spark, tmp_path):
+    rng = random.Random(7)
+    pieces = ['"', '"', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "1", "\N{BYTE ORDER MARK}"]
+    contents = ["id,name\n" + "".join(rng.choices(pieces, k=1500)) for _ in range(3)]
+    whole, from_table, by_line = read_in_every_way(spark, contents, tmp_path, 150)
+    assert_same_rows(from_table, whole)
+    assert_same_rows(by_line, whole)
+
+
+def test_reviews_and_neighbourhoods_may_quote_line_breaks(spark, warehouse):
+    reviews = one_file(spark, "reviews", 'listing_id,comment\n1,"nice\nplace"')
+    areas = one_file(spark, "neighbourhoods", 'neighbourhood_group,neighbourhood\nG,"Old\nTown, E"')
+    staged = staging.stage_deliveries(warehouse, reviews.union(areas), "reviews", "neighbourhoods")
+    assert [rows_of(rows)[0][3] for rows in staged] == [1, "Old\nTown, E"]
+    assert warehouse.read(STAGING, "listing_reviews_rejected").isEmpty()
+
+
 def test_headers_too_many_to_broadcast_are_joined_piece_by_piece(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("rentmart.sources.csv.BROADCAST_PIECES", 0)
+    monkeypatch.setattr("rentmart.operators.joins.BROADCAST_BYTES", 0)
     monkeypatch.setattr("rentmart.sources.csv.PIECE_BYTES", 300)
     lines = ["date,listing_id", *(f",{n}" for n in range(400))]
     (tmp_path / "reviews.csv").write_text("\n".join(lines))
