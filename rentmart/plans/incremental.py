@@ -1,7 +1,8 @@
 """Stored tables that are kept up to date batch by batch, without rebuilding them.
 
 Each class owns a folder and has an ``apply`` for new data. Applying a batch again changes nothing,
-and a stop midway leaves the previous table readable, so recovery is simply a rerun.
+and a stop midway leaves the previous table readable, so recovery is simply a rerun. A batch costs
+what it holds: it reads none of the stored table.
 """
 
 from __future__ import annotations
@@ -15,12 +16,11 @@ from pyspark.sql.types import StructType
 
 from rentmart.concurrency import side_by_side
 from rentmart.operators.duplicates import latest_per_key
-from rentmart.operators.joins import join_null_safe
 from rentmart.operators.reshape import unpivot_markets
 from rentmart.operators.runs import value_periods
 from rentmart.plans.cleansing import APARTMENT_KEY, merge_apartments
 from rentmart.plans.current import NIGHT_KEY, latest_listings
-from rentmart.plans.mart import listing_versions, night_states, pair_apartments, stay_limits
+from rentmart.plans.mart import listing_versions, night_states, stay_limits
 from rentmart.plans.staging import stage_deliveries
 from rentmart.schemas import (
     BIGINT,
@@ -35,17 +35,11 @@ from rentmart.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from rentmart.sources.tables import read_table, read_tables
-from rentmart.sources.versioned import (
-    DEFAULT_BUCKETS,
-    KeyedTable,
-    VersionedTable,
-    by_hash,
-    by_name,
-    by_period,
-)
+from rentmart.sources.tables import EVERY_FILE, read_table, read_tables
+from rentmart.sources.versioned import KeyedTable, VersionedTable, by_name
 from rentmart.sources.warehouse import MART, Warehouse
-from rentmart.sources.workspace import cached, new_workspace
+from rentmart.sources.workspace import new_workspace
+from rentmart.streaming.runner import start_stream
 
 NIGHT_STATES = schema_of(market=STRING, listing_id=BIGINT, date=DATE, available=BOOLEAN)
 NIGHTLY_CALENDAR = schema_of(
@@ -57,7 +51,11 @@ NIGHTLY_CALENDAR = schema_of(
     maximum_nights=BIGINT,
     as_of=TIMESTAMP,
 )
-APARTMENT_HALVES = StructType([*schema_of(is_version=BOOLEAN, market=STRING), *MART_APARTMENT])
+LISTING_VERSION = StructType(
+    [field for field in MART_APARTMENT if field.name not in ("listing_id", "maximum_nights")]
+).add("market", STRING)
+STAY_LIMIT = schema_of(maximum_nights=BIGINT, market=STRING)
+APARTMENT_HALVES = schema_of(listing_id=BIGINT, version=LISTING_VERSION, stay_limit=STAY_LIMIT)
 RENT_HISTORY = schema_of(
     city=STRING, date=DATE, old_rental=DOUBLE, delivered_at=TIMESTAMP, delivered_rental=DOUBLE
 )
@@ -66,19 +64,19 @@ RENT_HISTORY = schema_of(
 class CurrentListings:
     """The latest capture of every listing. A late, older capture replaces nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = KeyedTable(spark, path, LISTINGS, by_hash("id", buckets), ["id"])
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, LISTINGS, ["id"], resolve=latest_listings)
 
     def apply(self, captures: DataFrame) -> None:
-        self.table.upsert(latest_listings(captures), resolve=latest_listings)
+        self.table.upsert(captures)
 
 
 class NightlyCalendar:
-    """The latest word on every listing's night. A batch touches only the quarters it mentions."""
+    """The latest word on every listing's night. A late, older word replaces nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        quarters = by_period("date", "quarter")
-        self.table = KeyedTable(spark, path, NIGHTLY_CALENDAR, quarters, NIGHT_KEY)
+        latest = partial(latest_per_key, keys=NIGHT_KEY, as_of="as_of")
+        self.table = KeyedTable(spark, path, NIGHTLY_CALENDAR, NIGHT_KEY, resolve=latest)
 
     def apply(self, calendar: DataFrame, as_of: str) -> None:
         """Merge in calendar rows whose column ``as_of`` says when they were true."""
@@ -87,8 +85,7 @@ class NightlyCalendar:
             .withColumn("as_of", F.col(as_of))
             .select(*NIGHTLY_CALENDAR.names)
         )
-        latest = partial(latest_per_key, keys=NIGHT_KEY, as_of="as_of")
-        self.table.upsert(latest(rows), resolve=latest)
+        self.table.upsert(rows)
 
 
 class MarketCalendars:
@@ -107,8 +104,8 @@ class RentHistory:
 
     KEY = ("city", "date")
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = KeyedTable(spark, path, RENT_HISTORY, by_hash("city", buckets), self.KEY)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, RENT_HISTORY, self.KEY, resolve=self._resolve)
 
     def load(self, rent_series: DataFrame) -> None:
         """Store the original wide series. Of several readings for a date, the greatest counts."""
@@ -138,8 +135,7 @@ class RentHistory:
         return self.table.read().select(*self.KEY, old, rental, change_type.alias("change_type"))
 
     def _merge(self, readings: DataFrame) -> None:
-        stated = readings.where(F.isnotnull("date") & F.isnotnull("rental"))
-        self.table.upsert(self._resolve(stated), resolve=self._resolve)
+        self.table.upsert(readings.where(F.isnotnull("date") & F.isnotnull("rental")))
 
     def _resolve(self, readings: DataFrame) -> DataFrame:
         latest = F.max(F.struct("delivered_at", "delivered_rental")).alias("latest")
@@ -150,34 +146,37 @@ class RentHistory:
 class CleansedApartments:
     """The cleansed apartment table, fed with listings and calendars in any order.
 
-    It remembers the two distinct halves of the mart's apartment rows, which are far smaller than
-    the raw history, and merges anew only the listings that a batch mentions.
+    Spark's state store remembers each listing's distinct versions and stay limits, which are far
+    smaller than the raw history. A batch is left in an inbox, and a stream over that inbox looks
+    up just the listings it mentions and merges them anew.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        bucket = by_hash("listing_id", buckets)
-        self.halves = VersionedTable(spark, f"{path}/halves", APARTMENT_HALVES, bucket)
-        self.table = KeyedTable(spark, f"{path}/merged", CLEANSED_APARTMENT, bucket, APARTMENT_KEY)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self.table = KeyedTable(spark, f"{path}/merged", CLEANSED_APARTMENT, APARTMENT_KEY)
 
     def apply(self, listings: DataFrame, calendar: DataFrame) -> None:
         """Take in a batch of each input; either may be empty."""
-        versions = listing_versions(listings).withColumn("is_version", F.lit(True))
-        limits = stay_limits(calendar).withColumn("is_version", F.lit(False))
-        halves = versions.unionByName(limits, allowMissingColumns=True)
-        with cached(halves) as batch:
-            known = self.halves.read_matching(batch, ["listing_id"])
-            new = join_null_safe(batch, known, APARTMENT_HALVES.names, "left_anti")
-            # Every listing of the batch is merged, new or not, so either write may finish first.
-            relevant = known.unionByName(new)
-            apartments = pair_apartments(
-                relevant.where("is_version").drop("maximum_nights"),
-                relevant.where("NOT is_version").select("market", "listing_id", "maximum_nights"),
-            )
-            writes = [
-                partial(self.halves.append, new),
-                partial(self.table.upsert, merge_apartments(apartments)),
-            ]
-            side_by_side(self.table.spark, writes)
+        version = F.struct(*LISTING_VERSION.names).alias("version")
+        stay_limit = F.struct(*STAY_LIMIT.names).alias("stay_limit")
+        versions = listing_versions(listings).select("listing_id", version)
+        limits = stay_limits(calendar).select("listing_id", stay_limit)
+        inbox = f"{self.path}/inbox"
+        versions.unionByName(limits, allowMissingColumns=True).write.parquet(inbox, mode="append")
+
+        reader = self.table.spark.readStream.schema(APARTMENT_HALVES).options(**EVERY_FILE)
+        remembered = [F.collect_set(half).alias(half) for half in ("version", "stay_limit")]
+        known = reader.parquet(inbox).groupBy("listing_id").agg(*remembered)
+        start_stream(known, self.path, self._merge).awaitTermination()
+
+    def _merge(self, changed: DataFrame, batch_id: int) -> None:
+        apartments = (
+            changed.withColumn("version", F.explode("version"))
+            .withColumn("stay_limit", F.explode("stay_limit"))
+            .where(F.col("version.market") == F.col("stay_limit.market"))
+            .select("listing_id", "version.*", "stay_limit.maximum_nights")
+        )
+        self.table.upsert(merge_apartments(apartments))
 
 
 def listing_price_history(listings: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ current folders of all partitions. Until the manifest appears, readers see the p
     <path>/data/<change id>/part=<value>/*.parquet
     <path>/manifests/<version>.json
 
+A change reads no stored rows. Folders are merged only with others of about their size, so a row is
+rewritten a logarithmic number of times and small changes never touch a large folder.
+
 One job writes a table at a time. Nothing is ever deleted; see ``superseded_folders``.
 """
 
@@ -15,7 +18,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 
@@ -26,10 +28,9 @@ from pyspark.sql.types import StructType
 from rentmart.operators.duplicates import latest_per_key
 from rentmart.operators.joins import join_null_safe
 from rentmart.sources.filesystem import Folder
-from rentmart.sources.workspace import cached
 
 DEFAULT_BUCKETS = 8
-FOLDERS_BEFORE_COMPACTION = 32
+FOLDERS_PER_MERGE = 4
 MANIFEST_NAME = "{:012d}.json"
 WRITTEN_IN = "written_in_version"
 
@@ -43,6 +44,11 @@ class Partitioning:
     is_fine: bool = False
 
 
+def in_one_part() -> Partitioning:
+    """No partitions, for a table that is only appended to and read whole."""
+    return Partitioning("nothing", F.lit(0))
+
+
 def by_hash(key: str, buckets: int) -> Partitioning:
     """Partition by a key's hash."""
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
@@ -54,12 +60,6 @@ def by_name(column: str) -> Partitioning:
     return Partitioning(column, F.concat(F.lit("x"), F.hex(column)))
 
 
-def by_period(date: str, period: str) -> Partitioning:
-    """Partition by the start of the date's 'month', 'quarter' or 'year'; 1970 if it is null."""
-    start = F.coalesce(F.trunc(date, period), F.date_from_unix_date(F.lit(0)))
-    return Partitioning(f"{period} of {date}", start)
-
-
 @dataclass
 class Manifest:
     """One version of a table: each partition's folders, and what the last stream batch wrote."""
@@ -72,7 +72,7 @@ class Manifest:
 
 
 class VersionedTable:
-    """The table at ``path``, partitioned by one of the ``by_`` functions above.
+    """The table at ``path``, partitioned by one of the functions above.
 
     A change may carry the ``batch_id`` of a stream. A stream replays only its last batch, so a
     change with the same id as the last one is skipped, and the batch counts once.
@@ -105,32 +105,17 @@ class VersionedTable:
         nearby = self._read_parts([stored[part] for (part,) in parts if part in stored])
         return join_null_safe(nearby, wanted, columns, "left_semi")
 
-    def comparing(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Cache a batch while it is compared with the stored rows, if there are any.
-
-        It is then computed once, and Spark knows its size. If that allows a broadcast, the stored
-        rows are not shuffled.
-        """
-        # Rebalancing also drops any sort order, with which Spark can't join cached rows twice.
-        return cached(rows.hint("rebalance")) if self._manifest().parts else nullcontext(rows)
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they belong to. Others stay as is."""
-        self._commit(rows, keep_stored=False)
+        self._commit(rows, replaced=set(chain(*self._manifest().parts.values())))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. Partitions in too many pieces are compacted."""
-        added = self._commit(rows, keep_stored=True, batch_id=batch_id)
-        if scattered := list(filter(self._is_scattered, self._manifest().parts.values())):
-            self.replace(self._read_parts(scattered))
+        """Add ``rows`` and return them as stored."""
+        added = self._commit(rows, batch_id=batch_id)
+        if due := list(filter(None, map(self._due_for_merge, self._manifest().parts.values()))):
+            self._commit(self._read_parts(due), replaced=set(chain(*due)))
         return self._read_folders(added).drop(WRITTEN_IN)
 
-    def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Append those of the distinct ``rows`` that the table lacks, and return them."""
-        with self.comparing(rows) as batch:
-            known = self.read_matching(batch, self.schema.names)
-            return self.append(join_null_safe(batch, known, self.schema.names, "left_anti"))
-
     def superseded_folders(self) -> list[str]:
         """Folders that the present version doesn't use.
 
@@ -153,8 +138,13 @@ class VersionedTable:
         text = self._manifests.read_text(MANIFEST_NAME.format(self._known_version))
         return Manifest(**json.loads(text))
 
-    def _is_scattered(self, folders: list[str]) -> bool:
-        return len(folders) > FOLDERS_BEFORE_COMPACTION
+    def _due_for_merge(self, folders: list[str]) -> list[str]:
+        """The longest run of the latest folders whose first is no larger than all the rest."""
+        if len(folders) < FOLDERS_PER_MERGE:
+            return []
+        sizes = [Folder(self.spark, f"{self.path}/{folder}").size() for folder in folders]
+        starts = range(len(folders) - FOLDERS_PER_MERGE + 1)
+        return next((folders[i:] for i in starts if sizes[i] <= sum(sizes[i + 1 :])), [])
 
     def _read_parts(self, parts: Collection[list[str]]) -> DataFrame:
         return self._read_folders(list(chain(*parts))).drop(WRITTEN_IN)
@@ -169,10 +159,17 @@ class VersionedTable:
         names = Folder(self.spark, f"{self.path}/{change}").names()
         return {n.removeprefix("part="): f"{change}/{n}" for n in names if n.startswith("part=")}
 
-    def _commit(self, rows: DataFrame, keep_stored: bool, batch_id: int | None = None) -> list[str]:
-        """Write the rows, switch to a version that includes them, and return their folders."""
+    def _commit(
+        self, rows: DataFrame, replaced: Collection[str] = (), batch_id: int | None = None
+    ) -> list[str]:
+        """Write the rows, switch to a version that includes them, and return their folders.
+
+        The partitions that get rows give up those of their folders that are ``replaced``.
+        """
         manifest, change = self._manifest(), f"data/{uuid.uuid4().hex}"
         if batch_id is not None and batch_id == manifest.batch_id:
+            # The replay must still run, so that the stream saves its state for the batch.
+            rows.write.save(format="noop", mode="append")
             return manifest.batch_folders
         manifest.version += 1
         labels = {WRITTEN_IN: F.lit(manifest.version).cast("long"), "part": self.by.value}
@@ -184,7 +181,7 @@ class VersionedTable:
 
         written = self._written_parts(change)
         for part, folder in written.items():
-            kept = manifest.parts.get(part, []) if keep_stored else []
+            kept = [stored for stored in manifest.parts.get(part, []) if stored not in replaced]
             manifest.parts[part] = [*kept, folder]
         if batch_id is not None:
             manifest.batch_id, manifest.batch_folders = batch_id, list(written.values())
@@ -196,9 +193,9 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table with one row per key, where the ``keys`` determine the partition.
 
-    An upsert writes only the rows of its own keys, and they hide the older rows from readers. A
-    partition is rewritten once several such patches outweigh it, so the cost of writing follows the
-    size of the batches and not of the table.
+    An upsert only writes its own rows. A key's rows from several upserts are reduced to one when
+    they are read or merged: by ``resolve``, whose result must not depend on how rows are grouped,
+    or else to the one written last.
     """
 
     def __init__(
@@ -206,40 +203,28 @@ class KeyedTable(VersionedTable):
         spark: SparkSession,
         path: str,
         schema: StructType,
-        by: Partitioning,
         keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        by: Partitioning | None = None,
     ):
-        super().__init__(spark, path, schema, by)
+        super().__init__(spark, path, schema, by or in_one_part())
         self.keys = keys
+        self.resolve = resolve
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        batch_id: int | None = None,
-    ) -> DataFrame:
-        """Merge in one row per key, and return what is now stored for those keys.
-
-        New rows replace stored ones, unless ``resolve`` is given to reduce both to one row per key.
-        """
-        if resolve is None or not self._manifest().parts:
-            return self.append(rows, batch_id)
-        with self.comparing(rows) as batch:
-            contested = self.read_matching(batch, self.keys)
-            return self.append(resolve(contested.unionByName(batch)), batch_id)
-
-    def _is_scattered(self, folders: list[str]) -> bool:
-        if len(folders) <= 2:
-            return False
-        base, *patches = (Folder(self.spark, f"{self.path}/{folder}").size() for folder in folders)
-        return sum(patches) > base or super()._is_scattered(folders)
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Merge in rows, one per key unless the table can resolve them; return them as stored."""
+        return self.append(self.resolve(rows) if self.resolve else rows, batch_id)
 
     def _read_parts(self, parts: Collection[list[str]]) -> DataFrame:
-        base = self._read_folders([folders[0] for folders in parts])
+        base = self._read_folders([folders[0] for folders in parts]).drop(WRITTEN_IN)
         later = [folder for folders in parts for folder in folders[1:]]
         if not later:
-            return base.drop(WRITTEN_IN)
+            return base
         patches = self._read_folders(later)
-        unpatched = join_null_safe(base, patches.select(*self.keys), self.keys, "left_anti")
-        latest = latest_per_key(patches, self.keys, WRITTEN_IN)
-        return unpatched.unionByName(latest).drop(WRITTEN_IN)
+        patched_keys = patches.select(*self.keys)
+        if self.resolve is None:
+            settled = latest_per_key(patches, self.keys, WRITTEN_IN).drop(WRITTEN_IN)
+        else:
+            contested = join_null_safe(base, patched_keys, self.keys, "left_semi")
+            settled = self.resolve(contested.unionByName(patches.drop(WRITTEN_IN)))
+        return join_null_safe(base, patched_keys, self.keys, "left_anti").unionByName(settled)

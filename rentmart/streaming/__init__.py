@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Captures and reviews arrive months or years late and all must count, so no job has a watermark.
-Where the state is small beside the input (hosts, rent readings) it lives in Spark's state store.
-Where it is as large as the input (nights, review days) it lives in partitioned Parquet tables, of
-which a batch reads only the partitions it touches and to which it appends only what is new.
+What a job must remember lives in Spark's state store, packed to a row per block of days, where a
+batch looks up only its own keys. Stored tables are appended to without being read.
 """

@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
-from rentmart.operators.days import DAYS_PER_ROW, pack_greatest
+from rentmart.operators.days import pack_greatest, unpack_days
 from rentmart.plans.current import current_listings, stated_nights
 from rentmart.plans.incremental import NIGHT_STATES
-from rentmart.plans.mart import night_states
 from rentmart.schemas import BIGINT, DATE, STRING, schema_of
 from rentmart.sources.tables import read_table, stream_table
-from rentmart.sources.versioned import KeyedTable, VersionedTable, by_name, by_period
+from rentmart.sources.versioned import KeyedTable, VersionedTable, in_one_part
 from rentmart.sources.workspace import checkpoint, new_workspace
-from rentmart.streaming.runner import start_stream
+from rentmart.streaming.runner import batch_stamp, start_stream
 
 AREA = ("market", "neighbourhood")
 BLOCK = ("listing_id", "first_day")
-NIGHT_CHANGES = schema_of(
-    listing_id=BIGINT, first_day=DATE, state=ArrayType(BIGINT), nights=BIGINT, vacant_nights=BIGINT
+COUNTS = {"nights": BIGINT, "vacant_nights": BIGINT}
+BLOCK_COUNTS = schema_of(
+    listing_id=BIGINT, first_day=DATE, market=STRING, neighbourhood=STRING, **COUNTS
 )
-VACANCIES = schema_of(market=STRING, neighbourhood=STRING, nights=BIGINT, vacant_nights=BIGINT)
 
 
 class MartCalendarStream:
-    """Appends each distinct state of a night to the mart's calendar, however late it repeats."""
+    """Appends each distinct state of a night to the mart's calendar, however late it repeats.
+
+    The stream remembers the batch in which it first saw each night, and appends those of this one.
+    """
+
+    KEYS = ("market", "listing_id", "available", "is_dated")
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        quarters = by_period("date", "quarter")
-        self.table = VersionedTable(spark, f"{path}/calendar", NIGHT_STATES, quarters)
+        self.table = VersionedTable(spark, f"{path}/calendar", NIGHT_STATES, in_one_part())
 
     def start(self, calendar: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(calendar, self.path, self.apply, every)
+        sightings = calendar.where(F.isnotnull("listing_id")).withColumns(
+            {
+                "is_dated": F.isnotnull("date"),
+                "date": F.coalesce("date", F.date_from_unix_date(F.lit(0))),
+                "age": -batch_stamp(),
+            }
+        )
+        blocks = pack_greatest(sightings, self.KEYS, "age", F.min("age").alias("youngest"))
+        return start_stream(blocks, self.path, self.apply, every)
 
-    def apply(self, captures: DataFrame, batch_id: int) -> None:
-        self.table.insert_missing(night_states(captures))
+    def apply(self, blocks: DataFrame, batch_id: int) -> None:
+        nights = unpack_days(blocks, [*self.KEYS, "youngest"], "age").where("age = youngest")
+        dated = nights.withColumn("date", F.when(F.col("is_dated"), F.col("date")))
+        self.table.append(dated, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -48,47 +58,32 @@ class MartCalendarStream:
 class VacantNightsStream:
     """Counts each neighbourhood's known and vacant nights; a newer capture replaces an older.
 
-    A batch first logs the blocks of nights that it changes, each with what it adds to or takes
-    from the two counts, and then adds the logged amounts to the stored counts. The listings are
-    static: to count against other listings, start on a new path.
+    The stream remembers each night's latest state. A batch stores new counts for the blocks of
+    nights that it touches, and a reader adds up the blocks. The listings are static: to count
+    against other listings, start on a new path.
     """
 
     def __init__(self, spark: SparkSession, path: str, listings: DataFrame):
         self.path = path
         self.areas = checkpoint(current_listings(listings).select("listing_id", *AREA))
-        quarters = by_period("first_day", "quarter")
-        self.changes = VersionedTable(spark, f"{path}/changes", NIGHT_CHANGES, quarters)
-        self.counts = KeyedTable(spark, f"{path}/counts", VACANCIES, by_name("market"), AREA)
+        self.counts = KeyedTable(spark, f"{path}/counts", BLOCK_COUNTS, BLOCK)
 
     def start(self, calendar: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(calendar, self.path, self.apply, every)
-
-    def apply(self, captures: DataFrame, batch_id: int) -> None:
-        packed = pack_greatest(stated_nights(captures), ["listing_id"], "state")
-        with self.changes.comparing(packed) as blocks:
-            logged = self.changes.append(self._changes(blocks), batch_id)
-        per_area = _add_up(_add_up(logged, ["listing_id"]).join(self.areas, "listing_id"))
-        self.counts.upsert(per_area, resolve=_add_up, batch_id=batch_id)
+        blocks = pack_greatest(stated_nights(calendar), ["listing_id"], "state")
+        return start_stream(blocks, self.path, self.apply, every)
+
+    def apply(self, blocks: DataFrame, batch_id: int) -> None:
+        counted = blocks.selectExpr(
+            *BLOCK,
+            "size(array_compact(state)) AS nights",
+            "size(filter(state, day -> day & 1 = 1)) AS vacant_nights",
+        )
+        # An outer join, as state is only saved for the blocks that a batch reads to the end.
+        self.counts.upsert(counted.join(self.areas, "listing_id", "left"))
 
     def result(self) -> DataFrame:
-        return self.counts.read()
-
-    def _changes(self, blocks: DataFrame) -> DataFrame:
-        def gain_in(condition: str) -> str:
-            test = f"day -> {condition}"
-            return f"size(filter(state, {test})) - size(filter(before, {test}))"
-
-        # A night's state only ever rises, so a block's greatest logged array is its latest.
-        known = self.changes.read_matching(blocks, BLOCK).groupBy(*BLOCK)
-        unseen = F.array_repeat(F.lit(None), DAYS_PER_ROW)
-        return (
-            blocks.join(known.agg(F.max("state").alias("before")), list(BLOCK), "left")
-            .withColumn("before", F.coalesce("before", unseen))
-            .withColumn("state", F.zip_with("state", "before", lambda a, b: F.greatest(a, b)))
-            .where(F.col("state") != F.col("before"))
-            .withColumn("nights", F.expr(gain_in("day IS NOT NULL")))
-            .withColumn("vacant_nights", F.expr(gain_in("day & 1 = 1")))
-        )
+        known = self.counts.read().where(F.isnotnull("market"))
+        return known.groupBy(*AREA).agg(*[F.sum(count).alias(count) for count in COUNTS])
 
 
 def run_stream_mart_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +98,3 @@ def run_stream_vacant_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     job = VacantNightsStream(spark, new_workspace(spark), read_table(spark, data_dir, "listings"))
     job.start(stream_table(spark, data_dir, "listing_calendar")).awaitTermination()
     return job.result()
-
-
-def _add_up(counts: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
-    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("nights", "vacant_nights")])

@@ -10,7 +10,7 @@ from rentmart.plans.cleansing import HOST_KEY, merge_hosts
 from rentmart.plans.mart import mart_host
 from rentmart.schemas import CLEANSED_HOST
 from rentmart.sources.tables import stream_table
-from rentmart.sources.versioned import DEFAULT_BUCKETS, KeyedTable, by_hash
+from rentmart.sources.versioned import KeyedTable
 from rentmart.sources.workspace import new_workspace
 from rentmart.streaming.runner import start_stream
 
@@ -18,10 +18,9 @@ from rentmart.streaming.runner import start_stream
 class HostStream:
     """Runs the batch job's own deduplication and merge as stateful stream operators."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        by_host = by_hash("host_id", buckets)
-        self.table = KeyedTable(spark, f"{path}/host", CLEANSED_HOST, by_host, HOST_KEY)
+        self.table = KeyedTable(spark, f"{path}/host", CLEANSED_HOST, HOST_KEY)
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
         reports = thin_copies(

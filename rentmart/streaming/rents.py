@@ -36,9 +36,9 @@ class RentIncreaseStream:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.path = path
-        by_city, by_city1 = by_hash("city", buckets), by_hash("city1", buckets)
-        self.years = KeyedTable(spark, f"{path}/years", YEARLY_RENTS, by_city, YEAR_KEY)
-        self.pairs = KeyedTable(spark, f"{path}/pairs", RENT_INCREASES, by_city1, PAIR_KEY)
+        by_city = by_hash("city", buckets)
+        self.years = KeyedTable(spark, f"{path}/years", YEARLY_RENTS, YEAR_KEY, by=by_city)
+        self.pairs = KeyedTable(spark, f"{path}/pairs", RENT_INCREASES, PAIR_KEY)
 
     def start(self, rent_series: DataFrame, every: str | None = None) -> StreamingQuery:
         yearly = (

@@ -6,61 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentmart.operators.days import day_mask
 from rentmart.schemas import BIGINT, DATE, STRING, schema_of
 from rentmart.sources.tables import stream_table
-from rentmart.sources.versioned import KeyedTable, VersionedTable, by_name, by_period
+from rentmart.sources.versioned import KeyedTable
 from rentmart.sources.workspace import new_workspace
-from rentmart.streaming.runner import start_stream
+from rentmart.streaming.runner import batch_stamp, start_stream
 
 WEEK = ("market", "week_start")
-LISTING_WEEK = (*WEEK, "listing_id")
 COUNTS = {"review_rows": BIGINT, "review_days": BIGINT, "listings": BIGINT}
-WEEK_CHANGES = schema_of(market=STRING, week_start=DATE, listing_id=BIGINT, days=BIGINT, **COUNTS)
 WEEKS = schema_of(market=STRING, week_start=DATE, **COUNTS)
 
 
 class ReviewActivityStream:
     """Counts reviews, reviewed listing days and reviewed listings per market and week, exactly.
 
-    A batch first logs the days it saw for each listing and week, as a bit mask, with what that adds
-    to the three counts. It then adds the logged amounts to the stored weeks.
+    The stream remembers the batch in which it first saw each day of a listing's week, so a batch
+    knows what it adds to the distinct counts. It stores those amounts, which readers add up.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        years = by_period("week_start", "year")
-        self.changes = VersionedTable(spark, f"{path}/changes", WEEK_CHANGES, years)
-        self.weeks = KeyedTable(spark, f"{path}/weeks", WEEKS, by_name("market"), WEEK)
+        self.weeks = KeyedTable(spark, f"{path}/weeks", WEEKS, WEEK, resolve=_add_up)
 
     def start(self, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(reviews, self.path, self.apply, every)
-
-    def apply(self, reviews: DataFrame, batch_id: int) -> None:
-        seen = (
+        # A review counts under its listing for the distinct counts, and under its batch as a row.
+        twice = "stack(2, listing_id, NULL, NULL, stamp) AS (listing_id, batch)"
+        first_seen = [F.min(F.when(F.weekday("date") == day, F.col("stamp"))) for day in range(7)]
+        sightings = (
             reviews.where(F.isnotnull("listing_id") & F.isnotnull("date"))
             .withColumn("week_start", F.date_sub("date", F.weekday("date")))
-            .groupBy(*LISTING_WEEK)
-            .agg(day_mask("date").alias("days"), F.count("*").alias("review_rows"))
+            .withColumn("stamp", batch_stamp())
+            .selectExpr(*WEEK, "date", "stamp", twice)
+            .groupBy(*WEEK, "listing_id", "batch")
+            .agg(
+                F.count("*").alias("reviews"),
+                F.array(*first_seen).alias("first_seen"),
+                F.max("stamp").alias("stamp"),
+            )
+        )
+        return start_stream(sightings, self.path, self.apply, every)
+
+    def apply(self, sightings: DataFrame, batch_id: int) -> None:
+        gains = sightings.selectExpr(
+            *WEEK,
+            "if(batch IS NULL, 0, reviews) AS review_rows",
+            "size(filter(first_seen, seen -> batch IS NULL AND seen = stamp)) AS review_days",
+            "int(batch IS NULL AND array_min(first_seen) = stamp) AS listings",
         )
-        with self.changes.comparing(seen) as batch:
-            logged = self.changes.append(self._changes(batch), batch_id)
-        self.weeks.upsert(_add_up(logged), resolve=_add_up, batch_id=batch_id)
+        self.weeks.upsert(gains, batch_id)
 
     def result(self) -> DataFrame:
         return self.weeks.read()
 
-    def _changes(self, seen: DataFrame) -> DataFrame:
-        known = (
-            self.changes.read_matching(seen, LISTING_WEEK)
-            .groupBy(*LISTING_WEEK)
-            .agg(F.bit_or("days").alias("known_days"))
-        )
-        new_days = F.col("days").bitwiseAND(F.bitwise_not(F.coalesce("known_days", F.lit(0))))
-        return seen.join(known, list(LISTING_WEEK), "left").withColumns(
-            {"review_days": F.bit_count(new_days), "listings": F.isnull("known_days").cast("long")}
-        )
-
 
 def run_stream_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each market's weekly review activity, counting late reviews in their own week."""

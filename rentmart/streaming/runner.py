@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentmart.concurrency import SHUFFLE_PARTITIONS, full_width
@@ -14,6 +15,15 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def batch_stamp() -> Column:
+    """When a row's micro-batch began. Spark logs this, so a replayed batch has the same stamp.
+
+    An aggregate's greatest stamp is that of the present batch, so a value whose least stamp equals
+    it is new. That lets built-in aggregates say what a batch has changed.
+    """
+    return F.unix_millis(F.current_timestamp())
+
+
 def start_stream(
     stream: DataFrame,
     path: str,

@@ -2,6 +2,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rentmart.plans import incremental
@@ -50,7 +51,7 @@ def test_a_replayed_batch_is_appended_once(spark, numbers):
 
 
 def test_appended_pieces_are_compacted(spark, numbers, monkeypatch):
-    monkeypatch.setattr(versioned, "FOLDERS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(versioned, "FOLDERS_PER_MERGE", 3)
     for _ in range(3):
         numbers.append(spark.range(1))
     assert rows_of(numbers.read()) == [(0,)] * 3
@@ -60,7 +61,7 @@ def test_appended_pieces_are_compacted(spark, numbers, monkeypatch):
 
 def test_patches_hide_older_rows_before_and_after_compaction(spark, tmp_path):
     schema = schema_of(id=BIGINT, value=BIGINT)
-    keyed, expected = KeyedTable(spark, str(tmp_path), schema, by_hash("id", 1), ["id"]), {}
+    keyed, expected = KeyedTable(spark, str(tmp_path), schema, ["id"]), {}
     for ids, value in [(range(5000), 9), ([None, 1], 8), ([1, 2], 7), (range(2, 9000), None)]:
         keyed.upsert(spark.createDataFrame([(id_, value) for id_ in ids], schema))
         expected |= dict.fromkeys(ids, value)
@@ -68,6 +69,15 @@ def test_patches_hide_older_rows_before_and_after_compaction(spark, tmp_path):
         assert bool(keyed.superseded_folders()) == (value is None)
 
 
+def test_small_patches_are_merged_without_rewriting_the_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), schema_of(id=BIGINT, value=BIGINT), ["id"])
+    base = set(keyed.upsert(spark.range(50_000).selectExpr("id", "-1 AS value")).inputFiles())
+    for value in range(7):
+        keyed.upsert(spark.range(1).selectExpr(f"{value % 2} AS id", f"{value} AS value"))
+    assert base < set(keyed.read().inputFiles()) and len(keyed.read().inputFiles()) < len(base) + 4
+    assert_same_rows(keyed.read().where("id < 3"), [(0, 6), (1, 5), (2, -1)])
+
+
 def test_listings_can_arrive_in_any_order_and_twice(spark, odd_dir, tmp_path, monkeypatch):
     current = incremental.CurrentListings(spark, str(tmp_path))
     first, second, third = shuffled_batches(spark, "listings", 3)
@@ -92,7 +102,7 @@ def test_apartments_survive_a_stop_and_repeated_batches(spark, odd_dir, tmp_path
     apartments.apply(listings[0], calendars[0])
 
     stop_once(monkeypatch, apartments.table, "upsert")
-    with pytest.raises(InterruptedError):
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
         apartments.apply(listings[1], calendars[1])
     resumed = incremental.CleansedApartments(spark, str(tmp_path))
     resumed.apply(listings[1], calendars[1])

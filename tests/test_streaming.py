@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rentmart.plans.refresh import refresh_warehouse
 from rentmart.plans.staging import load_staging
 from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table, stream_table
@@ -18,14 +19,15 @@ from rentmart.streaming.staging import StagingStream, run_stream_staging_load
 from tests import plain_csv
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, stop_once
+from tests.test_refresh import expected_counts
 
 # Each job with its input, and the table after whose change it is stopped in the middle of a batch.
 JOBS = {
     "stream_mart_calendar": (MartCalendarStream, "listing_calendar", "table"),
-    "stream_vacant_nights": (VacantNightsStream, "listing_calendar", "changes"),
+    "stream_vacant_nights": (VacantNightsStream, "listing_calendar", "counts"),
     "stream_host_merge": (HostStream, "listings", "table"),
     "stream_rent_increase": (RentIncreaseStream, "rent_series", "years"),
-    "stream_review_activity": (ReviewActivityStream, "listing_reviews", "changes"),
+    "stream_review_activity": (ReviewActivityStream, "listing_reviews", "weeks"),
 }
 
 
@@ -69,7 +71,9 @@ def test_the_ledger_accounts_for_every_file(spark, data_dir):
     assert_same_rows(run_stream_staging_load(spark, data_dir), plain_csv.ledger(data_dir))
 
 
-def test_landed_files_are_staged_once_across_restarts(spark, warehouse, odd_dir, monkeypatch):
+def test_landed_files_are_staged_once_and_feed_the_mart(
+    spark, warehouse, odd_dir, tmp_path, monkeypatch
+):
     deliveries, landing = read_table(spark, odd_dir, "csv_deliveries"), warehouse.folder("landing")
     land_deliveries(deliveries.where("file_id < 4"), landing)
     stopped = StagingStream(warehouse)
@@ -86,5 +90,6 @@ def test_landed_files_are_staged_once_across_restarts(spark, warehouse, odd_dir,
     expected = [tuple(row.values()) for row in plain_csv.staged_rows(odd_dir, "listings")]
     assert_same_rows(warehouse.read(STAGING, "listings"), expected)
 
+    assert_same_rows(refresh_warehouse(warehouse, None), expected_counts(odd_dir, tmp_path))
     with pytest.raises(ValueError, match="fed by landing_stream"):
         load_staging(warehouse, landing)
