@@ -3,44 +3,59 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.functions.arithmetic import sum_or_zero
 from rentmart.functions.dates import utc_date
 from rentmart.models.features import category, is_held_out, log_size, with_features
+from rentmart.operators.joins import broadcast_if_small
 from rentmart.plans.current import current_listings
 from rentmart.sources.tables import read_table
 from rentmart.sources.workspace import checkpoint
 
+PRICE_GROUPS = (["room_type"], ["market"], ["market", "neighbourhood"], ["market", "city"])
+# A group's mean is shrunk as if it had so many more listings that it explains nothing about.
+PRIOR_LISTINGS = 3
 
-def price_prediction(listings: DataFrame, slots: int = 2**14) -> DataFrame:
-    """Predict every listing's nightly price by ridge regression of its logarithm.
 
-    Predictions stay within the range of the training prices. Raise ``slots`` to several times the
-    number of neighbourhoods and cities.
-    """
-    features = {
-        "room_type": category("room_type"),
-        "market": category("market"),
-        "city": category("market", "city"),
-        "neighbourhood": category("market", "neighbourhood"),
-        "stay": log_size("minimum_nights"),
-        "reviews": log_size("number_of_reviews"),
-        "availability": log_size("availability_365"),
-    }
-    rows = with_features(current_listings(listings), features, slots)
-    rows = checkpoint(rows.select("listing_id", is_held_out(), "price", "features"))
-    training = rows.where(~F.col("held_out") & (F.col("price") > 0))
+def price_prediction(listings: DataFrame) -> DataFrame:
+    """Predict every listing's nightly price from its kind, its place and three of its numbers.
 
-    lowest, highest = training.agg(F.min("price"), F.max("price")).first()
+    The logarithm of the price is explained step by step, from wide groups to narrow ones. Each
+    adds the shrunk mean of what its training rows still leave unexplained. These means are joined
+    as tables, so there may be any number of towns. A ridge regression on the numbers comes last,
+    and is solved directly. Predictions stay within the range of the training prices.
+    """
+    numbers = ["minimum_nights", "number_of_reviews", "availability_365"]
+    groups = {f"by_{columns[-1]}": category(*columns) for columns in PRICE_GROUPS}
+    rows = checkpoint(
+        current_listings(listings).select(
+            "listing_id",
+            is_held_out(),
+            "price",
+            F.array(*map(log_size, numbers)).alias("numbers"),
+            *[group.alias(name) for name, group in groups.items()],
+        )
+    )
+    known = F.when(~F.col("held_out") & (F.col("price") > 0), F.col("price"))
+    lowest, highest, mean = rows.agg(F.min(known), F.max(known), F.avg(F.log(known))).first()
     if lowest == highest:
         predicted = F.lit(lowest).cast("double")
     else:
-        regression = LinearRegression(regParam=0.05, solver="l-bfgs", maxIter=30, tol=1e-4)
-        rows = regression.fit(training.withColumn("label", F.log("price"))).transform(rows)
-        predicted = F.greatest(F.least(F.exp("prediction"), F.lit(highest)), F.lit(lowest))
+        rows, residual = rows.withColumn("fit", F.lit(mean)), F.log(known) - F.col("fit")
+        effect = sum_or_zero(residual) / (F.count(residual) + PRIOR_LISTINGS)
+        for name in groups:
+            effects = checkpoint(rows.groupBy(name).agg(effect.alias("effect")))
+            rows = rows.join(broadcast_if_small(effects), name)
+            rows = rows.withColumn("fit", F.col("fit") + F.col("effect")).drop("effect")
+        rows = rows.withColumns({"features": array_to_vector(F.col("numbers")), "label": residual})
+        regression = LinearRegression(regParam=0.05, solver="normal")
+        rows = regression.fit(rows.where(F.isnotnull("label"))).transform(rows)
+        unbounded = F.exp(F.col("fit") + F.col("prediction"))
+        predicted = F.greatest(F.least(unbounded, F.lit(highest)), F.lit(lowest))
     return rows.select("listing_id", "held_out", "price", predicted.alias("predicted_price"))
 
 
