@@ -1,14 +1,14 @@
 """Recognising a home that was listed again under a new id.
 
-Two listings match if some capture of each has the same room type, lies in the same or a touching
-grid cell of about 100 metres, and
-
-- their titles have the same words, and either the same host or enough words to be distinctive; or
-- they have the same host, and one title is the other with a short phrase before or after it.
-
-Case, punctuation, word order and filler words don't count. Every title is reduced to a few hashes,
-and a listing links to one representative per hash and cell, so titles are never compared in pairs
-and a building with thousands of equal titles costs no more than its rows.
+A relisting begins after the listing it replaces was last captured, with the same room type, in the
+same or a touching grid cell of about 100 metres, and under a similar title.
+
+Listings are put into blocks by place and by the words of their title: all of them, and for the same
+host also with any one word or a short phrase at an end left out. In a block, each listing that
+begins is paired with the latest one that has ended and is still free, as brackets are matched, so a
+building with thousands of equal titles costs no more than its rows. The pairs are scored by title
+similarity, and each listing keeps its best successor and predecessor. The ids of one home therefore
+follow each other and are never live side by side.
 """
 
 from __future__ import annotations
@@ -16,16 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.functions.dates import utc_date
 from rentmart.functions.geo import is_located
 from rentmart.operators.components import with_component
+from rentmart.operators.joins import join_back
+from rentmart.operators.ranking import top_per_group, with_running_total
 from rentmart.sources.tables import read_table
 from rentmart.sources.workspace import checkpoint
 
 # Words that hosts swap freely when they rewrite a title.
 FILLER_WORDS = ["a", "an", "and", "at", "by", "for", "in", "near", "of", "on", "the", "w", "with"]
+# A title with so many words identifies a home even when the host has changed.
 DISTINCTIVE_WORDS = 3
 PHRASE_WORDS = 2
 CELLS_PER_DEGREE = 800
+MIN_SIMILARITY = 0.65
 
 
 def title_words(title: str) -> Column:
@@ -34,29 +39,50 @@ def title_words(title: str) -> Column:
     return F.array_except(words, F.lit(FILLER_WORDS))
 
 
-def relisting_links(listings: DataFrame) -> DataFrame:
-    """Edges (id, other_id) that connect exactly the listings that match, directly or in a chain."""
+def title_similarity(words: Column, other_words: Column) -> Column:
+    """Dice's coefficient of two titles' words, or of their letter triples if that is higher."""
+
+    def triples(title: Column) -> Column:
+        padded = F.concat(F.lit(" "), F.array_join(title, " "), F.lit(" "))
+        return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.[^ ].))")))
+
+    def dice(a: Column, b: Column) -> Column:
+        return F.try_divide(2 * F.size(F.array_intersect(a, b)), F.size(a) + F.size(b))
+
+    return F.greatest(dice(words, other_words), dice(triples(words), triples(other_words)))
+
+
+def relisting_links(listings: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(id, earlier_id, similarity) for each listing that takes the place of an earlier one."""
+    identified = listings.where(F.isnotnull("id"))
     titles = checkpoint(
-        listings.where(F.isnotnull("id") & is_located(F.col("latitude"), F.col("longitude")))
-        .withColumns({"words": title_words("name"), "room_type": F.lower(F.trim("room_type"))})
+        identified.where(is_located(F.col("latitude"), F.col("longitude")))
         .select(
             "id",
+            "host_id",
+            F.lower(F.trim("room_type")).alias("room_type"),
             F.floor(F.col("latitude") * CELLS_PER_DEGREE).alias("cell_y"),
             F.floor(F.col("longitude") * CELLS_PER_DEGREE).alias("cell_x"),
-            *_signatures(F.col("words")),
+            title_words("name").alias("words"),
         )
+        .distinct()
+    ).withColumn("title", F.xxhash64("words"))
+    day = F.unix_date(utc_date("scraped_at"))
+    lives = identified.groupBy("id").agg(F.array(F.min(day), F.max(day)).alias("life"))
+    pairs = _successions(checkpoint(_shared_blocks(titles).join(lives, "id")))
+
+    words = titles.select("id", "title", "words").distinct()
+    earlier_words = words.toDF("earlier_id", "earlier_title", "earlier_words")
+    scored = (
+        pairs.join(words, ["id", "title"])
+        .join(earlier_words, ["earlier_id", "earlier_title"])
+        .groupBy("id", "earlier_id")
+        .agg(F.max(title_similarity(F.col("words"), F.col("earlier_words"))).alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
     )
-    place = ["signature", "cell_y", "cell_x"]
-    representatives = (
-        titles.withColumn("signature", F.explode("whole"))
-        .groupBy(*place)
-        .agg(F.min("id").alias("other_id"))
-    )
-    for axis in ("cell_y", "cell_x"):
-        around = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
-        representatives = representatives.withColumn(axis, F.explode(around))
-    seekers = titles.withColumn("signature", F.explode(F.concat("whole", "shortened")))
-    return seekers.join(representatives, place).select("id", "other_id")
+    for own, other in (("id", "earlier_id"), ("earlier_id", "id")):
+        scored = top_per_group(scored, [own], [F.desc("similarity"), other], 1).drop("rank")
+    return checkpoint(scored)
 
 
 def relisted_home_matching(listings: DataFrame) -> DataFrame:
@@ -67,11 +93,11 @@ def relisted_home_matching(listings: DataFrame) -> DataFrame:
     """
     identified = listings.where(F.isnotnull("id"))
     first_seen = identified.groupBy("id").agg(F.min("scraped_at").alias("at"))
-    members = with_component(first_seen, "id", relisting_links(listings))
+    members = with_component(first_seen, "id", relisting_links(listings).drop("similarity"))
     homes = members.groupBy("component").agg(
         F.min_by("id", F.struct("at", "id")).alias("home_id"), F.count("*").alias("home_listings")
     )
-    return members.join(homes, "component").select(
+    return join_back(members, homes, ["component"]).select(
         F.col("id").alias("listing_id"),
         "home_id",
         "home_listings",
@@ -84,21 +110,54 @@ def run_relisted_home_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return relisted_home_matching(read_table(spark, data_dir, "listings"))
 
 
-def _signatures(words: Column) -> list[Column]:
-    """Hashes of the ``whole`` title, and of the title ``shortened`` at either end."""
-    count = F.size(words)
+def _shared_blocks(titles: DataFrame) -> DataFrame:
+    """(block, id, title) for the blocks that hold more than one listing."""
 
-    def of_host(kept: Column, least_words: int) -> Column:
-        is_usable = F.isnotnull("host_id") & (F.size(kept) >= least_words)
-        return F.when(is_usable, F.xxhash64("room_type", F.sort_array(kept), "host_id"))
+    def mixed(words: Column) -> Column:
+        nothing = F.lit(0).cast("long")
+        return F.aggregate(words, nothing, lambda so_far, w: so_far.bitwiseXOR(F.xxhash64(w)))
 
-    of_anyone = F.when(count >= DISTINCTIVE_WORDS, F.xxhash64("room_type", F.sort_array(words)))
-    shortened = [
-        of_host(F.slice(words, start, F.greatest(count - dropped, F.lit(0))), DISTINCTIVE_WORDS)
-        for dropped in range(1, PHRASE_WORDS + 1)
-        for start in (1, 1 + dropped)
-    ]
-    return [
-        F.array_compact(F.array(of_anyone, of_host(words, 1))).alias("whole"),
-        F.array_compact(F.array(*shortened)).alias("shortened"),
+    words, whole = F.col("words"), F.col("whole")
+    phrases = [mixed(F.slice(words, start, PHRASE_WORDS)) for start in (1, -PHRASE_WORDS)]
+    left_out = F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.array(F.lit(0), *phrases))
+    rests = F.array_remove(F.transform(left_out, lambda part: whole.bitwiseXOR(part)), 0)
+    of_host = F.when(F.isnotnull("host_id"), F.transform(rests, lambda r: F.xxhash64(r, "host_id")))
+    of_anyone = F.when(F.size(words) >= DISTINCTIVE_WORDS, F.array(whole))
+    signed = titles.withColumn("whole", mixed(words)).withColumn(
+        "signature", F.explode(F.flatten(F.array_compact(F.array(of_host, of_anyone))))
+    )
+    # Touching cells lie together in one of the four squares of two by two cells around each.
+    for axis in ("cell_y", "cell_x"):
+        signed = signed.withColumn(axis, F.explode(F.sequence(F.col(axis), F.col(axis) + 1)))
+    block = F.xxhash64("signature", "room_type", "cell_y", "cell_x").alias("block")
+    members = signed.select(block, "id", "title")
+    shared = members.groupBy("block").agg((F.min("id") != F.max("id")).alias("is_shared"))
+    in_shared = join_back(members, shared.where("is_shared"), ["block"])
+    return in_shared.groupBy("block", "id").agg(F.min("title").alias("title"))
+
+
+def _successions(members: DataFrame) -> DataFrame:
+    """Pair each block's beginnings with its earlier endings: ids and titles of both listings."""
+    spread = F.hash("id")
+    moment = (F.col("day") * 2 + F.col("ends")) * 16 + F.shiftright(spread, 28)
+    events = members.select("block", "id", "title", F.posexplode("life").alias("ends", "day"))
+    events = events.withColumns(
+        {"place": F.struct(moment, spread, "id"), "step": 2 * F.col("ends") - 1}
+    )
+    # At one depth of unmatched endings, an ending and the beginning that matches it alternate.
+    walked = with_running_total(events, ["block"], "place", "step", moment)
+    depth = (F.col("total_before") + F.col("ends")).alias("depth")
+    levelled = checkpoint(walked.select(*events.columns, depth))
+    counted = with_running_total(levelled, ["block", "depth"], "place", "ends", moment)
+    sides = [
+        F.max(F.when(F.col("ends") == ends, F.col(column))).alias(prefix + column)
+        for ends, prefix in ((0, ""), (1, "earlier_"))
+        for column in ("id", "title")
     ]
+    return (
+        counted.groupBy("block", "depth", F.col("total_before") + F.col("ends"))
+        .agg(*sides)
+        .select("id", "title", "earlier_id", "earlier_title")
+        .dropna()
+        .distinct()
+    )

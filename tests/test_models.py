@@ -1,6 +1,4 @@
-import math
-import re
-from itertools import permutations
+import random
 
 import numpy as np
 import pandas as pd
@@ -11,10 +9,12 @@ from rentmart.models.forecast import rent_forecast
 from rentmart.models.predictions import price_prediction, sold_out_prediction
 from rentmart.models.price_factors import run_price_drivers
 from rentmart.models.price_index import nightly_price_index, run_nightly_price_index
-from rentmart.models.relisting import CELLS_PER_DEGREE, FILLER_WORDS, relisted_home_matching
+from rentmart.models.relisting import relisted_home_matching, relisting_links
 from rentmart.models.segments import host_segments
+from rentmart.operators.reshape import conform
 from rentmart.plans.mart import mart_rows
 from rentmart.registry import named_queries, plain_sql
+from rentmart.schemas import LISTINGS
 from rentmart.sources.tables import read_table
 from tests.support import assert_same_rows, day, moment, rows_of, run_sql, table
 
@@ -166,72 +166,81 @@ def test_identical_hosts_share_a_segment(spark, kinds):
     assert_same_rows(sizes, [(segment, 3) for segment in range(kinds)])
 
 
-def test_relisted_homes_are_matched_and_lookalikes_are_not(spark):
-    # Made-up titles. Each case is (id, expected home, how it differs from the first listing).
-    home = dict(name="Sunny loft near Elm Park", host_id=1, room_type="Entire home")
-    long_title = " ".join(f"word{n}" for n in range(3000))
-    cases = [
-        (9, 9, dict(scraped_at=moment("2020-01-01"))),
-        (2, 9, dict(name="SUNNY LOFT, by Elm Park", latitude=30.2508, room_type=" entire home")),
-        (3, 9, dict(name="Just painted: sunny loft near Elm Park")),
-        (4, 9, dict(host_id=2)),
-        (5, 5, dict(name="Sunny den near Elm Park")),
-        (6, 6, dict(latitude=30.26)),
-        (7, 7, dict(room_type="Private room")),
-        (8, 8, dict(name="New! Sunny loft near Elm Park", host_id=3)),
-        (10, 10, dict(latitude=None)),
-        (11, 11, dict(name=None)),
-        (12, 12, dict(name="")),
-        (13, 13, dict(name="Cosy room", host_id=4)),
-        (14, 14, dict(name="Cosy room", host_id=5)),
-        (15, 15, dict(name=f"{long_title} east")),
-        (16, 16, dict(name=f"{long_title} west")),
-        (17, 15, dict(name=f"{long_title} EAST")),
-    ]
-    place = dict(latitude=30.2499, longitude=-97.75)
-    rows = [{**home, **place, "id": id_, **differences} for id_, _, differences in cases]
-    homes = [home_id for _, home_id, _ in cases]
-    assert_same_rows(
-        relisted_home_matching(table(spark, "listings", [*rows, *rows, {**home, **place}])),
-        [(id_, home_id, homes.count(home_id), id_ != home_id) for id_, home_id, _ in cases],
-    )
-
-
-def is_same_home(a: dict, b: dict) -> bool:
-    """The matching rule for two captures, of which ``b`` may have the longer title."""
+def test_price_quality_holds_with_very_many_towns(spark):
+    # Four listings in each of 30,000 towns, whose price levels lie up to 20 times apart.
+    level = "pmod(xxhash64(id div 4), 3000) / 1000 + pmod(xxhash64(id), 100) / 1000"
+    columns = ["id", "string(id div 4) AS city", f"50 * exp({level}) AS price"]
+    rows = spark.range(120_000).selectExpr(*columns)
+    held_out = price_prediction(conform(rows, LISTINGS)).where("held_out").toPandas()
+    logs = np.log(held_out.price)
+    error = (np.log(held_out.predicted_price) - logs).abs().mean()
+    assert error < 0.55 * (logs - logs.mean()).abs().mean()
 
-    def words(capture):
-        found = re.findall(r"[^\W_]+", (capture["name"] or "").lower())
-        return list(dict.fromkeys(word for word in found if word not in FILLER_WORDS))
 
-    def cells_apart(axis):
-        return abs(math.floor(a[axis] * CELLS_PER_DEGREE) - math.floor(b[axis] * CELLS_PER_DEGREE))
+def capture(id_, name, month, **differences):
+    """A capture of a made-up listing on the first of a month of 2020."""
+    home = dict(host_id=1, room_type="Entire home", latitude=30.2499, longitude=-97.75)
+    own = dict(id=id_, name=name, scraped_at=moment(f"2020-{month:02}-01"))
+    return home | own | differences
 
-    if a["kind"] != b["kind"] or max(map(cells_apart, ("latitude", "longitude"))) > 1:
-        return False
-    own, other = set(words(a)), words(b)
-    same_host = a["host_id"] is not None and a["host_id"] == b["host_id"]
-    if own == set(other):
-        return len(own) >= (1 if same_host else 3)
-    shortened = [other[1:], other[2:], other[:-1], other[:-2]]
-    return same_host and len(own) >= 3 and own in map(set, shortened)
 
-
-def test_relistings_equal_a_comparison_of_all_pairs(spark, data_dir):
-    captures = run_sql(
-        data_dir,
-        """SELECT id, name, host_id, lower(trim(room_type)) AS kind, latitude, longitude
-           FROM listings
-           WHERE id IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
-             AND NOT (latitude = 0 AND longitude = 0)""",
-    ).to_pylist()
-    homes = {capture["id"]: frozenset([capture["id"]]) for capture in captures}
-    for a, b in permutations(captures, 2):
-        if is_same_home(a, b):
-            merged = homes[a["id"]] | homes[b["id"]]
-            homes |= dict.fromkeys(merged, merged)
-
-    matched = relisted_home_matching(read_table(spark, data_dir, "listings"))
-    found = matched.where("home_listings > 1").groupBy("home_id").agg(F.collect_set("listing_id"))
-    expected = {home for home in homes.values() if len(home) > 1}
-    assert expected and {frozenset(ids) for _, ids in found.collect()} == expected
+def test_relisted_homes_are_matched_and_lookalikes_are_not(spark):
+    title, long_title = "Sunny loft with roof terrace", " ".join(f"w{n}" for n in range(3000))
+    # Each case is (first title, later title, how else the later one differs, whether they match).
+    cases = [
+        (title, "SUNNY LOFT, roof terrace", dict(latitude=30.2508, room_type=" entire home"), True),
+        (title, f"Just painted: {title}", {}, True),
+        (title, "Suny loft with roof terrace", {}, True),
+        (title, "Sunny loft with roof deck", {}, True),
+        ("Sunny loft", "Suny loft", {}, True),
+        (title, title, dict(host_id=2), True),
+        (f"{long_title} east", f"{long_title} west", {}, True),
+        ("Sunny loft", "Sunny cellar", {}, False),
+        (title, "Quiet barn with roof terrace", {}, False),
+        (title, title, dict(latitude=30.26), False),
+        (title, title, dict(room_type="Private room"), False),
+        (title, f"New! {title}", dict(host_id=3), False),
+        (title, title, dict(latitude=None), False),
+        (title, title, dict(scraped_at=moment("2020-02-01")), False),
+        (None, "", {}, False),
+        ("Cosy room", "Cosy room", dict(host_id=5), False),
+    ]
+    rows, expected = [capture(None, title, 1)], []
+    for n, (first, later, differences, matches) in enumerate(cases, start=1):
+        rows += [capture(n, first, month, longitude=n) for month in (1, 3, 3)]
+        rows.append(capture(-n, later, 6, longitude=n, **differences))
+        expected += [(n, n, 1 + matches, False), (-n, n if matches else -n, 1 + matches, matches)]
+    assert_same_rows(relisted_home_matching(table(spark, "listings", rows)), expected)
+
+
+def test_units_that_are_live_side_by_side_stay_apart(spark, recorded):
+    all_year = [capture(n, "Studio", month) for n in range(50) for month in (1, 12)]
+    tower = [capture(n, "Studio", 1 + n % 3, host_id=2) for n in range(1000, 7000)]
+    with recorded() as activity:
+        homes = relisted_home_matching(table(spark, "listings", all_year + tower))
+        sizes = rows_of(homes.where("NOT is_relisting").groupBy("home_listings").count())
+    assert_same_rows(sizes, [(1, 50), (3, 2000)])
+    assert activity.largest_task < 20 * len(tower)
+
+
+def test_precision_and_recall_on_planted_relistings(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeioubdgklmnprst", k=6)) for _ in range(60)]
+    rewrites = [
+        lambda title: [word.upper() for word in title],
+        lambda title: ["new", *title],
+        lambda title: [title[0][:-1], *title[1:]],
+        lambda title: [*title[:-1], rng.choice(words)],
+        lambda title: title[::-1],
+    ]
+    rows = []
+    for n in range(1, 1001):
+        title, site = rng.sample(words, 5), dict(host_id=n % 40, longitude=n % 20 / 100)
+        rows.append(capture(n, " ".join(title), rng.randint(1, 6), **site))
+        if n <= 300:
+            moved = dict(site, latitude=30.2499 + rng.uniform(-0.001, 0.001))
+            rewritten = " ".join(rng.choice(rewrites)(title))
+            rows.append(capture(-n, rewritten, rng.randint(7, 12), **moved))
+    links = rows_of(relisting_links(table(spark, "listings", rows)))
+    right = sum(later == -earlier for later, earlier, _ in links)
+    assert right >= 0.98 * len(links) and right >= 0.98 * 300
