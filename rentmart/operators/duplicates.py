@@ -53,15 +53,24 @@ def group_records(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def group_records_in_parts(df: DataFrame, keys: Sequence[str], part_size: int) -> DataFrame:
-    """Like ``group_records``, but spread a large key over numbered parts of about ``part_size``."""
-    large_keys = (
-        df.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / part_size).alias("parts"))
-        .where(F.col("parts") > 1)
+    """Like ``group_records``, but spread a large key over parts of about ``part_size`` records.
+
+    Each row has its ``part``, from 1, the key's number of ``parts`` and the key's whole
+    ``record_count``. Records are dealt to parts by hash, and a part that gets none has no row.
+    """
+    totals = df.groupBy(*keys).agg(F.count("*").alias("total"))
+    large_keys = totals.where(F.col("total") > part_size)
+    parts = F.coalesce(F.ceil(F.col("total") / part_size), F.lit(1))
+    record = F.struct(*[column for column in df.columns if column not in keys])
+    return (
+        join_null_safe(df, large_keys, keys, "left")
+        .withColumns({"part": F.pmod(F.xxhash64(*df.columns), parts) + 1, "parts": parts})
+        .groupBy(*keys, "part", "parts")
+        .agg(
+            F.coalesce(F.max("total"), F.count("*")).alias("record_count"),
+            F.sort_array(F.collect_list(record)).alias("records"),
+        )
     )
-    part = F.coalesce(F.pmod(F.xxhash64(*df.columns), "parts"), F.lit(0))
-    parted = join_null_safe(df, large_keys, keys, "left").select(*df.columns, part.alias("part"))
-    return group_records(parted, [*keys, "part"])
 
 
 def thin_copies(df: DataFrame) -> DataFrame:

@@ -159,6 +159,14 @@ def run_group_apartment_records(spark: SparkSession, data_dir: str) -> DataFrame
     return groups
 
 
+def run_group_apartment_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather and dump the mart rows of each host and listing, a large key in numbered parts."""
+    keyed = checkpoint(key_apartments(mart_rows(spark, data_dir, "apartment")))
+    parts = checkpoint(group_records_in_parts(keyed, APARTMENT_KEY, RECORDS_PER_DUMP_LINE))
+    dump_lines(parts, f"{new_workspace(spark)}/grouped")
+    return parts
+
+
 def _cleanse_in_scratch(
     spark: SparkSession, data_dir: str, name: str, limit: int | None = None
 ) -> DataFrame:
