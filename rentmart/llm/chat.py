@@ -1,6 +1,6 @@
 """Formatting conversations with typed content parts for training, all in Spark SQL.
 
-A turn is written as ``<s>[role]``, a line break, its parts in order, and ``</s>``. A visitor renders
+A turn is ``<s>[role]``, a line break, its parts in order, and ``</s>``. A visitor renders
 each part by its type. Text is escaped, so that no content can imitate a marker. An image, a sound
 or a document becomes a placeholder such as ``<|image|>``, recorded with its reference and with the
 number of tokens that the model will expand it to.

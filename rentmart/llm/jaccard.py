@@ -39,7 +39,7 @@ from rentmart.llm.texts import (
     text_bytes,
 )
 from rentmart.operators.components import connected_components, star_edges, with_component
-from rentmart.operators.joins import broadcast_if_small
+from rentmart.operators.joins import broadcast_if_small, join_back
 from rentmart.operators.ranking import with_running_total
 from rentmart.sources.workspace import checkpoint
 
@@ -84,7 +84,8 @@ class JaccardJoin:
         degrees = summaries.groupBy("representative").agg(F.sum("links").alias("links"))
         linked = checkpoint(with_component(degrees, "representative", summaries.drop("links")))
         names = linked.groupBy("component").agg(F.min("representative").alias("smallest"))
-        return members.join(linked.join(names, "component"), "representative", "left").select(
+        named = join_back(linked, names, ["component"])
+        return members.join(named, "representative", "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("smallest", "representative").alias("component_id"),
@@ -157,7 +158,7 @@ class JaccardJoin:
         sets, threshold = self._shingle_sets(block), self._threshold
         return {
             "n_shingles": [len(tokens) for tokens in sets],
-            "fingerprint": [xxhash.xxh128_digest(tokens) if len(tokens) else None for tokens in sets],
+            "fingerprint": [xxhash.xxh128_digest(own) if len(own) else None for own in sets],
             "parts": [_part_keys(tokens, threshold) for tokens in sets],
         }
 
@@ -192,7 +193,7 @@ def _merge_equal_sets(profiles: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first"), F.count("*").alias("size")
     )
     repeated = groups.where(F.col("size") > 1)
-    return profiles.join(repeated, "fingerprint", "left").select(
+    return join_back(profiles, repeated, ["fingerprint"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("first", "doc_id").alias("representative"),

@@ -3,7 +3,7 @@
 The index is partitioned by document, as search engines do it: each task sorts the postings of its
 own documents by term and writes them as one segment. Nothing is shuffled, and the commonest word is
 spread over all segments. A search starts from each phrase's rarest term, shifts that term's
-postings to where the phrase would begin, and intersects them with the other terms' shifted postings.
+postings to where the phrase would begin, and intersects them with those of the other terms.
 """
 
 from __future__ import annotations
@@ -117,8 +117,10 @@ def _postings_of(postings: DataFrame, wanted: DataFrame, column: str) -> DataFra
     return postings.join(values, column, "left_semi")
 
 
-def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
-    """A row for each candidate, term of its phrase, and posting close enough to the term's place."""
+def _intersect(
+    candidates: DataFrame, terms: DataFrame, postings: DataFrame, slack: int
+) -> DataFrame:
+    """A row for each candidate, term of its phrase, and posting near the term's place."""
     expected = F.col("start") + F.col("offset")
     stretches = F.sequence(*[F.floor((expected + shift) / STRETCH) for shift in (-slack, slack)])
     wanted = broadcast_if_small(terms.select("phrase_id", "offset", "term"))

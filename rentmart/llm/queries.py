@@ -126,7 +126,7 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     pieces = format_conversations(text_turns(conversations))
     piece = F.struct(F.isnull("first_turn"), "first_turn", "text", "loss_spans")
     wholes = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    losses = F.transform("pieces", lambda piece: text_under_loss(piece["text"], piece["loss_spans"]))
+    losses = F.transform("pieces", lambda piece: text_under_loss(piece.text, piece.loss_spans))
     formatted = F.array_join("pieces.text", "")
     read_back = wholes.select(
         "conv_id",

@@ -2,10 +2,10 @@
 
 The suffix array is built in shards, and only of suffixes at which a maximal repeat can begin:
 
-1. Each window of ``min_length`` bytes picks an *anchor*, its substring with the least hash, so equal
+1. Each window of ``min_length`` bytes picks an *anchor*, its substring of least hash, so equal
    windows pick equal anchors. Neighbouring windows with one anchor form a *segment*.
 2. A segment whose anchor the corpus holds once repeats nowhere. If all segments of an anchor follow
-   the same bytes, repeats pass through them but none begins there. The other anchors *open* repeats.
+   the same bytes, repeats pass through them but none begins there. Other anchors *open* repeats.
 3. From each opening segment a *slice* of text, as far as it may repeat, goes to its anchor's shard.
    There the suffixes are sorted, and the interval tree is scanned for maximal repeats.
 
@@ -40,7 +40,7 @@ from rentmart.llm.texts import (
     run_starts,
     text_blocks,
 )
-from rentmart.operators.joins import broadcast_if_small
+from rentmart.operators.joins import broadcast_if_small, join_back
 from rentmart.sources.workspace import checkpoint
 
 SHARD_BYTES = 4 << 20
@@ -87,7 +87,8 @@ class RepeatFinder:
         """
         texts = one_row_per_id(docs, "text")
         later = self._scan(texts, reach=0, all_occurrences=False)
-        spans = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+        span = F.struct("start", "length")
+        spans = later.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
         return map_texts(texts.join(spans, "doc_id", "left"), _cut_out, REMAINDERS, spans.columns)
 
     def _scan(self, texts: DataFrame, reach: int, all_occurrences: bool) -> DataFrame:
@@ -100,7 +101,8 @@ class RepeatFinder:
             return _Shard(rows, self.min_length).scan(all_occurrences, schema)
 
         schema = arrow_schema(FOUND)
-        found = checkpoint(self._with_shard(slices).groupBy("shard").applyInArrow(scan_shard, FOUND))
+        shards = self._with_shard(slices).groupBy("shard")
+        found = checkpoint(shards.applyInArrow(scan_shard, FOUND))
         settled = found.where(F.col("unsettled").isNull()).drop("unsettled")
         unsettled = found.where(F.col("unsettled").isNotNull())
         return settled.unionByName(self._across_shards(unsettled, all_occurrences))
@@ -114,7 +116,8 @@ class RepeatFinder:
             .where(F.col("n") > 1)
             .drop("n")
         )
-        segment = F.struct("first", "windows", F.when(F.col("opens"), F.col("anchor")).alias("anchor"))
+        opening = F.when(F.col("opens"), F.col("anchor")).alias("anchor")
+        segment = F.struct("first", "windows", opening)
         return (
             segments.join(broadcast_if_small(anchors), "anchor")
             .groupBy("doc_id")
@@ -134,7 +137,8 @@ class RepeatFinder:
 
         firsts = np.sort(np.concatenate([run_starts(least), block.bounds[:-1]]))
         rows = block.row_at(firsts)
-        stops = np.minimum(np.append(firsts[1:], len(least)), block.bounds[rows + 1] - self.min_length)
+        text_stops = block.bounds[rows + 1] - self.min_length
+        stops = np.minimum(np.append(firsts[1:], len(least)), text_stops)
         real = stops > firsts
         firsts, stops, rows = firsts[real], stops[real], rows[real]
 
@@ -204,8 +208,10 @@ class RepeatFinder:
             F.lit(self.min_length).alias("length"),
         )
         place = F.struct("doc_id", "start")
-        ends = windows.groupBy("repeat_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        repeated = windows.join(ends.where(F.col("first") != F.col("last")), "repeat_id")
+        ends = windows.groupBy("repeat_id").agg(
+            F.min(place).alias("first"), F.max(place).alias("last")
+        )
+        repeated = join_back(windows, ends.where(F.col("first") != F.col("last")), ["repeat_id"])
         wanted = repeated if all_occurrences else repeated.where(place != F.col("first"))
         return wanted.select(*windows.columns)
 
@@ -300,7 +306,8 @@ def _cut_out(block: TextBlock) -> Columns:
     starts, ends = starts[begins], ends[np.roll(begins, -1)]
 
     removed, rows = [[] for _ in range(len(block))], block.row_at(starts)
-    for row, start, end in np.c_[rows, starts - block.bounds[rows], ends - block.bounds[rows]].tolist():
+    origins = block.bounds[rows]
+    for row, start, end in np.c_[rows, starts - origins, ends - origins].tolist():
         removed[row].append((start, end))
     kept = []
     for row, cuts in enumerate(removed):

@@ -240,7 +240,8 @@ class _BlockWords:
         quoted = ((passed - before_text) % 2 == 1) & opened & closed
         addressed = any_near(ADDRESSING, CUE_WINDOW, CUE_WINDOW)
         reported = any_near(REPORTING, CUE_WINDOW, 0)
-        return np.select([quoted, addressed, reported], ["quoted", "addressed", "reported"], "plain")
+        cases = {"quoted": quoted, "addressed": addressed, "reported": reported}
+        return np.select(list(cases.values()), list(cases), "plain")
 
 
 class _Matcher:

@@ -42,7 +42,8 @@ def test_parts_become_ordered_placeholders(spark):
         {"type": "image", "uri": "cat.png", "width": 513, "height": 512},
         {"type": "audio", "uri": "purr.wav", "seconds": 2.1},
     ]
-    answered = [{"text": "A"}, {"type": "document", "uri": "vet.pdf"}, {"type": "map"}, {"text": "B"}]
+    attached = [{"type": "document", "uri": "vet.pdf"}, {"type": "map"}]
+    answered = [{"text": "A"}, *attached, {"text": "B"}]
     rows = [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, None, None)]
     result = format_conversations(spark.createDataFrame(rows, TURNS))
     (row,) = result.collect()
@@ -91,7 +92,8 @@ def test_long_and_tied_conversations_are_cut_into_bounded_pieces(spark):
     rows += [(3, 0, "user", "b"), (3, 0, "user", "a")]
     turns = text_turns(spark.createDataFrame(rows, CONVERSATIONS))
     pieces = format_conversations(turns, turns_per_piece=8).collect()
-    assert sorted((row.conv_id, row.n_turns) for row in pieces) == [(1, 8)] * 5 + [(2, 1)] * 40 + [(3, 2)]
+    sizes = sorted((row.conv_id, row.n_turns) for row in pieces)
+    assert sizes == [(1, 8)] * 5 + [(2, 1)] * 40 + [(3, 2)]
     assert [row.text for row in pieces if row.conv_id == 3] == ["<s>[user]\na</s><s>[user]\nb</s>"]
 
 

@@ -67,9 +67,10 @@ def test_proximity_matches_carry_their_distance(spark, tmp_path):
 
 def test_query_on_the_sample(spark, sample_dir):
     items = sample_texts(sample_dir, "benchmark", "item_id").items()
+    report = plain_report(sample_texts(sample_dir), items)
     expected = {
         key: (n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), flag)
-        for key, (n_words, n_hit, ids, flag) in plain_report(sample_texts(sample_dir), items).items()
+        for key, (n_words, n_hit, ids, flag) in report.items()
     }
     result = run_benchmark_contamination(spark, sample_dir)
     assert by_id(result, "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == expected

@@ -30,7 +30,8 @@ def shingles(text, width):
 
 def plain_links(sets, similarity):
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2))
-    return {(a, b) for a, b, n in overlaps if n and n >= similarity * (len(sets[a]) + len(sets[b]) - n)}
+    unions = ((a, b, n, len(sets[a]) + len(sets[b]) - n) for a, b, n in overlaps if n)
+    return {(a, b) for a, b, overlap, union in unions if overlap >= similarity * union}
 
 
 def plain_components(texts, width, similarity):
@@ -49,7 +50,8 @@ def copied_texts():
     for length in (4, 9, 12, 20, 30, 47, 60, 100, 200, 400):
         chain = [prose(rng, length)]
         for _ in range(12):
-            chain.append(edited(rng, chain[-1], 1) if length > 40 else f"{chain[-1]} {prose(rng, 1)}")
+            last = chain[-1]
+            chain.append(edited(rng, last, 1) if length > 40 else f"{last} {prose(rng, 1)}")
         texts += chain + [chain[0].upper()]
     star, footer = prose(rng, 150), prose(rng, 60)
     texts += [edited(rng, star, rng.randrange(6)) for _ in range(120)]

@@ -24,7 +24,8 @@ def described(spark, n):
         (key, source, "en" if rng.random() < (0.8 if source == "web" else 0.4) else "de")
         for key, source in enumerate(sources)
     ]
-    return spark.createDataFrame([(*r, rng.randrange(3), rng.randrange(500)) for r in rows], DESCRIBED)
+    sized = [(*row, rng.randrange(3), rng.randrange(500)) for row in rows]
+    return spark.createDataFrame(sized, DESCRIBED)
 
 
 def test_sample_meets_all_marginals(spark):
@@ -74,7 +75,7 @@ def test_unsettled_raking_is_reported(spark):
 
 def test_topics_follow_vocabulary(spark):
     rng = random.Random(5)
-    themed = [" ".join(f"theme{n % 6}{word}" for word in prose(rng, 400).split()) for n in range(60)]
+    themed = [" ".join(f"theme{n % 6}{w}" for w in prose(rng, 400).split()) for n in range(60)]
     texts = themed + ODD_TEXTS + [prose(rng, 200_000)]
     got = by_id(describe_documents(documents(spark, texts)), "topic", "n_tokens")
     assert [got[key][1] for key in range(len(texts))] == [len(words_of(text)) for text in texts]

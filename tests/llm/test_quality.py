@@ -58,11 +58,13 @@ def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark):
         for origin, (bad, good) in hosts.items()
         for text in ["short"] * bad + [numbered(0, 30)] * good
     ]
-    docs = spark.createDataFrame([(None, *row) for row in rows], "doc_id long, url string, text string")
+    columns = "doc_id long, url string, text string"
+    docs = spark.createDataFrame([(None, *row) for row in rows], columns)
     result = judge_documents(docs, origin="url").collect()
     assert len(result) == len(rows)
     kept = Counter(row.host for row in result if row.kept)
-    assert (kept["spam.test"], kept["unlucky.test"], kept[None], kept["good2.test"]) == (0, 1, 1, 30)
+    assert (kept["spam.test"], kept["unlucky.test"], kept[None]) == (0, 1, 1)
+    assert kept["good2.test"] == 30
     assert {row.host for row in result if row.host_blocked} == {"spam.test"}
 
 

@@ -66,8 +66,9 @@ def test_removal_matches_remembering_every_window(spark, length, shard_bytes):
     if shard_bytes > 1 << 20:
         long = prose(random.Random(1), 100_000)
         texts += [long, long[1000:]]
-    result = RepeatFinder(length, shard_bytes).remove_repeats(with_stray_rows(documents(spark, texts)))
-    got = {row.doc_id: (row.n_bytes, list(map(tuple, row.removed)), row.kept) for row in result.collect()}
+    docs = with_stray_rows(documents(spark, texts))
+    result = RepeatFinder(length, shard_bytes).remove_repeats(docs).collect()
+    got = {row.doc_id: (row.n_bytes, list(map(tuple, row.removed)), row.kept) for row in result}
     assert got == plain_removal(dict(enumerate(texts)), length)
 
 
@@ -97,5 +98,6 @@ def test_query_on_the_sample(spark, sample_dir):
 
 @pytest.mark.parametrize("texts", [[], [None, "short", "short"]])
 def test_corpora_without_windows(spark, texts):
-    got = by_id(RepeatFinder().remove_repeats(documents(spark, texts)), "n_bytes", "removed", "kept")
+    result = RepeatFinder().remove_repeats(documents(spark, texts))
+    got = by_id(result, "n_bytes", "removed", "kept")
     assert got == plain_removal(dict(enumerate(texts)), 100)

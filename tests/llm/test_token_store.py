@@ -38,7 +38,8 @@ def test_pieces_encode_as_the_whole_text_does(name):
     rng = random.Random(7)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(30))) for _ in range(5000)]
     block = TextBlock.of(pa.record_batch({"text": [text.encode() + END_BYTE for text in texts]}))
-    encoder, expected = BlockEncoder(Path(tokenizer_file(name)).read_text(), 0), plain_ids(texts, name)
+    encoder = BlockEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), 0)
+    expected = plain_ids(texts, name)
     for _ in ("first sight", "remembered"):
         ids, counts = encoder.encode(block)
         assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
@@ -86,7 +87,8 @@ def test_query_on_the_sample(spark, sample_dir):
     texts = dict(sorted(sample_texts(sample_dir).items()))
     ids = plain_ids(texts.values())
     starts = np.cumsum([0, *map(len, ids)])
-    expected = {k: (at, len(own), zlib.crc32(packed(own))) for k, at, own in zip(texts, starts, ids)}
+    digests = [(start, len(own), zlib.crc32(packed(own))) for start, own in zip(starts, ids)]
+    expected = dict(zip(texts, digests, strict=True))
     assert by_id(run_token_grammar(spark, sample_dir), "start", "n_tokens", "ids_crc32") == expected
 
 

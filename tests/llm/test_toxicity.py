@@ -52,7 +52,8 @@ def test_misspellings_are_caught_and_quotations_spared(spark):
         "nitwick oak loaf outwit": (None, False),
     }
     got = by_id(score_toxicity(documents(spark, list(cases)), LEXICON), "score", "hits")
-    verdicts = [(hits[0].context if hits else None, s >= 0.7) for _, (s, hits) in sorted(got.items())]
+    in_order = map(got.get, range(len(cases)))
+    verdicts = [(hits[0].context if hits else None, score >= 0.7) for score, hits in in_order]
     assert verdicts == list(cases.values())
     assert list(map(tuple, got[0][1])) == [("nitwit", 9, 15, 0, "plain")]
     assert got[4][0] > got[0][0] > got[1][0]
