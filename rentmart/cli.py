@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 
 from rentmart.operators.keys import measure_primary_key
 from rentmart.plans.cleansing import CLEANSING_JOBS, cleanse
+from rentmart.plans.detection import load_detected_types, load_files
 from rentmart.plans.refresh import open_warehouse, refresh_warehouse
+from rentmart.plans.stored import answer
 from rentmart.registry import named_queries
 from rentmart.schemas import INPUT_TABLES
 from rentmart.session import open_session
-from rentmart.sources.csv import load_csv
 from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table
-from rentmart.sources.warehouse import MART, STAGING, Warehouse
+from rentmart.sources.warehouse import MART, Warehouse
 from rentmart.streaming.staging import StagingStream
 
 
@@ -48,7 +49,10 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--landing", required=True, help="folder to put the CSV files in")
 
     refresh = command("refresh", _refresh, in_warehouse=True)
-    refresh.add_argument("--landing", required=True, help="folder of delivered CSV files")
+    refresh.add_argument("--landing", help="folder of CSV files, unless watch loads them")
+
+    detect = command("detect", _detect, in_warehouse=True)
+    detect.add_argument("--landing", required=True, help="folder of delivered CSV files")
 
     watch = command("watch", _watch, in_warehouse=True)
     watch.add_argument("--landing", required=True, help="folder of delivered CSV files")
@@ -60,14 +64,16 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, in_warehouse=True)
     load.add_argument("table", help="name of the new staging table")
-    load.add_argument("--csv", required=True, help="a CSV file, or a folder of files of one layout")
-    load.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
+    load.add_argument("--csv", required=True, help="a CSV file, or a folder of them")
 
     command("sql", _sql, in_warehouse=True).add_argument("statement")
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of input tables")
+    tables = query.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data", help="folder of input tables")
+    tables.add_argument("--warehouse", help="folder of a refreshed warehouse")
+    query.add_argument("--prefix", default="rentmart", help="start of the warehouse's namespaces")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
 
     command("list", _list)
@@ -107,8 +113,12 @@ def _load(options: argparse.Namespace) -> DataFrame:
     """Load a CSV file of any layout into a staging table of its own, detecting the types."""
     if options.table.lower() in INPUT_TABLES:
         raise SystemExit(f"The staging table {options.table} is filled from the landing folder")
-    rows = load_csv(open_session(), options.csv, options.multiline)
-    return _warehouse(options).save(STAGING, options.table, rows)
+    return load_files(_warehouse(options), options.csv, options.table)
+
+
+def _detect(options: argparse.Namespace) -> DataFrame:
+    """Load the landed files into a table per entity and market, with detected types."""
+    return load_detected_types(_warehouse(options), options.landing)
 
 
 def _sql(options: argparse.Namespace) -> DataFrame:
@@ -118,8 +128,12 @@ def _sql(options: argparse.Namespace) -> DataFrame:
 
 
 def _query(options: argparse.Namespace) -> DataFrame | None:
-    """Run a named query on a folder of input tables."""
-    result = named_queries()[options.name](open_session(), options.data)
+    """Run a named query on a folder of input tables, or on a warehouse."""
+    if options.data:
+        result = named_queries()[options.name](open_session(), options.data)
+    else:
+        open_warehouse(_warehouse(options))
+        result = answer(_warehouse(options), options.name)
     if options.output is None:
         return result
     result.write.parquet(options.output)

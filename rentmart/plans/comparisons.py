@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.arithmetic import correlation, spread
-from rentmart.functions.dates import month_start, utc_date
+from rentmart.functions.arithmetic import correlation, slope, spread
+from rentmart.functions.dates import month_start, utc_date, year_of
 from rentmart.operators.joins import join_as_of
 from rentmart.plans.current import current_listings
 from rentmart.plans.housing import monthly_means, positive_readings
 from rentmart.plans.mart import mart_rows
+from rentmart.plans.reports import report
 from rentmart.sources.tables import read_table, read_tables
 from rentmart.sources.workspace import checkpoint
 
-# A correlation needs this many months, and figures that move by at least this many dollars.
-MIN_SHARED_MONTHS = 3
+# A correlation needs this many points, and figures that move by at least this much.
+MIN_POINTS = 3
 MIN_MOVEMENT = 0.000001
 
 
@@ -57,8 +58,7 @@ def short_long_term_correlation(
         .agg((F.sum("price_sum") / F.sum("prices")).alias("price"))
     )
     rents = monthly_means(positive_readings(longrent, "rental"), "rental")
-    both_move = F.least(spread("price"), spread("rental")) >= MIN_MOVEMENT
-    is_meaningful = (F.count("*") >= MIN_SHARED_MONTHS) & both_move
+    is_meaningful = _can_correlate("price", "rental")
     return (
         nightly.join(rents, ["city", "month_start"])
         .groupBy("city")
@@ -69,6 +69,40 @@ def short_long_term_correlation(
     )
 
 
+def demand_vs_rent_growth(
+    listings: DataFrame, reviews: DataFrame, longrent: DataFrame
+) -> DataFrame:
+    """Per year, across cities: how the rise in rent goes with the growth in short-stay demand.
+
+    A city's demand is its listings' days with a review, and its growth is the logarithm of the
+    ratio between two years. A city counts if it has demand and a positive rent in both.
+    """
+    demand = (
+        reviews.where(F.isnotnull("date"))
+        .groupBy("listing_id", year_of("date").alias("year"))
+        .agg(F.count_distinct("date").alias("days"))
+        .join(current_listings(listings).select("listing_id", "city"), "listing_id")
+        .groupBy("city", "year")
+        .sum("days")
+    )
+    rent, is_meaningful = "percent_rent_increase", _can_correlate("growth", "percent_rent_increase")
+    return (
+        report("rent_increase", longrent=longrent)
+        .where("rent1 > 0 AND rent2 > 0")
+        .join(demand.toDF("city1", "year1", "demand1"), ["city1", "year1"])
+        .join(demand.toDF("city1", "year2", "demand2"), ["city1", "year2"])
+        .withColumn("growth", F.log(F.col("demand2") / F.col("demand1")))
+        .groupBy(F.col("year2").alias("year"))
+        .agg(
+            F.count("*").alias("cities"),
+            F.avg("growth").alias("avg_demand_growth"),
+            F.avg(rent).alias("avg_rent_increase"),
+            F.when(is_meaningful, correlation("growth", rent)).alias("correlation"),
+            F.when(is_meaningful, slope(rent, "growth")).alias("slope"),
+        )
+    )
+
+
 def breakeven_nights(listings: DataFrame, longrent: DataFrame) -> DataFrame:
     """The nights a listing must sell a month to earn the rent in force when it was captured."""
     rents = (
@@ -100,3 +134,13 @@ def run_breakeven_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many nights a month each listing needs to match its city's long-term rent."""
     listings = read_table(spark, data_dir, "listings")
     return breakeven_nights(listings, mart_rows(spark, data_dir, "longrent"))
+
+
+def run_demand_vs_rent_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test year by year whether rent rose faster where reviews of short stays grew faster."""
+    listings, reviews = read_tables(spark, data_dir, "listings", "listing_reviews")
+    return demand_vs_rent_growth(listings, reviews, mart_rows(spark, data_dir, "longrent"))
+
+
+def _can_correlate(x: str, y: str) -> Column:
+    return (F.count("*") >= MIN_POINTS) & (F.least(spread(x), spread(y)) >= MIN_MOVEMENT)

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.dates import month_start
-from rentmart.operators.days import overlay_packed, pack_greatest, unpack_days
+from rentmart.functions.dates import month_start, utc_date
+from rentmart.operators.days import overlay_packed, pack_greatest, previous_packed, unpack_days
 from rentmart.operators.ranking import top_per_group
 from rentmart.operators.runs import consecutive_days
 from rentmart.plans.current import current_listings, latest_nights, stated_nights
@@ -41,6 +41,31 @@ def blocked_stretches(calendar: DataFrame) -> DataFrame:
     return runs.toDF("listing_id", "first_night", "last_night", "nights")
 
 
+def booking_lead_times(calendar: DataFrame) -> DataFrame:
+    """Each time that a night was open in one capture and blocked in the next.
+
+    The booking was made between ``last_open_at`` and ``blocked_at``, so it came at least
+    ``lead_days`` and at most ``max_lead_days`` before the night. Captures are compared while still
+    packed, and only the bookings are unpacked.
+    """
+    captures = pack_greatest(stated_nights(calendar), ["listing_id", "scraped_at"], "state")
+    booked = "(now, before) -> if(now & 1 = 0 AND before & 1 = 1, shiftright(before, 1), NULL)"
+    bookings = (
+        captures.withColumn("earlier", previous_packed(["listing_id"], "state", "scraped_at"))
+        .where(F.array_max("earlier").isNotNull())
+        .withColumn("open_at", F.expr(f"zip_with(state, earlier, {booked})"))
+    )
+    last_open_at = F.timestamp_micros("open_at")
+    return unpack_days(bookings, ["listing_id", "scraped_at"], "open_at").select(
+        "listing_id",
+        "date",
+        last_open_at.alias("last_open_at"),
+        F.col("scraped_at").alias("blocked_at"),
+        F.datediff("date", utc_date("scraped_at")).cast("long").alias("lead_days"),
+        F.datediff("date", utc_date(last_open_at)).cast("long").alias("max_lead_days"),
+    )
+
+
 def blocked_night_prices(calendar: DataFrame) -> DataFrame:
     """(listing_id, date, price) for each blocked night: the highest of its latest prices, or 0."""
     # Among simultaneous captures, an available one outbids any price, and any price beats none.
@@ -84,6 +109,11 @@ def run_blocked_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocked_stretches(read_table(spark, data_dir, "listing_calendar"))
 
 
+def run_booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the nights that turn from open to blocked, and how far ahead that happens."""
+    return booking_lead_times(read_table(spark, data_dir, "listing_calendar"))
+
+
 def run_top_hosts_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each market's ten hosts with the highest estimated revenue."""
     return top_hosts_by_revenue(*read_tables(spark, data_dir, "listings", "listing_calendar"))

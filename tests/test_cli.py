@@ -25,14 +25,17 @@ def test_from_deliveries_to_a_trial_run(spark, odd_dir, tmp_path, capsys):
     main(["sql", statement, *warehouse, "--prefix", "analyst"])
     assert "Rent in Austin" in capsys.readouterr().out
 
+    main(["query", "calendar_occupancy", *warehouse, "--prefix", "planner"])
+    assert "2020-06-01" in capsys.readouterr().out
+
     main(["cleanse", "host", "--limit", "1", *warehouse, "--prefix", "second_session"])
     assert spark.table("second_session_cleansed.host_trial").count() == 1
 
 
 def test_a_file_of_any_layout_is_loaded_with_detected_types(spark, tmp_path):
-    (tmp_path / "permits.csv").write_text('id,issued,note\n1,2020-01-31,"two\nlines"\n')
+    (tmp_path / "permits.csv").write_text('ID,fee,open,issued,note\n1,"$1,200",t,2020-01-31,"a\nb"')
     warehouse = ["--warehouse", f"{tmp_path}/warehouse", "--prefix", "one_off"]
-    main(["load", "permits", "--csv", f"{tmp_path}/permits.csv", "--multiline", *warehouse])
+    main(["load", "permits", "--csv", f"{tmp_path}/permits.csv", *warehouse])
     permits = spark.table("one_off_staging.permits")
-    assert permits.dtypes == [("id", "int"), ("issued", "date"), ("note", "string")]
-    assert permits.first().note == "two\nlines"
+    assert [kind for _, kind in permits.dtypes] == ["bigint", "double", "boolean", "date", "string"]
+    assert tuple(permits.drop("issued").first()) == (1, 1200.0, True, "a\nb")

@@ -13,9 +13,11 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rentmart.operators.components import connected_components
+from rentmart.operators.closest import closest_candidates
+from rentmart.operators.components import connected_components, star_edges
 from rentmart.operators.days import distinct_days
 from rentmart.operators.duplicates import group_records_in_parts
+from rentmart.operators.joins import join_as_of
 from rentmart.operators.keys import measure_foreign_key, measure_primary_key
 from rentmart.operators.nearest import nearest_neighbours
 from rentmart.operators.ranking import (
@@ -27,7 +29,7 @@ from rentmart.operators.ranking import (
 from rentmart.operators.runs import value_periods
 from tests.support import assert_same_rows, day, moment, physical_plan, rows_of, settings
 
-a_few = examples(max_examples=6, deadline=None, database=None, derandomize=True)
+a_few = examples(max_examples=6, deadline=None, derandomize=True)
 dates = st.dates(day("1969-09-01"), day("1970-04-01"))
 numbers = st.lists(
     st.sampled_from([-1e9, -2.5, 0.0, 1e-9, 50.0, 50.001]) | st.floats(-1e6, 1e6), min_size=5
@@ -70,7 +72,9 @@ def test_a_large_group_is_dumped_in_parts_and_whole(spark):
     parts = group_records_in_parts(spark.createDataFrame(rows, "k int, v int"), ["k"], 30).collect()
     assert Counter((part.k, record.v) for part in parts for record in part.records) == Counter(rows)
     assert Counter(part.k for part in parts) == {None: 10, 1: 1}
-    assert max(part.record_count for part in parts) < 60
+    assert max(len(part.records) for part in parts) < 60
+    labels = {(part.k, part.part, part.parts, part.record_count) for part in parts}
+    assert labels == {(1, 1, 1, 2), *[(None, number, 10, 300) for number in range(1, 11)]}
 
 
 def test_value_periods_within_and_across_hours(spark):
@@ -161,3 +165,45 @@ def test_nearest_neighbours_in_a_dense_row_that_is_numbered_in_order(spark, monk
     row = [(n, "a", 30.25 + n * 4.1e-8, -97.75 + n % 3 * 1e-8) for n in range(400)]
     one_spot = [(400 + n, "a", 30.250005, -97.75) for n in range(30)]
     assert_nearest(spark, row + one_spot, 5, 1000)
+
+
+def test_closest_candidates_among_crowds_and_outliers(spark):
+    rng = random.Random(8)
+
+    def scatter(first_id, count):
+        spreads = rng.choices([0, 1e-5, 1e-2, 50], k=count)
+        return [
+            (first_id + n, n % 2, 30 + rng.uniform(-s, s), -97 + rng.uniform(-s, s))
+            for n, s in enumerate(spreads)
+        ]
+
+    def metres(a, b):
+        y1, x1, y2, x2 = map(math.radians, (*a[2:], *b[2:]))
+        north, east = math.sin((y2 - y1) / 2), math.sin((x2 - x1) / 2)
+        h = north**2 + math.cos(y1) * math.cos(y2) * east**2
+        return math.floor(2 * 6_371_000 * math.asin(math.sqrt(h)) + 0.5)
+
+    points, candidates = scatter(0, 200), scatter(1000, 600)
+    schema = "id long, group int, latitude double, longitude double"
+    found = closest_candidates(*[spark.createDataFrame(r, schema) for r in (points, candidates)])
+    best = [min((metres(p, c), c[0], p[0]) for c in candidates if c[1] == p[1]) for p in points]
+    assert_same_rows(found, [row[::-1] for row in best])
+
+
+def test_joins_on_a_hot_key_spread_without_broadcasts(spark, recorded):
+    count = 90_000
+    rows = spark.range(count, numPartitions=16).selectExpr(
+        "xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS key", "make_date(2020, 1, id % 3 + 1) AS date"
+    )
+    readings = spark.range(1).selectExpr("id AS key", "DATE '2019-01-01' AS read_on", "1 AS value")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, scaled_down), recorded() as activity:
+        assert len(rows_of(star_edges(rows, ["key"], "id"))) == count // 3
+        assert len(rows_of(join_as_of(rows, readings, "key", "date", "read_on"))) == count
+    assert activity.largest_task < count / 6

@@ -3,30 +3,36 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rentmart.plans import refresh
+from rentmart.plans import refresh, staging
 from rentmart.plans.integrity import check_cleansed_tables
+from rentmart.plans.stored import STANDING_QUERIES, run_query_stored_warehouse
 from rentmart.registry import plain_sql
 from rentmart.schemas import ENTITIES, INPUT_TABLES
 from rentmart.sources.landing import land_deliveries
 from rentmart.sources.tables import read_table
 from rentmart.sources.warehouse import CLEANSED, MART, REPORT, Warehouse
 from tests import plain_csv
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql, stop_once, table, write_tables
 
 SQL_NAMES = {MART: "mart_{}", CLEANSED: "{}_job", REPORT: "report_{}"}
 
 
-def expected_counts(data_dir, folder):
-    """Parse the deliveries in plain Python, and count each object's plain SQL over those rows."""
+def staged_by_hand(data_dir, folder):
+    """A data folder with the deliveries' rows, parsed in plain Python."""
     staged = {
         entity.table: [
-            row
+            {**row, "scraped_at": row["delivered_at"]}
             for row in plain_csv.staged_rows(data_dir, entity.name)
             if row["market"] is not None or "market" not in INPUT_TABLES[entity.table].names
         ]
         for entity in ENTITIES.values()
     }
-    staged_dir, sql = write_tables(folder, **staged), plain_sql()
+    return write_tables(folder, **staged)
+
+
+def expected_counts(data_dir, folder):
+    """Count each object's plain SQL over the deliveries' rows."""
+    staged_dir, sql = staged_by_hand(data_dir, folder), plain_sql()
     sql["mart_cities"] = "VALUES ('Austin'), ('Boston'), ('LA')"
     return [
         (layer, name, len(run_sql(staged_dir, sql[SQL_NAMES[layer].format(name)])))
@@ -69,6 +75,50 @@ def test_refresh_resumes_and_redoes_only_what_is_out_of_date(spark, odd_dir, tmp
     assert_same_rows(refresh.refresh_warehouse(resumed, landing), expected)
     assert {file.parts[1] for file in data_files(root) ^ complete} == {"rent_series", "longrent"}
 
+    def fail_while_writing(warehouse, staged, name):
+        warehouse.save(MART, name, warehouse.read(MART, name).where("raise_error('full') IS NULL"))
+
+    land_deliveries(deliveries.withColumn("file_id", F.col("file_id") + 200), landing)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="full"):
+        patch.setattr(refresh, "build_mart_table", fail_while_writing)
+        refresh.refresh_warehouse(resumed, landing)
+    assert_same_rows(refresh.published_row_counts(resumed), expected)
+    refresh.open_warehouse(reopened := Warehouse(spark, str(root), "reopened"))
+    assert_same_rows(refresh.published_row_counts(reopened), expected)
+    assert len(reopened.superseded_folders(MART, "longrent")) == 1
+
+
+def test_only_new_files_are_opened_also_after_a_stop(spark, warehouse, recorded, monkeypatch):
+    def deliver(*ids):
+        files = [dict(file_id=n, entity="reviews", content=f"listing_id\n{n}") for n in ids]
+        return land_deliveries(table(spark, "csv_deliveries", files), warehouse.folder("landing"))
+
+    def load(landing):
+        return staging.load_entity(warehouse, landing, ENTITIES["reviews"]).select("listing_id")
+
+    load(deliver(*range(5)))
+    for file in Path(warehouse.folder("landing").removeprefix("file:")).rglob("*.csv"):
+        file.write_text("listing_id\n-1")
+    stop_once(monkeypatch, staging, "write_staged", afterwards=True)
+    with pytest.raises(InterruptedError):
+        load(landing := deliver(5))
+    with recorded() as activity:
+        loaded = load(landing)
+    assert_same_rows(loaded, [(n,) for n in range(6)])
+    # Six names, five rows of the ledger and one file are read; its header and record are written.
+    assert (activity.rows_read, activity.rows_written) == (6 + 5 + 1, 2)
+
+
+def test_standing_queries_are_answered_from_the_csv_files(spark, data_root, tmp_path):
+    data_dir, expected = f"{data_root}/sf0.01", []
+    staged_dir, sql = staged_by_hand(data_dir, tmp_path), plain_sql()
+    for name, keys in STANDING_QUERIES.items():
+        for row in run_sql(staged_dir, sql[name]).to_pylist():
+            key = [None if (value := row.pop(key)) is None else str(value) for key in keys] + [None]
+            expected += [(name, *key[:2], m, v if v is None else float(v)) for m, v in row.items()]
+    assert "calendar_occupancy" in {row[0] for row in expected}
+    assert_same_rows(run_query_stored_warehouse(spark, data_dir), expected)
+
 
 def test_a_mistyped_landing_folder_empties_nothing(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
