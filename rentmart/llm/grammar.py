@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -27,19 +26,13 @@ class Grammar:
     lengths: np.ndarray
     sequence: np.ndarray
 
-    @cached_property
-    def _widths(self) -> np.ndarray:
-        return np.concatenate([np.ones(self.terminals, np.int32), self.lengths.astype(np.int32)])
-
-    @cached_property
-    def _bounds(self) -> np.ndarray:
-        return bounds_of(self._widths.take(self.sequence))
-
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Only rules that overlap them are expanded."""
-        first = np.searchsorted(self._bounds, start, side="right") - 1
-        last = np.searchsorted(self._bounds, stop)
-        symbols, places = self.sequence[first:last], self._bounds[first:last] - start
+        widths = np.concatenate([np.ones(self.terminals, np.int32), self.lengths.astype(np.int32)])
+        bounds = bounds_of(widths.take(self.sequence))
+        first = np.searchsorted(bounds, start, side="right") - 1
+        last = np.searchsorted(bounds, stop)
+        symbols, places = self.sequence[first:last], bounds[first:last] - start
         ids = np.empty(stop - start, "<u4")
         while len(ids) and len(symbols):
             # Every symbol is written to its first place, where a rule's left half replaces it.
@@ -47,7 +40,7 @@ class Grammar:
             inner = np.flatnonzero(symbols >= self.terminals)
             symbols = self.rules.take(symbols[inner] - self.terminals, axis=0).ravel()
             places = places[inner].repeat(2)
-            places[1::2] += self._widths.take(symbols[::2])
+            places[1::2] += widths.take(symbols[::2])
             if len(inner):
                 wanted = slice(int(places[1] <= 0), len(places) - int(places[-1] >= len(ids)))
                 symbols, places = symbols[wanted], places[wanted]

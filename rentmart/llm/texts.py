@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -159,6 +161,19 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def broadcast_with_code(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of this package to executors that may not have the package."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(model)))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    pickled: bytes
+
+    def __reduce__(self):
+        return pickle.loads, (self.pickled,)
+
+
 def text_bytes(end: bytes = b"\n") -> Column:
     """The column ``text`` as ``TextBlock`` expects it: null is empty, invalid UTF-8 is U+FFFD."""
     valid = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from rentmart.concurrency import full_width
 from rentmart.llm.corpus import one_row_per_id
 from rentmart.llm.grammar import Grammar, compress
-from rentmart.llm.texts import Columns, TextBlock, binary_values, bounds_of, map_texts
+from rentmart.llm.texts import (
+    Columns,
+    TextBlock,
+    binary_values,
+    bounds_of,
+    broadcast_with_code,
+    map_texts,
+)
 from rentmart.llm.tokenizing import END_BYTE, BlockEncoder
 from rentmart.operators.ranking import with_running_total
 
@@ -69,7 +76,7 @@ class TokenStore:
         store = cls(docs.sparkSession, path)
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         # A worker keeps a broadcast value between tasks, and with it the pieces it has encoded.
-        encoder = store.spark.sparkContext.broadcast(BlockEncoder(definition, end_id))
+        encoder = broadcast_with_code(store.spark, BlockEncoder(definition, end_id))
 
         def to_shard(block: TextBlock) -> Columns:
             ids, counts = encoder.value.encode(block)

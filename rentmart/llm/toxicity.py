@@ -23,6 +23,7 @@ from rentmart.llm.texts import (
     TextBlock,
     binary_values,
     bounds_of,
+    broadcast_with_code,
     flat_values,
     map_texts,
     owners,
@@ -82,7 +83,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     A null or empty text scores the base rate. Repeated rows and rows without an id are scored like
     any other. Only the text enters a score, and nothing is shuffled.
     """
-    matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(lexicon))
+    matcher = broadcast_with_code(docs.sparkSession, _Matcher(lexicon))
     return map_texts(
         docs, lambda block: matcher.value.score(block), SCORES, block_bytes=WORD_BLOCK_BYTES
     )
