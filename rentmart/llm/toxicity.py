@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmart.llm.levenshtein import NO_TERM, LexiconTrie
@@ -30,12 +30,14 @@ from rentmart.llm.texts import (
     run_starts,
 )
 from rentmart.operators.joins import broadcast_if_small
+from rentmart.operators.ranking import top_per_group
 from rentmart.sources.workspace import checkpoint
 
 WORD_BLOCK_BYTES = 2 << 20
 LONGEST_TERM = 40
 # A word's toxic rate starts from the corpus's, as if seen in so many documents.
 PRIOR_DOCUMENTS = 2
+VOTES_PER_DOCUMENT = 3
 # What a misspelling is worth, as a share of its term's strength, before any has been seen.
 PRIOR_MISSPELLING = 0.8
 
@@ -95,8 +97,9 @@ def learn_lexicon(
     """Learn from every document that ``labels`` (doc_id, toxic 0 or 1) covers.
 
     Words whose shrunk toxic rate reaches ``min_strength`` are candidates. Each toxic document then
-    votes for its strongest one, which keeps out words that only ride along with real terms, as all
-    words of a much copied text do. The lexicon holds the ``max_terms`` with the most votes.
+    votes for its strongest few, and a term must win somewhere or be runner-up to different winners.
+    That keeps out words that only ride along with a real term, as all words of a much copied text
+    do. The lexicon holds the ``max_terms`` with the most votes.
     Null labels are ignored, and of an id's several labels the highest counts.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -109,18 +112,26 @@ def learn_lexicon(
     strength = (F.col("toxic") + PRIOR_DOCUMENTS * toxic_rate) / (F.col("docs") + PRIOR_DOCUMENTS)
     vocabulary = checkpoint(_count_words(labelled, folding).withColumn("strength", strength))
     candidates = vocabulary.where(F.col("strength") >= max(min_strength, (1 + toxic_rate) / 2))
+    holdings = _words_by_document(labelled.where("is_toxic"), folding).join(
+        broadcast_if_small(candidates.select("word", "strength")), "word"
+    )
+    strongest_first = [F.desc("strength"), "word"]
     votes = checkpoint(
-        _words_by_document(labelled.where("is_toxic"), folding)
-        .join(broadcast_if_small(candidates.select("word", "strength")), "word")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("strength", "word")).alias("best"))
-        .select("best.*")
+        top_per_group(holdings, ["doc_id"], strongest_first, VOTES_PER_DOCUMENT).withColumn(
+            "winner", F.min_by("word", "rank").over(Window.partitionBy("doc_id"))
+        )
+    )
+    convinces = (F.min("rank") == 1) | (F.min("winner") != F.max("winner"))
+    elected = (
+        votes.groupBy("word", "strength")
+        .agg(F.count("*").alias("votes"), convinces.alias("convinces"))
+        .where("convinces")
+        .orderBy(F.desc("votes"), "word")
     )
-    elected = votes.groupBy("word", "strength").count().orderBy(F.desc("count"), "word")
     strengths = {_spelled(row.word): row.strength for row in elected.take(max_terms)}
 
     ordinary, misspelling = _study_near_matches(vocabulary, list(strengths), toxic_rate, max_terms)
-    explained = votes.count()
+    explained = votes.where("rank = 1").count()
     base_rate = (n_toxic - explained + 0.5) / (n_labels - explained + 5)
     return Lexicon(strengths, misspelling, ordinary, base_rate)
 
