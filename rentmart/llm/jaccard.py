@@ -50,7 +50,8 @@ LEAST_LEAF_WEIGHT = 512
 CUT_BITS = 5
 
 LINKS = "a bigint, b bigint, jaccard double"
-SUMMARIES = "representative bigint, leader bigint, links bigint"
+PROFILES = "doc_id bigint, n_shingles bigint, fingerprint binary, parts array<bigint>"
+MEETING = ("neighbourhood", "left", "right")
 
 
 @dataclass(frozen=True)
@@ -75,34 +76,45 @@ class JaccardJoin:
         return Fraction(self.similarity).limit_denominator(10_000)
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Per document: n_shingles, ``component_id``, the smallest id it reaches, and n_links.
+        """Per document: n_shingles and ``component_id``, the smallest id that its links reach.
 
-        Tasks return only link counts and spanning links, never the pairs within a group.
+        Tasks return spanning links, never all pairs. Each subtree first meets only itself and the
+        next, which already joins up a large group of close copies. What that leaves outside a
+        neighbourhood's largest group then meets all subtrees; the group's own have no need to.
         """
-        members, subtree_pairs = self._plan(docs)
-        summaries = checkpoint(subtree_pairs.applyInArrow(lambda t: self._summarise(t), SUMMARIES))
-        degrees = summaries.groupBy("representative").agg(F.sum("links").alias("links"))
-        linked = checkpoint(with_component(degrees, "representative", summaries.drop("links")))
+        texts, members, leaves = self._plant(docs)
+        subtrees = self._subtrees(leaves)
+        links = self._spanning_links(texts, subtrees, _adjacent_pairs(subtrees))
+        wide = subtrees.where(F.col("subtree") > 1).select("neighbourhood").distinct()
+        if not wide.isEmpty():
+            in_wide = join_back(leaves, wide, ["neighbourhood"])
+            subtrees = self._subtrees(_settle_largest_groups(in_wide, links))
+            pairs = self._possible_pairs(subtrees)
+            links = links.union(self._spanning_links(texts, subtrees, pairs))
+
+        linked = connected_components(links).toDF("representative", "component")
         names = linked.groupBy("component").agg(F.min("representative").alias("smallest"))
         named = join_back(linked, names, ["component"])
         return members.join(named, "representative", "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("smallest", "representative").alias("component_id"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            "doc_id", "n_shingles", F.coalesce("smallest", "representative").alias("component_id")
         )
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The links (a, b, jaccard) among representatives, and (doc_id, representative)."""
-        members, subtree_pairs = self._plan(docs)
-        pairs = subtree_pairs.applyInArrow(lambda t: self._list_links(t), LINKS)
+        """All links (a, b, jaccard) among representatives, and (doc_id, representative).
+
+        A group of different but close texts has a link for every pair, so ``components`` is far
+        cheaper where only the groups matter.
+        """
+        texts, members, leaves = self._plant(docs)
+        subtrees = self._subtrees(leaves)
+        meetings = _meetings(texts, subtrees, self._possible_pairs(subtrees))
+        pairs = meetings.applyInArrow(lambda rows: self._list_links(rows), LINKS)
         return pairs, members.select("doc_id", "representative")
 
-    def _plan(self, docs: DataFrame) -> tuple[DataFrame, GroupedData]:
-        """Every document with its representative, and the texts of each pair of subtrees."""
+    def _plant(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The texts, every document with its representative, and the leaves of all trees."""
         texts = one_row_per_id(docs, "text")
-        schema = "doc_id bigint, n_shingles bigint, fingerprint binary, parts array<bigint>"
-        profiles = checkpoint(map_texts(texts, self._profile, schema))
+        profiles = checkpoint(map_texts(texts, self._profile, PROFILES))
         members = checkpoint(_merge_equal_sets(profiles.drop("parts")))
 
         is_copy = F.col("doc_id") != F.col("representative")
@@ -110,38 +122,47 @@ class JaccardJoin:
         parts = profiles.join(copies, "doc_id", "left_anti")
         neighbours = _neighbourhoods(parts.select("doc_id", F.explode("parts").alias("part")))
         leaves = checkpoint(neighbours.join(members.drop("representative"), "doc_id"))
+        return texts, members, leaves.withColumn("settled", F.lit(False))
 
-        placed = broadcast_if_small(checkpoint(self._pair_subtrees(leaves)))
-        rows = texts.join(placed, "doc_id").select(*placed.columns, text_bytes())
-        return members, rows.groupBy("neighbourhood", "left", "right")
-
-    def _pair_subtrees(self, leaves: DataFrame) -> DataFrame:
-        """A row for each leaf and each pair (left, right) of subtrees that it takes part in."""
+    def _subtrees(self, leaves: DataFrame) -> DataFrame:
+        """Add each leaf's ``subtree``, by set size: from 0 up, or if settled from -1 down."""
         weighted = leaves.select(
             "*",
             F.greatest("n_shingles", F.lit(LEAST_LEAF_WEIGHT)).alias("weight"),
             F.struct("n_shingles", F.hash("doc_id").alias("spread"), "doc_id").alias("place"),
         )
-        band = F.col("n_shingles") * 64 + F.shiftright("place.spread", 26)
-        ordered = with_running_total(weighted, ["neighbourhood"], "place", "weight", band)
-        subtree = F.floor(F.col("total_before") / self.subtree_shingles).alias("subtree")
-        assigned = checkpoint(ordered.select(*leaves.columns, subtree))
-
-        roots = assigned.groupBy("neighbourhood", "subtree").agg(
-            F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+        band = F.col("n_shingles") * 1024 + F.shiftright("place.spread", 22)
+        tree = ["neighbourhood", "settled"]
+        ordered = with_running_total(weighted, tree, "place", "weight", band)
+        number = F.floor(F.col("total_before") / self.subtree_shingles)
+        subtree = F.when(F.col("settled"), -1 - number).otherwise(number).alias("subtree")
+        return checkpoint(ordered.select("doc_id", "n_shingles", "neighbourhood", subtree))
+
+    def _possible_pairs(self, subtrees: DataFrame) -> DataFrame:
+        """The pairs of subtrees whose size ranges allow a link, unless both are settled."""
+        roots = subtrees.groupBy("neighbourhood", "subtree").agg(
+            F.min("n_shingles"), F.max("n_shingles")
         )
-        partners = roots.toDF("neighbourhood", "partner", "partner_smallest", "partner_largest")
-        smaller = F.least("largest", "partner_largest") * self._threshold.denominator
-        larger = F.greatest("smallest", "partner_smallest") * self._threshold.numerator
-        pairs = roots.join(partners, "neighbourhood").where(smaller >= larger)
-        return assigned.join(pairs, ["neighbourhood", "subtree"]).select(
-            "doc_id",
-            "copies",
-            "neighbourhood",
-            F.least("subtree", "partner").alias("left"),
-            F.greatest("subtree", "partner").alias("right"),
-            (F.col("subtree") > F.col("partner")).alias("on_right"),
+        left, right = (
+            roots.toDF("neighbourhood", side, f"{side}_smallest", f"{side}_largest")
+            for side in ("left", "right")
         )
+        smaller = F.least("left_largest", "right_largest") * self._threshold.denominator
+        larger = F.greatest("left_smallest", "right_smallest") * self._threshold.numerator
+        pairs = left.join(right.where(F.col("right") >= 0), "neighbourhood")
+        return pairs.where((F.col("left") <= F.col("right")) & (smaller >= larger)).select(*MEETING)
+
+    def _spanning_links(self, texts: DataFrame, subtrees: DataFrame, pairs: DataFrame) -> DataFrame:
+        def span(rows: pa.Table) -> pa.Table:
+            ids, leader = rows["doc_id"].to_numpy(), np.arange(len(rows))
+            for a, b, _ in self._traverse(rows)[1]:
+                leader = _unite(leader, np.stack([a, b]))
+                if not leader.any():
+                    break
+            return pa.table({"a": ids, "b": ids[leader]}).filter(ids != ids[leader])
+
+        meetings = _meetings(texts, subtrees, pairs)
+        return checkpoint(meetings.applyInArrow(span, "a bigint, b bigint"))
 
     def _shingle_sets(self, block: TextBlock) -> list[np.ndarray]:
         """The sorted, distinct shingles of each text."""
@@ -168,17 +189,6 @@ class JaccardJoin:
         on_right = rows["on_right"].to_numpy()
         return sets, join_sets(sets, on_right if on_right.any() else None, self._threshold)
 
-    def _summarise(self, rows: pa.Table) -> pa.Table:
-        """For each linked leaf: the documents it links with here, and one leaf of its component."""
-        ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
-        links, leader = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for a, b, _ in self._traverse(rows)[1]:
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            leader = _unite(leader, np.stack([a, b]))
-        summary = pa.table({"representative": ids, "leader": ids[leader], "links": links})
-        return summary.filter(links > 0)
-
     def _list_links(self, rows: pa.Table) -> pa.Table:
         sets, batches = self._traverse(rows)
         ids, sizes = rows["doc_id"].to_numpy(), np.array([len(tokens) for tokens in sets])
@@ -188,19 +198,41 @@ class JaccardJoin:
 
 
 def _merge_equal_sets(profiles: DataFrame) -> DataFrame:
-    """Per document: n_shingles, its ``representative`` and how many ``copies`` that stands for."""
+    """Per document: n_shingles and its ``representative``, the smallest id with the same set."""
     groups = profiles.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("size")
+        F.min("doc_id").alias("first"), F.count("*").alias("copies")
     )
-    repeated = groups.where(F.col("size") > 1)
+    repeated = groups.where(F.col("copies") > 1)
     return join_back(profiles, repeated, ["fingerprint"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("first", "doc_id").alias("representative"),
-        F.coalesce("size", F.lit(1)).alias("copies"),
+        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative")
     )
 
 
+def _adjacent_pairs(subtrees: DataFrame) -> DataFrame:
+    """Each subtree with itself and with the one before it."""
+    right = F.col("subtree")
+    left = F.explode(F.sequence(F.greatest(right - 1, F.lit(0)), right)).alias("left")
+    return subtrees.select("neighbourhood", left, right.alias("right")).distinct()
+
+
+def _settle_largest_groups(leaves: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the leaves of each neighbourhood's largest group under the links."""
+    grouped = checkpoint(with_component(leaves, "doc_id", links))
+    sizes = grouped.groupBy("neighbourhood", "component").count()
+    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    marked = join_back(grouped, sizes.groupBy("neighbourhood").agg(largest), ["neighbourhood"])
+    return marked.withColumn("settled", F.col("component") == F.col("largest"))
+
+
+def _meetings(texts: DataFrame, subtrees: DataFrame, pairs: DataFrame) -> GroupedData:
+    """The texts of both subtrees of each pair."""
+    both = F.explode(F.array_distinct(F.array("left", "right")))
+    on_right = (F.col("subtree") != F.col("left")).alias("on_right")
+    seats = subtrees.join(pairs.withColumn("subtree", both), ["neighbourhood", "subtree"])
+    placed = broadcast_if_small(checkpoint(seats.select("doc_id", *MEETING, on_right)))
+    return texts.join(placed, "doc_id").select(*placed.columns, text_bytes()).groupBy(*MEETING)
+
+
 def _part_keys(tokens: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Keys of a set's fullest parts, of which any similar set shares more than the spare ones.
 
@@ -250,7 +282,7 @@ def _neighbourhoods(parts: DataFrame) -> DataFrame:
     ranked = held.withColumn("rank", F.row_number().over(commonest_first))
     telling = checkpoint(ranked.where(F.col("rank") > spare).select("doc_id", "part"))
     edges = star_edges(telling, ["part"], "doc_id").distinct()
-    return connected_components(checkpoint(edges)).toDF("doc_id", "neighbourhood")
+    return connected_components(edges).toDF("doc_id", "neighbourhood")
 
 
 def _unite(leader: np.ndarray, ends: np.ndarray) -> np.ndarray:

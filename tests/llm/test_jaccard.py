@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rentmart.llm import signature_tree
+from rentmart.llm import jaccard, signature_tree
 from rentmart.llm.jaccard import JaccardJoin
 from rentmart.llm.queries import run_jaccard_components
 from rentmart.llm.signature_tree import join_sets
@@ -20,7 +20,7 @@ from tests.llm.corpora import (
     words_of,
 )
 
-COLUMNS = ("n_shingles", "component_id", "n_links")
+COLUMNS = ("n_shingles", "component_id")
 
 
 def shingles(text, width):
@@ -36,12 +36,11 @@ def plain_links(sets, similarity):
 
 def plain_components(texts, width, similarity):
     sets = {key: shingles(text, width) for key, text in texts.items()}
-    component, degree = {key: key for key in sets}, dict.fromkeys(sets, 0)
+    component = {key: key for key in sets}
     for a, b in plain_links(sets, similarity):
-        degree[a], degree[b] = degree[a] + 1, degree[b] + 1
         low, high = sorted([component[a], component[b]])
         component = {key: low if own == high else own for key, own in component.items()}
-    return {key: (len(sets[key]), component[key], degree[key]) for key in sets}
+    return {key: (len(sets[key]), component[key]) for key in sets}
 
 
 def copied_texts():
@@ -68,6 +67,29 @@ def test_components_match_comparing_all_pairs(spark, width, similarity, subtree)
     assert got == plain_components(dict(enumerate(texts)), width, Fraction(similarity))
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    texts = copied_texts()
+    links, members = JaccardJoin(3, 0.8, 20_000).links(documents(spark, texts))
+    sets = {key: shingles(texts[key], 3) for (key,) in by_id(members, "representative").values()}
+    found = sorted((a, b) for a, b, _ in links.collect())
+    assert found == sorted(plain_links(sets, Fraction(4, 5)))
+
+
+def test_a_large_group_of_close_copies_costs_no_more_than_its_rows(spark, monkeypatch):
+    rng, n_pairs, meetings = random.Random(18), [], jaccard._meetings
+
+    def counting(texts, subtrees, pairs):
+        n_pairs.append(pairs.count())
+        return meetings(texts, subtrees, pairs)
+
+    monkeypatch.setattr(jaccard, "_meetings", counting)
+    text = prose(rng, 300)
+    copies = documents(spark, [f"{edited(rng, text, 1)} {n}" for n in range(2000)])
+    in_forty_subtrees = JaccardJoin(subtree_shingles=50 * jaccard.LEAST_LEAF_WEIGHT)
+    assert set(by_id(in_forty_subtrees.components(copies), "component_id").values()) == {(0,)}
+    assert sum(n_pairs) == 40 + 39
+
+
 def test_links_are_listed_between_representatives_and_the_threshold_counts(spark):
     letters = "a b c d e f g h i j k".split()
     texts = [" ".join(letters[:n]) for n in (9, 10, 11, 8, 10)]
