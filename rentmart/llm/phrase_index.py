@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmart.llm.corpus import one_row_per_id
-from rentmart.operators.joins import broadcast_if_small
+from rentmart.operators.joins import broadcast_if_small, join_back
 from rentmart.sources.workspace import checkpoint
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -109,7 +109,7 @@ class PhraseIndex:
         frequencies = _postings_of(self.postings, terms, "term").groupBy("term").count()
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         rarity = F.row_number().over(rarest_first).alias("rarity")
-        return terms.join(frequencies, "term", "left").select(*terms.columns, rarity)
+        return join_back(terms, frequencies, ["term"], "left").select(*terms.columns, rarity)
 
 
 def _postings_of(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
