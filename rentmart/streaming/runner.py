@@ -11,8 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentmart.concurrency import SHUFFLE_PARTITIONS, full_width
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    # Counting the keys would cost a second lookup for each one that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def batch_stamp() -> Column:
@@ -45,7 +49,7 @@ def start_stream(
     )
     spark = stream.sparkSession
     # A query copies the session's settings when it starts.
-    with _defaults(spark, {STATE_STORE: ROCKSDB, SHUFFLE_PARTITIONS: str(full_width(spark))}):
+    with _defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(full_width(spark))}):
         return writer.start()
 
 

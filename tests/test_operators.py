@@ -193,7 +193,9 @@ def test_closest_candidates_among_crowds_and_outliers(spark):
 def test_joins_on_a_hot_key_spread_without_broadcasts(spark, recorded):
     count = 90_000
     rows = spark.range(count, numPartitions=16).selectExpr(
-        "xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS key", "make_date(2020, 1, id % 3 + 1) AS date"
+        "xxhash64(id) AS id",
+        "if(id % 3 = 0, 0, id) AS key",
+        "make_date(2020, 1, id % 3 + 1) AS date",
     )
     readings = spark.range(1).selectExpr("id AS key", "DATE '2019-01-01' AS read_on", "1 AS value")
     scaled_down = {
