@@ -97,9 +97,9 @@ def learn_lexicon(
     """Learn from every document that ``labels`` (doc_id, toxic 0 or 1) covers.
 
     Words whose shrunk toxic rate reaches ``min_strength`` are candidates. Each toxic document then
-    votes for its strongest few, and a term must win somewhere or be runner-up to different winners.
-    That keeps out words that only ride along with a real term, as all words of a much copied text
-    do. The lexicon holds the ``max_terms`` with the most votes.
+    votes for its strongest few, and a term must win somewhere or be a strong runner-up to different
+    winners. That keeps out words that only ride along with a real term, as all words of a much
+    copied text do. The lexicon holds the ``max_terms`` with the most votes.
     Null labels are ignored, and of an id's several labels the highest counts.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -121,7 +121,8 @@ def learn_lexicon(
             "winner", F.min_by("word", "rank").over(Window.partitionBy("doc_id"))
         )
     )
-    convinces = (F.min("rank") == 1) | (F.min("winner") != F.max("winner"))
+    is_strong = F.col("strength") >= (1 + min_strength) / 2
+    convinces = (F.min("rank") == 1) | is_strong & (F.min("winner") != F.max("winner"))
     elected = (
         votes.groupBy("word", "strength")
         .agg(F.count("*").alias("votes"), convinces.alias("convinces"))
