@@ -9,6 +9,7 @@ its diameter (Bögeholz, Brand and Todor, 2020).
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -30,18 +31,24 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 
     Returns (node, component), where the component is named after any one of its nodes. A task
     collapses about ``edges_in_memory`` edges at a time, and a hub's edges are spread over tasks.
+    Each pass counts its edges and takes as many tasks as they need, so the last has only one.
     """
     links = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     passes = []
     for seed in itertools.count():
-        memberships = checkpoint(_collapse(links, seed, edges_in_memory))
+        links = checkpoint(links)
+        tasks = math.ceil(links.count() / edges_in_memory)
+        if tasks <= 1:
+            last = checkpoint(_collapse(links.coalesce(1), seed, edges_in_memory))
+            passes.append(last.toDF("node", "component"))
+            break
+        dealt = _both_ways(links).repartitionByRange(2 * tasks, "a", "b").sortWithinPartitions("a")
+        memberships = checkpoint(_collapse(dealt, seed, edges_in_memory))
         leaders = memberships.groupBy("node").agg(
             F.min("leader").alias("component"), F.max("leader").alias("last_leader")
         )
         passes.append(leaders.select("node", "component"))
         contested = leaders.where(F.col("component") != F.col("last_leader"))
-        if contested.isEmpty():
-            break
         links = (
             memberships.join(contested, "node")
             .select(F.col("leader").alias("a"), F.col("component").alias("b"))
@@ -80,6 +87,11 @@ def touching_cell_edges(cells: DataFrame, node: str) -> DataFrame:
     return reaching.join(cells, ["cell_y", "cell_x"]).select("origin", node)
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return links.select(F.inline(F.array(F.struct("a", "b"), reverse)))
+
+
 def _collapse(links: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """One pass: (node, leader) for every node of every chunk of edges."""
 
@@ -109,10 +121,5 @@ def _collapse(links: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
         if chunk:
             yield find_leaders(chunk)
 
-    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return (
-        links.select(F.inline(F.array(F.struct("a", "b"), reverse)))
-        .orderBy("a", "b")
-        .select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
-        .mapInArrow(in_chunks, "node bigint, leader bigint")
-    )
+    hashes = [F.xxhash64(end, F.lit(seed)) for end in ("a", "b")]
+    return links.select("a", "b", *hashes).mapInArrow(in_chunks, "node bigint, leader bigint")
