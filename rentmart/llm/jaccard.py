@@ -72,8 +72,8 @@ class JaccardJoin:
             raise ValueError("A shingle needs a word, and the similarity must be in (0, 1]")
 
     @property
-    def _threshold(self) -> Fraction:
-        return Fraction(self.similarity).limit_denominator(10_000)
+    def _sets(self) -> _ShingleSets:
+        return _ShingleSets(self.shingle_words, Fraction(self.similarity).limit_denominator(10_000))
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Per document: n_shingles and ``component_id``, the smallest id that its links reach.
@@ -107,14 +107,14 @@ class JaccardJoin:
         """
         texts, members, leaves = self._plant(docs)
         subtrees = self._subtrees(leaves)
-        meetings = _meetings(texts, subtrees, self._possible_pairs(subtrees))
-        pairs = meetings.applyInArrow(lambda rows: self._list_links(rows), LINKS)
+        sets, meetings = self._sets, _meetings(texts, subtrees, self._possible_pairs(subtrees))
+        pairs = meetings.applyInArrow(lambda rows: sets.links(rows), LINKS)
         return pairs, members.select("doc_id", "representative")
 
     def _plant(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The texts, every document with its representative, and the leaves of all trees."""
         texts = one_row_per_id(docs, "text")
-        profiles = checkpoint(map_texts(texts, self._profile, PROFILES))
+        profiles = checkpoint(map_texts(texts, self._sets.profile, PROFILES))
         members = checkpoint(_merge_equal_sets(profiles.drop("parts")))
 
         is_copy = F.col("doc_id") != F.col("representative")
@@ -147,24 +147,25 @@ class JaccardJoin:
             roots.toDF("neighbourhood", side, f"{side}_smallest", f"{side}_largest")
             for side in ("left", "right")
         )
-        smaller = F.least("left_largest", "right_largest") * self._threshold.denominator
-        larger = F.greatest("left_smallest", "right_smallest") * self._threshold.numerator
+        smaller = F.least("left_largest", "right_largest") * self._sets.threshold.denominator
+        larger = F.greatest("left_smallest", "right_smallest") * self._sets.threshold.numerator
         pairs = left.join(right.where(F.col("right") >= 0), "neighbourhood")
         return pairs.where((F.col("left") <= F.col("right")) & (smaller >= larger)).select(*MEETING)
 
     def _spanning_links(self, texts: DataFrame, subtrees: DataFrame, pairs: DataFrame) -> DataFrame:
-        def span(rows: pa.Table) -> pa.Table:
-            ids, leader = rows["doc_id"].to_numpy(), np.arange(len(rows))
-            for a, b, _ in self._traverse(rows)[1]:
-                leader = _unite(leader, np.stack([a, b]))
-                if not leader.any():
-                    break
-            return pa.table({"a": ids, "b": ids[leader]}).filter(ids != ids[leader])
-
+        sets = self._sets
         meetings = _meetings(texts, subtrees, pairs)
-        return checkpoint(meetings.applyInArrow(span, "a bigint, b bigint"))
+        return checkpoint(meetings.applyInArrow(lambda rows: sets.span(rows), "a bigint, b bigint"))
+
+
+@dataclass(frozen=True)
+class _ShingleSets:
+    """The part of the join that runs inside tasks."""
+
+    shingle_words: int
+    threshold: Fraction
 
-    def _shingle_sets(self, block: TextBlock) -> list[np.ndarray]:
+    def of_texts(self, block: TextBlock) -> list[np.ndarray]:
         """The sorted, distinct shingles of each text."""
         words = block.words()
         widths = np.minimum(words.counts, self.shingle_words)
@@ -175,22 +176,31 @@ class JaccardJoin:
         ordered = map(np.sort, np.split(shingles, bounds_of(counts)[1:-1]))
         return [values[run_starts(values)] for values in ordered]
 
-    def _profile(self, block: TextBlock) -> Columns:
-        sets, threshold = self._shingle_sets(block), self._threshold
+    def profile(self, block: TextBlock) -> Columns:
+        sets = self.of_texts(block)
         return {
             "n_shingles": [len(tokens) for tokens in sets],
             "fingerprint": [xxhash.xxh128_digest(own) if len(own) else None for own in sets],
-            "parts": [_part_keys(tokens, threshold) for tokens in sets],
+            "parts": [_part_keys(tokens, self.threshold) for tokens in sets],
         }
 
-    def _traverse(self, rows: pa.Table) -> tuple[list[np.ndarray], Iterator[tuple]]:
+    def traverse(self, rows: pa.Table) -> tuple[list[np.ndarray], Iterator[tuple]]:
         blocks = text_blocks(rows.to_batches())
-        sets = [tokens for block in blocks for tokens in self._shingle_sets(block)]
+        sets = [tokens for block in blocks for tokens in self.of_texts(block)]
         on_right = rows["on_right"].to_numpy()
-        return sets, join_sets(sets, on_right if on_right.any() else None, self._threshold)
-
-    def _list_links(self, rows: pa.Table) -> pa.Table:
-        sets, batches = self._traverse(rows)
+        return sets, join_sets(sets, on_right if on_right.any() else None, self.threshold)
+
+    def span(self, rows: pa.Table) -> pa.Table:
+        """A link from each leaf to the leader of its group within this pair of subtrees."""
+        ids, leader = rows["doc_id"].to_numpy(), np.arange(len(rows))
+        for a, b, _ in self.traverse(rows)[1]:
+            leader = _unite(leader, np.stack([a, b]))
+            if not leader.any():
+                break
+        return pa.table({"a": ids, "b": ids[leader]}).filter(ids != ids[leader])
+
+    def links(self, rows: pa.Table) -> pa.Table:
+        sets, batches = self.traverse(rows)
         ids, sizes = rows["doc_id"].to_numpy(), np.array([len(tokens) for tokens in sets])
         a, b, overlap = np.concatenate([np.empty((3, 0), np.int64), *batches], axis=1)
         low, high = np.sort([ids[a], ids[b]], axis=0)

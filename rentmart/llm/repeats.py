@@ -94,13 +94,13 @@ class RepeatFinder:
     def _scan(self, texts: DataFrame, reach: int, all_occurrences: bool) -> DataFrame:
         """Occurrences of the repeats: all, or just enough to cover all but the first of each."""
         shared = checkpoint(self._shared_segments(texts))
-        cut = partial(self._slices, reach=reach)
+        cut = partial(_slices, min_length=self.min_length, reach=reach)
         slices = checkpoint(map_texts(texts.join(shared, "doc_id"), cut, SLICES, shared.columns))
 
         def scan_shard(rows: pa.Table) -> pa.Table:
-            return _Shard(rows, self.min_length).scan(all_occurrences, schema)
+            return _Shard(rows, min_length).scan(all_occurrences, schema)
 
-        schema = arrow_schema(FOUND)
+        min_length, schema = self.min_length, arrow_schema(FOUND)
         shards = self._with_shard(slices).groupBy("shard")
         found = checkpoint(shards.applyInArrow(scan_shard, FOUND))
         settled = found.where(F.col("unsettled").isNull()).drop("unsettled")
@@ -109,7 +109,8 @@ class RepeatFinder:
 
     def _shared_segments(self, texts: DataFrame) -> DataFrame:
         """Per document, in order: the segments that may repeat, with their anchor if it opens."""
-        segments = map_texts(texts, self._segments, SEGMENTS, block_bytes=HASH_BLOCK_BYTES)
+        find = partial(_segments, min_length=self.min_length)
+        segments = map_texts(texts, find, SEGMENTS, block_bytes=HASH_BLOCK_BYTES)
         anchors = checkpoint(
             segments.groupBy("anchor")
             .agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("opens"))
@@ -124,65 +125,6 @@ class RepeatFinder:
             .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
         )
 
-    def _segments(self, block: TextBlock) -> Columns:
-        anchor_bytes = math.ceil(self.min_length / 3)
-        hasher = RangeHasher(block.data)
-        # The high half of each anchor's hash, over its position: the leftmost wins a tie.
-        least = hasher.sliding(anchor_bytes)
-        least.view(np.uint32)[::2] = np.arange(len(least), dtype=np.uint32)
-        covered, choices = 1, self.min_length - anchor_bytes + 1
-        while step := min(covered, choices - covered):
-            least = np.minimum(least[:-step], least[step:])
-            covered += step
-
-        firsts = np.sort(np.concatenate([run_starts(least), block.bounds[:-1]]))
-        rows = block.row_at(firsts)
-        text_stops = block.bounds[rows + 1] - self.min_length
-        stops = np.minimum(np.append(firsts[1:], len(least)), text_stops)
-        real = stops > firsts
-        firsts, stops, rows = firsts[real], stops[real], rows[real]
-
-        at = least.view(np.uint32)[2 * firsts].astype(np.int64)
-        ids, offsets = block.rows["doc_id"].to_numpy()[rows], firsts - block.bounds[rows]
-        contexts = hasher.between(np.maximum(firsts - 1, 0), at).view(np.int64)
-        return {
-            "doc_id": ids,
-            "first": offsets,
-            "windows": stops - firsts,
-            "anchor": hasher.between(at, at + anchor_bytes).view(np.int64),
-            "context": np.where(offsets > 0, contexts, ids),
-        }
-
-    def _slices(self, block: TextBlock, reach: int) -> Columns:
-        """The text from each opening segment to the end of its run of shared segments.
-
-        A slice ends early at the first opening segment that lies ``reach`` bytes or more ahead.
-        That one's slice then counts as not extensible to the left, so that repeats resume there.
-        """
-        lists = block.rows["segments"]
-        segments, rows = lists.flatten(), owners(lists.value_lengths().to_numpy())
-        starts = segments.field("first").to_numpy() + block.bounds[rows]
-        stops = starts + segments.field("windows").to_numpy()
-        run_stops = stops[stops != np.append(starts[1:], -1)]
-
-        opens = segments.field("anchor").is_valid().to_numpy(zero_copy_only=False)
-        starts, stops, rows = starts[opens], stops[opens], rows[opens]
-        run_stop = run_stops[run_stops.searchsorted(stops)]
-        ahead = starts.searchsorted(stops + reach)
-        next_start = np.append(starts, len(block.data))[ahead]
-        before = np.where(starts > block.bounds[rows], block.data[starts - 1].astype(int), DIVERSE)
-        before[ahead[next_start < run_stop]] = DIVERSE
-
-        data, ends = block.data.tobytes(), np.minimum(next_start, run_stop) + self.min_length - 1
-        return {
-            "anchor": segments.field("anchor").drop_null(),
-            "doc_id": block.rows["doc_id"].take(rows),
-            "start": starts - block.bounds[rows],
-            "windows": stops - starts,
-            "before": before,
-            "text": [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
-        }
-
     def _with_shard(self, slices: DataFrame) -> DataFrame:
         """Add each slice's ``shard``, and whether its anchor is ``divided`` over several."""
         size = F.sum(F.length("text"))
@@ -216,6 +158,68 @@ class RepeatFinder:
         return wanted.select(*windows.columns)
 
 
+def _segments(block: TextBlock, min_length: int) -> Columns:
+    """Each segment with its ``context``, a hash of the bytes from just before it to its anchor."""
+    anchor_bytes = math.ceil(min_length / 3)
+    hasher = RangeHasher(block.data)
+    # The high half of each anchor's hash, over its position: the leftmost wins a tie.
+    least = hasher.sliding(anchor_bytes)
+    least.view(np.uint32)[::2] = np.arange(len(least), dtype=np.uint32)
+    covered, choices = 1, min_length - anchor_bytes + 1
+    while step := min(covered, choices - covered):
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+
+    firsts = np.sort(np.concatenate([run_starts(least), block.bounds[:-1]]))
+    rows = block.row_at(firsts)
+    text_stops = block.bounds[rows + 1] - min_length
+    stops = np.minimum(np.append(firsts[1:], len(least)), text_stops)
+    real = stops > firsts
+    firsts, stops, rows = firsts[real], stops[real], rows[real]
+
+    at = least.view(np.uint32)[2 * firsts].astype(np.int64)
+    ids, offsets = block.rows["doc_id"].to_numpy()[rows], firsts - block.bounds[rows]
+    contexts = hasher.between(np.maximum(firsts - 1, 0), at).view(np.int64)
+    return {
+        "doc_id": ids,
+        "first": offsets,
+        "windows": stops - firsts,
+        "anchor": hasher.between(at, at + anchor_bytes).view(np.int64),
+        "context": np.where(offsets > 0, contexts, ids),
+    }
+
+
+def _slices(block: TextBlock, min_length: int, reach: int) -> Columns:
+    """The text from each opening segment to the end of its run of shared segments.
+
+    A slice ends early at the first opening segment that lies ``reach`` bytes or more ahead.
+    That one's slice then counts as not extensible to the left, so that repeats resume there.
+    """
+    lists = block.rows["segments"]
+    segments, rows = lists.flatten(), owners(lists.value_lengths().to_numpy())
+    starts = segments.field("first").to_numpy() + block.bounds[rows]
+    stops = starts + segments.field("windows").to_numpy()
+    run_stops = stops[stops != np.append(starts[1:], -1)]
+
+    opens = segments.field("anchor").is_valid().to_numpy(zero_copy_only=False)
+    starts, stops, rows = starts[opens], stops[opens], rows[opens]
+    run_stop = run_stops[run_stops.searchsorted(stops)]
+    ahead = starts.searchsorted(stops + reach)
+    next_start = np.append(starts, len(block.data))[ahead]
+    before = np.where(starts > block.bounds[rows], block.data[starts - 1].astype(int), DIVERSE)
+    before[ahead[next_start < run_stop]] = DIVERSE
+
+    data, ends = block.data.tobytes(), np.minimum(next_start, run_stop) + min_length - 1
+    return {
+        "anchor": segments.field("anchor").drop_null(),
+        "doc_id": block.rows["doc_id"].take(rows),
+        "start": starts - block.bounds[rows],
+        "windows": stops - starts,
+        "before": before,
+        "text": [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
+    }
+
+
 class _Shard:
     """The slices of some anchors, earliest first, and the suffix array of their windows."""
 
