@@ -23,7 +23,8 @@ def batch_stamp() -> Column:
     """When a row's micro-batch began. Spark logs this, so a replayed batch has the same stamp.
 
     An aggregate's greatest stamp is that of the present batch, so a value whose least stamp equals
-    it is new. That lets built-in aggregates say what a batch has changed.
+    it is new. That lets built-in aggregates say what a batch has changed. It takes for granted
+    that the clock is not set back past the start of the previous batch.
     """
     return F.unix_millis(F.current_timestamp())
 

@@ -29,6 +29,8 @@ def spark(tmp_path_factory, event_dir) -> SparkSession:
         .config("spark.driver.memory", "6g")
         # The tests' tables are too small to repay the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        # Workers don't see the working directory, as on executors without a copy of the library.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config(map=FAST_PLANNING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
