@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
 from array import array
-from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,20 @@ from rentmart.llm.texts import TextBlock, binary_values, flat_values
 
 REMEMBERED_PIECES = 650_000
 REMEMBERED_PIECE_BYTES = 32
-PIECES_PER_CALL = 2048
 # The byte after each text of a block. No UTF-8 text holds it, and it encodes as the end id.
 END_BYTE = b"\xff"
 CLOSING_MARKS = b",.!?;:"
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def _byte_alphabet() -> str:
+    """How byte-level models spell each byte: as itself if it is visible, else from U+0100 on."""
+    spare = map(chr, count(256))
+    letters = map(chr, range(256))
+    return "".join(c if c.isprintable() and c != " " else next(spare) for c in letters)
+
+
+BYTE_ALPHABET = _byte_alphabet()
 
 
 class BlockEncoder:
@@ -29,17 +41,12 @@ class BlockEncoder:
     """
 
     def __init__(self, definition: str, end_id: int):
-        self._definition = definition
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._cuttable = _splits_like_gpt2(json.loads(definition))
         self._known = {END_BYTE: array("I", [end_id]).tobytes()}
-        self.n_ids = max(*Tokenizer.from_str(definition).get_vocab().values(), end_id) + 1
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self.n_ids = max(*self._tokenizer.get_vocab().values(), end_id) + 1
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -56,41 +63,47 @@ class BlockEncoder:
     def _encode_pieces(self, distinct: pa.Array) -> list[bytes]:
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), PIECES_PER_CALL):
-            places = missing[first : first + PIECES_PER_CALL]
-            texts = [pieces[place].decode() for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._known) < REMEMBERED_PIECES
-            for place, result in zip(places, results, strict=True):
-                encoded[place] = array("I", result.ids).tobytes()
-                if has_room and len(pieces[place]) <= REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[place]] = encoded[place]
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            piece = pieces[place]
+            encoded[place] = array("I", self._encode_piece(piece)).tobytes()
+            if len(self._known) < REMEMBERED_PIECES and len(piece) <= REMEMBERED_PIECE_BYTES:
+                self._known[piece] = encoded[place]
         return encoded
 
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        """A plain word needs no more splitting, and goes straight to the tokenizer's model."""
+        text = piece.decode()
+        if self._cuttable and PLAIN_WORD.fullmatch(text):
+            spelled, _ = codecs.charmap_decode(piece, "strict", BYTE_ALPHABET)
+            return [token.id for token in self._tokenizer.model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def _splits_like_gpt2(definition: dict) -> bool:
     """Whether the tokenizer uses the byte-level split pattern and nothing reaches across a cut."""
     splitter = definition.get("pre_tokenizer") or {}
-    cut_before = set(CLOSING_MARKS.decode() + " \n")
     return (
         definition.get("normalizer") is None
         and not definition["model"].get("dropout")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            added["lstrip"] or added["rstrip"] or added["single_word"]
-            or cut_before & set(added["content"])
-            for added in definition.get("added_tokens", [])
-        )
+        and all(map(_stays_whole, definition.get("added_tokens", [])))
     )
 
 
+def _stays_whole(added: dict) -> bool:
+    """Whether an added token always lies within one piece that is not a plain word."""
+    looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
+    may_be_cut = set(added["content"]) & set(CLOSING_MARKS.decode() + " \n")
+    return not (looks_around or may_be_cut or PLAIN_WORD.fullmatch(added["content"]))
+
+
 def _sure_splits(block: TextBlock) -> np.ndarray:
     """For each byte but the first, whether the split pattern always starts a new word there.
 
-    It does at a space or line break after a visible character, and at punctuation after a letter.
+    It does at a space or line break after a visible character, after a line break between two
+    visible characters, and at punctuation after a letter.
     """
     data = block.data
     visible = block.between("!", "~")
@@ -99,4 +112,6 @@ def _sure_splits(block: TextBlock) -> np.ndarray:
     blank = (data == ord(" ")) | (data == ord("\n"))
     closing = np.logical_or.reduce([data == mark for mark in CLOSING_MARKS])
     letter = block.between("a", "z") | block.between("A", "Z")
-    return visible[:-1] & blank[1:] | letter[:-1] & closing[1:]
+    splits = visible[:-1] & blank[1:] | letter[:-1] & closing[1:]
+    splits[1:] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    return splits
