@@ -7,10 +7,13 @@ import re
 import string
 from collections.abc import Sequence
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.llm.texts import arrow_schema
+
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -58,7 +61,9 @@ def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
         for number, text in enumerate(texts)
     ]
     random.Random(0).shuffle(rows)
-    return with_clashes(spark.createDataFrame(rows, DOCUMENTS).coalesce(3))
+    schema = arrow_schema(DOCUMENTS)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return with_clashes(spark.createDataFrame(table).coalesce(3))
 
 
 def with_clashes(df: DataFrame) -> DataFrame:
