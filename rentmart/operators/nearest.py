@@ -5,7 +5,7 @@ only as far as it has to:
 
 1. Points are gathered into sites, cubes so small that all distances inside one count as 0 metres.
 2. A site's neighbours along a Z-order curve bound the distance to its k-th nearest point (Yao, Li
-   and Kumar, "K nearest neighbor queries and kNN-joins in large relational databases", 2010).
+   and Kumar, 2010).
 3. Each site searches a grid whose cells are about the size of that bound.
 4. The site's points rank the short list that it found. Where both the points and the list are
    many, the site is first divided, and each part keeps only the candidates that can win there.
