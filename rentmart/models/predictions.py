@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -59,7 +61,7 @@ def price_prediction(listings: DataFrame) -> DataFrame:
     return rows.select("listing_id", "held_out", "price", predicted.alias("predicted_price"))
 
 
-def sold_out_prediction(listings: DataFrame) -> DataFrame:
+def sold_out_prediction(listings: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Estimate every listing's chance of having no availability, by logistic regression."""
     days_quiet = F.datediff(utc_date("scraped_at"), "last_review")
     features = {
@@ -82,7 +84,10 @@ def sold_out_prediction(listings: DataFrame) -> DataFrame:
     if base_rate in (None, 0, 1):
         chance = F.lit(base_rate).cast("double")
     else:
-        rows = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(rows)
+        model = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=max_iterations).fit(training)
+        if model.summary.totalIterations >= max_iterations:
+            warnings.warn(f"The fit didn't converge in {max_iterations} iterations", stacklevel=2)
+        rows = model.transform(rows)
         chance = vector_to_array(F.col("probability"))[1]
     return rows.select("listing_id", "held_out", "sold_out", chance.alias("probability"))
 

@@ -110,6 +110,11 @@ def test_sold_out_chances_rank_listings_and_ignore_held_out_outcomes(listings):
     assert np.allclose(altered.orderBy("listing_id").toPandas().probability, found.probability)
 
 
+def test_a_fit_that_does_not_converge_is_reported(listings):
+    with pytest.warns(UserWarning, match="didn't converge"):
+        sold_out_prediction(listings, max_iterations=1)
+
+
 def test_odd_listings_all_get_predictions(spark, odd_dir):
     odd = read_table(spark, odd_dir, "listings")
     prices, chances = price_prediction(odd).toPandas(), sold_out_prediction(odd).toPandas()
