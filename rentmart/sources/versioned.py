@@ -32,6 +32,7 @@ from rentmart.sources.filesystem import Folder
 DEFAULT_BUCKETS = 8
 FOLDERS_PER_MERGE = 4
 MANIFEST_NAME = "{:012d}.json"
+ONE_PART = "nothing"
 WRITTEN_IN = "written_in_version"
 
 
@@ -44,11 +45,6 @@ class Partitioning:
     is_fine: bool = False
 
 
-def in_one_part() -> Partitioning:
-    """No partitions, for a table that is only appended to and read whole."""
-    return Partitioning("nothing", F.lit(0))
-
-
 def by_hash(key: str, buckets: int) -> Partitioning:
     """Partition by a key's hash."""
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
@@ -72,22 +68,24 @@ class Manifest:
 
 
 class VersionedTable:
-    """The table at ``path``, partitioned by one of the functions above.
+    """The table at ``path``, partitioned by one of the functions above or else in one part.
 
     A change may carry the ``batch_id`` of a stream. A stream replays only its last batch, so a
     change with the same id as the last one is skipped, and the batch counts once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: Partitioning):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, by: Partitioning | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.by = by
+        self.by = by or Partitioning(ONE_PART, F.lit(ONE_PART))
         self._manifests = Folder(spark, f"{path}/manifests")
         versions = [name for name in self._manifests.names() if name.endswith(".json")]
         self._known_version = int(versions[-1].removesuffix(".json")) if versions else 0
-        if (stored_by := self._manifest().partitioned_by) != by.name:
-            raise ValueError(f"The table at {path} is partitioned by {stored_by}, not {by.name}")
+        if (stored_by := self._manifest().partitioned_by) != self.by.name:
+            raise ValueError(f"{path} is partitioned by {stored_by}, not by {self.by.name}")
 
     def read(self) -> DataFrame:
         """The present rows. Later changes don't affect the result."""
@@ -177,7 +175,10 @@ class VersionedTable:
         if self.by.is_fine:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             parted = parted.hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(f"{self.path}/{change}")
+        if self.by.name == ONE_PART:
+            parted.drop("part").write.parquet(f"{self.path}/{change}/part={ONE_PART}")
+        else:
+            parted.write.partitionBy("part").parquet(f"{self.path}/{change}")
 
         written = self._written_parts(change)
         for part, folder in written.items():
@@ -207,7 +208,7 @@ class KeyedTable(VersionedTable):
         resolve: Callable[[DataFrame], DataFrame] | None = None,
         by: Partitioning | None = None,
     ):
-        super().__init__(spark, path, schema, by or in_one_part())
+        super().__init__(spark, path, schema, by)
         self.keys = keys
         self.resolve = resolve
 

@@ -11,7 +11,7 @@ from rentmart.plans.current import current_listings, stated_nights
 from rentmart.plans.incremental import NIGHT_STATES
 from rentmart.schemas import BIGINT, DATE, STRING, schema_of
 from rentmart.sources.tables import read_table, stream_table
-from rentmart.sources.versioned import KeyedTable, VersionedTable, in_one_part
+from rentmart.sources.versioned import KeyedTable, VersionedTable
 from rentmart.sources.workspace import checkpoint, new_workspace
 from rentmart.streaming.runner import batch_stamp, start_stream
 
@@ -33,7 +33,7 @@ class MartCalendarStream:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = VersionedTable(spark, f"{path}/calendar", NIGHT_STATES, in_one_part())
+        self.table = VersionedTable(spark, f"{path}/calendar", NIGHT_STATES)
 
     def start(self, calendar: DataFrame, every: str | None = None) -> StreamingQuery:
         sightings = calendar.where(F.isnotnull("listing_id")).withColumns(
