@@ -284,7 +284,7 @@ def _neighbourhoods(parts: DataFrame) -> DataFrame:
     pair, and keeps boilerplate from chaining unrelated documents together.
     """
     shared = parts.groupBy("part").count().where(F.col("count") > 1)
-    held = parts.join(broadcast_if_small(checkpoint(shared)), "part")
+    held = parts.join(checkpoint(shared), "part")
 
     cut = F.col("part").bitwiseAND((1 << CUT_BITS) - 1)
     spare = F.lit([_spare_parts(1 << power) for power in range(1 << CUT_BITS)])[cut]
