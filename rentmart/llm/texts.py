@@ -199,5 +199,8 @@ def map_texts(
         for block in text_blocks(batches, block_bytes):
             carried = {name: block.rows[name] for name in carry}
             yield pa.RecordBatch.from_pydict({**carried, **function(block)}, result)
+        # The worker outlives the task, and would keep its freed memory from the executor's JVM.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return docs.select(*carry, text_bytes(end)).mapInArrow(apply, schema)

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from rentmart.llm.texts import TextBlock, binary_values, flat_values
 
-REMEMBERED_PIECES = 650_000
+# About 70 MB for each worker. The commonest pieces come early, so later ones are not remembered.
+REMEMBERED_PIECES = 400_000
 REMEMBERED_PIECE_BYTES = 32
 # The byte after each text of a block. No UTF-8 text holds it, and it encodes as the end id.
 END_BYTE = b"\xff"
