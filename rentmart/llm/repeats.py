@@ -120,7 +120,7 @@ class RepeatFinder:
         opening = F.when(F.col("opens"), F.col("anchor")).alias("anchor")
         segment = F.struct("first", "windows", opening)
         return (
-            segments.join(broadcast_if_small(anchors), "anchor")
+            segments.join(anchors, "anchor")
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
         )
