@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.llm.phrase_index import PhraseIndex, as_term, raw_words
+from rentmart.llm.phrase_index import PhraseIndex, words_in
 from rentmart.sources.workspace import checkpoint, scratch_folder
 
 WINDOW_WORDS = 10
@@ -65,15 +65,13 @@ def contamination_report(
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """(item_id, phrase_id, terms), where the phrase's id is a 64-bit hash of its terms."""
-    items = benchmark.select(
-        F.col("item_id").cast("string"),
-        F.transform(raw_words(F.col("text")), as_term).alias("words"),
-    )
+    """(item_id, phrase_id, words), where the phrase's id is a 64-bit hash of its words."""
+    words = words_in(F.col("text")).alias("words")
+    items = benchmark.select(F.col("item_id").cast("string"), words)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = F.transform(firsts, lambda first: F.slice("words", first, window))
     return (
-        items.select("item_id", F.explode(windows).alias("terms"))
-        .where(F.size("terms") > 0)
-        .select("item_id", F.xxhash64("terms").alias("phrase_id"), "terms")
+        items.select("item_id", F.explode(windows).alias("words"))
+        .where(F.size("words") > 0)
+        .select("item_id", F.xxhash64("words").alias("phrase_id"), "words")
     )

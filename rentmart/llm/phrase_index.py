@@ -19,11 +19,9 @@ from rentmart.sources.workspace import checkpoint
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-# Every document ends in this term, so its postings are the documents' lengths.
+# Every document ends in this word, so its postings are the documents' lengths.
 END_OF_TEXT = ""
-POSTINGS = "term string, doc_id bigint, position int"
-# Postings meet in stretches of so many positions, so a word's many uses in one text never pair up.
-STRETCH = 64
+POSTINGS = "term bigint, doc_id bigint, position int"
 # Sorted terms and rising numbers suit the delta encodings of this Parquet version.
 SEGMENT_FILES = {
     "parquet.writer.version": "v2",
@@ -32,17 +30,10 @@ SEGMENT_FILES = {
 }
 
 
-def raw_words(text: Column) -> Column:
+def words_in(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
-def as_term(word: Column) -> Column:
-    """A word with A-Z, and only those, in lower case."""
-    is_ascii = F.length(word) == F.octet_length(word)
-    by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(word)).otherwise(by_letter)
-
-
 class PhraseIndex:
     """The postings (term, doc_id, position) of every word of a corpus, in a shared folder."""
 
@@ -55,12 +46,12 @@ class PhraseIndex:
 
         A null text has no words, ids follow ``one_row_per_id``, and other columns are ignored.
         """
-        words = F.concat(raw_words(F.col("text")), F.array(F.lit(END_OF_TEXT)))
+        words = F.concat(words_in(F.col("text")), F.array(F.lit(END_OF_TEXT)))
         (
             one_row_per_id(docs, "text")
             .select(F.col("doc_id").cast("long"), F.posexplode(words).alias("position", "word"))
-            .select(as_term(F.col("word")).alias("term"), "doc_id", "position")
-            .sortWithinPartitions(F.hash("term"))
+            .select(_term(F.col("word")).alias("term"), "doc_id", "position")
+            .sortWithinPartitions("term")
             .write.options(**SEGMENT_FILES)
             .parquet(path)
         )
@@ -68,11 +59,11 @@ class PhraseIndex:
 
     def lengths(self) -> DataFrame:
         """(doc_id, n_words) for every indexed document."""
-        ends = self.postings.where(F.col("term") == END_OF_TEXT)
+        ends = self.postings.where(F.col("term") == _term(F.lit(END_OF_TEXT)))
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
-        """Every match of (phrase_id, terms): phrase_id, doc_id, start, length and ``distance``.
+        """Every match of (phrase_id, words): phrase_id, doc_id, start, length and ``distance``.
 
         A match has each term within ``slack`` positions of where the phrase, laid over its rarest
         term, would put it. ``distance`` is the largest displacement, and 0 for the exact phrase.
@@ -102,8 +93,8 @@ class PhraseIndex:
         terms = checkpoint(
             phrases.select(
                 "phrase_id",
-                F.size("terms").alias("length"),
-                F.posexplode("terms").alias("offset", "term"),
+                F.size("words").alias("length"),
+                F.posexplode(F.transform("words", _term)).alias("offset", "term"),
             )
         )
         frequencies = _postings_of(self.postings, terms, "term").groupBy("term").count()
@@ -112,6 +103,13 @@ class PhraseIndex:
         return join_back(terms, frequencies, ["term"], "left").select(*terms.columns, rarity)
 
 
+def _term(word: Column) -> Column:
+    """The 64-bit hash of a word with A-Z, and only those, in lower case."""
+    is_ascii = F.length(word) == F.octet_length(word)
+    by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(by_letter))
+
+
 def _postings_of(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     values = broadcast_if_small(checkpoint(wanted.select(column).distinct()))
     return postings.join(values, column, "left_semi")
@@ -121,11 +119,12 @@ def _intersect(
     candidates: DataFrame, terms: DataFrame, postings: DataFrame, slack: int
 ) -> DataFrame:
     """A row for each candidate, term of its phrase, and posting near the term's place."""
-    expected = F.col("start") + F.col("offset")
-    stretches = F.sequence(*[F.floor((expected + shift) / STRETCH) for shift in (-slack, slack)])
+    # Postings meet within short stretches, so a word's many uses in one text never all pair up.
+    width, expected = 4 * slack + 1, F.col("start") + F.col("offset")
+    stretches = F.sequence(*[F.floor((expected + shift) / width) for shift in (-slack, slack)])
     wanted = broadcast_if_small(terms.select("phrase_id", "offset", "term"))
     probes = candidates.join(wanted, "phrase_id").withColumn("stretch", F.explode(stretches))
-    placed = postings.withColumn("stretch", F.floor(F.col("position") / STRETCH))
+    placed = postings.withColumn("stretch", F.floor(F.col("position") / width))
     return (
         probes.join(placed, ["doc_id", "stretch", "term"])
         .withColumn("displacement", F.abs(F.col("position") - expected))

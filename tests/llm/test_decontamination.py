@@ -3,7 +3,7 @@ import random
 import re
 
 from rentmart.llm.decontamination import find_contamination
-from rentmart.llm.phrase_index import STRETCH, PhraseIndex
+from rentmart.llm.phrase_index import PhraseIndex
 from rentmart.llm.queries import run_benchmark_contamination
 from tests.llm.corpora import (
     ASCII_LOWER,
@@ -58,11 +58,11 @@ def test_report_matches_sliding_over_every_text(spark):
 
 def test_proximity_matches_carry_their_distance(spark, tmp_path):
     texts = ["the red fox ran", "the red old fox ran", "red the fox ran", "the red a b c fox ran"]
-    texts += ["the red ran " * 3, "pad " * (STRETCH - 4) + "the red fox x y ran"]
+    texts += ["the red ran " * 3, "pad " * 59 + "the red fox x y ran"]
     index = PhraseIndex.write(documents(spark, texts), f"{tmp_path}/index")
-    phrase = spark.createDataFrame([(7, terms(texts[0]))], "phrase_id long, terms array<string>")
+    phrase = spark.createDataFrame([(7, terms(texts[0]))], "phrase_id long, words array<string>")
     found = by_id(index.search(phrase, slack=2), "start", "distance")
-    assert found == {0: (0, 0), 1: (1, 1), 2: (0, 1), 5: (STRETCH - 4, 2)}
+    assert found == {0: (0, 0), 1: (1, 1), 2: (0, 1), 5: (59, 2)}
 
 
 def test_query_on_the_sample(spark, sample_dir):
