@@ -7,20 +7,22 @@
    neighbourhood is what such parts connect. No link crosses one, and most documents are in none.
 3. A neighbourhood is cut by set size into subtrees that fit in a task. Spark pairs the subtrees
    whose size ranges allow a link, and tasks carry the dual traversal on down to the leaves.
+4. Pages of one template make a *crowd*: a large neighbourhood with few links. Before its subtrees
+   are paired, it is split into the smaller neighbourhoods that its rare shingles connect.
 
 Shingles are identified by 64-bit hashes. Only a neighbourhood's own texts are sent to its tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rentmart.llm.corpus import one_row_per_id
@@ -46,11 +48,14 @@ from rentmart.sources.workspace import checkpoint
 SUBTREE_SHINGLES = 1 << 20
 # What a small set counts as in a subtree, which bounds the number of its leaves.
 LEAST_LEAF_WEIGHT = 512
+# Pairing more subtrees than this would move more bytes than counting their shingles does.
+CROWD_SUBTREES = 12
 # The low bits of a part's key say into how many parts, as a power of two, its set was cut.
 CUT_BITS = 5
 
 LINKS = "a bigint, b bigint, jaccard double"
 PROFILES = "doc_id bigint, n_shingles bigint, fingerprint binary, parts array<bigint>"
+SETS = "doc_id bigint, shingles array<bigint>"
 MEETING = ("neighbourhood", "left", "right")
 
 
@@ -85,10 +90,11 @@ class JaccardJoin:
         texts, members, leaves = self._plant(docs)
         subtrees = self._subtrees(leaves)
         links = self._spanning_links(texts, subtrees, _adjacent_pairs(subtrees))
-        wide = subtrees.where(F.col("subtree") > 1).select("neighbourhood").distinct()
+        wide = _wider_than(subtrees, 2)
         if not wide.isEmpty():
             in_wide = join_back(leaves, wide, ["neighbourhood"])
-            subtrees = self._subtrees(_settle_largest_groups(in_wide, links))
+            grouped = checkpoint(with_component(in_wide, "doc_id", links))
+            subtrees = self._uncrowded_subtrees(texts, grouped, _settle_largest_groups)
             pairs = self._possible_pairs(subtrees)
             links = links.union(self._spanning_links(texts, subtrees, pairs))
 
@@ -106,7 +112,7 @@ class JaccardJoin:
         cheaper where only the groups matter.
         """
         texts, members, leaves = self._plant(docs)
-        subtrees = self._subtrees(leaves)
+        subtrees = self._uncrowded_subtrees(texts, leaves, settle=lambda unsettled: unsettled)
         sets, meetings = self._sets, _meetings(texts, subtrees, self._possible_pairs(subtrees))
         pairs = meetings.applyInArrow(lambda rows: sets.links(rows), LINKS)
         return pairs, members.select("doc_id", "representative")
@@ -138,6 +144,23 @@ class JaccardJoin:
         subtree = F.when(F.col("settled"), -1 - number).otherwise(number).alias("subtree")
         return checkpoint(ordered.select("doc_id", "n_shingles", "neighbourhood", subtree))
 
+    def _uncrowded_subtrees(
+        self, texts: DataFrame, leaves: DataFrame, settle: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Subtrees once crowds are split; ``settle`` marks leaves that need not meet each other."""
+        subtrees = self._subtrees(settle(leaves))
+        crowds = _wider_than(subtrees, CROWD_SUBTREES)
+        if crowds.isEmpty():
+            return subtrees
+        crowded = checkpoint(join_back(leaves, crowds, ["neighbourhood"]))
+        places = broadcast_if_small(crowded.select("doc_id", "neighbourhood"))
+        sets = map_texts(texts.join(places, "doc_id"), self._sets.listed, SETS, places.columns)
+        split = crowded.drop("neighbourhood").join(
+            _split_by_rare_shingles(sets, self._sets.threshold), "doc_id"
+        )
+        others = join_back(leaves, crowds, ["neighbourhood"], "left_anti")
+        return self._subtrees(settle(checkpoint(others.unionByName(split))))
+
     def _possible_pairs(self, subtrees: DataFrame) -> DataFrame:
         """The pairs of subtrees whose size ranges allow a link, unless both are settled."""
         roots = subtrees.groupBy("neighbourhood", "subtree").agg(
@@ -184,6 +207,12 @@ class _ShingleSets:
             "parts": [_part_keys(tokens, self.threshold) for tokens in sets],
         }
 
+    def listed(self, block: TextBlock) -> Columns:
+        """Each text's shingles, shifted so that different neighbourhoods have none in common."""
+        shifts = block.rows["neighbourhood"].to_numpy()
+        sets = zip(self.of_texts(block), shifts, strict=True)
+        return {"shingles": [tokens.view(np.int64) + shift for tokens, shift in sets]}
+
     def traverse(self, rows: pa.Table) -> tuple[list[np.ndarray], Iterator[tuple]]:
         blocks = text_blocks(rows.to_batches())
         sets = [tokens for block in blocks for tokens in self.of_texts(block)]
@@ -218,6 +247,11 @@ def _merge_equal_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _wider_than(subtrees: DataFrame, count: int) -> DataFrame:
+    """The neighbourhoods with more than so many unsettled subtrees."""
+    return subtrees.where(F.col("subtree") >= count).select("neighbourhood").distinct()
+
+
 def _adjacent_pairs(subtrees: DataFrame) -> DataFrame:
     """Each subtree with itself and with the one before it."""
     right = F.col("subtree")
@@ -225,9 +259,8 @@ def _adjacent_pairs(subtrees: DataFrame) -> DataFrame:
     return subtrees.select("neighbourhood", left, right.alias("right")).distinct()
 
 
-def _settle_largest_groups(leaves: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark as ``settled`` the leaves of each neighbourhood's largest group under the links."""
-    grouped = checkpoint(with_component(leaves, "doc_id", links))
+def _settle_largest_groups(grouped: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the leaves of each neighbourhood's largest ``component``."""
     sizes = grouped.groupBy("neighbourhood", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
     marked = join_back(grouped, sizes.groupBy("neighbourhood").agg(largest), ["neighbourhood"])
@@ -295,6 +328,34 @@ def _neighbourhoods(parts: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("doc_id", "neighbourhood")
 
 
+def _split_by_rare_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """(doc_id, neighbourhood) for the documents that share a rare enough shingle to have a link.
+
+    With every set ranked from its commonest shingle, the last one that two sets have in common
+    ranks no lower than their overlap in both. For a link at similarity t, that overlap is at least
+    t of either set and 2t / (1 + t) of the smaller (Xiao et al., 2008). A template's shingles come
+    first, and so connect only the pages that consist of little else.
+    """
+    shingles = checkpoint(sets).select(
+        "doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    shared = checkpoint(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    rank = F.row_number().over(commonest_first)
+    ranked = shingles.join(shared, "shingle").withColumn("rank", rank)
+
+    def ranks_beyond(share: Fraction) -> Column:
+        place, size = (F.col(name).cast("long") for name in ("rank", "size"))
+        return place * share.denominator >= size * share.numerator
+
+    suits_smaller = ranks_beyond(2 * similarity / (1 + similarity)).alias("suits_smaller")
+    rare = ranked.where(ranks_beyond(similarity)).select("doc_id", "shingle", suits_smaller)
+    rare = checkpoint(rare)
+    hubs = rare.where("suits_smaller").groupBy("shingle").agg(F.min("doc_id").alias("hub"))
+    edges = join_back(rare, hubs, ["shingle"]).select("doc_id", "hub").distinct()
+    return connected_components(edges).toDF("doc_id", "neighbourhood")
+
+
 def _unite(leader: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Merge the groups at the two ends of each link; every node points straight to its leader."""
     while (ends := leader[ends[:, leader[ends[0]] != leader[ends[1]]]]).size:

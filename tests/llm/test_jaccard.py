@@ -59,6 +59,19 @@ def copied_texts():
     return texts + [long, edited(rng, long, 300)]
 
 
+@pytest.fixture
+def n_pairs(monkeypatch):
+    """The number of pairs of subtrees that meet in each pass, filled in as the join runs."""
+    counts, meetings = [], jaccard._meetings
+
+    def counting(texts, subtrees, pairs):
+        counts.append(pairs.count())
+        return meetings(texts, subtrees, pairs)
+
+    monkeypatch.setattr(jaccard, "_meetings", counting)
+    return counts
+
+
 @pytest.mark.parametrize("width, similarity, subtree", [(3, "0.9", 1 << 20), (5, "0.8", 20_000)])
 def test_components_match_comparing_all_pairs(spark, width, similarity, subtree):
     texts = copied_texts()
@@ -67,22 +80,21 @@ def test_components_match_comparing_all_pairs(spark, width, similarity, subtree)
     assert got == plain_components(dict(enumerate(texts)), width, Fraction(similarity))
 
 
-def test_no_link_between_different_texts_is_lost(spark):
-    texts = copied_texts()
-    links, members = JaccardJoin(3, 0.8, 20_000).links(documents(spark, texts))
-    sets = {key: shingles(texts[key], 3) for (key,) in by_id(members, "representative").values()}
+def assert_all_links_found(join, docs, texts):
+    links, members = join.links(docs)
+    keys = by_id(members, "representative").values()
+    sets = {key: shingles(texts[key], join.shingle_words) for (key,) in keys}
     found = sorted((a, b) for a, b, _ in links.collect())
-    assert found == sorted(plain_links(sets, Fraction(4, 5)))
+    assert found == sorted(plain_links(sets, Fraction(str(join.similarity))))
 
 
-def test_a_large_group_of_close_copies_costs_no_more_than_its_rows(spark, monkeypatch):
-    rng, n_pairs, meetings = random.Random(18), [], jaccard._meetings
+def test_no_link_between_different_texts_is_lost(spark):
+    texts = copied_texts()
+    assert_all_links_found(JaccardJoin(3, 0.8, 20_000), documents(spark, texts), texts)
 
-    def counting(texts, subtrees, pairs):
-        n_pairs.append(pairs.count())
-        return meetings(texts, subtrees, pairs)
 
-    monkeypatch.setattr(jaccard, "_meetings", counting)
+def test_a_large_group_of_close_copies_costs_no_more_than_its_rows(spark, n_pairs):
+    rng = random.Random(18)
     text = prose(rng, 300)
     copies = documents(spark, [f"{edited(rng, text, 1)} {n}" for n in range(2000)])
     in_forty_subtrees = JaccardJoin(subtree_shingles=50 * jaccard.LEAST_LEAF_WEIGHT)
@@ -90,6 +102,27 @@ def test_a_large_group_of_close_copies_costs_no_more_than_its_rows(spark, monkey
     assert sum(n_pairs) == 40 + 39
 
 
+def test_pages_of_one_template_are_not_all_paired(spark, n_pairs):
+    # Any two pages have a similarity of 0.74, and every tenth has a copy with one more word.
+    template = " ".join(f"t{n}" for n in range(174))
+    pages = [" ".join([template, *(f"p{page}w{n}" for n in range(30))]) for page in range(2000)]
+    texts = pages + [f"{page} more" for page in pages[::10]]
+    in_44_subtrees = JaccardJoin(subtree_shingles=50 * jaccard.LEAST_LEAF_WEIGHT)
+    got = by_id(in_44_subtrees.components(documents(spark, texts)), "component_id")
+    assert got == {key: (own,) for key, own in enumerate([*range(2000), *range(0, 2000, 10)])}
+    assert n_pairs[0] == 44 + 43
+    assert n_pairs[1] <= 2 * 200
+
+
+def test_splitting_crowds_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWD_SUBTREES", 0)
+    texts = copied_texts()[:-2]
+    join, docs = JaccardJoin(3, 0.8, 4 * jaccard.LEAST_LEAF_WEIGHT), documents(spark, texts)
+    expected = plain_components(dict(enumerate(texts)), 3, Fraction(4, 5))
+    assert by_id(join.components(docs), *COLUMNS) == expected
+    assert_all_links_found(join, docs, texts)
+
+
 def test_links_are_listed_between_representatives_and_the_threshold_counts(spark):
     letters = "a b c d e f g h i j k".split()
     texts = [" ".join(letters[:n]) for n in (9, 10, 11, 8, 10)]
