@@ -99,9 +99,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of (conv_id, turn, role, parts), where ``parts`` is an array of ``PART``.
 
-    Returns conv_id, first_turn, n_turns, ``text``, ``loss_spans``, ``attachments`` and their summed
-    ``attachment_tokens``. The loss spans cover the text parts of the trained role. Positions count
-    code points from 0, and ends are exclusive.
+    Returns conv_id, first_turn, n_turns, ``text``, ``loss_spans``, ``attachments``, their summed
+    ``attachment_tokens``, and ``is_whole`` for a row that holds all of its conversation. The loss
+    spans cover the text parts of the trained role. Positions count code points from 0, and ends
+    are exclusive.
 
     A conversation is one row for every ``turns_per_piece`` turn numbers, so none has to fit in a
     task; if far more rows than that share those numbers, each is a piece by itself. Pieces follow
@@ -119,16 +120,16 @@ def format_conversations(
         F.coalesce(F.transform("parts", visitor.visit), F.array()).alias("parts"),
     )
     keys = ["conv_id", "piece"]
-    sizes = rendered.groupBy(*keys).count()
-    crowded = broadcast_if_small(checkpoint(sizes.where(F.col("count") > 2 * turns_per_piece)))
+    cut = broadcast_if_small(checkpoint(_cut_pieces(rendered, 2 * turns_per_piece)))
+    marked = join_null_safe(rendered, cut, keys, "left").withColumn("is_whole", F.isnull("crowded"))
 
     turn = F.struct("turn", "header", "parts", "trained")
     gathered = (
-        join_null_safe(rendered, crowded, keys, "left_anti")
-        .groupBy(*keys)
+        marked.where("crowded IS NOT TRUE")
+        .groupBy(*keys, "is_whole")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
-    single = join_null_safe(rendered, crowded, keys, "left_semi").select(*keys, F.array(turn))
+    single = marked.where("crowded").select(*keys, "is_whole", F.array(turn))
     return _lay_out(gathered.union(single))
 
 
@@ -150,6 +151,14 @@ def text_under_loss(text: Column, loss_spans: Column) -> Column:
     return unescape(F.array_join(pieces, ""))
 
 
+def _cut_pieces(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The pieces that aren't a whole conversation; a ``crowded`` one has over ``max_turns``."""
+    sizes = turns.groupBy("conv_id", "piece").agg((F.count("*") > max_turns).alias("crowded"))
+    is_cut = (F.count("*") > 1) | F.bool_or("crowded")
+    cut = sizes.groupBy("conv_id").agg(is_cut.alias("is_cut")).where("is_cut")
+    return join_null_safe(sizes, cut, ["conv_id"], "left_semi")
+
+
 def _lay_out(pieces: DataFrame) -> DataFrame:
     """Flatten each piece's turns into fragments, and work out where each fragment starts."""
 
@@ -181,6 +190,7 @@ def _lay_out(pieces: DataFrame) -> DataFrame:
         F.col("turns")[0]["turn"].alias("first_turn"),
         F.size("turns").cast("long").alias("n_turns"),
         F.flatten(F.transform("turns", fragments_of)).alias("fragments"),
+        "is_whole",
     )
     placed = flat.withColumn(
         "bounds", F.aggregate("fragments", F.array(F.lit(0)).cast("array<int>"), after)
@@ -197,6 +207,7 @@ def _lay_out(pieces: DataFrame) -> DataFrame:
         F.aggregate("places.n_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias(
             "attachment_tokens"
         ),
+        "is_whole",
     )
 
 

@@ -121,11 +121,13 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations and digest, per conversation, what can be read back.
 
     SHA-256 can't be put together from parts, so this check, unlike the formatting, needs each
-    conversation's text in one value.
+    conversation's text in one value. Only those that were cut into pieces are shuffled again.
     """
     pieces = format_conversations(text_turns(conversations))
     piece = F.struct(F.isnull("first_turn"), "first_turn", "text", "loss_spans")
-    wholes = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    cut = pieces.where("NOT is_whole").groupBy("conv_id")
+    rejoined = cut.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    wholes = rejoined.union(pieces.where("is_whole").select("conv_id", F.array(piece)))
     losses = F.transform("pieces", lambda piece: text_under_loss(piece.text, piece.loss_spans))
     formatted = F.array_join("pieces.text", "")
     read_back = wholes.select(

@@ -94,6 +94,7 @@ def test_long_and_tied_conversations_are_cut_into_bounded_pieces(spark):
     pieces = format_conversations(turns, turns_per_piece=8).collect()
     sizes = sorted((row.conv_id, row.n_turns) for row in pieces)
     assert sizes == [(1, 8)] * 5 + [(2, 1)] * 40 + [(3, 2)]
+    assert [row.conv_id for row in pieces if row.is_whole] == [3]
     assert [row.text for row in pieces if row.conv_id == 3] == ["<s>[user]\na</s><s>[user]\nb</s>"]
 
 
