@@ -1,7 +1,7 @@
 """Resolving rows that share a key.
 
-Keys are reduced with aggregates, not windows: each task combines its own rows before the shuffle,
-so a key that holds much of the table sends one row per task.
+Keys are reduced with aggregates or per-group limits: each task combines its own rows before the
+shuffle, so a key that holds much of the table sends one row per task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.operators.joins import join_null_safe
+from rentmart.operators.ranking import top_per_group
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], as_of: str) -> DataFrame:
@@ -22,8 +23,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], as_of: str) -> DataFrame:
     the order in which rows arrive.
     """
     others = [column for column in df.columns if column not in (*keys, as_of)]
-    latest = df.groupBy(*keys).agg(F.expr(f"max(struct({', '.join([as_of, *others])})) AS latest"))
-    return latest.selectExpr(*[c if c in keys else f"latest.{c} AS {c}" for c in df.columns])
+    latest_first = [F.desc(column) for column in (as_of, *others)]
+    return top_per_group(df, keys, latest_first, 1, rank="_recency").drop("_recency")
 
 
 def merge_duplicates(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rentmart.operators.closest import closest_candidates
 from rentmart.operators.components import connected_components, star_edges
 from rentmart.operators.days import distinct_days
-from rentmart.operators.duplicates import group_records_in_parts
+from rentmart.operators.duplicates import group_records_in_parts, latest_per_key
 from rentmart.operators.joins import join_as_of
 from rentmart.operators.keys import measure_foreign_key, measure_primary_key
 from rentmart.operators.nearest import nearest_neighbours
@@ -67,6 +67,20 @@ def test_top_per_group_limits_rows_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in physical_plan(top)
 
 
+def test_latest_rows_break_ties_column_by_column_with_null_lowest(spark):
+    rows = [(1, 9, "z", 1), (1, None, "z", 2), (1, 0, None, 2), (1, 0, "a", 2), (1, 0, "a", 2)]
+    rows += [(None, 9, "z", None), (None, 1, "a", 0)]
+    captures = spark.createDataFrame(rows, "key int, rank int, name string, seen int")
+    assert_same_rows(latest_per_key(captures, ["key"], "seen"), [(1, 0, "a", 2), (None, 1, "a", 0)])
+
+
+def test_a_hot_key_sends_one_latest_row_per_task(spark, recorded):
+    captures = spark.range(90_000, numPartitions=16).selectExpr("id % 2 AS key", "id AS seen")
+    with recorded() as activity:
+        assert_same_rows(latest_per_key(captures, ["key"], "seen"), [(0, 89_998), (1, 89_999)])
+    assert activity.largest_task <= 2 * 16
+
+
 def test_a_large_group_is_dumped_in_parts_and_whole(spark):
     rows = [(None, n) for n in range(300)] + [(1, 0), (1, 0)]
     parts = group_records_in_parts(spark.createDataFrame(rows, "k int, v int"), ["k"], 30).collect()
