@@ -5,18 +5,21 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from array import array
-from itertools import count
+from collections.abc import Callable
+from functools import reduce
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from rentmart.llm.texts import TextBlock, binary_values, flat_values
+from rentmart.llm.texts import TextBlock, binary_values, bounds_of, flat_values, scramble
 
-# About 70 MB for each worker. The commonest pieces come early, so later ones are not remembered.
-REMEMBERED_PIECES = 400_000
-REMEMBERED_PIECE_BYTES = 32
+# A million slots for remembered pieces: 60 MB for each worker where an id takes two bytes.
+SLOT_BITS = 20
+SLOT_KEY_BYTES = 24
+SLOT_IDS = 16
 # The byte after each text of a block. No UTF-8 text holds it, and it encodes as the end id.
 END_BYTE = b"\xff"
 CLOSING_MARKS = b",.!?;:"
@@ -46,7 +49,9 @@ class BlockEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuttable = _splits_like_gpt2(json.loads(definition))
-        self._known = {END_BYTE: array("I", [end_id]).tobytes()}
+        self._end_id = end_id
+        # Made on first use, so that it isn't sent to the executors.
+        self._memory: _PieceMemory | None = None
         self.n_ids = max(*self._tokenizer.get_vocab().values(), end_id) + 1
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -57,22 +62,15 @@ class BlockEncoder:
         cuts[block.bounds] = cuts[block.bounds[1:] - 1] = True
         bounds = np.flatnonzero(cuts)
         pieces = binary_values(block.data, bounds).dictionary_encode()
-        encoded = pa.array(self._encode_pieces(pieces.dictionary), pa.large_binary())
+        self._memory = self._memory or _PieceMemory(self.n_ids)
+        encoded = self._memory.look_up(pieces.dictionary, self._encode_piece)
         ids, id_bounds = flat_values(encoded.take(pieces.indices))
         return ids.view(np.uint32), np.diff(id_bounds[np.searchsorted(bounds, block.bounds)]) // 4
 
-    def _encode_pieces(self, distinct: pa.Array) -> list[bytes]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, pieces))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            piece = pieces[place]
-            encoded[place] = array("I", self._encode_piece(piece)).tobytes()
-            if len(self._known) < REMEMBERED_PIECES and len(piece) <= REMEMBERED_PIECE_BYTES:
-                self._known[piece] = encoded[place]
-        return encoded
-
     def _encode_piece(self, piece: bytes) -> list[int]:
         """A plain word needs no more splitting, and goes straight to the tokenizer's model."""
+        if piece == END_BYTE:
+            return [self._end_id]
         text = piece.decode()
         if self._cuttable and PLAIN_WORD.fullmatch(text):
             spelled, _ = codecs.charmap_decode(piece, "strict", BYTE_ALPHABET)
@@ -80,6 +78,56 @@ class BlockEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class _PieceMemory:
+    """The ids of short pieces, in a table where a new piece replaces the one in its slot.
+
+    A slot is found by hash but holds its piece's bytes and length, so a hit is always exact.
+    """
+
+    def __init__(self, n_ids: int):
+        self.keys = np.zeros((1 << SLOT_BITS, SLOT_KEY_BYTES // 8), np.uint64)
+        self.ids = np.zeros((1 << SLOT_BITS, SLOT_IDS), np.min_scalar_type(n_ids))
+        self.counts = np.zeros(1 << SLOT_BITS, np.uint8)
+
+    def look_up(self, pieces: pa.Array, encode: Callable[[bytes], list[int]]) -> pa.Array:
+        """Each piece's ids as uint32 bytes. Unknown pieces are encoded and then remembered."""
+        data, bounds = flat_values(pieces)
+        lengths = np.minimum(np.diff(bounds), SLOT_KEY_BYTES).astype(np.uint8)
+        spelled = _rows_from(data, bounds[:-1], SLOT_KEY_BYTES) * _leading(lengths, SLOT_KEY_BYTES)
+        spelled[:, -1] = lengths
+        keys = spelled.view(np.uint64)
+        hashes = reduce(lambda mixed, word: scramble(mixed + word), keys.T, np.uint64(0))
+        slots = (hashes >> (64 - SLOT_BITS)).astype(np.intp)
+        is_new = reduce(np.logical_or, (self.keys.take(slots, axis=0) != keys).T)
+
+        new, known = np.flatnonzero(is_new), np.flatnonzero(~is_new)
+        counts = self.counts[slots[known]]
+        ids = self.ids.take(slots[known], axis=0)[_leading(counts, SLOT_IDS)]
+        lists = list(map(encode, pieces.take(new).to_numpy(zero_copy_only=False)))
+        new_counts = np.fromiter(map(len, lists), np.int64)
+        new_ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+
+        fitting = np.flatnonzero((lengths[new] < SLOT_KEY_BYTES) & (new_counts <= SLOT_IDS))
+        taken, firsts = np.unique(slots[new[fitting]], return_index=True)
+        stored = fitting[firsts]
+        self.keys[taken], self.counts[taken] = keys[new[stored]], new_counts[stored]
+        self.ids[taken] = _rows_from(new_ids, bounds_of(new_counts)[stored], SLOT_IDS)
+
+        places = np.empty(len(pieces), np.int64)
+        places[np.r_[known, new]] = np.arange(len(pieces))
+        return binary_values(np.r_[ids, new_ids], bounds_of(np.r_[counts, new_counts])).take(places)
+
+
+def _rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` values from each start, with zeros beyond the end."""
+    return sliding_window_view(np.pad(values, (0, width)), width)[starts]
+
+
+def _leading(counts: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` marks for each count, of which so many leading ones are set."""
+    return np.tri(width + 1, width, -1, bool).take(counts, axis=0)
+
+
 def _splits_like_gpt2(definition: dict) -> bool:
     """Whether the tokenizer uses the byte-level split pattern and nothing reaches across a cut."""
     splitter = definition.get("pre_tokenizer") or {}

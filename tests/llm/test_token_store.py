@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from rentmart.llm import tokenizing
 from rentmart.llm.grammar import compress
 from rentmart.llm.queries import TOKENIZER_FILE, run_token_grammar
 from rentmart.llm.texts import TextBlock
@@ -45,6 +46,19 @@ def test_pieces_encode_as_the_whole_text_does(name):
         assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
 
 
+@pytest.mark.parametrize("slot_bits", [2, 20])
+def test_pieces_that_share_a_slot_or_outgrow_it_stay_exact(monkeypatch, slot_bits):
+    monkeypatch.setattr(tokenizing, "SLOT_BITS", slot_bits)
+    texts = [unit * n + end for unit in "a\x00é" for n in range(30) for end in ("", "b", "\x00")]
+    block = TextBlock.of(pa.record_batch({"text": [text.encode() + END_BYTE for text in texts]}))
+    encoder = BlockEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"), 0)
+    expected = sum(plain_ids(texts), [])
+    for _ in range(3):
+        assert encoder.encode(block)[0].tolist() == expected
+    only_known = TextBlock.of(pa.record_batch({"text": [END_BYTE]}))
+    assert encoder.encode(only_known)[0].tolist() == [0]
+
+
 @settings(max_examples=150, deadline=None, derandomize=True)
 @given(
     st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.integers(1, 40)), max_size=8),
