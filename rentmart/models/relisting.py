@@ -4,16 +4,18 @@ A relisting begins after the listing it replaces was last captured, with the sam
 same or a touching grid cell of about 100 metres, and under a similar title.
 
 Listings are put into blocks by place and by the words of their title: all of them, and for the same
-host also with any one word or a short phrase at an end left out. In a block, each listing that
-begins is paired with the latest one that has ended and is still free, as brackets are matched, so a
-building with thousands of equal titles costs no more than its rows. The pairs are scored by title
-similarity, and each listing keeps its best successor and predecessor. The ids of one home therefore
-follow each other and are never live side by side.
+host also with any one word or a short phrase at an end left out. In a block, partners are chosen
+by title similarity first. Among equally similar ones, a listing that begins is paired with the
+latest one that has ended, as brackets are matched, so a building with thousands of equal titles
+costs no more than its rows. Listings left free are paired again until no two of them match. Each
+has at most one successor and one predecessor, so the ids of one home are never live side by side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmart.functions.dates import utc_date
@@ -31,6 +33,7 @@ DISTINCTIVE_WORDS = 3
 PHRASE_WORDS = 2
 CELLS_PER_DEGREE = 800
 MIN_SIMILARITY = 0.65
+ROUNDING_SLACK = 1e-9
 
 
 def title_words(title: str) -> Column:
@@ -39,17 +42,20 @@ def title_words(title: str) -> Column:
     return F.array_except(words, F.lit(FILLER_WORDS))
 
 
+def letter_triples(words: Column) -> Column:
+    """The distinct runs of three letters in a title's words, the blanks around a word included."""
+    padded = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.[^ ].))")))
+
+
 def title_similarity(words: Column, other_words: Column) -> Column:
     """Dice's coefficient of two titles' words, or of their letter triples if that is higher."""
 
-    def triples(title: Column) -> Column:
-        padded = F.concat(F.lit(" "), F.array_join(title, " "), F.lit(" "))
-        return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.[^ ].))")))
-
     def dice(a: Column, b: Column) -> Column:
         return F.try_divide(2 * F.size(F.array_intersect(a, b)), F.size(a) + F.size(b))
 
-    return F.greatest(dice(words, other_words), dice(triples(words), triples(other_words)))
+    by_triples = dice(letter_triples(words), letter_triples(other_words))
+    return F.greatest(dice(words, other_words), by_triples)
 
 
 def relisting_links(listings: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -69,20 +75,19 @@ def relisting_links(listings: DataFrame, min_similarity: float = MIN_SIMILARITY)
     ).withColumn("title", F.xxhash64("words"))
     day = F.unix_date(utc_date("scraped_at"))
     lives = identified.groupBy("id").agg(F.array(F.min(day), F.max(day)).alias("life"))
-    pairs = _successions(checkpoint(_shared_blocks(titles).join(lives, "id")))
-
-    words = titles.select("id", "title", "words").distinct()
-    earlier_words = words.toDF("earlier_id", "earlier_title", "earlier_words")
-    scored = (
-        pairs.join(words, ["id", "title"])
-        .join(earlier_words, ["earlier_id", "earlier_title"])
-        .groupBy("id", "earlier_id")
-        .agg(F.max(title_similarity(F.col("words"), F.col("earlier_words"))).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
-    for own, other in (("id", "earlier_id"), ("earlier_id", "id")):
-        scored = top_per_group(scored, [own], [F.desc("similarity"), other], 1).drop("rank")
-    return checkpoint(scored)
+    members = _shared_blocks(titles).join(lives, "id")
+    events = members.select("*", F.posexplode("life").alias("ends", "day")).drop("life")
+    # The leads of a beginning and an ending add up to the days from the ending to the beginning.
+    free = checkpoint(events.withColumn("lead", F.col("day") * (1 - 2 * F.col("ends"))))
+
+    # Nothing beats the same words, so those listings are settled without comparing any titles.
+    same = free.select("block", "whole", "whole", F.lit(1.0))
+    same = same.toDF("block", "title", "earlier_title", "similarity").distinct()
+    equal, free = _pair_off(free, same, "whole")
+    similar, _ = _pair_off(free, _similar_titles(free, titles, min_similarity), "title")
+    none = titles.select("id", F.col("id").alias("earlier_id"), F.lit(1.0).alias("similarity"))
+    links = reduce(DataFrame.unionByName, equal + similar, none.limit(0))
+    return links.where(F.col("similarity") >= min_similarity)
 
 
 def relisted_home_matching(listings: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def run_relisted_home_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shared_blocks(titles: DataFrame) -> DataFrame:
-    """(block, id, title) for the blocks that hold more than one listing."""
+    """(block, id, title, whole) for blocks of several listings; ``whole`` ignores word order."""
 
     def mixed(words: Column) -> Column:
         nothing = F.lit(0).cast("long")
@@ -130,34 +135,138 @@ def _shared_blocks(titles: DataFrame) -> DataFrame:
     for axis in ("cell_y", "cell_x"):
         signed = signed.withColumn(axis, F.explode(F.sequence(F.col(axis), F.col(axis) + 1)))
     block = F.xxhash64("signature", "room_type", "cell_y", "cell_x").alias("block")
-    members = signed.select(block, "id", "title")
+    members = signed.select(block, "id", "title", "whole")
     shared = members.groupBy("block").agg((F.min("id") != F.max("id")).alias("is_shared"))
     in_shared = join_back(members, shared.where("is_shared"), ["block"])
-    return in_shared.groupBy("block", "id").agg(F.min("title").alias("title"))
+    return in_shared.select(*members.columns).distinct()
+
+
+def _similar_titles(free: DataFrame, titles: DataFrame, min_similarity: float) -> DataFrame:
+    """(block, title, earlier_title, similarity) for the similar titles that may follow each other.
 
+    Two sets with a Dice coefficient of t share at least t of the smaller and t / (2 - t) of the
+    larger one. Their rarest common member is therefore among the first few of both, and only titles
+    that meet in such a word or letter triple need to be scored.
+    """
+    reaches = free.groupBy("block", (1 - F.col("ends")).alias("ends")).agg(
+        F.max("lead").alias("reach")
+    )
+    in_reach = join_back(free, reaches, ["block", "ends"]).where("lead + reach > 0")
+    worded = checkpoint(
+        in_reach.join(titles, ["id", "title"]).select("block", "ends", "title", "words").distinct()
+    )
+    both_kinds = F.array("words", letter_triples(F.col("words")))
+    tokens = worded.select("*", F.posexplode(both_kinds).alias("kind", "set")).select(
+        "block", "ends", "title", "kind", F.size("set").alias("n"), F.explode("set").alias("token")
+    )
+    token = ["block", "kind", "token"]
+    rarest_first = Window.partitionBy("block", "ends", "title", "kind").orderBy("count", "token")
+    rest = (F.col("n") - F.row_number().over(rarest_first) + 1) / F.col("n") + ROUNDING_SLACK
+    rare = checkpoint(
+        join_back(tokens, tokens.groupBy(*token).count(), token)
+        .select(*token, "ends", "title", rest.alias("rest"))
+        .where(F.col("rest") * (2 - min_similarity) >= min_similarity)
+    )
+    rarest = rare.where(F.col("rest") >= min_similarity)
 
-def _successions(members: DataFrame) -> DataFrame:
-    """Pair each block's beginnings with its earlier endings: ids and titles of both listings."""
+    def meetings(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        earlier = earlier.where("ends = 1").select(*token, F.col("title").alias("earlier_title"))
+        met = later.where("ends = 0").join(earlier, token)
+        return met.select("block", "title", "earlier_title")
+
+    words, earlier_words = (worded.where(F.col("ends") == ends).drop("ends") for ends in (0, 1))
+    earlier_words = earlier_words.toDF("block", "earlier_title", "earlier_words")
+    similarity = title_similarity(F.col("words"), F.col("earlier_words")).alias("similarity")
+    return checkpoint(
+        meetings(rare, rarest)
+        .union(meetings(rarest, rare))
+        .distinct()
+        .join(words, ["block", "title"])
+        .join(earlier_words, ["block", "earlier_title"])
+        .select("block", "title", "earlier_title", similarity)
+        .where(F.col("similarity") >= min_similarity)
+    )
+
+
+def _pair_off(free: DataFrame, pairs: DataFrame, title: str) -> tuple[list[DataFrame], DataFrame]:
+    """Link listings until ``pairs``, of values of the column ``title``, allow no further link.
+
+    Returns the links of each pass, and the beginnings and endings that are still free.
+    """
+    found = []
+    # Gaps count by their magnitude and ties fall by hash, so a crowd doesn't all ask for one id.
+    nearest = [F.floor(F.log2("gap")), F.xxhash64("id", "earlier_id"), "id", "earlier_id"]
+    while not (offers := _best_offers(free.withColumn("title", F.col(title)), pairs)).isEmpty():
+        links = _successions(offers)
+        for own in ("id", "earlier_id"):
+            links = top_per_group(links, [own], nearest, 1).drop("rank")
+        links = checkpoint(links.drop("gap"))
+        found.append(links)
+        taken = links.select("id", F.lit(0)).union(links.select("earlier_id", F.lit(1)))
+        free = checkpoint(free.join(taken.toDF("id", "ends"), ["id", "ends"], "left_anti"))
+    return found, free
+
+
+def _best_offers(free: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each beginning and ending in the lanes of the most similar partners that are left for it.
+
+    In a lane, every title that begins is equally similar to every title that ends. A title shares
+    a lane with about as many listings of rarer titles as it has itself, to serve them in one pass.
+    """
+    supply = free.groupBy("block", "title", "ends").agg(
+        F.max("lead").alias("reach"), F.count("*").alias("n")
+    )
+    later, earlier = (supply.where(F.col("ends") == ends).drop("ends") for ends in (0, 1))
+    earlier = earlier.toDF("block", "earlier_title", "earlier_reach", "earlier_n")
+    hub_ends = F.col("earlier_n") >= F.col("n")
+    hub_title = F.when(hub_ends, F.col("earlier_title")).otherwise(F.col("title"))
+    demand = F.sum(F.least("n", "earlier_n")).over(Window.partitionBy("hub"))
+    part = F.pmod(F.xxhash64("title", "earlier_title"), "n_lanes")
+    sides = [
+        F.struct(F.lit(ends).alias("ends"), F.col(own).alias("title"), F.col(other).alias("reach"))
+        for ends, own, other in ((0, "title", "earlier_reach"), (1, "earlier_title", "reach"))
+    ]
+    lanes = (
+        pairs.join(later, ["block", "title"])
+        .join(earlier, ["block", "earlier_title"])
+        .where("reach + earlier_reach > 0")
+        .withColumn("hub", F.xxhash64("block", "similarity", hub_ends, hub_title))
+        .withColumn("n_lanes", F.ceil(demand / F.greatest("n", "earlier_n")))
+        .withColumn("lane", F.xxhash64("hub", part))
+        .select("block", "lane", "similarity", F.inline(F.array(*sides)))
+        .groupBy("block", "lane", "similarity", "title", "ends")
+        .agg(F.max("reach").alias("reach"))
+    )
+    best_first = Window.partitionBy("id", "ends").orderBy(F.desc("similarity"))
+    return checkpoint(
+        free.join(lanes, ["block", "title", "ends"])
+        .where("lead + reach > 0")
+        .withColumn("rank", F.rank().over(best_first))
+        .where("rank = 1")
+        .select("lane", "similarity", "id", "ends", "day", "lead")
+        .distinct()
+    )
+
+
+def _successions(offers: DataFrame) -> DataFrame:
+    """Pair each lane's beginnings with its earlier endings: id, earlier_id, similarity and gap."""
     spread = F.hash("id")
     moment = (F.col("day") * 2 + F.col("ends")) * 16 + F.shiftright(spread, 28)
-    events = members.select("block", "id", "title", F.posexplode("life").alias("ends", "day"))
-    events = events.withColumns(
+    events = offers.withColumns(
         {"place": F.struct(moment, spread, "id"), "step": 2 * F.col("ends") - 1}
     )
     # At one depth of unmatched endings, an ending and the beginning that matches it alternate.
-    walked = with_running_total(events, ["block"], "place", "step", moment)
+    walked = with_running_total(events, ["lane"], "place", "step", moment)
     depth = (F.col("total_before") + F.col("ends")).alias("depth")
     levelled = checkpoint(walked.select(*events.columns, depth))
-    counted = with_running_total(levelled, ["block", "depth"], "place", "ends", moment)
+    counted = with_running_total(levelled, ["lane", "depth"], "place", "ends", moment)
     sides = [
-        F.max(F.when(F.col("ends") == ends, F.col(column))).alias(prefix + column)
-        for ends, prefix in ((0, ""), (1, "earlier_"))
-        for column in ("id", "title")
+        F.max(F.when(F.col("ends") == ends, F.col("id"))).alias(name)
+        for ends, name in enumerate(("id", "earlier_id"))
     ]
     return (
-        counted.groupBy("block", "depth", F.col("total_before") + F.col("ends"))
-        .agg(*sides)
-        .select("id", "title", "earlier_id", "earlier_title")
+        counted.groupBy("lane", "depth", F.col("total_before") + F.col("ends"))
+        .agg(*sides, F.max("similarity").alias("similarity"), F.sum("lead").alias("gap"))
+        .select("id", "earlier_id", "similarity", "gap")
         .dropna()
-        .distinct()
     )

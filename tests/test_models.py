@@ -228,6 +228,33 @@ def test_units_that_are_live_side_by_side_stay_apart(spark, recorded):
     assert activity.largest_task < 20 * len(tower)
 
 
+def test_the_most_similar_title_wins_and_the_rest_are_paired_again(spark):
+    buildings = [
+        ["Sunny loft", "Quiet loft", "Suny loft"],
+        [f"{name} loft roof terrace" for name in ("Sunny", "Quiet", "Suny")],
+        [f"{name} loft roof terrace" for name in ("Sunny", "Quiet", "Suny", "Sunnier")],
+    ]
+    rows = [
+        capture(10 * n + unit, title, month, longitude=n)
+        for n, titles in enumerate(buildings, start=1)
+        for unit, (title, life) in enumerate(zip(titles, [(1, 3), (1, 4), (6, 9), (5, 9)]))
+        for month in life
+    ]
+    links = relisting_links(table(spark, "listings", rows)).drop("similarity")
+    assert_same_rows(links, [(12, 10), (22, 20), (32, 30), (33, 31)])
+
+
+def test_a_building_that_numbers_its_units_keeps_all_its_homes(spark, recorded):
+    rows = [capture(n, "Tower studio downtown", 1 + n % 3) for n in range(1000, 1400)]
+    rows += [capture(n, "Tower studio downtown", 1) for n in range(1000, 1400)]
+    rows += [capture(n, f"Tower studio downtown {n}", 6) for n in range(3400, 3800)]
+    with recorded() as activity:
+        links = rows_of(relisting_links(table(spark, "listings", rows)))
+    assert sorted(later for later, _, _ in links) == list(range(3400, 3800))
+    assert sorted(earlier for _, earlier, _ in links) == list(range(1000, 1400))
+    assert activity.largest_task < 400 * 400
+
+
 def test_precision_and_recall_on_planted_relistings(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("aeioubdgklmnprst", k=6)) for _ in range(60)]
