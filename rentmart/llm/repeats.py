@@ -9,8 +9,13 @@ The suffix array is built in shards, and only of suffixes at which a maximal rep
 3. From each opening segment a *slice* of text, as far as it may repeat, goes to its anchor's shard.
    There the suffixes are sorted, and the interval tree is scanned for maximal repeats.
 
-An anchor with more text than a task should hold is divided over several shards. The windows that
-are the first of their kind within such a shard are then compared across shards by their digests.
+Removal only has to cover the repeats, so a slice ends where the next one begins. An anchor with
+more text than a task should hold is divided over several shards. The windows that are the first of
+their kind within such a shard are then compared across shards by their digests.
+
+Listing the repeats needs them whole. There, suffixes are sharded by their *stem*, the bytes they
+are known to share, and those that agree as far as they were read are read further in another pass.
+A stem too large for a task is compared with one of its suffixes, which parts it into longer stems.
 """
 
 from __future__ import annotations
@@ -19,16 +24,17 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmart.concurrency import full_width
 from rentmart.llm.corpus import one_row_per_id
-from rentmart.llm.suffix_array import DIVERSE, EnhancedSuffixArray
+from rentmart.llm.suffix_array import DIVERSE, EnhancedSuffixArray, common_prefix
 from rentmart.llm.texts import (
     Columns,
     RangeHasher,
@@ -41,15 +47,21 @@ from rentmart.llm.texts import (
     text_blocks,
 )
 from rentmart.operators.joins import broadcast_if_small, join_back
-from rentmart.sources.workspace import checkpoint
+from rentmart.sources.workspace import checkpoint, new_workspace
 
 SHARD_BYTES = 4 << 20
 # Hashing takes several 8-byte arrays per byte of text, which at this size stay in the CPU's cache.
 HASH_BLOCK_BYTES = 1 << 15
+# A pass reads so many times the bytes that its suffixes are known to share.
+REACH_GROWTH = 4
 
 SEGMENTS = "doc_id bigint, first int, windows int, anchor bigint, context bigint"
 SLICES = "anchor bigint, doc_id bigint, start int, windows int, before int, text binary"
-FOUND = "repeat_id binary, doc_id bigint, start int, length int, unsettled binary"
+FOUND = "doc_id bigint, start int, length int, unsettled binary"
+PLACES = "stem bigint, known int, doc_id bigint, start int, before int"
+SUFFIXES = f"{PLACES}, reach bigint, crowded boolean, text binary"
+MATCHES = "repeat_id binary, doc_id bigint, start int, length int, before int, is_whole boolean"
+STEM = ["stem", "known"]
 REMAINDERS = (
     "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 )
@@ -73,11 +85,25 @@ class RepeatFinder:
     def occurrences(self, docs: DataFrame, reach: int = 1000) -> DataFrame:
         """Every occurrence of every maximal repeat: repeat_id, doc_id, start and length.
 
-        ``repeat_id`` is the MD5 digest of the repeated bytes. A repeat of up to ``reach`` bytes is
-        reported whole. A longer one may be cut where another begins inside it, and then goes on in
-        an overlapping piece; so may one whose anchor is divided over shards.
+        ``repeat_id`` is the MD5 digest of the repeated bytes. ``reach`` is the number of bytes that
+        the first pass reads of a suffix. Neither it nor ``shard_bytes`` changes the result.
         """
-        return self._scan(one_row_per_id(docs, "text"), reach, all_occurrences=True).distinct()
+        texts = one_row_per_id(docs, "text")
+        shared = self._shared_segments(texts)
+        find = partial(_opening_windows, min_length=self.min_length)
+        places = checkpoint(map_texts(texts.join(shared, "doc_id"), find, PLACES, shared.columns))
+        whole = []
+        while True:
+            matches = checkpoint(self._match(self._read_suffixes(texts, places, reach)))
+            whole.append(matches.where("is_whole").drop("before", "is_whole"))
+            stems = {"stem": F.xxhash64("repeat_id"), "known": F.col("length")}
+            places = matches.where("NOT is_whole").withColumns(stems).select(*places.columns)
+            if places.isEmpty():
+                return reduce(DataFrame.unionByName, whole)
+            # Files have a true size, while a checkpoint's estimate is multiplied by every join.
+            folder = new_workspace(docs.sparkSession)
+            places.write.parquet(folder)
+            places = docs.sparkSession.read.schema(PLACES).parquet(folder)
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Per document: n_bytes, the maximal ``removed`` ranges, and the bytes that are ``kept``.
@@ -86,26 +112,55 @@ class RepeatFinder:
         Repeats are judged on the input. A cut may fall inside a character, so ``kept`` is binary.
         """
         texts = one_row_per_id(docs, "text")
-        later = self._scan(texts, reach=0, all_occurrences=False)
+        later = self._scan(texts)
         span = F.struct("start", "length")
         spans = later.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
         return map_texts(texts.join(spans, "doc_id", "left"), _cut_out, REMAINDERS, spans.columns)
 
-    def _scan(self, texts: DataFrame, reach: int, all_occurrences: bool) -> DataFrame:
-        """Occurrences of the repeats: all, or just enough to cover all but the first of each."""
+    def _read_suffixes(self, texts: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+        """The next ``reach`` bytes or more at the places whose stem follows different bytes."""
+        further = F.greatest(F.lit(reach), F.col("known").cast("long") * REACH_GROWTH)
+        crowded = F.col("n") * further > 2 * self.shard_bytes
+        stems = (
+            places.groupBy(*STEM)
+            .agg(*_left_contexts())
+            .where(_begins_repeat(F.col("n"), F.col("low"), F.col("high")))
+            .select(*STEM, further.alias("reach"), crowded.alias("crowded"))
+        )
+        place = F.struct(*STEM, "start", "before", "reach", "crowded")
+        wanted = join_back(places, stems, STEM).groupBy("doc_id")
+        wanted = wanted.agg(F.collect_list(place).alias("places"))
+        held = texts.join(wanted, "doc_id")
+        return checkpoint(map_texts(held, _suffixes, SUFFIXES, wanted.columns, HASH_BLOCK_BYTES))
+
+    def _match(self, suffixes: DataFrame) -> DataFrame:
+        """Occurrences of whole maximal repeats, and of the longer stems that may hold more."""
+
+        def scan_shard(rows: pa.Table) -> pa.Table:
+            columns = list(zip(*_scan_stems(rows), strict=True))
+            return pa.table(columns, schema=schema) if columns else schema.empty_table()
+
+        schema, few = arrow_schema(MATCHES), suffixes.where("NOT crowded")
+        shards = few.withColumn("shard", F.pmod("stem", F.lit(self._count_shards(few))))
+        scanned = shards.groupBy("shard").applyInArrow(scan_shard, MATCHES)
+        crowds = suffixes.where("crowded")
+        return scanned if crowds.isEmpty() else scanned.unionByName(_split_crowds(crowds))
+
+    def _scan(self, texts: DataFrame) -> DataFrame:
+        """Ranges that cover all but the first occurrence of each repeat."""
         shared = checkpoint(self._shared_segments(texts))
-        cut = partial(_slices, min_length=self.min_length, reach=reach)
+        cut = partial(_slices, min_length=self.min_length)
         slices = checkpoint(map_texts(texts.join(shared, "doc_id"), cut, SLICES, shared.columns))
 
         def scan_shard(rows: pa.Table) -> pa.Table:
-            return _Shard(rows, min_length).scan(all_occurrences, schema)
+            return _Shard(rows, min_length).scan(schema)
 
         min_length, schema = self.min_length, arrow_schema(FOUND)
         shards = self._with_shard(slices).groupBy("shard")
         found = checkpoint(shards.applyInArrow(scan_shard, FOUND))
         settled = found.where(F.col("unsettled").isNull()).drop("unsettled")
         unsettled = found.where(F.col("unsettled").isNotNull())
-        return settled.unionByName(self._across_shards(unsettled, all_occurrences))
+        return settled.unionByName(self._across_shards(unsettled))
 
     def _shared_segments(self, texts: DataFrame) -> DataFrame:
         """Per document, in order: the segments that may repeat, with their anchor if it opens."""
@@ -125,11 +180,13 @@ class RepeatFinder:
             .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
         )
 
+    def _count_shards(self, rows: DataFrame) -> int:
+        total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+        return max(full_width(rows.sparkSession), math.ceil(total / self.shard_bytes))
+
     def _with_shard(self, slices: DataFrame) -> DataFrame:
         """Add each slice's ``shard``, and whether its anchor is ``divided`` over several."""
-        size = F.sum(F.length("text"))
-        total = slices.agg(size).first()[0] or 0
-        n_shards = max(full_width(slices.sparkSession), math.ceil(total / self.shard_bytes))
+        size, n_shards = F.sum(F.length("text")), self._count_shards(slices)
         loads = slices.groupBy("anchor").agg(F.ceil(size / self.shard_bytes).alias("parts"))
         crowded = broadcast_if_small(checkpoint(loads.where(F.col("parts") > 2)))
         part = F.coalesce(F.pmod(F.xxhash64("doc_id", "start"), "parts"), F.lit(0))
@@ -139,8 +196,8 @@ class RepeatFinder:
             F.col("parts").isNotNull().alias("divided"),
         )
 
-    def _across_shards(self, unsettled: DataFrame, all_occurrences: bool) -> DataFrame:
-        """Among the windows of the unsettled stretches: those that repeat, or all but the first."""
+    def _across_shards(self, unsettled: DataFrame) -> DataFrame:
+        """Among the windows of the unsettled stretches: all but the first of each kind."""
         offset = F.explode(F.sequence(F.lit(0), F.col("length") - self.min_length)).alias("offset")
         window = F.substring("unsettled", F.col("offset") + 1, self.min_length)
         windows = unsettled.select("*", offset).select(
@@ -154,8 +211,102 @@ class RepeatFinder:
             F.min(place).alias("first"), F.max(place).alias("last")
         )
         repeated = join_back(windows, ends.where(F.col("first") != F.col("last")), ["repeat_id"])
-        wanted = repeated if all_occurrences else repeated.where(place != F.col("first"))
-        return wanted.select(*windows.columns)
+        return repeated.where(place != F.col("first")).select("doc_id", "start", "length")
+
+
+def _left_contexts() -> list[Column]:
+    return [F.count("*").alias("n"), F.min("before").alias("low"), F.max("before").alias("high")]
+
+
+def _begins_repeat(n: Column, low: Column, high: Column) -> Column:
+    """Whether ``n`` suffixes after bytes from ``low`` to ``high`` can't be extended to the left."""
+    return (n > 1) & ((low != high) | (low == DIVERSE))
+
+
+def _opening_windows(block: TextBlock, min_length: int) -> Columns:
+    """Each window of the opening segments, as the place of a stem."""
+    lists = block.rows["segments"]
+    segments, rows = lists.flatten(), owners(lists.value_lengths().to_numpy())
+    opens = segments.field("anchor").is_valid().to_numpy(zero_copy_only=False)
+    windows = segments.field("windows").to_numpy() * opens
+    offsets, rows = ranges(segments.field("first").to_numpy(), windows), rows.repeat(windows)
+    starts = offsets + block.bounds[rows]
+    return {
+        "stem": RangeHasher(block.data).between(starts, starts + min_length).view(np.int64),
+        "known": np.full(len(starts), min_length),
+        "doc_id": block.rows["doc_id"].take(rows),
+        "start": offsets,
+        "before": np.where(offsets > 0, block.data[starts - 1].astype(int), DIVERSE),
+    }
+
+
+def _suffixes(block: TextBlock) -> Columns:
+    """Each place with the text that follows it, up to its ``reach`` or the document's end."""
+    lists = block.rows["places"]
+    places, rows = lists.flatten(), owners(lists.value_lengths().to_numpy())
+    starts = places.field("start").to_numpy() + block.bounds[rows]
+    ends = np.minimum(starts + places.field("reach").to_numpy(), block.bounds[rows + 1] - 1)
+    data = block.data.tobytes()
+    return {field.name: places.field(field.name) for field in places.type} | {
+        "doc_id": block.rows["doc_id"].take(rows),
+        "text": [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
+    }
+
+
+def _scan_stems(rows: pa.Table) -> Iterator[tuple]:
+    """The matches in each stem's suffix array. One that fills the reach may go on beyond it."""
+    columns = [*STEM, "reach", "doc_id", "start", "before", "text"]
+    suffixes = sorted(zip(*(rows[name].to_pylist() for name in columns), strict=True))
+    for (_, known, reach), members in groupby(suffixes, lambda suffix: suffix[:3]):
+        *_, ids, starts, before, texts = zip(*members, strict=True)
+        array = EnhancedSuffixArray(texts, before)
+        for repeat in array.maximal_repeats(known):
+            digest = hashlib.md5(texts[repeat.heads[0]][: repeat.length]).digest()
+            for n in array.order[repeat.low : repeat.high]:
+                yield digest, ids[n], starts[n], repeat.length, before[n], repeat.length < reach
+
+
+def _split_crowds(suffixes: DataFrame) -> DataFrame:
+    """The matches of stems that no task could sort, from one random *pivot* among their suffixes.
+
+    Wherever a suffix parts from the pivot a repeat ends, held by all that got as far. Suffixes that
+    part there with the same byte form a longer stem, and so do those that don't part within reach.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = map(common_prefix, batch["text"].to_pylist(), batch["pivot"].to_pylist())
+            yield batch.drop_columns("pivot").append_column("common", pa.array(common, pa.int32()))
+
+    def digest(length: str) -> Column:
+        return F.unhex(F.md5(F.substring("text", 1, F.col(length))))
+
+    pivot = F.min_by("text", F.xxhash64("doc_id", "start", "known")).alias("pivot")
+    beside = join_back(suffixes, suffixes.groupBy(*STEM).agg(pivot), STEM)
+    beside = beside.select(*suffixes.columns, "pivot")
+    compared = checkpoint(
+        beside.mapInArrow(compare, f"{SUFFIXES}, common int")
+        .withColumn("onward", F.least(F.col("common") + 1, "reach").cast("int"))
+        .withColumn("common_id", digest("common"))
+        .withColumn("onward_id", F.when(F.col("onward") <= F.length("text"), digest("onward")))
+        .drop("text")
+    )
+    as_far = Window.partitionBy(*STEM).orderBy(F.desc("common"))
+    contexts = [total.over(as_far) for total in (F.sum("n"), F.min("low"), F.max("high"))]
+    repeats = (
+        compared.groupBy(*STEM, "reach", "common", "common_id")
+        .agg(*_left_contexts())
+        .withColumn("begins", _begins_repeat(*contexts))
+        .where("begins AND known <= common AND common < reach")
+        .select(*STEM, F.col("common_id").alias("repeat_id"), F.col("common").alias("length"))
+    )
+    whole = (
+        join_back(compared, repeats, STEM)
+        .where("length <= common")
+        .select("repeat_id", "doc_id", "start", "length", "before", F.lit(True).alias("is_whole"))
+    )
+    onward = compared.select("onward_id", "doc_id", "start", "onward", "before", F.lit(False))
+    return whole.union(onward.dropna(subset="onward_id"))
 
 
 def _segments(block: TextBlock, min_length: int) -> Columns:
@@ -189,11 +340,11 @@ def _segments(block: TextBlock, min_length: int) -> Columns:
     }
 
 
-def _slices(block: TextBlock, min_length: int, reach: int) -> Columns:
+def _slices(block: TextBlock, min_length: int) -> Columns:
     """The text from each opening segment to the end of its run of shared segments.
 
-    A slice ends early at the first opening segment that lies ``reach`` bytes or more ahead.
-    That one's slice then counts as not extensible to the left, so that repeats resume there.
+    A slice ends early at the next opening segment. That one's slice then counts as not extensible
+    to the left, so that repeats resume there.
     """
     lists = block.rows["segments"]
     segments, rows = lists.flatten(), owners(lists.value_lengths().to_numpy())
@@ -204,7 +355,7 @@ def _slices(block: TextBlock, min_length: int, reach: int) -> Columns:
     opens = segments.field("anchor").is_valid().to_numpy(zero_copy_only=False)
     starts, stops, rows = starts[opens], stops[opens], rows[opens]
     run_stop = run_stops[run_stops.searchsorted(stops)]
-    ahead = starts.searchsorted(stops + reach)
+    ahead = starts.searchsorted(stops)
     next_start = np.append(starts, len(block.data))[ahead]
     before = np.where(starts > block.bounds[rows], block.data[starts - 1].astype(int), DIVERSE)
     before[ahead[next_start < run_stop]] = DIVERSE
@@ -232,33 +383,25 @@ class _Shard:
         self.suffixes = [text[offset:] for text, offset in places]
         self.array = EnhancedSuffixArray(self.suffixes, before.tolist())
 
-    def scan(self, all_occurrences: bool, schema: pa.Schema) -> pa.Table:
-        """Occurrences of the maximal repeats, and what divided anchors leave unsettled.
+    def scan(self, schema: pa.Schema) -> pa.Table:
+        """Later occurrences of the maximal repeats, and what divided anchors leave unsettled.
 
-        Without ``all_occurrences`` a suffix is reported once, in the longest repeat in which it
-        isn't the first, which covers what it has in common with any earlier suffix.
+        A suffix is reported once, in the longest repeat in which it isn't the first, which covers
+        what it has in common with any earlier suffix.
         """
-        reported, later = [], []
+        slices, offsets, later = self.slice.tolist(), self.offset.tolist(), []
         for repeat in self.array.maximal_repeats(self.min_length):
             first = min(repeat.heads)
-            later += [(head, repeat.length, None) for head in repeat.heads if head != first]
-            if all_occurrences:
-                digest = hashlib.md5(self.suffixes[first][: repeat.length]).digest()
-                members = self.array.order[repeat.low : repeat.high]
-                reported += [(suffix, repeat.length, digest) for suffix in members]
-
-        slices, offsets = self.slice.tolist(), self.offset.tolist()
-        found = [
-            (digest, slices[suffix], offsets[suffix], length, None)
-            for suffix, length, digest in (reported if all_occurrences else later)
-        ]
-        found += self._unsettled([(slices[s], offsets[s], length) for s, length, _ in later])
+            later += [(slices[s], offsets[s], repeat.length) for s in repeat.heads if s != first]
+
+        found = [(*occurrence, None) for occurrence in later]
+        found += self._unsettled(later)
         if not found:
             return schema.empty_table()
-        digests, numbers, shifts, lengths, stretches = map(list, zip(*found, strict=True))
+        numbers, shifts, lengths, stretches = map(list, zip(*found, strict=True))
         starts = self.rows["start"].to_numpy()[numbers] + np.array(shifts, np.int32)
         ids = self.rows["doc_id"].take(numbers)
-        return pa.table([digests, ids, starts, lengths, stretches], schema=schema)
+        return pa.table([ids, starts, lengths, stretches], schema=schema)
 
     def _possible_beginnings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Slice, offset and preceding byte of the windows that recur after different bytes.
@@ -296,7 +439,7 @@ class _Shard:
             for low, high in [*sorted(spans), (len(text) - self.min_length + 1, 0)]:
                 if low > start:
                     stretch = text[start : low + self.min_length - 1]
-                    yield None, number, start, len(stretch), stretch
+                    yield number, start, len(stretch), stretch
                 start = max(start, high)
 
 

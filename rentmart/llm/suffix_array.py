@@ -36,7 +36,7 @@ class EnhancedSuffixArray:
     def __init__(self, suffixes: Sequence[bytes], before: Sequence[int]):
         self.before = before
         self.order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-        self.lcp = [_common_prefix(suffixes[a], suffixes[b]) for a, b in pairwise(self.order)]
+        self.lcp = [common_prefix(suffixes[a], suffixes[b]) for a, b in pairwise(self.order)]
 
     def maximal_repeats(self, min_length: int) -> Iterator[Interval]:
         """The intervals of at least ``min_length`` whose suffixes differ to the left.
@@ -60,7 +60,7 @@ class EnhancedSuffixArray:
                 stack.append(Interval(common, low, before, [head]))
 
 
-def _common_prefix(a: bytes, b: bytes) -> int:
+def common_prefix(a: bytes, b: bytes) -> int:
     length = min(len(a), len(b))
     if a[:length] == b[:length]:
         return length

@@ -80,6 +80,29 @@ def test_all_occurrences_of_all_maximal_repeats(spark):
     assert sorted(map(tuple, got)) == sorted(plain_maximal_repeats(texts, 6))
 
 
+def test_occurrences_do_not_depend_on_reach_or_shard_size(spark):
+    rng = random.Random(15)
+    texts = ["".join(rng.choices(["abc", "ab", "cab", "d"], k=25)) for _ in range(12)]
+    texts += [texts[0], texts[0][:24], texts[0][:8], "a" * 20]
+    got = RepeatFinder(6, shard_bytes=100).occurrences(documents(spark, texts), reach=8).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_maximal_repeats(texts, 6))
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 3000])
+def test_a_long_repeat_around_a_common_line_comes_out_whole(spark, shard_bytes):
+    rng = random.Random(16)
+    passage = "".join(rng.choices("abcdefgh ", k=5000))
+    line = passage[2000:2200]
+    texts = [passage] * 12 + [f"<{line}>", f"[{line}]"]
+    expected = [(passage, key, 0) for key in range(12)]
+    expected += [(line, key, text.index(line)) for key, text in enumerate(texts)]
+    got = RepeatFinder(100, shard_bytes).occurrences(documents(spark, texts)).collect()
+    assert len(got) == len(expected)
+    assert set(map(tuple, got)) == {
+        (hashlib.md5(text.encode()).digest(), key, at, len(text)) for text, key, at in expected
+    }
+
+
 def test_interval_scan_by_hand():
     text = b"xabcyabcwabcyz"
     array = EnhancedSuffixArray([text[i:] for i in range(len(text))], [DIVERSE, *text[:-1]])
