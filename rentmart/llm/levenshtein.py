@@ -12,8 +12,11 @@ NO_TERM = -1
 SHORTEST_WITH_ONE_EDIT = 5
 SHORTEST_WITH_TWO_EDITS = 9
 MAX_EDITS = 2
+UNMATCHED = (MAX_EDITS + 1) << 32
 # The state of a word's automaton: its distances to the prefixes within MAX_EDITS of the depth.
 BAND = np.arange(-MAX_EDITS, MAX_EDITS + 1)[:, None]
+# Words descend in groups, so that a level of the trie holds at most so many automata.
+AUTOMATA_AT_ONCE = 1 << 21
 
 
 def allowed_edits(term: str) -> int:
@@ -44,22 +47,28 @@ class LexiconTrie:
         self._most_edits = per_node(lambda prefix: max(map(allowed_edits, below[prefix])))
         self._shortest = per_node(lambda p: min(len(t) - allowed_edits(t) for t in below[p]))
         self._longest = per_node(lambda p: max(len(t) + allowed_edits(t) for t in below[p]))
+        widest_level = np.bincount(per_node(len)).max(initial=1)
+        self._words_at_once = max(1, AUTOMATA_AT_ONCE // widest_level)
 
     def nearest(self, letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For non-empty words given as code points: the nearest term, or NO_TERM, and its distance.
 
-        A word matches a term with the same first letter that is within the term's allowed edits.
-        Of equally near terms the first wins. All words descend the trie together, a level at a
+        A word matches a term that is within the term's allowed edits, wherever they fall. Of
+        equally near terms the first wins. Many words descend the trie together, a level at a
         time, and a word leaves a branch as soon as its automaton can no longer accept there.
         """
+        best, step = np.empty(len(bounds) - 1, np.int64), self._words_at_once
+        for first in range(0, len(best), step):
+            best[first : first + step] = self._descend(letters, bounds[first : first + step + 1])
+        return np.where(best < UNMATCHED, best & 0xFFFFFFFF, NO_TERM), best >> 32
+
+    def _descend(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each word's least distance in the high half of a number, and that term in the low."""
         starts, lengths = bounds[:-1], np.diff(bounds)
-        initials = self._letter[: self._children[0]]
-        word = np.flatnonzero(np.isin(letters[starts], initials))
-        node = np.searchsorted(initials, letters[starts[word]])
+        word, node = np.indices((len(starts), self._children[0])).reshape(2, -1)
         state = np.tile(np.where(BAND < 0, MAX_EDITS + 1, BAND).astype(np.int8), len(word))
 
-        unmatched = (MAX_EDITS + 1) << 32
-        best, depth = np.full(len(starts), unmatched), 0
+        best, depth = np.full(len(starts), UNMATCHED), 0
         while len(word):
             fits = (self._shortest[node] <= lengths[word]) & (lengths[word] <= self._longest[node])
             word, node, state = word[fits], node[fits], state[:, fits]
@@ -78,7 +87,7 @@ class LexiconTrie:
             fanout = self._children[node[alive] + 1] - first
             parent = alive.repeat(fanout)
             word, node, state = word[parent], ranges(first, fanout), state[:, parent]
-        return np.where(best < unmatched, best & 0xFFFFFFFF, NO_TERM), best >> 32
+        return best
 
 
 def _step(state: np.ndarray, differs: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ def test_trie_search_matches_comparing_with_every_term():
     letters = np.array([ord(letter) for word in words for letter in word], np.uint16)
     found, edits = LexiconTrie(terms).nearest(letters, bounds_of(list(map(len, words))))
     for word, term, n_edits in zip(words, found, edits, strict=True):
-        near = [(distance(word, t), number) for number, t in enumerate(terms) if t[0] == word[0]]
+        near = [(distance(word, t), number) for number, t in enumerate(terms)]
         allowed = [(d, number) for d, number in near if d <= allowed_edits(terms[number])]
         assert (n_edits, term) == min(allowed) if allowed else term == NO_TERM
     assert set(edits[found != NO_TERM]) == {0, 1, 2}
@@ -59,6 +59,13 @@ def test_misspellings_are_caught_and_quotations_spared(spark):
     assert got[4][0] > got[0][0] > got[1][0]
 
 
+def test_misspellings_at_the_first_letter_are_caught(spark):
+    texts = ["mitwit", "knitwit", "#itwit", "plockhed"]
+    got = by_id(score_toxicity(documents(spark, texts), LEXICON), "hits")
+    hits = [(hit.term, hit.edits) for key in range(len(texts)) for hit in got[key][0]]
+    assert hits == [("nitwit", 1)] * 3 + [("Blockhead", 2)]
+
+
 def test_odd_rows_are_scored(spark):
     texts = [*ODD_TEXTS, prose(random.Random(0), 400_000) + " nitwit"]
     result = score_toxicity(with_stray_rows(documents(spark, texts)), LEXICON).collect()
