@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -66,12 +66,14 @@ class Lexicon:
 
     ``misspelling`` is the share of that which a near match carries, ``ordinary`` lists the words
     that merely resemble a term, and ``base_rate`` is the score of a text without hits.
+    ``misspelling_by_term`` holds the shares of the terms that have their own.
     """
 
     strengths: Mapping[str, float]
     misspelling: float = PRIOR_MISSPELLING
     ordinary: frozenset[str] = frozenset()
     base_rate: float = 0.0
+    misspelling_by_term: Mapping[str, float] = field(default_factory=dict)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -131,10 +133,10 @@ def learn_lexicon(
     )
     strengths = {_spelled(row.word): row.strength for row in elected.take(max_terms)}
 
-    ordinary, misspelling = _study_near_matches(vocabulary, list(strengths), toxic_rate, max_terms)
+    ordinary, shares = _study_near_matches(vocabulary, list(strengths), toxic_rate, max_terms)
     explained = votes.where("rank = 1").count()
     base_rate = (n_toxic - explained + 0.5) / (n_labels - explained + 5)
-    return Lexicon(strengths, misspelling, ordinary, base_rate)
+    return Lexicon(strengths, PRIOR_MISSPELLING, ordinary, base_rate, shares)
 
 
 def _count_words(labelled: DataFrame, folding: np.ndarray) -> DataFrame:
@@ -170,24 +172,29 @@ def _words_by_document(docs: DataFrame, folding: np.ndarray) -> DataFrame:
 
 def _study_near_matches(
     vocabulary: DataFrame, terms: list[str], toxic_rate: float, max_words: int
-) -> tuple[frozenset[str], float]:
+) -> tuple[frozenset[str], dict[str, float]]:
     """The commonest ordinary words that resemble a term, and how telling other near matches are.
 
-    Near matches that training saw only once stand for the ones it never saw.
+    Near matches that training saw only once stand for the ones it never saw. Each term is judged
+    by its own, so one with many chance look-alikes takes nothing from the others.
     """
     trie = LexiconTrie(terms)
 
     def near_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             term, edits = trie.nearest(*_letters(batch["word"]))
-            yield batch.filter((term != NO_TERM) & (edits > 0))
+            numbered = batch.append_column("term", pa.array(term))
+            yield numbered.filter((term != NO_TERM) & (edits > 0))
 
-    near = checkpoint(vocabulary.mapInArrow(near_matches, vocabulary.schema))
+    schema = "word binary, docs bigint, toxic bigint, term bigint"
+    near = checkpoint(vocabulary.select("word", "docs", "toxic").mapInArrow(near_matches, schema))
     clean = near.where(2 * F.col("toxic") < F.col("docs")).orderBy(F.desc("docs"), "word")
-    seen, toxic = near.where("docs = 1").agg(F.count("*"), F.count_if(F.col("toxic") > 0)).first()
-    telling = max(0.0, (toxic - seen * toxic_rate) / (1 - toxic_rate))
-    share = (telling + PRIOR_DOCUMENTS * PRIOR_MISSPELLING) / (seen + PRIOR_DOCUMENTS)
-    return frozenset(_spelled(row.word) for row in clean.take(max_words)), share
+    once = near.where("docs = 1").groupBy("term").agg(F.count("*"), F.sum("toxic"))
+    shares, prior = {}, PRIOR_DOCUMENTS * PRIOR_MISSPELLING
+    for term, seen, toxic in once.collect():
+        telling = max(0.0, (toxic - seen * toxic_rate) / (1 - toxic_rate))
+        shares[terms[term]] = (telling + prior) / (seen + PRIOR_DOCUMENTS)
+    return frozenset(_spelled(row.word) for row in clean.take(max_words)), shares
 
 
 def _folding_table() -> np.ndarray:
@@ -289,7 +296,8 @@ class _Matcher:
     def _combine(self, hits: list[tuple]) -> float:
         evidence: dict[str | None, float] = {}
         for term, _, _, edits, context in hits:
-            strength = self.lexicon.strengths[term] * (self.lexicon.misspelling if edits else 1)
+            share = self.lexicon.misspelling_by_term.get(term, self.lexicon.misspelling)
+            strength = self.lexicon.strengths[term] * (share if edits else 1)
             if context == "addressed":
                 strength = 1 - (1 - strength) ** 2
             source = None if context in MENTIONS else term

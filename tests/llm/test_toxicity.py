@@ -84,6 +84,19 @@ def test_learning_finds_the_terms_and_not_what_rides_along(spark):
     assert lexicon.ordinary == {"grumbo"}
 
 
+def learned(spark, clean, toxic, **options):
+    labels = [(key, int(key >= len(clean))) for key in range(len(clean + toxic))]
+    docs = documents(spark, clean + toxic)
+    return learn_lexicon(docs, spark.createDataFrame(labels, LABELS), **options)
+
+
+def test_lookalikes_of_one_term_leave_the_misspellings_of_another_their_weight(spark):
+    clean = ["fine"] * 400 + [f"grumbo{letter}" for letter in "abcdefghijkmnopqrstu"]
+    lexicon = learned(spark, clean, ["grumbol", "snarfle"] * 40 + ["snarfl"])
+    got = by_id(score_toxicity(documents(spark, ["snarfly", "grumboz"]), lexicon), "score")
+    assert got[0][0] >= 0.7 and got[1][0] < 0.2
+
+
 def test_held_out_accuracy(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     result = run_lexicon_toxicity(spark, data_dir).where("held_out").drop("hits")
