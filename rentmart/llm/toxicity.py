@@ -30,14 +30,12 @@ from rentmart.llm.texts import (
     run_starts,
 )
 from rentmart.operators.joins import broadcast_if_small
-from rentmart.operators.ranking import top_per_group
 from rentmart.sources.workspace import checkpoint
 
 WORD_BLOCK_BYTES = 2 << 20
 LONGEST_TERM = 40
 # A word's toxic rate starts from the corpus's, as if seen in so many documents.
 PRIOR_DOCUMENTS = 2
-VOTES_PER_DOCUMENT = 3
 # What a misspelling is worth, as a share of its term's strength, before any has been seen.
 PRIOR_MISSPELLING = 0.8
 
@@ -99,9 +97,9 @@ def learn_lexicon(
     """Learn from every document that ``labels`` (doc_id, toxic 0 or 1) covers.
 
     Words whose shrunk toxic rate reaches ``min_strength`` are candidates. Each toxic document then
-    votes for its strongest few, and a term must win somewhere or be a strong runner-up to different
-    winners. That keeps out words that only ride along with a real term, as all words of a much
-    copied text do. The lexicon holds the ``max_terms`` with the most votes.
+    votes for all that it holds, and its strongest wins. A term must win somewhere or be a strong
+    runner-up to different winners. That keeps out words that only ride along with a real term, as
+    all words of a much copied text do. The lexicon holds the ``max_terms`` with the most votes.
     Null labels are ignored, and of an id's several labels the highest counts.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -117,12 +115,9 @@ def learn_lexicon(
     holdings = _words_by_document(labelled.where("is_toxic"), folding).join(
         broadcast_if_small(candidates.select("word", "strength")), "word"
     )
-    strongest_first = [F.desc("strength"), "word"]
-    votes = checkpoint(
-        top_per_group(holdings, ["doc_id"], strongest_first, VOTES_PER_DOCUMENT).withColumn(
-            "winner", F.min_by("word", "rank").over(Window.partitionBy("doc_id"))
-        )
-    )
+    strongest_first = Window.partitionBy("doc_id").orderBy(F.desc("strength"), "word")
+    rank, winner = (column.over(strongest_first) for column in (F.row_number(), F.first("word")))
+    votes = checkpoint(holdings.withColumns({"rank": rank, "winner": winner}))
     is_strong = F.col("strength") >= (1 + min_strength) / 2
     convinces = (F.min("rank") == 1) | is_strong & (F.min("winner") != F.max("winner"))
     elected = (
@@ -133,7 +128,7 @@ def learn_lexicon(
     )
     strengths = {_spelled(row.word): row.strength for row in elected.take(max_terms)}
 
-    ordinary, shares = _study_near_matches(vocabulary, list(strengths), toxic_rate, max_terms)
+    ordinary, shares = _study_near_matches(vocabulary, list(strengths), toxic_rate)
     explained = votes.where("rank = 1").count()
     base_rate = (n_toxic - explained + 0.5) / (n_labels - explained + 5)
     return Lexicon(strengths, PRIOR_MISSPELLING, ordinary, base_rate, shares)
@@ -171,9 +166,9 @@ def _words_by_document(docs: DataFrame, folding: np.ndarray) -> DataFrame:
 
 
 def _study_near_matches(
-    vocabulary: DataFrame, terms: list[str], toxic_rate: float, max_words: int
+    vocabulary: DataFrame, terms: list[str], toxic_rate: float
 ) -> tuple[frozenset[str], dict[str, float]]:
-    """The commonest ordinary words that resemble a term, and how telling other near matches are.
+    """All ordinary words that resemble a term, and how telling other near matches are.
 
     Near matches that training saw only once stand for the ones it never saw. Each term is judged
     by its own, so one with many chance look-alikes takes nothing from the others.
@@ -188,13 +183,13 @@ def _study_near_matches(
 
     schema = "word binary, docs bigint, toxic bigint, term bigint"
     near = checkpoint(vocabulary.select("word", "docs", "toxic").mapInArrow(near_matches, schema))
-    clean = near.where(2 * F.col("toxic") < F.col("docs")).orderBy(F.desc("docs"), "word")
+    clean = near.where(2 * F.col("toxic") < F.col("docs")).select("word")
     once = near.where("docs = 1").groupBy("term").agg(F.count("*"), F.sum("toxic"))
     shares, prior = {}, PRIOR_DOCUMENTS * PRIOR_MISSPELLING
     for term, seen, toxic in once.collect():
         telling = max(0.0, (toxic - seen * toxic_rate) / (1 - toxic_rate))
         shares[terms[term]] = (telling + prior) / (seen + PRIOR_DOCUMENTS)
-    return frozenset(_spelled(row.word) for row in clean.take(max_words)), shares
+    return frozenset(_spelled(row.word) for row in clean.collect()), shares
 
 
 def _folding_table() -> np.ndarray:
@@ -278,7 +273,10 @@ class _Matcher:
     def score(self, block: TextBlock) -> Columns:
         words = _BlockWords(block, self.folding)
         term, edits = self.trie.nearest(*_letters(words.distinct))
-        places = np.flatnonzero(((term != NO_TERM) & ~words.among(self.ordinary))[words.numbers])
+        near = np.flatnonzero(term != NO_TERM)
+        spellings = map(_spelled, words.distinct.take(near).to_pylist())
+        term[near[[word in self.ordinary for word in spellings]]] = NO_TERM
+        places = np.flatnonzero((term != NO_TERM)[words.numbers])
         rows = words.bounds.searchsorted(places, "right") - 1
         found = zip(
             [self.terms[number] for number in term[words.numbers[places]]],

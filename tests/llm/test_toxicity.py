@@ -97,6 +97,18 @@ def test_lookalikes_of_one_term_leave_the_misspellings_of_another_their_weight(s
     assert got[0][0] >= 0.7 and got[1][0] < 0.2
 
 
+def test_a_term_that_always_stands_beside_stronger_ones_is_learned(spark):
+    gangs = ["grumbol snarfle plonkish", "wazzle drubbin flimsock"]
+    lexicon = learned(spark, ["fine"] * 400, gangs * 30 + [f"{gang} twerble" for gang in gangs] * 8)
+    assert "twerble" in lexicon.strengths
+
+
+def test_every_clean_lookalike_is_ordinary(spark):
+    lookalikes = [f"grumbo{letter}" for letter in "abcde"]
+    lexicon = learned(spark, lookalikes * 40, ["grumbol"] * 20, max_terms=2)
+    assert lexicon.ordinary == set(lookalikes)
+
+
 def test_held_out_accuracy(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     result = run_lexicon_toxicity(spark, data_dir).where("held_out").drop("hits")
