@@ -6,12 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rentmart.llm.texts import HASH_BASE, bounds_of
+from rentmart.llm.texts import HASH_BASE, bounds_of, owners, scramble
 
 # A rule takes the room of four symbols, so it only pays from five uses.
 MIN_USES = 5
-# Another round is worth its pass over the sequence while the last one saved this share of it.
-MIN_SAVING = 0.02
 
 
 @dataclass(frozen=True)
@@ -47,45 +45,69 @@ class Grammar:
         return ids
 
 
-def compress(ids: np.ndarray, terminals: int, max_rules: int) -> Grammar:
-    """Replace the most frequent pairs by new symbols, round after round.
+def compress(ids: np.ndarray, terminals: int, max_rules: int | None = None) -> Grammar:
+    """Replace pairs by new symbols until none has MIN_USES uses, or a given ``max_rules`` is met.
 
-    A round replaces many pairs at once, with up to half of the rules that are left. Where two of
-    them overlap, the more frequent one wins, as if it had been replaced first.
+    A pass replaces many pairs at once, with up to half of the rules that are left. Where two of
+    them overlap, the more frequent one wins, as if it had been replaced first. Symbols take two
+    bytes for as long as they fit.
     """
-    width = 2 if terminals + max_rules < 1 << 16 else 4
-    sequence = ids.astype(f"<u{width}")
+    max_rules = len(ids) if max_rules is None else max_rules
+    sequence = ids.astype(_symbol_type(terminals))
     rules, widths = np.empty((0, 2), sequence.dtype), np.ones(terminals, "<u4")
-    while len(rules) < max_rules and len(sequence) > MIN_USES:
+    # No frequent pair can ever form where a rare one stood, so such places are not visited again.
+    live = np.arange(len(sequence) - 1)
+    while len(rules) < max_rules and len(live) >= MIN_USES:
         # Two neighbouring symbols, read as one number of twice their width.
-        pairs = np.ndarray(len(sequence) - 1, f"<u{2 * width}", sequence, strides=width).copy()
-        chosen = _most_frequent(pairs, (max_rules - len(rules) + 1) // 2)
-        places, ranks = _occurrences(pairs, chosen)
-        pays = np.bincount(ranks, minlength=len(chosen)) >= MIN_USES
-        places, ranks = places[pays[ranks]], ranks[pays[ranks]]
-
-        added = chosen[pays].view(sequence.dtype).reshape(-1, 2)
-        sequence[places] = (len(widths) + np.cumsum(pays) - 1)[ranks]
-        sequence = np.delete(sequence, places + 1)
-        rules = np.concatenate([rules, added])
+        width = sequence.itemsize
+        pairs = np.ndarray(len(sequence) - 1, f"<u{2 * width}", sequence, strides=width)[live]
+        overlapping = _self_overlaps(pairs, live)
+        frequent = _most_frequent(np.delete(pairs, overlapping))
+        ranks, hopeful = _look_up(pairs, frequent)
+        limit = min(len(frequent), (max_rules - len(rules) + 1) // 2)
+        ranks[overlapping] = limit
+        live, ranks = live[hopeful], ranks[hopeful]
+        winners = _winners(live, ranks, limit)
+        pays = np.bincount(ranks[winners], minlength=len(frequent)) >= MIN_USES
+        winners = winners[pays[ranks[winners]]]
+
+        added = frequent[pays].view(sequence.dtype).reshape(-1, 2)
+        sequence = sequence.astype(_symbol_type(len(widths) + len(added)), copy=False)
+        sequence[live[winners]] = (len(widths) + np.cumsum(pays) - 1)[ranks[winners]]
+        sequence = np.delete(sequence, live[winners] + 1)
+        live = np.delete(live, winners) - owners(np.diff(np.r_[-1, winners, len(live)]) - 1)
+        rules = np.concatenate([rules, added], dtype=sequence.dtype)
         widths = np.concatenate([widths, widths[added].sum(axis=1, dtype=widths.dtype)])
-        if len(places) <= MIN_SAVING * len(sequence):
-            break
     return Grammar(terminals, rules, widths[terminals:], sequence)
 
 
-def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
-    """The pairs that occur often enough for a rule, the most frequent first."""
+def _symbol_type(n_symbols: int) -> str:
+    return "<u2" if n_symbols < 1 << 16 else "<u4"
+
+
+def _self_overlaps(pairs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Every second pair in a run of one symbol, which overlaps the one before it."""
+    again = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+    again = again[places[again] == places[again - 1] + 1]
+    firsts = np.maximum.accumulate(np.where(np.diff(again, prepend=-1) > 1, again, 0))
+    return again[(again - firsts) % 2 == 0]
+
+
+def _most_frequent(pairs: np.ndarray) -> np.ndarray:
+    """The pairs that occur often enough for a rule, the most frequent first.
+
+    Ties fall by hash, so that a long repeated passage is folded all along its length at once.
+    """
     ordered = np.sort(pairs)
     later = ordered[MIN_USES - 1 :]
     frequent, counts = np.unique(later[later == ordered[: len(later)]], return_counts=True)
-    return frequent[np.argsort(-counts, kind="stable")[:limit]]
+    return frequent[np.lexsort([scramble(frequent.astype(np.uint64)).astype(np.uint16), -counts])]
 
 
-def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of chosen pairs that don't overlap each other, and the rank of the pair at each.
+def _look_up(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's rank among the chosen, or their number if absent; and those that may be chosen.
 
-    Pairs are looked up in a sparse table by hash. One that loses its slot waits for a later round.
+    Pairs are looked up in a sparse table by hash. One that loses its slot waits for a later pass.
     """
     bits, pair_bits = len(chosen).bit_length() + 4, 8 * pairs.itemsize
     multiplier = pairs.dtype.type(HASH_BASE >> (64 - pair_bits))
@@ -97,14 +119,14 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
     table = np.full(1 << bits, absent, np.int32)
     np.minimum.at(table, slots(chosen), np.arange(absent, dtype=np.int32))
     ranks = table.take(slots(pairs))
+    hopeful = np.flatnonzero(ranks < absent)
     other = np.append(chosen, chosen.dtype.type(0)).take(ranks) != pairs
-    np.maximum(ranks, other * np.int32(absent), out=ranks)
-
-    # In a run of one symbol, where a pair overlaps itself, the even places win.
-    priority = 2 * ranks
-    priority[1::2] += 1
-    wins = ranks < absent
-    wins[1:] &= priority[1:] < priority[:-1]
-    wins[:-1] &= priority[:-1] < priority[1:]
-    places = np.flatnonzero(wins)
-    return places, ranks[places]
+    return np.maximum(ranks, other * np.int32(absent), out=ranks), hopeful
+
+
+def _winners(places: np.ndarray, ranks: np.ndarray, limit: int) -> np.ndarray:
+    """Which of the pairs at these places rank below ``limit`` and before all that they overlap."""
+    apart, wins = np.diff(places) > 1, ranks < limit
+    wins[1:] &= apart | (ranks[1:] < ranks[:-1])
+    wins[:-1] &= apart | (ranks[:-1] < ranks[1:])
+    return np.flatnonzero(wins)

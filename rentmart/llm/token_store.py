@@ -31,8 +31,6 @@ from rentmart.llm.tokenizing import END_BYTE, BlockEncoder
 from rentmart.operators.ranking import with_running_total
 
 SHARD_TEXT_BYTES = 2 << 20
-# With a vocabulary of 50,000, so many rules still leave every symbol at two bytes.
-MAX_RULES = 15_000
 SHARDS = (
     "first_doc_id bigint, last_doc_id bigint, doc_ids array<bigint>, doc_bounds array<bigint>, "
     "n_tokens bigint, terminals int, symbol_bytes int, rules binary, lengths binary, "
@@ -65,7 +63,7 @@ class TokenStore:
         tokenizer_file: str,
         end_id: int = 0,
         shard_text_bytes: int = SHARD_TEXT_BYTES,
-        max_rules: int = MAX_RULES,
+        max_rules: int | None = None,
     ) -> TokenStore:
         """Encode every text without special tokens, append ``end_id`` and write a new store.
 

@@ -81,6 +81,24 @@ def test_rules_nest_and_shrink_repetitive_ids():
     assert grammar.lengths.max() >= 32 and grammar.rules.max() >= grammar.terminals
 
 
+def test_a_passage_that_is_a_small_share_of_the_ids_is_folded_whole():
+    rng = np.random.default_rng(5)
+    passage = rng.permutation(400)
+    parts = [part for _ in range(5) for part in (rng.integers(400, 40_000, 30_000), passage)]
+    ids = np.concatenate(parts)
+    grammar = compress(ids, 40_000, 15_000)
+    assert grammar.lengths.max() == len(passage)
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
+def test_rules_go_on_beyond_two_byte_symbols():
+    ids = np.tile(np.arange(20_000), 5)
+    grammar = compress(ids, 50_000)
+    assert len(grammar.sequence) == 5 and len(grammar.rules) == 19_999
+    assert grammar.rules.itemsize == grammar.sequence.itemsize == 4
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
 def test_store_round_trip_and_random_access(spark, tmp_path):
     rng = random.Random(8)
     texts = ODD_TEXTS + [prose(rng, rng.randrange(300)) for _ in range(150)] + [prose(rng, 50_000)]
