@@ -7,14 +7,19 @@ days into one row: as the bits of a number, or as a column per day.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.concurrency import full_width
+from rentmart.operators.duplicates import latest_per_key
 
 DAYS_PER_ROW = 16
+ROWS_PACKED_AT_ONCE = 500_000
+ROWS_SORTED_PER_TASK = 1_000_000
 
 
 def day_block(date: str) -> Column:
@@ -52,6 +57,25 @@ def count_distinct_days(df: DataFrame, date: str = "date") -> DataFrame:
     return df.groupBy(*others, day_block(date)).agg(days).drop("day_block")
 
 
+def latest_per_day(df: DataFrame, keys: Sequence[str], as_of: str) -> DataFrame:
+    """``latest_per_key`` for the keys and ``date`` of flat rows, shuffled in blocks of 64 days.
+
+    The rows are counted first, so that each task unpacks no more than it can sort in memory.
+    """
+    block = [*keys, "day_block"]
+    daily = ["date", as_of, *[c for c in df.columns if c not in (*keys, "date", as_of)]]
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, df.count() // ROWS_SORTED_PER_TASK + 1)
+    gathered = (
+        _pack_latest(df.select(*keys, day_block("date"), *daily), block, daily)
+        .repartition(tasks, *block)
+        .selectExpr("*", "posexplode(date) AS (_place, _date)")
+        .select(*block, *[F.get(column, "_place").alias(column) for column in daily])
+    )
+    # With the block among the keys, Spark sees that each day's rows are already together.
+    return latest_per_key(gathered, [*block, "date"], as_of).select(*df.columns)
+
+
 def pack_greatest(df: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
     """Find the greatest ``value`` per key and ``date``; neither may be null.
 
@@ -90,5 +114,41 @@ def unpack_days(packed: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+def _pack_latest(df: DataFrame, block: Sequence[str], daily: Sequence[str]) -> DataFrame:
+    """Without a shuffle, gather nearby rows of a ``block`` into an array per ``daily`` column.
+
+    Of a date's nearby rows only the greatest is packed, so a much repeated key sends few. This is
+    done in Arrow because Spark's ``collect_list`` would first sort all of a task's rows.
+    """
+
+    def pack(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows, order = pa.Table.from_batches(batches).combine_chunks(), []
+        for column in rows.columns:
+            # Spark puts NaN above every number, where Arrow would put it beside null.
+            order += [column.is_nan(), column] if pa.types.is_floating(column.type) else [column]
+        ranks = pa.table(order, names=[str(n) for n in range(len(order))])
+        numbered = ranks.append_column("row", [np.arange(len(rows))])
+        places = numbered.sort_by([(name, "descending") for name in ranks.column_names])["row"]
+        days = rows.select([*block, "date"]).take(places).append_column("_row", places)
+        firsts = days.group_by([*block, "date"], use_threads=False).aggregate([("_row", "first")])
+        blocks = rows.take(firsts["_row_first"]).group_by(block, use_threads=False)
+        packed = blocks.aggregate([(column, "list") for column in daily])
+        return packed.rename_columns([*block, *daily]).to_batches()
+
+    def pack_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= ROWS_PACKED_AT_ONCE:
+                yield from pack(held)
+                held, count = [], 0
+        if count:
+            yield from pack(held)
+
+    arrays = [F.array(column).alias(column) for column in daily]
+    return df.mapInArrow(pack_nearby, df.select(*block, *arrays).schema)
+
+
 def _per_day(sql_for_place: Callable[[int], str]) -> Column:
     return F.expr(f"array({', '.join(map(sql_for_place, range(DAYS_PER_ROW)))})")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentmart.concurrency import side_by_side
-from rentmart.operators.duplicates import latest_per_key
+from rentmart.operators.days import latest_per_day
 from rentmart.operators.reshape import unpivot_markets
 from rentmart.operators.runs import value_periods
 from rentmart.plans.cleansing import APARTMENT_KEY, merge_apartments
@@ -75,7 +75,7 @@ class NightlyCalendar:
     """The latest word on every listing's night. A late, older word replaces nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        latest = partial(latest_per_key, keys=NIGHT_KEY, as_of="as_of")
+        latest = partial(latest_per_day, keys=["listing_id"], as_of="as_of")
         self.table = KeyedTable(spark, path, NIGHTLY_CALENDAR, NIGHT_KEY, resolve=latest)
 
     def apply(self, calendar: DataFrame, as_of: str) -> None:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentmart.operators.duplicates import latest_per_key
-from rentmart.operators.joins import join_null_safe
+from rentmart.operators.joins import fits_in_memory, join_null_safe
 from rentmart.sources.filesystem import Folder
 
 DEFAULT_BUCKETS = 8
@@ -222,10 +222,23 @@ class KeyedTable(VersionedTable):
         if not later:
             return base
         patches = self._read_folders(later)
+        if self.resolve is not None:
+            return self._resolve_patched(base, patches.drop(WRITTEN_IN))
         patched_keys = patches.select(*self.keys)
-        if self.resolve is None:
-            settled = latest_per_key(patches, self.keys, WRITTEN_IN).drop(WRITTEN_IN)
-        else:
-            contested = join_null_safe(base, patched_keys, self.keys, "left_semi")
-            settled = self.resolve(contested.unionByName(patches.drop(WRITTEN_IN)))
+        settled = latest_per_key(patches, self.keys, WRITTEN_IN).drop(WRITTEN_IN)
         return join_null_safe(base, patched_keys, self.keys, "left_anti").unionByName(settled)
+
+    def _resolve_patched(self, base: DataFrame, patches: DataFrame) -> DataFrame:
+        """Resolve the patches with the base rows that share their first key; keep the others.
+
+        First keys are far fewer than whole keys, such as listings against their nights, so they
+        can be broadcast for much larger patches. Resolving leaves a key's only row as it is.
+        """
+        first_key = self.keys[:1]
+        touched = patches.select(*first_key).distinct()
+        if not fits_in_memory(touched):
+            # A join would shuffle the whole base only to find the rows that need resolving.
+            return self.resolve(base.unionByName(patches))
+        contested = join_null_safe(base, F.broadcast(touched), first_key, "left_semi")
+        untouched = join_null_safe(base, F.broadcast(touched), first_key, "left_anti")
+        return untouched.unionByName(self.resolve(contested.unionByName(patches)))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rentmart.operators import joins
 from rentmart.plans import incremental
 from rentmart.schemas import BIGINT, MARKETS, schema_of
 from rentmart.sources import versioned
@@ -12,7 +13,15 @@ from rentmart.sources.filesystem import Folder
 from rentmart.sources.versioned import KeyedTable, VersionedTable, by_hash
 from tests import plain_csv
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, day, rows_of, stop_once, table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    rows_of,
+    settings,
+    stop_once,
+    table,
+)
 
 
 def stored_rows(data_dir, name):
@@ -136,6 +145,49 @@ def test_a_calendar_batch_writes_only_its_own_nights(spark, tmp_path):
     assert_same_rows(nights.table.read().select("price"), [(1.0,), (2.0,)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_nights_are_stored_and_read_without_a_shuffled_row_each(
+    spark, recorded, tmp_path, monkeypatch, broadcast_bytes
+):
+    def captures(count, month):
+        return spark.range(count).selectExpr(
+            "id div 200 AS listing_id",
+            "date_add(DATE '2020-01-01', int(id % 200)) AS date",
+            "id % 2 = 0 AS available",
+            f"double(id * {month}) AS price",
+            "id AS minimum_nights",
+            "nullif(id % 3, 0) AS maximum_nights",
+            f"TIMESTAMP '2020-{month}-01' AS as_of",
+        )
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    nights = incremental.NightlyCalendar(spark, str(tmp_path))
+    base, restated = captures(20_000, 1), captures(2_100, 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recorded() as storing:
+            nights.apply(base, "as_of")
+            nights.apply(restated, "as_of")
+        with recorded() as reading:
+            found = rows_of(nights.table.read())
+    assert_same_rows(found, rows_of(restated) + rows_of(base)[2_100:])
+    for activity in (storing, reading):
+        assert sum(map(sum, activity.shuffled_per_task.values())) < 1_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_patch_resolves_each_row_once(spark, tmp_path, monkeypatch, broadcast_bytes):
+    def add_up(rows):
+        return rows.groupBy("id", "week").agg(F.sum("value").alias("value"))
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    schema = schema_of(id=BIGINT, week=BIGINT, value=BIGINT)
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["id", "week"], resolve=add_up)
+    unchanged, restated = [(1, 2, 5), (None, 2, 5), (2, 1, 5)], [(1, 1, 1), (None, None, 2)]
+    keyed.upsert(spark.createDataFrame(unchanged + restated, schema))
+    keyed.upsert(spark.createDataFrame([*restated, (3, 1, 7)], schema))
+    assert_same_rows(keyed.read(), [*unchanged, (1, 1, 2), (None, None, 4), (3, 1, 7)])
+
+
 def test_rent_revisions_are_told_from_confirmations(spark, data_dir):
     def latest(wide_rows):
         readings = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentmart.operators.closest import closest_candidates
 from rentmart.operators.components import connected_components, star_edges
-from rentmart.operators.days import distinct_days
+from rentmart.operators.days import distinct_days, latest_per_day
 from rentmart.operators.duplicates import group_records_in_parts, latest_per_key
 from rentmart.operators.joins import join_as_of
 from rentmart.operators.keys import measure_foreign_key, measure_primary_key
@@ -81,6 +81,27 @@ def test_a_hot_key_sends_one_latest_row_per_task(spark, recorded):
     assert activity.largest_task <= 2 * 16
 
 
+def test_latest_per_day_equals_latest_per_key(spark, monkeypatch):
+    rng = random.Random(2)
+    choices = [
+        [None, -1, 2**62 + 1],
+        [None, *[day("1969-09-01") + datetime.timedelta(days=n) for n in range(0, 200, 2)]],
+        [None, False, True],
+        [None, -1.5, 0.0, math.inf, math.nan],
+        [None, 2**62, 2**62 + 1],
+        [None, moment("1969-12-31"), moment("2020-06-01")],
+    ]
+    captures = spark.createDataFrame(
+        [tuple(map(rng.choice, choices)) for _ in range(4000)],
+        "key bigint, date date, available boolean, price double, stay bigint, seen timestamp",
+    ).coalesce(2)
+    monkeypatch.setattr("rentmart.operators.days.ROWS_PACKED_AT_ONCE", 1500)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "111"}):
+        found = rows_of(latest_per_day(captures, ["key"], "seen"))
+    expected = rows_of(latest_per_key(captures, ["key", "date"], "seen"))
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
 def test_a_large_group_is_dumped_in_parts_and_whole(spark):
     rows = [(None, n) for n in range(300)] + [(1, 0), (1, 0)]
     parts = group_records_in_parts(spark.createDataFrame(rows, "k int, v int"), ["k"], 30).collect()
